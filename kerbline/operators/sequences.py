@@ -11,10 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import HOUR, micros, micros_between, shifted, slot
+from kerbline.operators.grouping import top_per_key
+from kerbline.operators.joins import attach
+from kerbline.operators.rows import union_all
+from kerbline.plans.scratch import materialise
 
 # With slices this many times the look-back, about 6% of the rows are copied into a second slice.
 _SLICE_IN_LOOKBACKS = 16
 
+# The most rows per key that Spark still selects inside each task, before the shuffle.
+_THROTTLE_STEP_ROWS = 1000
+
 
 def close_neighbours(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], within: timedelta
@@ -119,6 +126,41 @@ def trailing_counts(
     return counts.select(*keys, "at", F.col("open").alias("recent"))
 
 
+def throttle(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    pause: timedelta,
+    step_rows: int = _THROTTLE_STEP_ROWS,
+) -> DataFrame:
+    """Keep a key's first row, then the first at least ``pause`` after the last one kept, and so on.
+
+    Each choice depends on the one before. A step settles the earliest ``step_rows`` of every key,
+    which finishes ordinary keys at once and moves a hot key on by at least one pause.
+    """
+    if pause <= timedelta():
+        raise ValueError("the pause must be positive")
+
+    def keep_if_due(kept: Column, row: Column) -> Column:
+        due = micros_between(F.element_at(kept, -1)[time], row[time]) >= micros(pause)
+        return F.when(due, F.array_append(kept, row)).otherwise(kept)
+
+    details = F.struct(time, *(name for name in rows.columns if name not in (*keys, time)))
+    remaining, settled = materialise(rows), []
+    while not remaining.isEmpty():
+        kept = materialise(
+            top_per_key(remaining, keys, [time], step_rows)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(details)).alias("rows"))
+            .select(*keys, F.inline(F.aggregate("rows", F.slice("rows", 1, 1), keep_if_due)))
+        )
+        settled.append(kept)
+        due_again = kept.groupBy(*keys).agg(shifted(F.max(time), pause).alias("_due"))
+        later = attach(remaining, due_again, keys).where(F.col(time) >= F.col("_due"))
+        remaining = materialise(later.drop("_due"))
+    return union_all(remaining, *settled)
+
+
 def _paired_within_slices(
     sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], span: timedelta
 ) -> DataFrame:

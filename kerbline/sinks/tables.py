@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,8 +73,8 @@ class Table:
         ordered = rows.select(self.schema.names)
         append_files(ordered, self._folder.path, commit_id, self.partition_by, self._announce)
 
-    def replace_partitions(self, rows: DataFrame, commit_id: str | None = None) -> None:
-        """Make the rows the whole content of the partitions they fall into; leave the others.
+    def replace_partitions(self, rows: DataFrame, commit_id: str | None = None) -> list:
+        """Make the rows the whole content of the partitions they fall into, and return those.
 
         The rows may derive from the table itself. A complete copy of them is staged first, so
         ``recover`` can finish a rewrite that was stopped between dropping old files and adding new.
@@ -84,16 +84,16 @@ class Table:
         staged = OwnFolder(self._folder.child(STAGED), "rewrite")
         rows.write.parquet(staged.path)
         staged.write_text(_READY, receipt)
-        self._apply(staged, receipt)
+        replaced = self._apply(staged, receipt)
         staged.remove()
+        return replaced
 
-    def clear_partition(self, value) -> None:
-        others = ", ".join(f"`{n}`" for n in self.schema.names if n != self._partition_column)
-        self._sql(
-            f"INSERT OVERWRITE IDENTIFIER(:table) {self._partition_spec([value])} "
-            f"SELECT {others} FROM {{nothing}}",
-            nothing=self.spark.createDataFrame([], self.schema),
-        )
+    def replace_all(self, rows: DataFrame, scope: Column | None = None) -> None:
+        """Make the rows the whole content of the table, or of the partitions within ``scope``."""
+        self.recover()
+        earlier = self.partitions_of(self.read() if scope is None else self.read().where(scope))
+        for value in set(earlier) - set(self.replace_partitions(rows)):
+            self._clear(value)
 
     def merge(
         self,
@@ -125,9 +125,10 @@ class Table:
             raise TableError(f"table {self.name} needs one partition column to be updated")
         return self.partition_by[0]
 
-    def _apply(self, staged: Folder, receipt: str) -> None:
+    def _apply(self, staged: Folder, receipt: str) -> list:
         rows = self.spark.read.schema(self.schema).parquet(staged.path)
-        self._register([value] for value in self.partitions_of(rows))
+        partitions = self.partitions_of(rows)
+        self._register([value] for value in partitions)
         (
             sized_for_writing(rows, self.partition_by)
             .write.mode("overwrite")
@@ -136,6 +137,14 @@ class Table:
             .parquet(self._folder.path)
         )
         self._folder.child(RECEIPTS).write_text(receipt, "")
+        return partitions
+
+    def _clear(self, partition) -> None:
+        blanks = ", ".join(["null"] * (len(self.schema) - 1))
+        self._sql(
+            f"INSERT OVERWRITE IDENTIFIER(:table) {self._partition_spec([partition])} "
+            f"SELECT {blanks} WHERE false"
+        )
 
     def _announce(self, folders: set[str]) -> None:
         def value(part: str) -> str | None:
@@ -152,8 +161,8 @@ class Table:
         pairs = (f"`{name}` = {_quoted(value)}" for name, value in zip(self.partition_by, values))
         return f"PARTITION ({', '.join(pairs)})"
 
-    def _sql(self, statement: str, **frames: DataFrame) -> DataFrame:
-        return self.spark.sql(statement, {"table": self.name}, **frames)
+    def _sql(self, statement: str) -> DataFrame:
+        return self.spark.sql(statement, {"table": self.name})
 
     def _require_columns(self, rows: DataFrame, subject: str) -> None:
         declared = sorted((field.name, field.dataType.simpleString()) for field in self.schema)

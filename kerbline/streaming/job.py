@@ -131,16 +131,20 @@ class StreamJob:
         self._has_windows = True
         return self.clock.watermarked(stream, column, self.settings.lateness + extra_wait)
 
-    def records(self, messages: DataFrame, message_format: MessageFormat) -> DataFrame:
-        """Valid records, each message once, ready for event-time windows.
+    def records(
+        self, messages: DataFrame, message_format: MessageFormat, distinct: bool = True
+    ) -> DataFrame:
+        """Valid records, ready for event-time windows; each message once if ``distinct``.
 
         Invalid messages go to quarantine through a query of their own, so they are stored at once
         and even when they come too late for any window.
         """
         if self.settings.quarantine and not self.settings.strict:
             self.quarantine(messages, message_format)
-        distinct = self.timed(messages).dropDuplicates(["message_id", "event_time"])
-        return valid_records(decode(distinct, message_format), self.settings.strict)
+        timed = self.timed(messages)
+        if distinct:
+            timed = timed.dropDuplicates(["message_id", "event_time"])
+        return valid_records(decode(timed, message_format), self.settings.strict)
 
     def first_deliveries(self, messages: DataFrame) -> DataFrame:
         """Each message once, however late: ids are forgotten by wall-clock time, not event time."""
