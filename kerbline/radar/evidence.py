@@ -49,7 +49,8 @@ def archive_evidence(
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)
+    # Spark reads the folder of an empty radar id back as null.
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).fillna("", ["radar_id"])
 
 
 def fetch_photo(spark: SparkSession, archive_url: str) -> bytes:

@@ -19,11 +19,21 @@ DEFAULTS = {
 
 
 def build_session(
-    name: str = "kerbline", master: str | None = None, settings: Mapping[str, str] | None = None
+    name: str = "kerbline",
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+    memory: str | None = None,
 ) -> SparkSession:
-    """Start a session with the recommended settings. Results are the same in any other session."""
+    """Start a session with the recommended settings. Results are the same in any other session.
+
+    ``memory``, such as ``"8g"``, sizes the JVM that this process starts for a local master.
+    """
     builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    if master:
+        builder = builder.master(master)
+    if memory:
+        builder = builder.config("spark.driver.memory", memory)
+    return builder.getOrCreate()
 
 
 @contextmanager

@@ -55,8 +55,9 @@ class Table:
         self._folder = Folder(spark, details["location"])
 
     def read(self) -> DataFrame:
+        """The current rows. Folder names cannot tell null from empty text; both read as empty."""
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).select(self.schema.names)
+        return self.spark.table(self.name).fillna("", self.partition_by).select(self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that the rows fall into: one per folder of the table."""
@@ -171,7 +172,7 @@ class Table:
 
 
 def _quoted(value) -> str:
-    if value is None:
+    if value is None or value == "":
         return "null"
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
