@@ -12,6 +12,13 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def values_of(result: DataFrame, *columns: str) -> list:
+    """The given columns as sorted tuples, or as sorted bare values if there is only one."""
+    rows = [tuple(row.values()) for row in rows_of(result.select(*columns))]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    return rows if len(columns) > 1 else [value for (value,) in rows]
+
+
 def sql_rows(sql: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
@@ -24,7 +31,9 @@ def sql_rows(sql: str, data_dir: str) -> list[dict]:
 def assert_matches_sql(
     result: DataFrame, sql: str, data_dir: str, ignoring: Sequence[str] = ()
 ) -> None:
-    assert_same_rows(rows_of(result.drop(*ignoring)), sql_rows(sql, data_dir))
+    expected = sql_rows(sql, data_dir)
+    assert expected, "the data does not exercise this query"
+    assert_same_rows(rows_of(result.drop(*ignoring)), expected)
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
