@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import MINUTE, SECOND, shifted
+from kerbline.functions.clock import MILLISECOND, MINUTE, SECOND, shifted
 from kerbline.functions.plates import PLATE_PATTERN
 from kerbline.operators.inference import DEFAULT_BATCH_SIZE, ModelLoader
 from kerbline.radar.passes import (
@@ -230,7 +230,8 @@ def run_photo_matching(
     received.make()
     job = StreamJob(spark, "match-photos", settings)
     tickets = judge(streamed_readings(job, telemetry), rules).where("is_ticketed")
-    photos = job.timed(job.source(photo_uploads, _PHOTOS), "uploaded_at", upload_wait)
+    # An upload at the very end of the wait still counts, and watermarks move in milliseconds.
+    photos = job.timed(job.source(photo_uploads, _PHOTOS), "uploaded_at", upload_wait + MILLISECOND)
 
     def match(batch: MicroBatch) -> None:
         uploads, due = (

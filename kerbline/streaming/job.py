@@ -9,7 +9,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline.functions.clock import DAY, HOUR, SECOND, interval
 from kerbline.plans.scratch import scratch_path
@@ -237,23 +237,23 @@ class StreamJob:
             unset["spark.sql.streaming.noDataMicroBatches.enabled"] = idle_batches
             with scoped_settings(self.spark, unset):
                 self.queries[output] = (
-                    stream.writeStream.queryName(f"{self.name}-{output}-{uuid.uuid4().hex[:8]}")
+                    _batch_writer(stream, handle)
+                    .queryName(f"{self.name}-{output}-{uuid.uuid4().hex[:8]}")
                     .option("checkpointLocation", f"{checkpoint}/{output}")
-                    .foreachBatch(_once_per_batch(handle))
                     .trigger(**trigger)
                     .start()
                 )
 
 
-def _once_per_batch(handle: BatchHandler) -> Callable[[DataFrame, int], None]:
+def _batch_writer(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     """Compute each micro-batch exactly once, however many actions the handler runs on it."""
 
-    def process(rows: DataFrame, number: int) -> None:
-        spark = rows.sparkSession
+    def process(packed: DataFrame, number: int) -> None:
+        spark = packed.sparkSession
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("streaming jobs need PySpark's pinned thread mode, its default")
-        rows.persist()
+        rows = packed.select("row.*").persist()
         try:
             if rows.count():
                 # Spark turns adaptive execution off for stateful streams. The handler's own joins
@@ -263,4 +263,6 @@ def _once_per_batch(handle: BatchHandler) -> Callable[[DataFrame, int], None]:
         finally:
             rows.unpersist()
 
-    return process
+    # Spark can hand a batch over with a sort order that names columns it no longer has, which makes
+    # caching it fail or go unused. Rows packed into a struct have no order to hand over.
+    return stream.select(F.struct("*").alias("row")).writeStream.foreachBatch(process)
