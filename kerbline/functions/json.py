@@ -1,17 +1,21 @@
 """Strict JSON in message payloads.
 
 Spark's JSON functions are forgiving: they take single quotes and NaN, ignore whatever follows the
-first value and turn any value into a string on request. These expressions take none of that.
+first value and turn any value into a string on request. These expressions rule that out.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+DAMAGED = "_damaged"
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damaged",
+    "columnNameOfCorruptRecord": DAMAGED,
 }
 
 
@@ -20,25 +24,36 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def parse_framed(payload: Column, data_type: T.DataType) -> Column:
-    """Parse the payload inside a frame of our own; ``framed_value`` takes the result apart.
+def parse_leading(payload: Column, schema: T.StructType) -> Column:
+    """The object that the payload begins with, plus ``DAMAGED``, which is null if all went well."""
+    with_flag = T.StructType([*schema, T.StructField(DAMAGED, T.StringType())])
+    return F.from_json(utf8_text(payload), with_flag, _STANDARD_JSON)
+
+
+def ends_at_first_brace(payload: Column) -> Column:
+    """Whether the only closing brace is the last byte, so that nothing can trail the object."""
+    before_last = F.substring(payload, 1, F.length(payload) - 1)
+    return F.endswith(payload, F.lit(b"}")) & ~F.contains(before_last, F.lit(b"}"))
 
-    The parser only reaches the frame's closing field if nothing trails the payload's value.
+
+def parse_whole(
+    payload: Column, data_type: T.DataType, convert: Callable[[Column], Column]
+) -> Column:
+    """``convert`` of the payload's value, or null unless it is exactly one value of the type.
+
+    The payload is parsed inside a frame, whose closing field the parser only reaches if nothing
+    trails the value.
     """
-    frame = (
-        T.StructType()
-        .add("body", T.ArrayType(data_type))
-        .add("closed", T.BooleanType())
-        .add("damaged", T.StringType())
-    )
-    text = F.concat(F.lit('{"body":['), utf8_text(payload), F.lit('],"closed":true}'))
-    return F.from_json(text, frame, _STANDARD_JSON)
+    schema = T.StructType().add("body", T.ArrayType(data_type)).add("closed", T.BooleanType())
+    framed = F.concat(F.lit(b'{"body":['), payload, F.lit(b'],"closed":true}'))
 
+    def unwrap(frame: Column) -> Column:
+        clean = frame["closed"] & frame[DAMAGED].isNull() & (F.size(frame["body"]) == 1)
+        value = F.get(frame["body"], 0)
+        return F.when(clean & value.isNotNull(), convert(value))
 
-def framed_value(frame: Column) -> Column:
-    """The one value of a cleanly parsed frame, otherwise null."""
-    clean = frame["closed"] & frame["damaged"].isNull() & (F.size(frame["body"]) == 1)
-    return F.when(clean, F.get(frame["body"], 0))
+    # As the element of an array, the frame is parsed once however often it is referred to.
+    return F.get(F.transform(F.array(parse_leading(framed, schema)), unwrap), 0)
 
 
 def json_type(value: Column) -> Column:

@@ -11,7 +11,7 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark copies a projected expression into every filter that mentions it. It cannot do so with
     the output of a generator, here one that yields exactly one value.
     """
-    return rows.select("*", F.explode_outer(F.array(value)).alias(name))
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:

@@ -2,14 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbline.functions.clock import MINUTE, micros, micros_between, utc_date
-from kerbline.functions.json import framed_value, json_type, parse_framed
+from kerbline.functions.json import json_type, parse_whole
 from kerbline.operators.sequences import running
-from kerbline.plans.shaping import computed_once
 from kerbline.radar.passes import Rules
 from kerbline.radar.readings import TELEMETRY
 from kerbline.sources.messages import decode
@@ -21,16 +20,18 @@ def field_drift(messages: DataFrame) -> DataFrame:
     Messages are first counted by their whole list of fields, of which there are few kinds, and
     only those kinds are then taken apart.
     """
-    any_object = T.MapType(T.StringType(), T.VariantType())
-    shape = F.transform(
-        F.map_entries(framed_value(F.col("frame"))),
-        lambda field: F.struct(
-            field["key"].alias("field_name"), json_type(field["value"]).alias("json_type")
-        ),
+
+    def describe(field: Column) -> Column:
+        kind = json_type(field["value"])
+        return F.struct(field["key"].alias("field_name"), kind.alias("json_type"))
+
+    shape = parse_whole(
+        F.col("payload"),
+        T.MapType(T.StringType(), T.VariantType()),
+        lambda fields: F.transform(F.map_entries(fields), describe),
     )
     return (
-        computed_once(messages, "frame", parse_framed(F.col("payload"), any_object))
-        .select("message_id", "radar_id", "event_time", shape.alias("shape"))
+        messages.select("message_id", "radar_id", "event_time", shape.alias("shape"))
         .distinct()
         .groupBy("radar_id", "shape")
         .agg(

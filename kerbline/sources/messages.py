@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbline.functions.json import exactly_typed, framed_value, parse_framed, utf8_text
+from kerbline.functions.json import (
+    DAMAGED,
+    ends_at_first_brace,
+    exactly_typed,
+    parse_leading,
+    parse_whole,
+    utf8_text,
+)
 from kerbline.plans.shaping import computed_once
 
 # What the broker puts around every payload. Rows with one message_id are copies of each other.
@@ -57,10 +64,11 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """
     fields, payload = message_format.fields, F.col("payload")
     typed = T.StructType([T.StructField(field.name, field.data_type) for field in fields])
-    framed = computed_once(messages, "_frame", parse_framed(payload, typed))
-    quick = framed_value(F.col("_frame"))
-    record = F.when(_is_beyond_doubt(quick, fields), quick).otherwise(_exact(payload, fields))
-    decoded = computed_once(framed, "record", record).drop("_frame")
+    quick = F.col("_quick")
+    is_settled = ends_at_first_brace(payload) & _is_beyond_doubt(quick, fields)
+    record = F.when(is_settled, quick.dropFields(DAMAGED)).otherwise(_exact(payload, fields))
+    parsed = messages.withColumn("_quick", parse_leading(payload, typed))
+    decoded = computed_once(parsed, "record", record).drop("_quick")
     return decoded.withColumn("reason", _reason(payload, F.col("record"), fields))
 
 
@@ -91,7 +99,7 @@ def without_redeliveries(records: DataFrame) -> DataFrame:
 
 
 def _is_beyond_doubt(record: Column, fields: Sequence[Field]) -> Column:
-    certain = record.isNotNull()
+    certain = record.isNotNull() & record[DAMAGED].isNull()
     for field in fields:
         if isinstance(field.data_type, T.StringType):
             certain &= ~F.coalesce(record[field.name].rlike(_MAYBE_NOT_A_STRING), F.lit(False))
@@ -103,12 +111,10 @@ def _is_beyond_doubt(record: Column, fields: Sequence[Field]) -> Column:
 def _exact(payload: Column, fields: Sequence[Field]) -> Column:
     variants = T.StructType([T.StructField(field.name, T.VariantType()) for field in fields])
 
-    def typed_record(frame: Column) -> Column:
-        found = framed_value(frame)
-        values = [exactly_typed(found[f.name], f.data_type).alias(f.name) for f in fields]
-        return F.when(found.isNotNull(), F.struct(*values))
+    def typed(found: Column) -> Column:
+        return F.struct(*(exactly_typed(found[f.name], f.data_type).alias(f.name) for f in fields))
 
-    return F.get(F.transform(F.array(parse_framed(payload, variants)), typed_record), 0)
+    return parse_whole(payload, variants, typed)
 
 
 def _reason(payload: Column, record: Column, fields: Sequence[Field]) -> Column:

@@ -32,8 +32,9 @@ class Folder:
         return self._fs.exists(self._at(name))
 
     def size(self) -> int:
-        """Bytes stored at or below this path."""
-        return self._fs.getContentSummary(self._root).getLength()
+        """Bytes stored at or below this path, which may be a glob pattern."""
+        found = self._fs.globStatus(self._root) or []
+        return sum(self._fs.getContentSummary(entry.getPath()).getLength() for entry in found)
 
     def names(self, pattern: str = "*") -> list[str]:
         """Relative paths of the entries that match a glob pattern."""

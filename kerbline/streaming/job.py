@@ -18,6 +18,7 @@ from kerbline.sinks.files import append_files
 from kerbline.sources.messages import MessageFormat, decode, rejected_messages, valid_records
 from kerbline.sources.topics import read_stream
 from kerbline.storage import Folder
+from kerbline.streaming.engine import engine_settings
 from kerbline.streaming.event_clock import EventClock
 
 log = logging.getLogger(__name__)
@@ -25,25 +26,6 @@ log = logging.getLogger(__name__)
 # An allowed lateness under which nothing closes, and so nothing is late, before the job is drained.
 UNTIL_DRAINED = timedelta(days=10_000 * 366)
 
-_PACKAGE = "org.apache.spark.sql.execution.streaming"
-
-# Applied where the session has no opinion: state on disk rather than on the heap, and sessions
-# merged inside each task before the shuffle so that a hot key arrives as a few rows.
-_ENGINE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-# On a mounted file system renames are atomic as they are, and Hadoop's other interface would start
-# several processes for each checkpoint file.
-_MOUNTED_CHECKPOINT_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 class Mode(Enum):
     """How long a job runs."""
@@ -119,9 +101,11 @@ class StreamJob:
         self.clock = EventClock(spark, settings.checkpoint)
         self.queries: dict[str, StreamingQuery] = {}
         self._outputs: dict[str, tuple[DataFrame, BatchHandler]] = {}
+        self._inputs: list[str] = []
         self._has_windows = False
 
     def source(self, path: str, schema: str) -> DataFrame:
+        self._inputs.append(path)
         return read_stream(self.spark, path, schema, self.settings.files_per_batch)
 
     def timed(
@@ -226,20 +210,18 @@ class StreamJob:
                 log.warning("%s dropped %d messages that came too late", self.name, late)
 
     def _start_queries(self, **trigger) -> None:
-        checkpoint = Folder(self.spark, self.settings.checkpoint).path
-        defaults = dict(_ENGINE_DEFAULTS)
-        if checkpoint.startswith("file:"):
-            defaults.update(_MOUNTED_CHECKPOINT_DEFAULTS)
-        unset = {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}
+        checkpoint = Folder(self.spark, self.settings.checkpoint)
+        finished_inputs = self._inputs if self.settings.mode is Mode.DRAIN else None
+        engine = engine_settings(self.spark, checkpoint, finished_inputs)
         for output, (stream, handle) in self._outputs.items():
             # A trigger without input is only of use where it can close windows.
             idle_batches = str(self._has_windows and output == "results").lower()
-            unset["spark.sql.streaming.noDataMicroBatches.enabled"] = idle_batches
-            with scoped_settings(self.spark, unset):
+            engine["spark.sql.streaming.noDataMicroBatches.enabled"] = idle_batches
+            with scoped_settings(self.spark, engine):
                 self.queries[output] = (
                     _batch_writer(stream, handle)
                     .queryName(f"{self.name}-{output}-{uuid.uuid4().hex[:8]}")
-                    .option("checkpointLocation", f"{checkpoint}/{output}")
+                    .option("checkpointLocation", f"{checkpoint.path}/{output}")
                     .trigger(**trigger)
                     .start()
                 )

@@ -123,6 +123,8 @@ def test_a_ticket_waits_for_the_photo_stream(spark, send, eager):
     assert table.read().isEmpty()
     just_in_time, too_late = photo(2, 0, "a", b"A", delay=615), photo(3, 0, "b", b"B", delay=616)
     send(just_in_time, too_late, table="vehicle_photos")
+    # After a restart Spark moves its watermark only once it has heard from both streams again.
+    send(reading(4, 9001, "c", 1))
     jobs.run_photo_matching(spark, telemetry, uploads, table.name, eager)
     assert values_of(table.read(), "vehicle_id", "image_bytes") == [("a", b"A"), ("b", None)]
 
