@@ -4,9 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A run of anything but Unicode White_Space and the separator controls U+001C to U+001F.
-WORD_PATTERN = (
-    r"[^\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
-)
+WORD_PATTERN = r"(?U)[^\s\x1c-\x1f]+"
 
 
 def words(text: Column | str) -> Column:

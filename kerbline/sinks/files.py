@@ -11,6 +11,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
+from kerbline.session import scoped_settings
 from kerbline.storage import Folder, OwnFolder
 
 # Spark's readers skip names that begin with an underscore.
@@ -24,9 +25,20 @@ def receipt_name(commit_id: str) -> str:
     return quote(commit_id, safe="")
 
 
-def sized_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows into few files. Spark splits a hot partition over many tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+def write_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], replace: bool = False
+) -> None:
+    """Write each partition as few, large files: to a new path, or to ``replace`` its old ones.
+
+    Adaptive execution splits a hot partition over many tasks and shares tasks among small ones.
+    """
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Creating a file takes time however small it is, so even tiny partitions are spread out.
+    spread_out = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with scoped_settings(rows.sparkSession, spread_out):
+        writer.parquet(path)
 
 
 def append_files(
@@ -49,7 +61,10 @@ def append_files(
         _move_into_view(target, receipts.read_text(receipt), len(partition_by), announce)
         return
     staged = OwnFolder(target.child(STAGED), "append")
-    sized_for_writing(rows, partition_by).write.partitionBy(*partition_by).parquet(staged.path)
+    if partition_by:
+        write_partitions(rows, staged.path, partition_by)
+    else:
+        rows.write.parquet(staged.path)
     if receipt:
         receipts.write_text(receipt, staged.name)
     _move_into_view(target, staged.name, len(partition_by), announce)
@@ -61,13 +76,9 @@ def _move_into_view(
 ) -> None:
     staged = f"{STAGED}/{staged_name}"
     files = target.child(staged).names("*/" * depth + "part-*")
-    if announce and depth and files:
-        announce({posixpath.dirname(name) for name in files})
-
-    def move(name: str) -> None:
-        if depth:
-            target.make(posixpath.dirname(name))
-        target.move(f"{staged}/{name}", name)
-
+    partitions = {posixpath.dirname(name) for name in files} - {""}
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(move, files))
+        list(pool.map(target.make, partitions))
+        if announce:
+            announce(partitions)
+        list(pool.map(lambda name: target.move(f"{staged}/{name}", name), files))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbline.plans.scratch import scratch_path
-from kerbline.sinks.files import RECEIPTS, STAGED, append_files, receipt_name, sized_for_writing
+from kerbline.sinks.files import RECEIPTS, STAGED, append_files, receipt_name, write_partitions
 from kerbline.storage import Folder, OwnFolder
 
 # The folder name that Spark gives to a null partition value.
@@ -130,13 +130,7 @@ class Table:
         rows = self.spark.read.schema(self.schema).parquet(staged.path)
         partitions = self.partitions_of(rows)
         self._register([value] for value in partitions)
-        (
-            sized_for_writing(rows, self.partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_by)
-            .parquet(self._folder.path)
-        )
+        write_partitions(rows, self._folder.path, self.partition_by)
         self._folder.child(RECEIPTS).write_text(receipt, "")
         return partitions
 
