@@ -9,7 +9,7 @@ from kerbline.functions.clock import micros_between
 from kerbline.network.trips import ROUTE_SEPARATOR, TRIP_GAP
 from kerbline.operators.graphs import cheapest_paths, page_rank
 from kerbline.operators.quantiles import exact_percentiles
-from kerbline.operators.sequences import close_neighbours
+from kerbline.operators.sequences import neighbours
 from kerbline.warehouse.history import distinct_verdicts, of_known_vehicles
 
 _LINK = ("from_radar", "to_radar")
@@ -19,7 +19,7 @@ def find_moves(history: DataFrame, within: timedelta = TRIP_GAP) -> DataFrame:
     """A vehicle's consecutive verdicts at different cameras, with the time between them."""
     verdicts = distinct_verdicts(of_known_vehicles(history), "vehicle_id", "radar_id", "event_time")
     return (
-        close_neighbours(verdicts, ["vehicle_id"], ["event_time", "verdict_id"], within)
+        neighbours(verdicts, ["vehicle_id"], ["event_time", "verdict_id"], within)
         .select(
             F.col("previous.radar_id").alias("from_radar"),
             F.col("radar_id").alias("to_radar"),

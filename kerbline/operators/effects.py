@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.joins import attach
 from kerbline.plans.scratch import materialise
-from kerbline.plans.shaping import collect_if_small
+from kerbline.plans.sizing import collect_if_small
 from kerbline.sources.literals import literal_table
 
 # Up to this many groups the equations are solved directly, as a matrix of at most eight megabytes.

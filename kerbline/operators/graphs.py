@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.plans.scratch import materialise
-from kerbline.plans.shaping import collect_if_small
+from kerbline.plans.sizing import collect_if_small
 from kerbline.sources.literals import literal_table
 
 # The most links that are held in memory: about ten megabytes.

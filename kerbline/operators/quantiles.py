@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import floor_div
 from kerbline.operators.joins import attach
 
-# Bins are about 0.025% of their value wide, so the histogram needs no knowledge of the range.
-_BINS_PER_E_FOLD = 4096
+# Bins are about 0.003% of their value wide, so the histogram needs no knowledge of the range.
+_BINS_PER_E_FOLD = 2**15
 
 
 def exact_percentiles(
@@ -24,14 +24,14 @@ def exact_percentiles(
     if not all(0 < percent <= 100 for percent in percents.values()):
         raise ValueError("percentiles must lie above 0 and not above 100")
     magnitude = F.floor(F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
-    tallies = (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("tally"))
-        .withColumn("bin", F.when(F.col(value) < 0, -magnitude).otherwise(magnitude))
-    )
+    signed = F.when(F.col(value) < 0, -magnitude).otherwise(magnitude)
+    binned = rows.select(*keys, value, signed.alias("bin"))
+    targets = _target_bins(binned, keys, percents)
     in_bin = Window.partitionBy(*keys, "percentile").orderBy(value)
     reached = (
-        attach(tallies, _target_bins(tallies, keys, percents), [*keys, "bin"])
+        attach(binned, targets, [*keys, "bin"])
+        .groupBy(*targets.columns, value)
+        .agg(F.count("*").alias("tally"))
         .withColumn("reached", F.col("below") + F.sum("tally").over(in_bin))
         .where(F.col("reached") >= F.col("position"))
     )
@@ -40,7 +40,7 @@ def exact_percentiles(
     )
 
 
-def _target_bins(tallies: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
+def _target_bins(binned: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
     """Per key and percentile: its position, the bin holding it and the values below that bin."""
     key = Window.partitionBy(*keys)
     positions = [
@@ -51,8 +51,8 @@ def _target_bins(tallies: DataFrame, keys: Sequence[str], percents: Mapping[str,
         for name, percent in percents.items()
     ]
     return (
-        tallies.groupBy(*keys, "bin")
-        .agg(F.sum("tally").alias("inside"))
+        binned.groupBy(*keys, "bin")
+        .agg(F.count("*").alias("inside"))
         .withColumn("below", F.sum("inside").over(key.orderBy("bin")) - F.col("inside"))
         .withColumn("count", F.sum("inside").over(key))
         .select("*", F.inline(F.array(*positions)))

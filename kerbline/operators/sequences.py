@@ -1,7 +1,8 @@
 """Operators over each key's rows in time order that never sort a whole key in one task.
 
 A key's rows are cut into slices of time and ordered within each. What a slice needs to know about
-the earlier ones reaches it as a few extra rows, which are dropped again afterwards.
+the earlier ones reaches it as a few extra rows, which are dropped again afterwards. Slices get
+shorter as the input grows.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,11 +11,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import HOUR, micros, micros_between, shifted, slot
+from kerbline.functions.clock import MINUTE, micros, micros_between, shifted, slot
 from kerbline.operators.grouping import top_per_key
 from kerbline.operators.joins import attach
 from kerbline.operators.rows import union_all
 from kerbline.plans.scratch import materialise
+from kerbline.plans.sizing import task_sized_span
+
+_LONGEST_SLICE = 10 * MINUTE
 
 # With slices this many times the look-back, about 6% of the rows are copied into a second slice.
 _SLICE_IN_LOOKBACKS = 16
@@ -23,34 +27,37 @@ _SLICE_IN_LOOKBACKS = 16
 _THROTTLE_STEP_ROWS = 1000
 
 
-def close_neighbours(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], within: timedelta
+def neighbours(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    within: timedelta | None = None,
+    span: timedelta | None = None,
 ) -> DataFrame:
-    """Rows less than ``within`` after their key's preceding row, which they get as ``previous``.
+    """Each row that follows another of its key, with that one as ``previous``.
 
-    ``order_by`` begins with the time column and must order each key's rows without ties.
+    ``order_by`` begins with the time column and must order each key's rows without ties. With
+    ``within``, only neighbours less than that far apart are paired. ``span`` sets the slices'
+    length by hand and never changes the result.
     """
-    time, span = order_by[0], within * _SLICE_IN_LOOKBACKS
-    reach = F.sequence(slot(time, span), slot(shifted(time, within), span))
-    sliced = rows.withColumn("_slice", F.explode(reach))
-    paired = _paired_within_slices(sliced, keys, order_by, span)
-    return paired.where(micros_between(f"previous.{time}", time) < micros(within))
-
-
-def neighbours(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], span: timedelta = HOUR
-) -> DataFrame:
-    """Like ``close_neighbours``, however long ago the preceding row was."""
-    sliced = rows.withColumn("_slice", slot(order_by[0], span))
-    rest = [name for name in rows.columns if name not in (*keys, *order_by)]
-    next_slice = F.lead("_slice").over(Window.partitionBy(*keys).orderBy("_slice"))
-    handed_on = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.max(F.struct(*order_by, *rest)).alias("last"))
-        .select(*keys, "last.*", next_slice.alias("_slice"))
-        .where(F.col("_slice").isNotNull())
+    time, roomy = order_by[0], within and within * _SLICE_IN_LOOKBACKS
+    span = span or task_sized_span(rows, roomy or _LONGEST_SLICE)
+    if roomy and span >= roomy:
+        # Copying the end of each slice into the next takes a single shuffle.
+        reach = F.sequence(slot(time, span), slot(shifted(time, within), span))
+        sliced = rows.withColumn("_slice", F.explode(reach))
+    else:
+        sliced = _with_last_rows_handed_on(rows.withColumn("_slice", slot(time, span)), keys, order_by)
+    in_order = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
+    details = [name for name in rows.columns if name not in keys]
+    previous = F.struct(*(F.lag(name).over(in_order).alias(name) for name in details))
+    elapsed = micros_between(f"previous.{time}", time)
+    return (
+        sliced.withColumn("previous", previous)
+        .where(F.col("_slice") == slot(time, span))
+        .where(elapsed.isNotNull() if within is None else elapsed < micros(within))
+        .drop("_slice")
     )
-    return _paired_within_slices(sliced.unionByName(handed_on), keys, order_by, span)
 
 
 def running(
@@ -62,7 +69,7 @@ def running(
     name: str,
     strictly_earlier: bool = False,
     backwards: bool = False,
-    span: timedelta = HOUR,
+    span: timedelta | None = None,
 ) -> DataFrame:
     """Add ``name``: ``value`` combined over the key's rows up to each row's time.
 
@@ -70,7 +77,7 @@ def running(
     with ``strictly_earlier`` all left out. ``backwards`` runs from the latest row to the earliest.
     With no keys the total runs over the whole table, still in parallel.
     """
-    direction = -1 if backwards else 1
+    direction, span = -1 if backwards else 1, span or task_sized_span(rows, _LONGEST_SLICE)
     sliced = rows.withColumns(
         {"_slice": slot(time, span) * direction, "_position": F.unix_micros(time) * direction}
     )
@@ -97,7 +104,7 @@ def running(
 
 
 def open_at_starts(
-    intervals: DataFrame, keys: Sequence[str], start: Column, end: Column, span: timedelta = HOUR
+    intervals: DataFrame, keys: Sequence[str], start: Column, end: Column
 ) -> DataFrame:
     """For each key and distinct start ``at``: how many intervals are ``starting`` and ``open``.
 
@@ -114,7 +121,7 @@ def open_at_starts(
         .agg(F.count_if(F.col("change") > 0).alias("starting"), F.count("*").alias("edges"))
         .withColumn("change", 2 * F.col("starting") - F.col("edges"))
     )
-    swept = running(counted, keys, "at", "change", F.sum, "open", span=span)
+    swept = running(counted, keys, "at", "change", F.sum, "open")
     return swept.where(F.col("starting") > 0).select(*keys, "at", "starting", "open")
 
 
@@ -161,15 +168,16 @@ def throttle(
     return union_all(remaining, *settled)
 
 
-def _paired_within_slices(
-    sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], span: timedelta
+def _with_last_rows_handed_on(
+    sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    columns = [name for name in sliced.columns if name not in (*keys, "_slice")]
-    in_order = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
-    previous = F.struct(*(F.lag(name).over(in_order).alias(name) for name in columns))
-    at_home = F.col("_slice") == slot(order_by[0], span)
-    return (
-        sliced.withColumn("previous", previous)
-        .where(at_home & F.col(f"previous.{order_by[0]}").isNotNull())
-        .drop("_slice")
+    """Also put the last row of every slice into its key's next slice that has any rows."""
+    rest = [name for name in sliced.columns if name not in (*keys, *order_by, "_slice")]
+    next_slice = F.lead("_slice").over(Window.partitionBy(*keys).orderBy("_slice"))
+    handed_on = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.max(F.struct(*order_by, *rest)).alias("last"))
+        .select(*keys, "last.*", next_slice.alias("_slice"))
+        .where(F.col("_slice").isNotNull())
     )
+    return sliced.unionByName(handed_on)

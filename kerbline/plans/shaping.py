@@ -1,6 +1,5 @@
 """Steering the optimiser where its default choice costs too much."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +11,3 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     the output of a generator, here one that yields exactly one value.
     """
     return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
-
-
-def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """All the rows if there are at most ``max_rows``, otherwise None. Never a part of them."""
-    fetched = rows.limit(max_rows + 1).toArrow()
-    return fetched if fetched.num_rows <= max_rows else None

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbline.functions.clock import MINUTE, micros, micros_between, utc_date
+from kerbline.functions.clock import micros, micros_between, utc_date
 from kerbline.functions.json import json_type, parse_whole
 from kerbline.operators.sequences import running
 from kerbline.radar.passes import Rules
@@ -69,7 +69,6 @@ def feed_health(messages: DataFrame, late_after: timedelta = Rules.gap) -> DataF
         F.max,
         "newest_before",
         strictly_earlier=True,
-        span=5 * MINUTE,
     )
     lag = micros_between("event_time", "arrival_time")
     return ordered.groupBy("radar_id", utc_date("event_time").alias("event_date")).agg(

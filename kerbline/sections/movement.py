@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import (
     MICROSECOND,
-    MINUTE,
     SECOND,
     micros,
     seconds_between,
@@ -16,7 +15,7 @@ from kerbline.functions.clock import (
     utc_date,
 )
 from kerbline.functions.geo import great_circle_metres
-from kerbline.operators.sequences import close_neighbours, open_at_starts
+from kerbline.operators.sequences import neighbours, open_at_starts
 from kerbline.operators.sessions import Measure, merge_spans, sessions
 from kerbline.radar.passes import (
     PASS_KEY,
@@ -49,7 +48,7 @@ def harsh_speed_changes(
 ) -> DataFrame:
     """Readings reached from the one before at over ``threshold`` m/s², negative for braking."""
     order = ["event_time", "message_id"]
-    pairs = close_neighbours(
+    pairs = neighbours(
         readings.select(*VEHICLE_AT_RADAR, *order, "speed"), VEHICLE_AT_RADAR, order, gap
     )
     gained = (F.col("speed") - F.col("previous.speed")) / KMH_PER_METRE_PER_SECOND
@@ -87,7 +86,6 @@ def peak_occupancy(readings: DataFrame, gap: timedelta = Rules.gap) -> DataFrame
         ["radar_id"],
         F.col("first_time"),
         shifted("last_time", MICROSECOND),
-        span=10 * MINUTE,
     )
     return occupancy.groupBy("radar_id", utc_date("at").alias("pass_date")).agg(
         F.max("open").alias("peak_vehicles"),

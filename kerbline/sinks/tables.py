@@ -130,7 +130,7 @@ class Table:
         rows = self.spark.read.schema(self.schema).parquet(staged.path)
         partitions = self.partitions_of(rows)
         self._register([value] for value in partitions)
-        write_partitions(rows, self._folder.path, self.partition_by)
+        write_partitions(rows, self._folder.path, self.partition_by, replace=True)
         self._folder.child(RECEIPTS).write_text(receipt, "")
         return partitions
 

@@ -1,4 +1,4 @@
-"""The Spark settings that streaming queries start with, wherever the session has no opinion."""
+"""The Spark settings that streaming queries start with."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from kerbline.storage import Folder
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _PREFIX = "spark.sql.streaming"
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
 
@@ -34,12 +35,16 @@ def engine_settings(
     spark: SparkSession, checkpoint: Folder, finished_inputs: Sequence[str] | None
 ) -> dict[str, str]:
     """``finished_inputs`` are the job's inputs if they will not grow any more, otherwise None."""
-    settings = dict(_ALWAYS)
-    if finished_inputs is None or not _is_small(spark, finished_inputs):
-        settings.update(_STATE_ON_DISK)
+    is_small = finished_inputs is not None and _is_small(spark, finished_inputs)
+    wanted = _ALWAYS | ({} if is_small else _STATE_ON_DISK)
     if checkpoint.path.startswith("file:"):
-        settings.update(_MOUNTED_CHECKPOINT)
-    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+        wanted |= _MOUNTED_CHECKPOINT
+    settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+    if is_small:
+        # Streams cannot coalesce partitions, and each one costs a state store of its own.
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    return settings
 
 
 def _is_small(spark: SparkSession, inputs: Sequence[str]) -> bool:

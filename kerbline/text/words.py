@@ -16,6 +16,9 @@ from kerbline.sources.text import read_lines
 # for each word that could be frequent keep that below a quarter of the threshold.
 _COUNTERS_PER_FREQUENT_WORD = 16
 
+# The tasks' sketches are merged in this many groups first, so that no task receives them all.
+_SKETCH_MERGERS = 512
+
 
 def count_words(texts: DataFrame, column: str) -> DataFrame:
     """The ``occurrences`` of each distinct ``word``. Case, accents and punctuation matter."""
@@ -51,12 +54,18 @@ def frequent_words(texts: DataFrame, column: str, one_in: int = 1000) -> DataFra
     Each task keeps a sketch of fixed size, so the vocabulary is never shuffled. Counts are off by
     under a quarter of the threshold, and no word below half the threshold is reported.
     """
-    most_reported, counters = 2 * one_in, _COUNTERS_PER_FREQUENT_WORD * one_in
-    leaders = F.call_function("approx_top_k", F.col("word"), F.lit(most_reported), F.lit(counters))
+    counters, most_reported = F.lit(_COUNTERS_PER_FREQUENT_WORD * one_in), F.lit(2 * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     return (
         flat_map_tokens(texts, column)
-        .agg(leaders.alias("leaders"), F.count("*").alias("all_words"))
-        .select(F.inline("leaders"), "all_words")
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("all_words"))
+        .agg(merged.alias("sketch"), F.sum("all_words").alias("all_words"))
+        .where(F.col("all_words") > 0)
+        .select(F.inline(leaders), "all_words")
         .where(F.col("count") > 0.75 * F.col("all_words") / one_in)
         .select(F.col("item").alias("word"), F.col("count").alias("occurrences"))
     )

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from kerbline.operators.inference import ModelLoader
-from kerbline.plans.shaping import collect_if_small
+from kerbline.plans.sizing import collect_if_small
 from kerbline.vision.images import image_cells, nearest_templates
 
 # A model is an alphabet, and travels with every task.

@@ -70,17 +70,15 @@ def test_sessions(table, records, gap):
     assert labelled == sorted((row["id"], run_total) for run, run_total in runs for row in run)
 
 
-def test_neighbours_are_found_across_slices(table, records):
-    pairs = [pair for rows in in_order(records) for pair in pairwise(rows)]
-    found = sequences.neighbours(table, ["key"], ORDER, span=7 * SECOND)
-    assert {(row["id"], row["previous"]["id"]) for row in rows_of(found)} == {
-        (row["id"], earlier["id"]) for earlier, row in pairs
-    }
-    close = sequences.close_neighbours(table, ["key"], ORDER, 3 * SECOND)
-    assert sorted((row["id"], row["previous"]["id"]) for row in rows_of(close)) == sorted(
+@pytest.mark.parametrize("within", [None, 3 * SECOND])
+@pytest.mark.parametrize("span", [None, SECOND, 50 * SECOND])
+def test_neighbours_are_found_across_slices_of_any_length(table, records, within, span):
+    found = sequences.neighbours(table, ["key"], ORDER, within, span)
+    assert sorted((row["id"], row["previous"]["id"]) for row in rows_of(found)) == sorted(
         (row["id"], earlier["id"])
-        for earlier, row in pairs
-        if row["event_time"] - earlier["event_time"] < 3 * SECOND
+        for rows in in_order(records)
+        for earlier, row in pairwise(rows)
+        if within is None or row["event_time"] - earlier["event_time"] < within
     )
 
 
