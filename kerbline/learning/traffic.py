@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import HOUR, WEEK, slot, slot_start, utc_hour, utc_weekday
-from kerbline.functions.numbers import finite_or_null
+from kerbline.functions.numbers import clamp, finite_or_null
 from kerbline.operators.joins import attach
 from kerbline.plans.scratch import materialise
 from kerbline.warehouse.history import distinct_verdicts, pass_count, with_district
@@ -24,10 +24,13 @@ _PRIOR_PASSES = 50
 # In a forecast each week counts this much relative to the one after it.
 _WEEKLY_DECAY = 0.8
 
-# Mean speeds vary a little from hour to hour however many vehicles are measured.
-_NATURAL_SPEED_VARIATION_KMH = 1.5
+# No pass counts as further than this many spreads from the usual speed, so that it takes several
+# vehicles, and not just one speeder, to make an hour unusual.
+_MAX_DEVIATION = 2.0
 
-# Likewise volumes, as a share of the expected volume.
+# Hours differ a little however many vehicles they have: in speed by this share of the spread, and
+# in volume by this share of the expected volume.
+_NATURAL_SPEED_VARIATION = 0.2
 _NATURAL_VOLUME_VARIATION = 0.1
 
 
@@ -57,17 +60,7 @@ def find_anomalies(history: DataFrame, sections: DataFrame, threshold: float = 4
     ``surge`` for far too many, ``accident`` for very slow traffic and ``faulty_camera`` for speeds
     far above the radar's usual. ``score`` is the size of the deviation.
     """
-    speed = finite_or_null("avg_speed")
-    counts = materialise(
-        distinct_verdicts(history, "radar_id", _hour(), "avg_speed")
-        .groupBy("radar_id", "hour")
-        .agg(
-            pass_count(),
-            F.count(speed).alias("measured"),
-            F.avg(speed).alias("mean_speed"),
-            F.var_pop(speed).alias("spread"),
-        )
-    )
+    counts = materialise(_hourly_speeds(history))
     hours = _every_hour(counts, "radar_id")
     volume, pace = F.col("volume_score"), F.col("speed_score")
     finding = (
@@ -78,7 +71,6 @@ def find_anomalies(history: DataFrame, sections: DataFrame, threshold: float = 4
     scored = (
         hours.withColumn("hour_of_week", _hour_of_week())
         .join(_weekly_rhythm(hours, "radar_id", F.lit(1.0)), ["radar_id", "hour_of_week"])
-        .join(_usual_speeds(counts), "radar_id")
         .withColumns({"volume_score": _volume_score(), "speed_score": _speed_score()})
         .withColumns({"finding": finding, "score": F.greatest(F.abs(volume), F.abs(pace))})
     )
@@ -134,13 +126,29 @@ def _weekly_rhythm(hours: DataFrame, place: str, weight: Column) -> DataFrame:
     )
 
 
-def _usual_speeds(counts: DataFrame) -> DataFrame:
-    """Each radar's ``usual_speed`` and the ``variance`` of single passes around it."""
-    measured, mean = F.col("measured"), F.col("mean_speed")
-    usual = F.try_divide(F.sum(measured * mean), F.sum(measured))
-    squares = F.try_divide(F.sum(measured * (F.col("spread") + mean * mean)), F.sum(measured))
-    return counts.groupBy("radar_id").agg(
-        usual.alias("usual_speed"), (squares - usual * usual).alias("variance")
+def _hourly_speeds(history: DataFrame) -> DataFrame:
+    """Per radar and hour, the passes and how far their speeds lie from the radar's median."""
+    speed = F.col("speed")
+    verdicts = distinct_verdicts(
+        history, "radar_id", _hour(), finite_or_null("avg_speed").alias("speed")
+    )
+    # These quantiles lie one standard deviation apart in a normal distribution.
+    quantiles = F.percentile_approx(speed, [0.16, 0.5, 0.84])
+    usual = verdicts.groupBy("radar_id").agg(
+        quantiles[1].alias("usual_speed"),
+        F.greatest((quantiles[2] - quantiles[0]) / 2, F.lit(1.0)).alias("spread"),
+    )
+    spreads = (speed - F.col("usual_speed")) / F.col("spread")
+    deviation = F.when(speed.isNotNull(), clamp(spreads, -_MAX_DEVIATION, _MAX_DEVIATION))
+    return (
+        attach(verdicts, usual, ["radar_id"])
+        .groupBy("radar_id", "hour", "usual_speed")
+        .agg(
+            pass_count(),
+            F.count(speed).alias("measured"),
+            F.avg(speed).alias("mean_speed"),
+            F.avg(deviation).alias("deviation"),
+        )
     )
 
 
@@ -154,5 +162,5 @@ def _volume_score() -> Column:
 
 
 def _speed_score() -> Column:
-    error = F.try_divide("variance", "measured") + _NATURAL_SPEED_VARIATION_KMH**2
-    return finite_or_null((F.col("mean_speed") - F.col("usual_speed")) / F.sqrt(error))
+    variance = F.try_divide(F.lit(1), "measured") + _NATURAL_SPEED_VARIATION**2
+    return F.col("deviation") / F.sqrt(variance)

@@ -1,6 +1,9 @@
 """Scratch space in the cluster's shared folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from kerbline.storage import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -23,12 +28,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared folder that lasts until the application ends."""
+    """A new, empty folder in the shared folder. By default it lasts until the application ends."""
     folder = OwnFolder(Folder(spark, shared_folder(spark)), f"kerbline-{purpose}")
-    folder.remove_on_exit()
+    folder.make()
+    if (short_lived := _short_lived.get()) is None:
+        folder.remove_on_exit()
+    else:
+        short_lived.append(folder)
     return folder.path
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made within a block at its end, as long-running jobs must."""
+    made: list[OwnFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a copy in the shared folder.
 

@@ -194,9 +194,9 @@ def run_outcome_routing(
     counters = Table(spark, counters_table, COUNTERS_TABLE)
 
     def route(batch: MicroBatch) -> None:
-        verdicts = batch.rows.withColumn("outcome", outcome())
-        append_files(verdicts, output, batch.commit_id, partition_by=["outcome"])
-        counted = verdicts.groupBy("outcome").agg(F.count("*").alias("passes"))
+        for name, verdicts in split_outcomes(batch.rows).items():
+            append_files(verdicts, f"{output}/{name}", batch.commit_id)
+        counted = batch.rows.groupBy(outcome().alias("outcome")).agg(F.count("*").alias("passes"))
         counters.append(counted, batch.commit_id)
 
     job = StreamJob(spark, "route-outcomes", settings)

@@ -35,23 +35,24 @@ def rollup(history: DataFrame, sections: DataFrame) -> DataFrame:
         .groupBy("radar_id", "fined_vehicle")
         .agg(pass_count(), ticket_count())
     )
-    radars = active.unionByName(sections.select("radar_id"), allowMissingColumns=True).fillna(0)
+    radars = with_district(
+        active.unionByName(sections.select("radar_id"), allowMissingColumns=True), sections
+    )
+    totals = [
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("passes", "tickets")),
+        F.count_distinct("fined_vehicle").alias("fined_vehicles"),
+    ]
+    parts = radars.groupingSets([["district", "radar_id"], ["district"]], "district", "radar_id")
     level = (
-        F.when(F.grouping("district") == 1, "city")
-        .when(F.grouping("radar_id") == 1, "district")
+        F.when(F.col("district").isNull(), "city")
+        .when(F.col("radar_id").isNull(), "district")
         .otherwise("radar")
     )
-    totals = (
-        with_district(radars, sections)
-        .rollup("district", "radar_id")
-        .agg(
-            F.sum("passes").alias("passes"),
-            F.sum("tickets").alias("tickets"),
-            F.count_distinct("fined_vehicle").alias("fined_vehicles"),
-            level.alias("rollup_level"),
-        )
+    return (
+        parts.agg(*totals)
+        .unionByName(radars.agg(*totals), allowMissingColumns=True)
+        .select(level.alias("rollup_level"), "*", ticket_rate())
     )
-    return totals.select("rollup_level", *totals.columns[:-1], ticket_rate())
 
 
 def by_hour_of_week(history: DataFrame, sections: DataFrame) -> DataFrame:

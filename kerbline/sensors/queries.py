@@ -14,18 +14,12 @@ from kerbline.streaming.job import replay_settings
 
 def temperature_totals_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature stream summed over fixed ten-second windows."""
-    table = scratch_table(spark, "totals", totals.TOTALS_TABLE)
-    totals.run_temperature_totals(spark, _topic(data_dir), table.name, replay_settings(spark))
-    return table.read()
+    return _streamed_totals(spark, data_dir, totals.FIXED_SIZE, None)
 
 
 def temperature_totals_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature stream summed over minutes that start every twenty seconds."""
-    table, settings = scratch_table(spark, "totals", totals.TOTALS_TABLE), replay_settings(spark)
-    totals.run_temperature_totals(
-        spark, _topic(data_dir), table.name, settings, SLIDING_SIZE, SLIDING_PERIOD
-    )
-    return table.read()
+    return _streamed_totals(spark, data_dir, SLIDING_SIZE, SLIDING_PERIOD)
 
 
 def sensor_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +68,14 @@ def _topic(data_dir: str) -> str:
     return table_path(data_dir, "temperature_messages")
 
 
+def _streamed_totals(
+    spark: SparkSession, data_dir: str, size: timedelta, period: timedelta | None
+) -> DataFrame:
+    table = scratch_table(spark, "totals", totals.TOTALS_TABLE)
+    settings = replay_settings(spark, quarantine=True)
+    totals.run_temperature_totals(spark, _topic(data_dir), table.name, settings, size, period)
+    return table.read()
+
+
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.stored_temperatures(read_table(spark, data_dir, "temperature_messages"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,14 +63,9 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     Nearly all messages are settled by one typed parse. Only those it leaves in doubt are parsed
     again into variants, which are slower but tell exactly what was written.
     """
-    fields, payload = message_format.fields, F.col("payload")
-    typed = T.StructType([T.StructField(field.name, field.data_type) for field in fields])
-    quick = F.col("_quick")
-    is_settled = ends_at_first_brace(payload) & _is_beyond_doubt(quick, fields)
-    record = F.when(is_settled, quick.dropFields(DAMAGED)).otherwise(_exact(payload, fields))
-    parsed = messages.withColumn("_quick", parse_leading(payload, typed))
-    decoded = computed_once(parsed, "record", record).drop("_quick")
-    return decoded.withColumn("reason", _reason(payload, F.col("record"), fields))
+    quick, record, reason = _decoding_steps(tuple(message_format.fields))
+    decoded = computed_once(messages.withColumn("_quick", quick), "record", record)
+    return decoded.drop("_quick").withColumn("reason", reason)
 
 
 def valid_records(decoded: DataFrame, strict: bool = False) -> DataFrame:
@@ -98,6 +94,15 @@ def without_redeliveries(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["message_id", *texts])
 
 
+@cache
+def _decoding_steps(fields: tuple[Field, ...]) -> tuple[Column, Column, Column]:
+    payload, quick = F.col("payload"), F.col("_quick")
+    typed = T.StructType([T.StructField(field.name, field.data_type) for field in fields])
+    is_settled = ends_at_first_brace(payload) & _is_beyond_doubt(quick, fields)
+    record = F.when(is_settled, quick.dropFields(DAMAGED)).otherwise(_exact(payload, fields))
+    return parse_leading(payload, typed), record, _reason(payload, F.col("record"), fields)
+
+
 def _is_beyond_doubt(record: Column, fields: Sequence[Field]) -> Column:
     certain = record.isNotNull() & record[DAMAGED].isNull()
     for field in fields:

@@ -77,5 +77,4 @@ class OwnFolder(Folder):
         self._fs.delete(self._root, True)
 
     def remove_on_exit(self) -> None:
-        self.make()
         self._fs.deleteOnExit(self._root)

@@ -1,9 +1,12 @@
 """The Spark settings that streaming queries start with."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from kerbline.session import scoped_settings
 from kerbline.storage import Folder
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -30,21 +33,33 @@ _MOUNTED_CHECKPOINT = {
 # State is about three times faster on the heap, where that of this much input safely fits.
 HEAP_STATE_INPUT_BYTES = 16 << 20
 
+# A query copies the session's settings as it starts, so jobs in different threads take turns.
+_starting = threading.Lock()
 
+
+@contextmanager
 def engine_settings(
-    spark: SparkSession, checkpoint: Folder, finished_inputs: Sequence[str] | None
-) -> dict[str, str]:
-    """``finished_inputs`` are the job's inputs if they will not grow any more, otherwise None."""
+    checkpoint: Folder, closes_windows: bool, finished_inputs: Sequence[str] | None
+) -> Iterator[None]:
+    """Set the session up for starting one query. Its own choice of state store is respected.
+
+    ``finished_inputs`` are the query's inputs if they will not grow any more, otherwise None.
+    """
+    spark = checkpoint.spark
     is_small = finished_inputs is not None and _is_small(spark, finished_inputs)
-    wanted = _ALWAYS | ({} if is_small else _STATE_ON_DISK)
+    defaults = _ALWAYS | ({} if is_small else _STATE_ON_DISK)
     if checkpoint.path.startswith("file:"):
-        wanted |= _MOUNTED_CHECKPOINT
-    settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-    if is_small:
-        # Streams cannot coalesce partitions, and each one costs a state store of its own.
-        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
-        settings[_PARTITIONS] = str(partitions)
-    return settings
+        defaults |= _MOUNTED_CHECKPOINT
+    with _starting:
+        settings = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
+        # A trigger without input is of use, and needed, only where it can close windows.
+        settings[f"{_PREFIX}.noDataMicroBatches.enabled"] = str(closes_windows).lower()
+        if is_small:
+            # Streams cannot coalesce partitions, and each one costs a state store of its own.
+            cores = spark.sparkContext.defaultParallelism
+            settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), cores))
+        with scoped_settings(spark, settings):
+            yield
 
 
 def _is_small(spark: SparkSession, inputs: Sequence[str]) -> bool:

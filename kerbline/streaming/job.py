@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline.functions.clock import DAY, HOUR, SECOND, interval
-from kerbline.plans.scratch import scratch_path
+from kerbline.plans.scratch import scratch_path, short_lived_scratch
 from kerbline.session import scoped_settings
 from kerbline.sinks.files import append_files
 from kerbline.sources.messages import MessageFormat, decode, rejected_messages, valid_records
@@ -212,19 +212,20 @@ class StreamJob:
     def _start_queries(self, **trigger) -> None:
         checkpoint = Folder(self.spark, self.settings.checkpoint)
         finished_inputs = self._inputs if self.settings.mode is Mode.DRAIN else None
-        engine = engine_settings(self.spark, checkpoint, finished_inputs)
-        for output, (stream, handle) in self._outputs.items():
-            # A trigger without input is only of use where it can close windows.
-            idle_batches = str(self._has_windows and output == "results").lower()
-            engine["spark.sql.streaming.noDataMicroBatches.enabled"] = idle_batches
-            with scoped_settings(self.spark, engine):
-                self.queries[output] = (
-                    _batch_writer(stream, handle)
-                    .queryName(f"{self.name}-{output}-{uuid.uuid4().hex[:8]}")
-                    .option("checkpointLocation", f"{checkpoint.path}/{output}")
-                    .trigger(**trigger)
-                    .start()
-                )
+        try:
+            for output, (stream, handle) in self._outputs.items():
+                closes_windows = self._has_windows and output == "results"
+                with engine_settings(checkpoint, closes_windows, finished_inputs):
+                    self.queries[output] = (
+                        _batch_writer(stream, handle)
+                        .queryName(f"{self.name}-{output}-{uuid.uuid4().hex[:8]}")
+                        .option("checkpointLocation", f"{checkpoint.path}/{output}")
+                        .trigger(**trigger)
+                        .start()
+                    )
+        except Exception:
+            self.stop()
+            raise
 
 
 def _batch_writer(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
@@ -240,7 +241,8 @@ def _batch_writer(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
             if rows.count():
                 # Spark turns adaptive execution off for stateful streams. The handler's own joins
                 # and writes are batch work and need it to split hot keys.
-                with scoped_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+                adaptive = {"spark.sql.adaptive.enabled": "true"}
+                with scoped_settings(spark, adaptive), short_lived_scratch():
                     handle(MicroBatch(rows, number, f"{query_id}-{number}"))
         finally:
             rows.unpersist()

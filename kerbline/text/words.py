@@ -63,8 +63,8 @@ def frequent_words(texts: DataFrame, column: str, one_in: int = 1000) -> DataFra
         .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
         .groupBy("merger")
         .agg(sketch.alias("sketch"), F.count("*").alias("all_words"))
+        .groupBy(F.lit("everything"))
         .agg(merged.alias("sketch"), F.sum("all_words").alias("all_words"))
-        .where(F.col("all_words") > 0)
         .select(F.inline(leaders), "all_words")
         .where(F.col("count") > 0.75 * F.col("all_words") / one_in)
         .select(F.col("item").alias("word"), F.col("count").alias("occurrences"))

@@ -17,6 +17,8 @@ class GlyphRecogniser:
     """Reads each cell as the most similar glyph; ties go to the lowest code point."""
 
     def __init__(self, glyphs: dict[str, bytes]):
+        if not glyphs:
+            raise ValueError("the glyph model is empty")
         self._characters = np.array(sorted(glyphs), dtype=object)
         self._templates = np.array([int.from_bytes(glyphs[c]) for c in self._characters], np.uint64)
 
@@ -42,7 +44,7 @@ class GlyphRecogniser:
 def glyph_recogniser(glyph_model: DataFrame) -> ModelLoader:
     """A loader for the recogniser defined by a table of ``glyph`` and ``pixels``."""
     table = collect_if_small(glyph_model, MAX_GLYPHS)
-    if table is None or not table.num_rows:
-        raise ValueError(f"a glyph model needs between 1 and {MAX_GLYPHS} glyphs")
+    if table is None:
+        raise ValueError(f"a glyph model may have at most {MAX_GLYPHS} glyphs")
     glyphs = dict(zip(table["glyph"].to_pylist(), table["pixels"].to_pylist()))
     return partial(GlyphRecogniser, glyphs)

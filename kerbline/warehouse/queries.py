@@ -16,7 +16,8 @@ def verdict_topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_table(spark, "verdicts", topic_loader.CURRENT_VERDICTS_TABLE)
     table.append(topic_loader.rows_from_history(load_history(spark, data_dir)))
     topic = table_path(data_dir, "verdict_messages")
-    topic_loader.run_verdict_loader(spark, topic, table.name, replay_settings(spark, True))
+    settings = replay_settings(spark, quarantine=True)
+    topic_loader.run_verdict_loader(spark, topic, table.name, settings)
     return table.read().drop("arrival_time", "message_id", "verdict_date")
 
 

@@ -118,9 +118,10 @@ def test_radar_into_the_warehouse(spark, awkward_data, interrupted, tmp_path):
 def test_outcome_counters_equal_their_outputs(spark, awkward_data, interrupted, tmp_path):
     counters, output = scratch_table(spark, "counters", jobs.COUNTERS_TABLE), str(tmp_path / "out")
     interrupted(jobs.run_outcome_routing, [TELEMETRY], output, counters.name)
-    routed = spark.read.parquet(output).groupBy("outcome").agg(F.count("*").alias("passes"))
-    assert_matches_sql(routed, radar_sql.OUTCOME_COUNTS, awkward_data)
-    assert_matches_sql(jobs.outcome_totals(counters.read()), radar_sql.OUTCOME_COUNTS, awkward_data)
+    counted = jobs.outcome_totals(counters.read())
+    assert_matches_sql(counted, radar_sql.OUTCOME_COUNTS, awkward_data)
+    for outcome, passes in counted.collect():
+        assert spark.read.parquet(f"{output}/{outcome}").count() == passes
 
 
 def test_matching_tickets_with_photos(spark, awkward_data, interrupted):
