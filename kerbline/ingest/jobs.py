@@ -34,6 +34,5 @@ def run_relay(
 ) -> StreamJob:
     """Publish every delivery of one topic to another, such as repaired messages for a replay."""
     job = StreamJob(spark, "relay", settings)
-    return job.run(
-        job.source(topic, envelope), lambda batch: publish(batch.rows, output_topic, batch.commit_id)
-    )
+    messages = job.source(topic, envelope)
+    return job.run(messages, lambda batch: publish(batch.rows, output_topic, batch.commit_id))

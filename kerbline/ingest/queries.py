@@ -69,5 +69,5 @@ def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, topic: str) -> DataFrame:
-    messages = spark.read.schema(ENVELOPE).parquet(topic)
-    return messages.select("message_id", "event_time", F.lower(F.hex("payload")).alias("payload_hex"))
+    payload = F.lower(F.hex("payload")).alias("payload_hex")
+    return spark.read.schema(ENVELOPE).parquet(topic).select("message_id", "event_time", payload)

@@ -47,7 +47,8 @@ def train_plate_reader(photos: DataFrame, reviews: DataFrame, model_path: str) -
         has_separator = _misfit(templates, F.lit(True)) < _misfit(templates, F.lit(False))
         templates = _vote(marked.withColumn("has_separator", has_separator))
     layouts = _common_layouts(marked.withColumn("has_separator", has_separator))
-    literal_table(photos.sparkSession, [(templates, layouts)], MODEL_SCHEMA).write.parquet(model_path)
+    model = literal_table(photos.sparkSession, [(templates, layouts)], MODEL_SCHEMA)
+    model.write.parquet(model_path)
 
 
 def load_plate_reader(spark: SparkSession, model_path: str) -> ModelLoader:
@@ -92,7 +93,8 @@ def _examples(has_separator: Column) -> Column:
 
     def example(character: Column, index: Column) -> Column:
         skipped = (has_separator & (index >= F.col("first_run"))).cast("int")
-        return F.struct(character.alias("character"), F.get("cells", index + skipped).alias("pixels"))
+        pixels = F.get("cells", index + skipped)
+        return F.struct(character.alias("character"), pixels.alias("pixels"))
 
     return F.transform(F.split("label", ""), example)
 
@@ -138,4 +140,5 @@ def _common_layouts(marked: DataFrame) -> Sequence[str]:
     layout = F.overlay(shape, between, F.col("first_run") + 1, F.lit(0))
     counts = dict(marked.where(F.col("cells").isNotNull()).groupBy(layout).count().collect())
     enough = _MIN_LAYOUT_SHARE * sum(counts.values())
-    return sorted((name for name in counts if counts[name] >= enough), key=lambda n: (-counts[n], n))
+    common = (name for name, count in counts.items() if count >= enough)
+    return sorted(common, key=lambda name: (-counts[name], name))

@@ -102,8 +102,8 @@ def _hour_of_week() -> Column:
 def _every_hour(counts: DataFrame, place: str) -> DataFrame:
     """Fill in zero passes for every place and hour between the first and last hour on record."""
     first, last = (F.lit(h).cast("long") for h in counts.agg(F.min("hour"), F.max("hour")).first())
-    calendar = counts.select(place).distinct().withColumn("hour", F.explode(F.sequence(first, last)))
-    return calendar.join(counts, [place, "hour"], "left").fillna(0, ["passes"])
+    grid = counts.select(place).distinct().withColumn("hour", F.explode(F.sequence(first, last)))
+    return grid.join(counts, [place, "hour"], "left").fillna(0, ["passes"])
 
 
 def _weekly_rhythm(hours: DataFrame, place: str, weight: Column) -> DataFrame:
@@ -119,10 +119,11 @@ def _weekly_rhythm(hours: DataFrame, place: str, weight: Column) -> DataFrame:
     at_city_rate = F.col("rate") * F.col("exposure")
     level = F.try_divide(F.sum("seen").over(own), F.sum(at_city_rate).over(own))
     correction = (F.col("seen") + _PRIOR_PASSES) / (F.col("level") * at_city_rate + _PRIOR_PASSES)
+    expected = F.col("level") * F.col("rate") * correction
     return (
         attach(cells, city, ["kind"])
         .withColumn("level", level)
-        .select(place, "hour_of_week", (F.col("level") * F.col("rate") * correction).alias("expected"))
+        .select(place, "hour_of_week", expected.alias("expected"))
     )
 
 

@@ -42,9 +42,10 @@ def racing_pairs(
 
 
 def _visits(history: DataFrame, within: timedelta, min_radars: int) -> DataFrame:
-    """The ticket times of each vehicle, camera and cell of time, for vehicles seen widely enough."""
+    """Ticket times by vehicle, camera and cell of time, for vehicles seen widely enough."""
     tickets = distinct_tickets(of_known_vehicles(history), "vehicle_id", "radar_id", "event_time")
-    visits = tickets.groupBy("vehicle_id", "radar_id", slot("event_time", within).alias("cell")).agg(
+    cell = slot("event_time", within).alias("cell")
+    visits = tickets.groupBy("vehicle_id", "radar_id", cell).agg(
         F.collect_list(F.unix_micros("event_time")).alias("times")
     )
     stays = tickets.groupBy("vehicle_id", "radar_id").count()

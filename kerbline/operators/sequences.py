@@ -47,7 +47,8 @@ def neighbours(
         reach = F.sequence(slot(time, span), slot(shifted(time, within), span))
         sliced = rows.withColumn("_slice", F.explode(reach))
     else:
-        sliced = _with_last_rows_handed_on(rows.withColumn("_slice", slot(time, span)), keys, order_by)
+        at_home = rows.withColumn("_slice", slot(time, span))
+        sliced = _with_last_rows_handed_on(at_home, keys, order_by)
     in_order = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
     details = [name for name in rows.columns if name not in keys]
     previous = F.struct(*(F.lag(name).over(in_order).alias(name) for name in details))

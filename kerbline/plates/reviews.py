@@ -46,7 +46,8 @@ def character_confusions(history: DataFrame, reviews: DataFrame) -> DataFrame:
     """How often each true character is read as each other, in plates of the right length."""
     tickets = distinct_tickets(history, "image_url", read_plate())
     by_position = F.arrays_zip(
-        F.split("reviewed_plate", "").alias("true_char"), F.split("read_plate", "").alias("read_char")
+        F.split("reviewed_plate", "").alias("true_char"),
+        F.split("read_plate", "").alias("read_char"),
     )
     all_reads = F.sum("occurrences").over(Window.partitionBy("true_char"))
     return (

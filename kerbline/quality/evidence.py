@@ -18,6 +18,7 @@ def reconcile(verdicts: DataFrame, photos: DataFrame) -> DataFrame:
         .when(F.col("pass_start").isNull(), "photo_without_pass")
         .otherwise("photo_without_ticket")
     )
+    found_at = F.when(of_ticket, F.col("pass_start")).otherwise(F.col("captured_at"))
     # A ticket's rows fall into one group, which is a finding unless it holds a photo. Any other
     # photo is a group and a finding by itself.
     return (
@@ -26,7 +27,7 @@ def reconcile(verdicts: DataFrame, photos: DataFrame) -> DataFrame:
         .groupBy(
             finding.alias("finding"),
             *VEHICLE_AT_RADAR,
-            F.when(of_ticket, F.col("pass_start")).otherwise(F.col("captured_at")).alias("found_at"),
+            found_at.alias("found_at"),
             F.when(~of_ticket, F.col("photo_id")).alias("stray_photo"),
         )
         .agg(F.bool_or(of_ticket & F.col("photo_id").isNotNull()).alias("in_order"))

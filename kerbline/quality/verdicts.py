@@ -25,8 +25,9 @@ def audit(history: DataFrame, sections: DataFrame, limit: float = Rules.limit) -
         "unknown_radar": F.col("is_listed").isNull(),
     }
     violation = F.explode(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    listed = sections.select("radar_id", F.lit(True).alias("is_listed"))
     return (
-        history.join(sections.select("radar_id", F.lit(True).alias("is_listed")), "radar_id", "left")
+        history.join(listed, "radar_id", "left")
         .select("verdict_id", violation.alias("violation"), "radar_id")
         .where(F.col("violation").isNotNull())
         .distinct()

@@ -205,8 +205,9 @@ def run_outcome_routing(
 
 def outcome_totals(counters: DataFrame) -> DataFrame:
     """Both counters so far, zero for an outcome that has not occurred."""
-    zeros = literal_table(counters.sparkSession, [(FINED, 0), (NON_FINED, 0)], COUNTERS_TABLE.schema)
-    return counters.unionByName(zeros).groupBy("outcome").agg(F.sum("passes").alias("passes"))
+    zeros = [(FINED, 0), (NON_FINED, 0)]
+    both = counters.unionByName(literal_table(counters.sparkSession, zeros, COUNTERS_TABLE.schema))
+    return both.groupBy("outcome").agg(F.sum("passes").alias("passes"))
 
 
 def run_photo_matching(

@@ -61,12 +61,13 @@ def misplaced_readings(
         .select("message_id", "radar_id", lat, lon, *cube)
     )
     distance = great_circle_metres(lat, lon, F.col("point.lat"), F.col("point.lon"))
+    in_reach = F.col("point").isNotNull() & (distance <= metres)
     candidate = F.struct(
         distance, F.col("point.radar_id").alias("nearest_radar"), "point.point_index"
     )
     return (
         strays.join(_cube_index(measuring_points(sections, points), side), list(_AXES), "left")
-        .withColumn("candidate", F.when(F.col("point").isNotNull() & (distance <= metres), candidate))
+        .withColumn("candidate", F.when(in_reach, candidate))
         .groupBy("message_id", "radar_id")
         .agg(F.min("candidate").alias("nearest"))
         .select("message_id", "radar_id", "nearest.nearest_radar", "nearest.point_index")

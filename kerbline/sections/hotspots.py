@@ -25,9 +25,8 @@ def speeding_hotspots(
     lat, lon = F.col("lat"), F.col("lon")
     # Wider than a row of the map, so that the last cell of one row never touches the next row.
     stride = 360 * cells_per_degree + 2
-    share_exceeded = (
-        F.col("speeding") * speeding_share.denominator > F.col("readings") * speeding_share.numerator
-    )
+    part, whole = speeding_share.as_integer_ratio()
+    share_exceeded = F.col("speeding") * whole > F.col("readings") * part
     hot = materialise(
         readings.where(is_on_map(lat, lon))
         .groupBy(*map_cell(lat, lon, cells_per_degree))

@@ -30,7 +30,8 @@ strays AS MATERIALIZED (
 nearest AS (
     SELECT message_id, p.radar_id AS nearest_radar, point_index, {_DISTANCE} AS metres
     FROM strays r, points p WHERE metres <= 50
-    QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY metres, p.radar_id, point_index) = 1)
+    QUALIFY row_number() OVER (PARTITION BY message_id
+                               ORDER BY metres, p.radar_id, point_index) = 1)
 SELECT message_id, radar_id, nearest_radar, point_index
 FROM strays LEFT JOIN nearest USING (message_id)
 """

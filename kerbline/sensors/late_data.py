@@ -47,11 +47,12 @@ def run_closing_totals(
     dropped = Table(spark, dropped_table, DROPPED_TABLE)
     job = StreamJob(spark, "closing-totals", settings)
     open_windows = Carryover(job, "open-windows", _OPEN_WINDOWS)
+    own_window = slot("event_time", size)
     clock_window = slot(shifted("event_time", -settings.lateness), size)
     window_start = slot_start(F.col("window"), size)
 
     def settle(batch: MicroBatch) -> None:
-        readings = batch.rows.where(~F.col("is_tick")).withColumn("window", slot("event_time", size))
+        readings = batch.rows.where(~F.col("is_tick")).withColumn("window", own_window)
         windows = _with_closing_times(readings, open_windows.before(batch), clock_window, size)
         judged = readings.join(windows.select("window", "closed_at"), "window")
         is_late = F.coalesce(F.unix_micros("arrival_time") > F.col("closed_at"), F.lit(False))
@@ -115,9 +116,9 @@ def _with_closing_times(
         clock_window.alias("window"), F.unix_micros("arrival_time").alias("reached_at")
     )
     in_play = reached.unionByName(readings.select("window"), allowMissingColumns=True)
-    windows = _by_window(earlier, in_play).withColumn("start", slot_start(F.col("window"), size))
+    timed = _by_window(earlier, in_play).withColumn("start", slot_start(F.col("window"), size))
     closing = running(
-        windows, [], "start", "reached_at", F.min, "closed_at", strictly_earlier=True, backwards=True
+        timed, [], "start", "reached_at", F.min, "closed_at", strictly_earlier=True, backwards=True
     )
     return materialise(closing.drop("start"))
 

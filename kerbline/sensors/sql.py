@@ -48,7 +48,8 @@ KEPT_AND_DROPPED = f"""
 WITH {_TEMPERATURES},
 judged AS (
     SELECT degrees, {window_start("event_time", 10)} AS window_start,
-           coalesce(max(event_time) OVER earlier >= window_start + INTERVAL 10 SECOND, false) AS late
+           coalesce(max(event_time) OVER earlier >= window_start + INTERVAL 10 SECOND, false)
+           AS late
     FROM temperatures
     WINDOW earlier AS (ORDER BY epoch_us(arrival_time)
                        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))

@@ -186,4 +186,5 @@ def create_table(spark: SparkSession, name: str, layout: TableLayout, location:
 
 def scratch_table(spark: SparkSession, purpose: str, layout: TableLayout) -> Table:
     """An empty table under a fresh name, for a trial run that must leave real tables alone."""
-    return create_table(spark, f"{purpose}_{uuid.uuid4().hex}", layout, scratch_path(spark, purpose))
+    name = f"{purpose}_{uuid.uuid4().hex}"
+    return create_table(spark, name, layout, scratch_path(spark, purpose))

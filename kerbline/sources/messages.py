@@ -22,7 +22,7 @@ from kerbline.plans.shaping import computed_once
 ENVELOPE = "message_id bigint, event_time timestamp, arrival_time timestamp, payload binary"
 
 # Text that Spark's JSON parser may have made from something other than a JSON string.
-_MAYBE_NOT_A_STRING = r'^(?:[\[{"]|(?:true|false|-?(?:Infinity|(?:0|[1-9]\d*)(?:[.eE][-+.\deE]+)?))$)'
+_MAYBE_NOT_A_STRING = r'^(?:[\[{"]|(?:true|false|-?Infinity|-?(?:0|[1-9]\d*)(?:[.eE][-+\deE]+)?)$)'
 
 
 @dataclass(frozen=True)

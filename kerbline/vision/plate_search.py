@@ -56,7 +56,7 @@ class PlateSearch:
         cells = np.concatenate(strips)
         matches = {s: nearest_templates(cells, t) for s, t in self._templates.items()}
         freely = np.minimum.reduce([wrong for _, wrong in matches.values()])
-        extra = {symbol: (wrong - freely).astype(np.int16) for symbol, (_, wrong) in matches.items()}
+        extra = {s: (wrong - freely).astype(np.int16) for s, (_, wrong) in matches.items()}
         costs = np.column_stack(
             [
                 sum(np.roll(extra[symbol], -offset) for offset, symbol in enumerate(layout))

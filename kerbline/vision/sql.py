@@ -5,7 +5,8 @@ from kerbline.functions.sql import plate_in
 PHOTO_TEXTS = """
 headed AS (
     SELECT photo_id, hex(image_bytes) AS digits,
-           regexp_extract(hex(image_bytes), '^50340A((?:3[0-9])+)20((?:3[0-9])+)0A', ['w', 'h']) AS size
+           regexp_extract(hex(image_bytes), '^50340A((?:3[0-9])+)20((?:3[0-9])+)0A', ['w', 'h'])
+           AS size
     FROM vehicle_photos),
 sized AS (
     SELECT photo_id, substr(digits, 11 + len(size.w) + len(size.h)) AS body,

@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Half an hour off UTC and changing to summer time on 9 March: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # On inputs this small, compiling code and verifying files take longer than the work itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     session = build_session("kerbline-tests", "local[*]", settings, memory="6g")
     session.sparkContext.setLogLevel("ERROR")

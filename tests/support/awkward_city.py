@@ -21,7 +21,9 @@ SECTIONS = [
     ("idle", "West", 89.9999, 10.0, 89.9991, 17.0),
 ]
 RADARS = ["R1"] * 3 + ["r1", "007", "a/b=c 'é%", "", "unlisted"]
-VEHICLES = ["000000"] * 4 + ["abc123", "ABC123", "123456", "true", "1e5", " ", "ü😀", "[x]", "ABC1234"]
+VEHICLES = ["000000"] * 4 + [
+    "abc123", "ABC123", "123456", "true", "1e5", " ", "ü😀", "[x]", "ABC1234"
+]
 PLATES = ["ABC-1234"] * 5 + [
     "abc 1234", " ABC1234 ", "ABC-1284", "XYZ 0001", "äbc-1234", "😀BC1234", "-", "", None,
     "no texts found",
@@ -30,6 +32,7 @@ DAMAGED_PAYLOADS = [
     None, b"", b" ", b"\xff", b"ping", b"null", b"7", b"[]", b"{}", b'{"a": 1', b"{'a': 1}",
     b'{"a": NaN}', b'{"a": 1,}', b'{"a": 01}', b'\xef\xbb\xbf{"a": 1}', b'{"a": "\t"}',
 ]
+ODD_PLACES = [None, [], [1.0], [None, 1.0], [math.nan, 1.0], [91.0, 0.0], [1.0, 2.0, 3.0]]
 ODD_VALUES = [None, "", "7", 7, 7.5, True, [], [1], [1, None], [1, "2"], [1, 2, 3], {"a": [1, 2]}]
 
 
@@ -104,11 +107,12 @@ def _telemetry(chance: random.Random) -> list[dict]:
 
 
 def _temperatures(chance: random.Random) -> list[dict]:
+    temps = [1, 7, 20, -99, 0, 3.0, 2**40, 2**63]
     return [
         message(
             number,
             _moment(chance),
-            _sometimes_damaged(chance, {"temp": chance.choice([1, 7, 20, -99, 0, 3.0, 2**40, 2**63])}),
+            _sometimes_damaged(chance, {"temp": chance.choice(temps)}),
             _delay(chance),
             sensor_id=chance.choice([1, 1, 2, None]),
         )
@@ -140,14 +144,16 @@ def _history(chance: random.Random) -> list[dict]:
                 "vehicle_id": f"v{rare}" if is_rare else chance.choice([*VEHICLES, "", None]),
                 "event_time": at(seconds),
                 "avg_speed": speed,
-                "coordinates": chance.choice(
-                    [place] * 9 + [None, [], [1.0], [None, 1.0], [math.nan, 1.0], [91.0, 0.0], place * 2]
-                ),
+                "coordinates": chance.choice([place] * 9 + ODD_PLACES),
                 "is_ticketed": chance.choice([True, True, False, None]),
                 "license_plate": (
-                    f"RAR-{rare + chance.choice([0, 0, 0, 1]):04}" if is_rare else chance.choice(PLATES)
+                    f"RAR-{rare + chance.choice([0, 0, 0, 1]):04}"
+                    if is_rare
+                    else chance.choice(PLATES)
+                ),
+                "image_url": chance.choice(
+                    [f"old/{chance.randrange(900)}"] * 6 + ["old/0", "", None]
                 ),
-                "image_url": chance.choice([f"old/{chance.randrange(900)}"] * 6 + ["old/0", "", None]),
             }
         )
     return rows
@@ -176,7 +182,8 @@ def _photos(chance: random.Random) -> list[dict]:
     plate = image("TAXI", " ABC-1234")
     contents = [plate] * 3 + [
         image("XYZ 0001 ABC1234"), image("UNIT 5521"), image("   ", " "), None, b"", plate[:-1],
-        plate + b"\0", b"P4\n0 8\n", b"P4\n4 16\n" + bytes(8), b"P4\n8 8\n" + bytes(range(8)), b"\x89PNG",
+        plate + b"\0", b"P4\n0 8\n", b"P4\n4 16\n" + bytes(8), b"P4\n8 8\n" + bytes(range(8)),
+        b"\x89PNG",
     ]
     return [
         photo(

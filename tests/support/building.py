@@ -78,7 +78,7 @@ def photo(
 
 
 def deliver(data_dir: Path, table: str, rows: list[dict]) -> str:
-    """Add one file to a table of a data folder, newer than those before; return the table's path."""
+    """Add a file, newer than those before, to a data folder's table; return the table's path."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))

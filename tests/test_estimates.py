@@ -43,7 +43,9 @@ def test_distinct_vehicles(spark, any_data):
 
 
 def test_shared_vehicles(spark, any_data):
-    estimated = keyed(rows_of(reports.approx_shared_vehicles(spark, any_data)), "radar_a", "radar_b")
+    estimated = keyed(
+        rows_of(reports.approx_shared_vehicles(spark, any_data)), "radar_a", "radar_b"
+    )
     exact = keyed(sql_rows(reports_sql.EXACT_SHARED_VEHICLES, any_data), "radar_a", "radar_b")
     for column in ("shared_vehicles", "either_vehicles"):
         assert_close_counts(estimated, exact, column, "either_vehicles")
@@ -97,10 +99,8 @@ def test_the_review_sample_is_fair_and_of_the_right_size(spark, any_data):
     assert Counter(row["radar_id"] for row in drawn) == {
         row["radar_id"]: min(5, row["eligible"]) for row in eligible
     }
-    positions = [
-        ([e for e in eligible if e["radar_id"] == row["radar_id"]].index(row) + 0.5) / row["eligible"]
-        for row in drawn
-    ]
+    ranks = [[e for e in eligible if e["radar_id"] == row["radar_id"]].index(row) for row in drawn]
+    positions = [(rank + 0.5) / row["eligible"] for rank, row in zip(ranks, drawn)]
     assert abs(np.mean(positions) - 0.5) <= 1.5 / math.sqrt(len(drawn))
 
 

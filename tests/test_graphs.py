@@ -63,7 +63,9 @@ def test_components_of_a_chain_a_star_and_loose_ends(spark, finishing_edges):
     chain = random.Random(1).sample(range(100), 100)
     star = [(leaf, 100) for leaf in range(101, 150)]
     edges = [*pairwise(chain), *star, (200, 201), (201, 200), (300, 300)]
-    labels = connected_components(literal_table(spark, edges, "a bigint, b bigint"), finishing_edges)
+    labels = connected_components(
+        literal_table(spark, edges, "a bigint, b bigint"), finishing_edges
+    )
     groups = {}
     for node, component in values_of(labels, "node", "component"):
         groups.setdefault(component, []).append(node)
@@ -118,7 +120,9 @@ def test_speed_effects_of_cameras(spark, any_data):
     used = """SELECT radar_id, vehicle_id, avg_speed FROM (SELECT DISTINCT * FROM verdict_history)
               WHERE vehicle_id IS NOT NULL AND isfinite(avg_speed)"""
     adjusted = ridge_adjusted([tuple(row.values()) for row in sql_rows(used, any_data)], 5.0)
-    raw = sql_rows(f"SELECT radar_id, count(*), avg(avg_speed) FROM ({used}) GROUP BY ALL", any_data)
+    raw = sql_rows(
+        f"SELECT radar_id, count(*), avg(avg_speed) FROM ({used}) GROUP BY ALL", any_data
+    )
     result = network.radar_speed_effects(spark, any_data)
     assert values_of(result, "radar_id", "passes", "raw_speed", "adjusted_speed") == [
         (radar, passes, pytest.approx(mean), pytest.approx(adjusted[radar], abs=1e-8))

@@ -77,7 +77,9 @@ def test_three_readings_foretell_the_ticket(spark, sample_data):
     passes = beside_truth(result, labels, sample_data, PASS_KEY)
     assert passes.probability.between(0, 1).all()
     assert area_under_roc(passes.probability, passes.is_ticketed) >= 0.85
-    error, baseline = (((passes[p] - passes.is_ticketed) ** 2).mean() for p in ("probability", "usual_share"))
+    error, baseline = (
+        ((passes[p] - passes.is_ticketed) ** 2).mean() for p in ("probability", "usual_share")
+    )
     assert error <= 0.7 * baseline
 
 
@@ -110,7 +112,9 @@ def test_reviews_of_new_tickets_do_not_affect_their_risk(spark, sample_data):
     history, cutoff = load_history(spark, sample_data), midnight(date(2025, 2, 17))
     reviews = read_table(spark, sample_data, "plate_reviews")
     of_past = reviews.join(history.where(F.col("event_time") >= cutoff), "image_url", "left_anti")
-    with_all, without = (rows_of(misreads.misread_risk(history, r, cutoff)) for r in (reviews, of_past))
+    with_all, without = (
+        rows_of(misreads.misread_risk(history, r, cutoff)) for r in (reviews, of_past)
+    )
     assert_same_rows(with_all, without)
 
 
@@ -118,7 +122,9 @@ def test_the_forecast_beats_repeating_last_week_and_sees_no_future(spark, sample
     counts = f"""WITH {VERDICTS}
         SELECT district, date_trunc('hour', event_time) AS hour, count(*) AS passes
         FROM verdicts GROUP BY ALL"""
-    passes = {(row["district"], row["hour"]): row["passes"] for row in sql_rows(counts, sample_data)}
+    passes = {
+        (row["district"], row["hour"]): row["passes"] for row in sql_rows(counts, sample_data)
+    }
     rows = rows_of(learning.traffic_forecast(spark, sample_data))
     sections = read_table(spark, sample_data, "road_sections")
     assert len(rows) == 168 * sections.select("district").dropna().distinct().count()

@@ -63,7 +63,9 @@ def test_cameras_share_a_topic_and_only_tickets_carry_evidence(spark, send, plat
     runs = {}
     for radar, rules in {"R1": Rules(), "R2": Rules(limit=30)}.items():
         settings = settings_in(tmp_path / radar, mode=Mode.DRAIN)
-        runs[radar] = jobs.run_speed_radar(spark, telemetry, str(topic), plates, settings, radar, rules)
+        runs[radar] = jobs.run_speed_radar(
+            spark, telemetry, str(topic), plates, settings, radar, rules
+        )
     fields = "radar_id vehicle_id avg_speed coordinates is_Ticketed license_plate image_url".split()
     assert published(spark, topic) == [
         dict(zip(fields, ("R1", "edge", 40, [4, 0], False, None, None))),
@@ -81,7 +83,9 @@ def test_the_live_radar_publishes_at_once_and_drops_what_comes_after(spark, send
 
     def speeds_so_far() -> list:
         job.queries["results"].processAllAvailable()
-        return [(verdict["vehicle_id"], verdict["avg_speed"]) for verdict in published(spark, topic)]
+        return [
+            (verdict["vehicle_id"], verdict["avg_speed"]) for verdict in published(spark, topic)
+        ]
 
     try:
         assert speeds_so_far() == [("fast", 70)]

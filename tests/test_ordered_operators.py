@@ -37,7 +37,9 @@ def records() -> list[dict]:
 
 @pytest.fixture(scope="module")
 def table(spark, records):
-    return literal_table(spark, records, "key string, id bigint, event_time timestamp, value bigint")
+    return literal_table(
+        spark, records, "key string, id bigint, event_time timestamp, value bigint"
+    )
 
 
 def in_order(records: list[dict]) -> list[list[dict]]:
@@ -126,8 +128,12 @@ def test_throttle_is_the_same_in_one_step_or_several(table, records, step_rows):
 
 
 def test_points_meet_exactly_the_intervals_around_them(spark, table, records):
-    spans = [(r["key"], r["id"], r["event_time"], r["event_time"] + 25 * SECOND) for r in records[:40]]
-    intervals = literal_table(spark, spans, "key string, span bigint, start timestamp, end timestamp")
+    spans = [
+        (r["key"], r["id"], r["event_time"], r["event_time"] + 25 * SECOND) for r in records[:40]
+    ]
+    intervals = literal_table(
+        spark, spans, "key string, span bigint, start timestamp, end timestamp"
+    )
     joined = join_points_to_intervals(
         intervals, table, ["key"], ("start", "end"), "event_time", 10 * SECOND, "inner"
     )
@@ -150,9 +156,13 @@ def test_percentiles_are_exact_at_any_magnitude(spark):
     pairs = [(key, value) for key, values in groups.items() for value in values]
     percents = {f"p{percent}": percent for percent in (1, 50, 85, 100)}
     table = literal_table(spark, pairs, "key string, value double")
-    found = {row.pop("key"): row for row in rows_of(exact_percentiles(table, ["key"], "value", percents))}
+    found = {
+        row.pop("key"): row for row in rows_of(exact_percentiles(table, ["key"], "value", percents))
+    }
     assert found == {
         key: {"count": len(values)}
-        | {name: sorted(values)[math.ceil(p * len(values) / 100) - 1] for name, p in percents.items()}
+        | {
+            name: sorted(values)[math.ceil(p * len(values) / 100) - 1] for name, p in percents.items()
+        }
         for key, values in groups.items()
     }

@@ -8,6 +8,7 @@ from kerbline.ingest import queries as ingest
 from kerbline.ingest import sql as ingest_sql
 from kerbline.monitoring import queries as monitoring
 from kerbline.monitoring import sql as monitoring_sql
+from kerbline.monitoring.congestion import congestion_episodes
 from kerbline.network import queries as network
 from kerbline.network import sql as network_sql
 from kerbline.plates import queries as plates
@@ -16,6 +17,8 @@ from kerbline.quality import queries as quality
 from kerbline.quality import sql as quality_sql
 from kerbline.radar import queries as radar
 from kerbline.radar import sql as radar_sql
+from kerbline.radar.passes import PASS_KEY, Rules, passes_with_speeds
+from kerbline.radar.readings import load_readings
 from kerbline.reports import queries as reports
 from kerbline.reports import sql as reports_sql
 from kerbline.sections import queries as sections
@@ -123,3 +126,12 @@ SQL_BY_QUERY = {
 @pytest.mark.parametrize("query", SQL_BY_QUERY, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, any_data, query):
     assert_matches_sql(query(spark, any_data), SQL_BY_QUERY[query], any_data)
+
+
+def test_stored_readings_give_the_same_passes_and_jams_as_the_stream(spark, any_data):
+    readings = load_readings(spark, any_data)
+    passes = passes_with_speeds(readings, Rules.gap).select(
+        *PASS_KEY, "pass_end", "readings", "speeds", "avg_speed", "lat", "lon"
+    )
+    assert_matches_sql(passes, radar_sql.PASSES_WITH_SPEEDS, any_data)
+    assert_matches_sql(congestion_episodes(readings), monitoring_sql.CONGESTION_EPISODES, any_data)

@@ -106,7 +106,8 @@ def test_landing_readings_and_quarantining_the_rest(spark, awkward_data, interru
 
 
 def test_radar_into_the_warehouse(spark, awkward_data, interrupted, tmp_path):
-    table, quarantine = scratch_table(spark, "verdicts", jobs.WAREHOUSE_TABLE), str(tmp_path / "bad")
+    table = scratch_table(spark, "verdicts", jobs.WAREHOUSE_TABLE)
+    quarantine = str(tmp_path / "bad")
     model = glyph_recogniser(read_table(spark, awkward_data, "glyph_model"))
     plates = jobs.PlateSource(table_path(awkward_data, "vehicle_photos"), model)
     interrupted(jobs.run_radar_to_warehouse, [TELEMETRY], table.name, plates, quarantine=quarantine)
@@ -141,7 +142,9 @@ def test_sliding_totals_per_sensor(spark, awkward_data, interrupted):
     table = scratch_table(spark, "totals", totals.SENSOR_TOTALS_TABLE)
     options = {"size": totals.SLIDING_SIZE, "period": totals.SLIDING_PERIOD, "per_sensor": True}
     interrupted(totals.run_temperature_totals, [TEMPERATURES], table.name, **options)
-    assert_matches_sql(table.read(), sensors_sql.SENSOR_SLIDING_TOTALS, awkward_data, ["window_end"])
+    assert_matches_sql(
+        table.read(), sensors_sql.SENSOR_SLIDING_TOTALS, awkward_data, ["window_end"]
+    )
 
 
 def test_closing_windows_by_arrival(spark, awkward_data, interrupted):

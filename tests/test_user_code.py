@@ -42,11 +42,15 @@ def test_row_functions_emit_any_number_of_rows(spark):
 
 def test_both_factors_and_the_second_stage_are_the_callers(spark):
     def none_for_first_twice_for_rest(batch, factor):
-        rest = [(row["event_id"], row["value"] * factor) for row in batch.to_pylist() if row["value"]]
+        rest = [
+            (row["event_id"], row["value"] * factor) for row in batch.to_pylist() if row["value"]
+        ]
         for event_id, scaled in rest * 2:
             yield pa.record_batch([[event_id], [scaled]], ["event_id", "scaled"])
 
-    events = spark.range(3).select(F.col("id").alias("event_id"), (F.col("id") * 1.0).alias("value"))
+    events = spark.range(3).select(
+        F.col("id").alias("event_id"), (F.col("id") * 1.0).alias("value")
+    )
     assert values_of(scale_values(events), "scaled") == [0, 8, 16]
     scaled = scale_values(events, 3, 10, none_for_first_twice_for_rest)
     assert values_of(scaled, "scaled") == [30, 30, 60, 60]
@@ -103,7 +107,9 @@ def test_a_model_is_loaded_once_and_fed_bounded_batches_without_nulls(spark, not
 
 
 def test_a_model_must_answer_every_input(spark):
-    scored = run_inference(spark.range(0, 3, 1, 1), lambda: lambda xs: xs[1:], "id", "y", T.LongType())
+    scored = run_inference(
+        spark.range(0, 3, 1, 1), lambda: lambda xs: xs[1:], "id", "y", T.LongType()
+    )
     with pytest.raises(PythonException, match="2 results for 3 inputs"):
         scored.collect()
 

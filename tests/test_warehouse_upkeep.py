@@ -55,11 +55,13 @@ def test_compaction_leaves_each_verdict_once_in_fewer_files(spark, awkward_data)
     fragments, rows_before = files_of(table), table.read().count()
     report = compaction.compact(spark, table.name)
     expected = list({row["verdict_id"]: row for row in rows_of(history)}.values())
-    assert report.agg(F.sum("rows_before"), F.sum("rows_after")).first() == (rows_before, len(expected))
+    totals = report.agg(F.sum("rows_before"), F.sum("rows_after")).first()
+    assert totals == (rows_before, len(expected))
     assert_same_rows(rows_of(table.read()), expected)
     assert len(files_of(table)) == history.select("radar_id").distinct().count() < len(fragments)
     again = compaction.compact(spark, table.name, radars=["R1"])
-    assert {(r["radar_id"], r["rows_before"] - r["rows_after"]) for r in rows_of(again)} == {("R1", 0)}
+    assert set(values_of(again, "radar_id")) == {"R1"}
+    assert again.where("rows_before <> rows_after").isEmpty()
 
 
 def test_the_summary_refreshes_only_the_days_of_a_load(spark):
@@ -68,7 +70,9 @@ def test_the_summary_refreshes_only_the_days_of_a_load(spark):
 
     def summary_after(*load) -> list:
         records = [
-            {"verdict_id": n, "radar_id": "R1", "vehicle_id": "a", "event_time": at(t), "avg_speed": v}
+            {
+                "verdict_id": n, "radar_id": "R1", "vehicle_id": "a", "event_time": at(t), "avg_speed": v
+            }
             for n, t, v in load
         ]
         rows = literal_table(spark, records, SCHEMAS["verdict_history"])
@@ -103,7 +107,8 @@ def test_older_and_repeated_reviews_change_nothing(spark, awkward_data, tickets)
 
 def test_filling_plates_overwrites_none_and_is_done_after_one_run(spark, awkward_data, tickets):
     def plates() -> set:
-        return set(values_of(tickets.read().dropna(subset="license_plate"), "verdict_id", "license_plate"))
+        with_plate = tickets.read().dropna(subset="license_plate")
+        return set(values_of(with_plate, "verdict_id", "license_plate"))
 
     before, detections = plates(), read_table(spark, awkward_data, "text_detections")
     ticket_updates.fill_missing_plates(detections, tickets.name)
@@ -118,16 +123,15 @@ def test_the_archive_holds_each_tickets_photo(spark, any_data):
     assert_matches_sql(archived, radar_sql.ARCHIVED_PHOTOS, any_data, ["archive_url"])
 
 
-def test_archiving_again_adds_nothing_and_addresses_lead_to_the_bytes(spark, awkward_data, tmp_path):
+def test_archiving_again_adds_nothing_and_addresses_lead_to_photos(spark, awkward_data, tmp_path):
     archive, topic = str(tmp_path / "archive"), str(tmp_path / "fines")
     verdicts = judge(load_readings(spark, awkward_data))
     photos = read_table(spark, awkward_data, "vehicle_photos")
     evidence.archive_evidence(verdicts.where("radar_id <> 'R1'"), photos, archive, topic)
     evidence.archive_evidence(verdicts, photos, archive, topic)
     stored = evidence.read_archive(spark, archive)
-    assert_matches_sql(
-        stored.select("photo_id"), f"SELECT photo_id FROM ({radar_sql.ARCHIVED_PHOTOS})", awkward_data
-    )
+    expected = f"SELECT photo_id FROM ({radar_sql.ARCHIVED_PHOTOS})"
+    assert_matches_sql(stored.select("photo_id"), expected, awkward_data)
     notifications = map(json.loads, values_of(spark.read.parquet(topic), "payload"))
     assert sorted(fine["archive_url"] for fine in notifications) == values_of(stored, "archive_url")
     for row in {row["radar_id"]: row for row in rows_of(stored)}.values():
@@ -140,7 +144,9 @@ def test_published_history_is_standard_json_with_every_field(spark, any_data):
 
     result = radar.publish_verdicts(spark, any_data)
     assert_matches_sql(result, radar_sql.REPUBLISHED_HISTORY, any_data, ["message"])
-    places = {row["verdict_id"]: row["coordinates"] for row in rows_of(load_history(spark, any_data))}
+    places = {
+        row["verdict_id"]: row["coordinates"] for row in rows_of(load_history(spark, any_data))
+    }
     for row in rows_of(result):
         sent = json.loads(row["message"], parse_constant=refuse)
         assert list(sent) == [field.name for field in VERDICT.fields]
