@@ -56,8 +56,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "list":
         for name, query in data_folder_queries().items():
             print(f"{name:32}{_summary(query)}")
-        return
-    spark = spark or build_session(master=options.master, memory=options.memory)
+    elif spark is not None:
+        _run(options, spark)
+    else:
+        with build_session(master=options.master, memory=options.memory) as own_session:
+            _run(options, own_session)
+
+
+def _run(options: argparse.Namespace, spark: SparkSession) -> None:
     if options.command == "query":
         result = data_folder_queries()[options.name](spark, options.data_dir)
         if options.output:

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from kerbline.plans.scratch import materialise
 from kerbline.radar.passes import PASS_KEY, Rules, passes_with_first_speeds
+from kerbline.radar.readings import PLAUSIBLE_KMH
 from kerbline.sections.geometry import POINTS_PER_SECTION
 
-PLAUSIBLE_KMH = (0, 150)
-
 
 def speed_profiles(readings: DataFrame, gap: timedelta = Rules.gap) -> DataFrame:
     """For passes with one plausible speed per measuring point, the speeds less their mean."""

@@ -1,15 +1,17 @@
 """What the cameras really send, and how well it is delivered."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbline.functions.clock import micros, micros_between, utc_date
+from kerbline.functions.clock import micros, micros_between, seconds_between, utc_date
 from kerbline.functions.json import json_type, parse_whole
 from kerbline.operators.sequences import running
-from kerbline.radar.passes import Rules
+from kerbline.operators.sessions import Measure
+from kerbline.radar.passes import VEHICLE_AT_RADAR, Rules, classify_speed, find_passes
 from kerbline.radar.readings import TELEMETRY
 from kerbline.sources.messages import decode
 
@@ -79,3 +81,35 @@ def feed_health(messages: DataFrame, late_after: timedelta = Rules.gap) -> DataF
         F.count_if(F.col("newest_before") > F.col("event_time")).alias("out_of_order"),
         F.max(lag).alias("max_lag_us"),
     )
+
+
+def resent_readings(readings: DataFrame) -> DataFrame:
+    """Readings that a camera sent again under new ids, and that so weigh more in a mean."""
+    return (
+        readings.groupBy(*VEHICLE_AT_RADAR, "event_time", "speed", "lat", "lon")
+        .agg(F.min("message_id").alias("first_message_id"), F.count("*").alias("sends"))
+        .where(F.col("sends") > 1)
+    )
+
+
+def lateness_tradeoff(
+    readings: DataFrame,
+    wait_seconds: Sequence[int] = (15, 60, 300, 1800, 3600, 21600),
+    rules: Rules = Rules(),
+) -> DataFrame:
+    """For each time that the radar might wait after a pass, how many it would judge too early.
+
+    A pass is incomplete if any of its readings arrives longer than the wait after its end.
+    """
+    passes = find_passes(readings, rules.gap, {"whole_at": Measure(F.max, F.col("arrival_time"))})
+    incomplete = seconds_between("pass_end", "whole_at") > F.col("wait_seconds")
+    return (
+        classify_speed(passes, rules.limit)
+        .withColumn("wait_seconds", F.explode(F.lit(sorted(set(wait_seconds)))))
+        .groupBy("wait_seconds")
+        .agg(
+            F.count("*").alias("passes"),
+            F.count_if(incomplete).alias("incomplete_passes"),
+            F.count_if(incomplete & F.col("is_ticketed")).alias("incomplete_tickets"),
+        )
+    )

@@ -44,3 +44,18 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def radar_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each camera's daily delivery record, from which to choose the streams' allowed lateness."""
     return feed.feed_health(read_spread(spark, data_dir, "telemetry_messages"))
+
+
+def glitch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fines issued or missed only because of speeds that no vehicle drove."""
+    return verdicts.glitch_verdicts(load_readings(spark, data_dir))
+
+
+def resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings sent more than once under different ids, which the broker cannot tell apart."""
+    return feed.resent_readings(load_readings(spark, data_dir))
+
+
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many passes and tickets each choice of waiting time would judge on partial data."""
+    return feed.lateness_tradeoff(load_readings(spark, data_dir))

@@ -90,3 +90,27 @@ SELECT radar_id, (event_time AT TIME ZONE 'UTC')::DATE AS event_date,
        count(*) FILTER (newest > event_time) AS out_of_order, max(lag_us) AS max_lag_us
 FROM timed GROUP BY ALL
 """
+
+GLITCH_VERDICTS = f"""
+WITH {PASSES}
+SELECT radar_id, vehicle_id, pass_start, is_ticketed, avg_speed,
+       list_avg(plausible) AS plausible_speed, readings - len(plausible) AS glitches
+FROM (SELECT *, [speed FOR speed IN speeds IF speed BETWEEN 0 AND 150] AS plausible FROM passes)
+WHERE is_ticketed <> coalesce(plausible_speed > 40, false)
+"""
+
+RESENT_READINGS = f"""
+WITH {READINGS}
+SELECT radar_id, vehicle_id, event_time, speed, lat, lon, min(message_id) AS first_message_id,
+       count(*) AS sends
+FROM readings GROUP BY ALL HAVING sends > 1
+"""
+
+INCOMPLETE_PASSES_BY_WAIT = f"""
+WITH {PASSES}
+SELECT wait_seconds, count(*) AS passes, count(*) FILTER (incomplete) AS incomplete_passes,
+       count(*) FILTER (incomplete AND is_ticketed) AS incomplete_tickets
+FROM (SELECT *, whole_at > pass_end + to_seconds(wait_seconds) AS incomplete
+      FROM passes, unnest([15, 60, 300, 1800, 3600, 21600]) w(wait_seconds))
+GROUP BY ALL
+"""

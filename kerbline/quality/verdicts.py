@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import MICROSECOND, MINUTE, seconds_between, shifted
 from kerbline.functions.numbers import is_finite, is_finite_pair
 from kerbline.operators.sessions import Measure, merge_spans, sessions, with_session
-from kerbline.radar.passes import VEHICLE_AT_RADAR, Rules, mean_speed, speed_measures
+from kerbline.radar.passes import (
+    PASS_KEY,
+    VEHICLE_AT_RADAR,
+    Rules,
+    classify_speed,
+    find_passes,
+    mean_speed,
+    speed_measures,
+)
+from kerbline.radar.readings import PLAUSIBLE_KMH
 from kerbline.warehouse.history import distinct_tickets, of_known_vehicles
 
 
@@ -83,3 +92,24 @@ def late_corrections(
             (is_ticketed.cast("int") - F.col("early_tickets")).alias("ticket_change"),
         )
     )
+
+
+def glitch_verdicts(readings: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Passes whose verdict rests on implausible speeds, such as a sensor's error codes.
+
+    Without those readings the vehicle would not have been fined, or would have been. A pass with
+    no plausible reading at all would not.
+    """
+    plausible = F.col("speed").between(*PLAUSIBLE_KMH)
+    sums = {
+        "glitches": Measure(F.sum, (~plausible).cast("int")),
+        "plausible_sum": Measure(F.sum, F.when(plausible, F.col("speed"))),
+    }
+    plausible_speed = F.try_divide("plausible_sum", F.col("readings") - F.col("glitches"))
+    deserved = F.coalesce(plausible_speed > rules.limit, F.lit(False))
+    return (
+        classify_speed(find_passes(readings, rules.gap, sums), rules.limit)
+        .where(F.col("is_ticketed") != deserved)
+        .withColumn("plausible_speed", plausible_speed)
+        .select(*PASS_KEY, "is_ticketed", "avg_speed", "plausible_speed", "glitches")
+    )

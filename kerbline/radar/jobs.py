@@ -23,7 +23,7 @@ from kerbline.radar.passes import (
     passes_with_speeds,
     split_outcomes,
 )
-from kerbline.radar.photos import attach_photos, captured_during
+from kerbline.radar.photos import attach_photos, photos_during, store_photos
 from kerbline.radar.readings import TELEMETRY, streamed_readings, with_lat_lon
 from kerbline.radar.verdicts import pass_messages
 from kerbline.sinks.files import append_files
@@ -57,8 +57,6 @@ COUNTERS_TABLE = TableLayout("outcome string, passes bigint")
 
 UPLOAD_WAIT = 10 * MINUTE
 
-_PHOTOS = SCHEMAS["vehicle_photos"]
-
 
 @dataclass(frozen=True)
 class PlateSource:
@@ -76,8 +74,7 @@ def with_evidence(verdicts: DataFrame, source: PlateSource) -> DataFrame:
     Only tickets are given a photo and reach the model; the other verdicts get nulls.
     """
     routes = split_outcomes(verdicts)
-    store = verdicts.sparkSession.read.schema(_PHOTOS).parquet(source.photos)
-    tickets = attach_photos(routes[FINED], captured_during(store, routes[FINED]))
+    tickets = attach_photos(routes[FINED], photos_during(routes[FINED], source.photos))
     tickets = read_plates(tickets, source.load_model, source.pattern, source.batch_size)
     tickets = tickets.drop("photo_id", "image_bytes")
     return tickets.unionByName(routes[NON_FINED], allowMissingColumns=True)
@@ -231,8 +228,9 @@ def run_photo_matching(
     received.make()
     job = StreamJob(spark, "match-photos", settings)
     tickets = judge(streamed_readings(job, telemetry), rules).where("is_ticketed")
+    photos = job.source(photo_uploads, SCHEMAS["vehicle_photos"])
     # An upload at the very end of the wait still counts, and watermarks move in milliseconds.
-    photos = job.timed(job.source(photo_uploads, _PHOTOS), "uploaded_at", upload_wait + MILLISECOND)
+    photos = job.timed(photos, "uploaded_at", upload_wait + MILLISECOND)
 
     def match(batch: MicroBatch) -> None:
         uploads, due = (
@@ -240,10 +238,9 @@ def run_photo_matching(
             for kind in ("photo", "ticket")
         )
         if not uploads.isEmpty():
-            append_files(uploads, received.path, batch.commit_id)
+            store_photos(uploads, received.path, batch.commit_id)
         if not due.isEmpty():
-            store = due.sparkSession.read.schema(_PHOTOS).parquet(received.path)
-            matched = attach_photos(due, captured_during(store, due), upload_wait)
+            matched = attach_photos(due, photos_during(due, received.path), upload_wait)
             table.append(matched.select(table.schema.names), batch.commit_id)
 
     both = tickets.select(F.struct("*").alias("ticket")).unionByName(

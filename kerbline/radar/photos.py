@@ -5,9 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import MINUTE, shifted
+from kerbline.functions.clock import MINUTE, shifted, utc_date
 from kerbline.operators.joins import join_points_to_intervals
 from kerbline.radar.passes import VEHICLE_AT_RADAR
+from kerbline.sinks.files import append_files
+from kerbline.sources.dataset import SCHEMAS
 
 # Most passes fit in one tile, and a tile holds at most a handful of one vehicle's passes.
 _TILE = 2 * MINUTE
@@ -45,10 +47,23 @@ def attach_photos(
     return chosen.join(photos.select("photo_id", "image_url", "image_bytes"), "photo_id", "left")
 
 
-def captured_during(photos: DataFrame, passes: DataFrame) -> DataFrame:
-    """Narrow the store to the time that a micro-batch's passes cover, so that scans skip files."""
-    start, end = passes.agg(
-        F.unix_micros(F.min("pass_start")), F.unix_micros(F.max("pass_end"))
-    ).first()
-    bounds = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (start, end))
-    return photos.where(F.col("captured_at").between(*bounds))
+def store_photos(photos: DataFrame, store: str, commit_id: str | None = None) -> None:
+    """Add photos to a store that is partitioned by the day of capture."""
+    dated = photos.withColumn("capture_date", utc_date("captured_at"))
+    append_files(dated, store, commit_id, partition_by=["capture_date"])
+
+
+def photos_during(passes: DataFrame, store: str) -> DataFrame:
+    """Read only the time that a micro-batch's passes cover from a photo store.
+
+    Scans skip files by their statistics, and whole folders if the store has ``capture_date`` ones.
+    """
+    bounds = passes.agg(F.unix_micros(F.min("pass_start")), F.unix_micros(F.max("pass_end")))
+    start, end = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds.first())
+    schema, day = f"{SCHEMAS['vehicle_photos']}, capture_date date", F.col("capture_date")
+    return (
+        passes.sparkSession.read.schema(schema)
+        .parquet(store)
+        .where(day.isNull() | day.between(utc_date(start), utc_date(end)))
+        .where(F.col("captured_at").between(start, end))
+    )

@@ -25,6 +25,9 @@ TELEMETRY = MessageFormat(
     envelope=SCHEMAS["telemetry_messages"],
 )
 
+# Speeds outside this range are valid readings, but no road vehicle's.
+PLAUSIBLE_KMH = (0, 150)
+
 
 def with_lat_lon(rows: DataFrame, place: str) -> DataFrame:
     """Replace a ``[latitude, longitude]`` column by ``lat`` and ``lon``, null where absent."""

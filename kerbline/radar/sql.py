@@ -42,6 +42,7 @@ def passes_of(readings: str, gap_seconds: int = 15) -> str:
     SELECT radar_id, vehicle_id, min(event_time) AS pass_start, max(event_time) AS last_time,
            max(event_time) + INTERVAL {gap_seconds} SECOND AS pass_end, count(*) AS readings,
            list(speed ORDER BY event_time, message_id) AS speeds, avg(speed) AS avg_speed,
+           max(arrival_time) AS whole_at,
            first(lat ORDER BY event_time, message_id) AS first_lat,
            first(lon ORDER BY event_time, message_id) AS first_lon,
            last(lat ORDER BY event_time, message_id) AS lat,

@@ -1,6 +1,7 @@
 """What every streaming job shares: sources, event time, quarantine, restarts and shutdown."""
 
 import logging
+import math
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 # An allowed lateness under which nothing closes, and so nothing is late, before the job is drained.
 UNTIL_DRAINED = timedelta(days=10_000 * 366)
 
+# A small micro-batch is gathered into few tasks, so that it does not leave a file per partition.
+_MIN_TASK_ROWS = 25_000
+
 
 class Mode(Enum):
     """How long a job runs."""
@@ -238,12 +242,13 @@ def _batch_writer(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
             raise RuntimeError("streaming jobs need PySpark's pinned thread mode, its default")
         rows = packed.select("row.*").persist()
         try:
-            if rows.count():
+            if size := rows.count():
+                gathered = rows.coalesce(math.ceil(size / _MIN_TASK_ROWS))
                 # Spark turns adaptive execution off for stateful streams. The handler's own joins
                 # and writes are batch work and need it to split hot keys.
                 adaptive = {"spark.sql.adaptive.enabled": "true"}
                 with scoped_settings(spark, adaptive), short_lived_scratch():
-                    handle(MicroBatch(rows, number, f"{query_id}-{number}"))
+                    handle(MicroBatch(gathered, number, f"{query_id}-{number}"))
         finally:
             rows.unpersist()
 

@@ -162,7 +162,8 @@ def test_percentiles_are_exact_at_any_magnitude(spark):
     assert found == {
         key: {"count": len(values)}
         | {
-            name: sorted(values)[math.ceil(p * len(values) / 100) - 1] for name, p in percents.items()
+            name: sorted(values)[math.ceil(p * len(values) / 100) - 1]
+            for name, p in percents.items()
         }
         for key, values in groups.items()
     }

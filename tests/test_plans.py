@@ -80,7 +80,7 @@ def test_sessions_reduce_rows_before_any_shuffle_by_key(spark, plan_of):
 
 
 def test_top_rows_are_chosen_in_each_task_before_the_shuffle(spark, plan_of):
-    rows = spark.range(100).withColumn("key", F.col("id") % 3)
+    rows = spark.range(100_000).withColumn("key", F.col("id") % 3)
     plan = plan_of(top_per_key(rows, ["key"], ["id"], 1000))
     assert re.search("WindowGroupLimit.*Partial", plan.rpartition("Exchange")[2])
 

@@ -1,5 +1,7 @@
 """Each query against an independent statement of its result in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kerbline.basics import queries as basics
@@ -94,6 +96,9 @@ SQL_BY_QUERY = {
     quality.duplicate_photos: quality_sql.DUPLICATE_PHOTOS,
     quality.payload_field_drift: quality_sql.PAYLOAD_FIELDS,
     quality.radar_feed_health: quality_sql.FEED_HEALTH,
+    quality.glitch_verdicts: quality_sql.GLITCH_VERDICTS,
+    quality.resent_readings: quality_sql.RESENT_READINGS,
+    quality.lateness_tradeoff: quality_sql.INCOMPLETE_PASSES_BY_WAIT,
     reports.enforcement_rollup: reports_sql.ENFORCEMENT_TOTALS,
     reports.speeding_by_hour_of_week: reports_sql.SPEEDING_BY_HOUR_OF_WEEK,
     reports.weekly_ticket_trend: reports_sql.WEEKLY_TREND,
@@ -123,9 +128,27 @@ SQL_BY_QUERY = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts the selected cases a few at a time: on small data one query keeps few cores busy."""
+
+    def compare(query, data_dir: str) -> None:
+        assert_matches_sql(query(spark.newSession(), data_dir), SQL_BY_QUERY[query], data_dir)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["query"], item.callspec.params["data"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (query, data): pool.submit(compare, query, request.getfixturevalue(data))
+        for query, data in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
 @pytest.mark.parametrize("query", SQL_BY_QUERY, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, any_data, query):
-    assert_matches_sql(query(spark, any_data), SQL_BY_QUERY[query], any_data)
+def test_query_matches_its_sql(comparisons, query, data):
+    comparisons[query, data].result()
 
 
 def test_stored_readings_give_the_same_passes_and_jams_as_the_stream(spark, any_data):

@@ -47,7 +47,9 @@ def test_a_missing_table_is_not_created(spark):
 @pytest.mark.parametrize(
     "declared",
     [
-        TableLayout("part string"), TableLayout("part string, n int"), TableLayout(LAYOUT.schema, "n")
+        TableLayout("part string"),
+        TableLayout("part string, n int"),
+        TableLayout(LAYOUT.schema, "n"),
     ],
 )
 def test_a_table_must_be_as_declared(spark, table, declared):

@@ -69,12 +69,8 @@ def test_the_summary_refreshes_only_the_days_of_a_load(spark):
     summary = scratch_table(spark, "summary", daily_summary.SUMMARY_TABLE)
 
     def summary_after(*load) -> list:
-        records = [
-            {
-                "verdict_id": n, "radar_id": "R1", "vehicle_id": "a", "event_time": at(t), "avg_speed": v
-            }
-            for n, t, v in load
-        ]
+        same = {"radar_id": "R1", "vehicle_id": "a"}
+        records = [same | dict(verdict_id=n, event_time=at(t), avg_speed=v) for n, t, v in load]
         rows = literal_table(spark, records, SCHEMAS["verdict_history"])
         daily_summary.apply_load(rows, verdicts.name, summary.name)
         return values_of(summary.read(), "verdict_date", "passes", "vehicles", "mean_speed")
