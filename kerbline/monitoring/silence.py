@@ -10,6 +10,7 @@ from kerbline.operators.sessions import cell_spans, merge_spans
 from kerbline.radar.readings import TELEMETRY
 from kerbline.sinks.tables import Table, TableLayout
 from kerbline.streaming.carryover import Carryover
+from kerbline.streaming.event_clock import END_OF_TIME
 from kerbline.streaming.job import MicroBatch, StreamJob, StreamSettings
 
 SILENCE_ALERTS_TABLE = TableLayout(
@@ -31,10 +32,10 @@ def run_silence_alerts(
 ) -> StreamJob:
     """Keep an existing ``SILENCE_ALERTS_TABLE`` current. Any message is a sign of life.
 
-    An alert opens as soon as the other cameras' messages are ``silence`` ahead of a camera's last,
-    and closes with that camera's next message. Nothing waits for stragglers: a late message that
-    shows the camera was alive corrects or withdraws the alert. Payloads are never read, and the
-    state is one row per unbroken spell of activity.
+    An alert opens as soon as the other cameras' messages, or the job's clock, are ``silence`` ahead
+    of a camera's last, and closes with that camera's next message. Nothing waits for stragglers: a
+    late message that shows the camera was alive corrects or withdraws the alert. Payloads are never
+    read, and the state is one row per unbroken spell of activity.
     """
     table = Table(spark, table_name, SILENCE_ALERTS_TABLE)
     job = StreamJob(spark, "silence-alerts", settings)
@@ -45,8 +46,10 @@ def run_silence_alerts(
         spells = merge_spans(heard.unionByName(activity.before(batch)), ["radar_id"], silence, {})
         table.replace_all(silences(activity.save(batch, spells), silence))
 
-    messages = job.source(telemetry, TELEMETRY.envelope)
-    return job.run(messages.select("radar_id", "event_time"), update)
+    # Ticks of the job's clock act as a camera without an id. Draining the job raises no alarm.
+    signs = job.clock.with_ticks(job.source(telemetry, TELEMETRY.envelope), "event_time")
+    before_the_end = signs.where(F.unix_micros("event_time") < END_OF_TIME)
+    return job.run(before_the_end.select("radar_id", "event_time"), update)
 
 
 def silences(spells: DataFrame, silence: timedelta) -> DataFrame:
@@ -57,6 +60,7 @@ def silences(spells: DataFrame, silence: timedelta) -> DataFrame:
         spells.select(
             "radar_id", F.col("last_time").alias("silent_since"), resumed_at.alias("resumed_at")
         )
+        .where(F.col("radar_id").isNotNull())
         .where(micros_between("silent_since", F.coalesce("resumed_at", now)) >= micros(silence))
         .withColumn("status", F.when(F.col("resumed_at").isNull(), OPEN).otherwise(CLOSED))
     )

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -36,8 +36,8 @@ class TableLayout:
 class Table:
     """An existing Parquet table. Opening one never creates it.
 
-    Any number of jobs may append at the same time. ``replace_partitions`` and ``merge`` need the
-    partitions that they rewrite to themselves.
+    Any number of jobs may append at the same time. Only one at a time may replace or merge, and
+    nothing may append meanwhile to the partitions that it rewrites.
     """
 
     def __init__(self, spark: SparkSession, name: str, layout: TableLayout):
@@ -114,11 +114,8 @@ class Table:
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped midway. Call this before planning another."""
-        staging, receipts = self._folder.child(STAGED), self._folder.child(RECEIPTS)
-        for marker in staging.names(f"rewrite-*/{_READY}"):
-            receipt = staging.read_text(marker)
-            if not receipts.has(receipt):
-                self._apply(staging.child(marker.partition("/")[0]), receipt)
+        for staged, receipt in self._unfinished_rewrites():
+            self._apply(staged, receipt)
 
     @property
     def _partition_column(self) -> str:
@@ -126,8 +123,18 @@ class Table:
             raise TableError(f"table {self.name} needs one partition column to be updated")
         return self.partition_by[0]
 
+    def _unfinished_rewrites(self) -> Iterator[tuple[Folder, str]]:
+        staging = self._folder.child(STAGED)
+        for marker in staging.names(f"rewrite-*/{_READY}"):
+            receipt = staging.read_text(marker)
+            if not self._folder.child(RECEIPTS).has(receipt):
+                yield staging.child(marker.partition("/")[0]), receipt
+
+    def _read_staged(self, staged: Folder) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(staged.path)
+
     def _apply(self, staged: Folder, receipt: str) -> list:
-        rows = self.spark.read.schema(self.schema).parquet(staged.path)
+        rows = self._read_staged(staged)
         partitions = self.partitions_of(rows)
         self._register([value] for value in partitions)
         write_partitions(rows, self._folder.path, self.partition_by, replace=True)
@@ -146,7 +153,13 @@ class Table:
             text = unquote(part.partition("=")[2])
             return None if text == _NULL_PARTITION else text
 
-        self._register([value(part) for part in folder.split("/")] for folder in folders)
+        partitions = [[value(part) for part in folder.split("/")] for folder in folders]
+        # Finishing a stopped rewrite would wipe out whatever was appended to its partitions since.
+        for staged, _ in self._unfinished_rewrites():
+            pending = set(map(_quoted, self.partitions_of(self._read_staged(staged))))
+            if any(_quoted(values[0]) in pending for values in partitions):
+                raise TableError(f"table {self.name} has an unfinished rewrite; recover it first")
+        self._register(partitions)
 
     def _register(self, partitions: Iterable[list]) -> None:
         if specs := " ".join(self._partition_spec(values) for values in partitions):

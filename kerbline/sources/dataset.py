@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.plans.sizing import input_bytes
 from kerbline.sources.messages import ENVELOPE
-from kerbline.storage import Folder
 
 SCHEMAS = {
     "telemetry_messages": f"{ENVELOPE}, radar_id string",
@@ -56,6 +56,6 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, table_path(data_dir, name)).size() < cores * _SMALLEST_SPLIT_BYTES:
+    if input_bytes(table) < cores * _SMALLEST_SPLIT_BYTES:
         return table.repartition(cores, table.columns[0])
     return table

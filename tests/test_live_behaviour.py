@@ -15,6 +15,7 @@ from kerbline.radar import jobs
 from kerbline.radar.passes import Rules
 from kerbline.sensors import late_data, totals
 from kerbline.sinks.tables import TableError, TableLayout, scratch_table
+from kerbline.streaming.event_clock import EventClock
 from kerbline.streaming.job import Mode
 from kerbline.vision.glyphs import GlyphRecogniser
 from tests.support.building import GLYPHS, at, deliver, image, message, photo, reading
@@ -144,6 +145,8 @@ def test_silence_is_raised_by_other_cameras_and_closed_by_its_own(spark, send, e
     assert alerts_after(reading(3, 1800, "a", 1, "R2")) == [("R1", at(0), None)]
     assert alerts_after(message(4, 2000, b"ping", radar_id="R1")) == [("R1", at(0), at(2000))]
     assert alerts_after(reading(5, 1000, "a", 1, delay=5000)) == []
+    EventClock(spark, eager.checkpoint).advance(at(3600))
+    assert alerts_after() == [("R2", at(1800), None)]
 
 
 def test_closed_windows_stay_closed_and_lateness_keeps_them_open(spark, send, eager):

@@ -107,9 +107,13 @@ def test_a_rewrite_stopped_after_dropping_old_files_loses_nothing(table, rows, m
         patch.setattr(Table, "_apply", drop_and_stop)
         table.merge(rows(("a", 10)), added_up, "batch")
     assert content(table) == [("b", 1)]
+    with pytest.raises(TableError, match="unfinished rewrite"):
+        table.append(rows(("a", 1000)), "append")
+    table.append(rows(("b", 2)))
     table.merge(rows(("a", 10)), added_up, "batch")
+    table.append(rows(("a", 1000)), "append")
     table.merge(rows(("a", 100)), added_up, "next batch")
-    assert content(table) == [("a", 111), ("b", 1)]
+    assert content(table) == [("a", 1111), ("b", 1), ("b", 2)]
 
 
 def test_replacing_a_scope_empties_what_the_new_rows_lack(table, rows):
