@@ -1,4 +1,4 @@
-"""Guards for numbers that may be null, NaN or infinite."""
+"""Careful handling of floating-point numbers, which may also be null, NaN or infinite."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +20,13 @@ def is_finite_pair(numbers: Column | str) -> Column:
 
 def clamp(number: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(number, F.lit(low)), F.lit(high))
+
+
+def summable_parts(number: Column) -> tuple[Column, Column]:
+    """The number as a multiple of 2^-20 and the small rest, which add up to it exactly.
+
+    Each part has few enough significant bits that sums of everyday magnitudes are exact, and so
+    come out the same in any order.
+    """
+    coarse = (number + 2.0**32) - 2.0**32
+    return coarse, number - coarse

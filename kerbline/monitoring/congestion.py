@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import MICROSECOND, MINUTE, interval, shifted
-from kerbline.operators.sessions import Measure, sessions
-from kerbline.radar.passes import mean_speed
+from kerbline.operators.sessions import Measure, aggregates, sessions
+from kerbline.radar.passes import mean_speed, speed_measures
 from kerbline.radar.readings import streamed_readings
 from kerbline.sinks.tables import Table, TableLayout
 from kerbline.streaming.job import StreamJob, StreamSettings
@@ -27,11 +27,11 @@ def congestion_episodes(
     """Each radar's runs of adjacent slow windows, from stored or streamed readings."""
     slow = (
         readings.groupBy("radar_id", F.window("event_time", interval(size)))
-        .agg(F.count("*").alias("readings"), F.sum("speed").alias("speed_sum"))
+        .agg(*aggregates(speed_measures()))
         .where(mean_speed() < slow_below)
-        .select("radar_id", "readings", "speed_sum", F.window_time("window").alias("last_instant"))
+        .select("radar_id", *speed_measures(), F.window_time("window").alias("last_instant"))
     )
-    sums = {name: Measure(F.sum, F.col(name)) for name in ("readings", "speed_sum")}
+    sums = {name: Measure(F.sum, F.col(name)) for name in speed_measures()}
     return sessions(slow, ["radar_id"], size + MICROSECOND, sums, "last_instant").select(
         "radar_id",
         shifted("first_time", MICROSECOND - size).alias("episode_start"),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.radar.passes import mean_speed
 from kerbline.radar.readings import TELEMETRY, with_lat_lon
 from kerbline.sinks.tables import Table, TableLayout
 from kerbline.streaming.job import MicroBatch, StreamJob, StreamSettings
@@ -50,6 +49,6 @@ def _accumulated(stored: DataFrame, sightings: DataFrame) -> DataFrame:
             F.sum("readings").alias("readings"),
             F.sum("speed_sum").alias("speed_sum"),
         )
-        .select("*", "last.*", mean_speed().alias("avg_speed"))
+        .select("*", "last.*", (F.col("speed_sum") / F.col("readings")).alias("avg_speed"))
         .drop("last")
     )

@@ -32,6 +32,10 @@ class Measure(NamedTuple):
 Measures = Mapping[str, Measure]
 
 
+def aggregates(measures: Measures) -> list[Column]:
+    return [measure.combine(measure.value).alias(name) for name, measure in measures.items()]
+
+
 def concatenate(lists: Column) -> Column:
     """Aggregate lists into one sorted list."""
     return F.sort_array(F.flatten(F.collect_list(lists)))
@@ -109,11 +113,7 @@ def with_session(
 
 
 def _span_of(time: str, measures: Measures) -> list[Column]:
-    return [
-        F.min(time).alias("first_time"),
-        F.max(time).alias("last_time"),
-        *(measure.combine(measure.value).alias(name) for name, measure in measures.items()),
-    ]
+    return [F.min(time).alias("first_time"), F.max(time).alias("last_time"), *aggregates(measures)]
 
 
 def _numbered(spans: DataFrame, keys: Sequence[str], gap: timedelta | Column) -> DataFrame:

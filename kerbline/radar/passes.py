@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import SECOND, shifted, slot
+from kerbline.functions.numbers import summable_parts
 from kerbline.operators.routing import split_tagged
-from kerbline.operators.sessions import Measure, Measures, concatenate, merge_spans, sessions
+from kerbline.operators.sessions import Measure, Measures, concatenate, sessions
 
 VEHICLE_AT_RADAR = ("radar_id", "vehicle_id")
 PASS_KEY = (*VEHICLE_AT_RADAR, "pass_start")
@@ -27,12 +28,15 @@ class Rules:
 
 
 def speed_measures() -> Measures:
-    return {"readings": Measure(F.sum, F.lit(1)), "speed_sum": Measure(F.sum, F.col("speed"))}
+    """Sums for a mean that does not depend on the order of the readings, as no fine should."""
+    coarse, rest = summable_parts(F.col("speed"))
+    parts = {"readings": F.lit(1), "coarse_speeds": coarse, "rest_of_speeds": rest}
+    return {name: Measure(F.sum, part) for name, part in parts.items()}
 
 
 def mean_speed() -> Column:
-    """The mean of a span that carries ``speed_measures``."""
-    return F.col("speed_sum") / F.col("readings")
+    """The mean of a row that carries ``speed_measures``."""
+    return (F.col("coarse_speeds") + F.col("rest_of_speeds")) / F.col("readings")
 
 
 def find_passes(readings: DataFrame, gap: timedelta, extra: Measures | None = None) -> DataFrame:
@@ -65,24 +69,17 @@ def passes_with_speeds(readings: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def passes_with_first_speeds(readings: DataFrame, gap: timedelta, count: int) -> DataFrame:
-    """Stored passes with ``readings``, ``avg_speed`` and the first ``count`` ``speeds``."""
-    cell = [*VEHICLE_AT_RADAR, "cell"]
-    position = F.row_number().over(Window.partitionBy(*cell).orderBy("event_time", "message_id"))
-    early = F.when(F.col("position") <= count, F.struct("event_time", "message_id", "speed"))
-    cells = (
-        readings.withColumn("cell", slot("event_time", gap))
-        .withColumn("position", position)
-        .groupBy(*cell)
-        .agg(
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            F.count("*").alias("readings"),
-            F.sum("speed").alias("speed_sum"),
-            F.collect_list(early).alias("early"),
-        )
+    """Stored passes with ``readings``, ``avg_speed`` and the first ``count`` ``speeds``.
+
+    Only the first readings of each gap-long cell of time are carried along.
+    """
+    in_cell = Window.partitionBy(*VEHICLE_AT_RADAR, slot("event_time", gap))
+    ranked = readings.withColumn(
+        "position", F.row_number().over(in_cell.orderBy("event_time", "message_id"))
     )
-    combiners = {"readings": F.sum, "speed_sum": F.sum, "early": concatenate}
-    return merge_spans(cells, VEHICLE_AT_RADAR, gap, combiners).select(
+    timed_speed = F.array(F.struct("event_time", "message_id", "speed"))
+    early = Measure(concatenate, F.when(F.col("position") <= count, timed_speed))
+    return sessions(ranked, VEHICLE_AT_RADAR, gap, {**speed_measures(), "early": early}).select(
         *VEHICLE_AT_RADAR,
         F.col("first_time").alias("pass_start"),
         "readings",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import MINUTE, shifted, utc_date
 from kerbline.operators.joins import join_points_to_intervals
-from kerbline.radar.passes import VEHICLE_AT_RADAR
+from kerbline.radar.passes import PASS_KEY, VEHICLE_AT_RADAR
 from kerbline.sinks.files import append_files
 from kerbline.sources.dataset import SCHEMAS
 
@@ -39,10 +39,11 @@ def attach_photos(
     if upload_wait is not None:
         in_time = F.col("uploaded_at") <= shifted("pass_end", upload_wait)
     candidate = F.when(F.col("photo_id").isNotNull(), F.struct("captured_at", "photo_id"))
+    details = [F.any_value(name).alias(name) for name in tickets.columns if name not in PASS_KEY]
     chosen = (
         photos_of_passes(tickets, photos, "left", in_time)
-        .groupBy(*tickets.columns)
-        .agg(F.min(candidate)["photo_id"].alias("photo_id"))
+        .groupBy(*PASS_KEY)
+        .agg(*details, F.min(candidate)["photo_id"].alias("photo_id"))
     )
     return chosen.join(photos.select("photo_id", "image_url", "image_bytes"), "photo_id", "left")
 

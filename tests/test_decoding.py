@@ -1,6 +1,8 @@
 """Strict decoding of JSON messages. The damaged payloads are made up for these tests."""
 
 import json
+import math
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -66,6 +68,46 @@ def test_each_message_gets_the_first_reason_that_applies(spark):
     assert [(row["payload"], row["reason"]) for row in rows_of(result)] == REASONS
 
 
+def read_by_python(payload: bytes) -> dict | str:
+    """The reading in a payload according to Python's own parser, or why there is none."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def is_number(value) -> bool:
+        return type(value) is float and math.isfinite(value)
+
+    try:
+        found = json.loads(payload.decode(), parse_constant=refuse, parse_int=float)
+        vehicle, speed, place = (found.get(field.name) for field in TELEMETRY.fields)
+    except UnicodeDecodeError:
+        return "bad_utf8"
+    except (ValueError, AttributeError):
+        return "bad_json"
+    if not (isinstance(vehicle, str) and vehicle):
+        return "bad_vehicle_id"
+    if not is_number(speed):
+        return "bad_speed"
+    if not (isinstance(place, list) and len(place) == 2 and all(map(is_number, place))):
+        return "bad_location"
+    return {"vehicle_id": vehicle, "speed": speed, "location": place}
+
+
+def test_randomly_damaged_payloads_are_judged_as_python_judges_them(spark):
+    chance = random.Random(0)
+    pieces = [bytes([byte]) for byte in b'{}[]",:\\/ \t\n\r\0.-+eE019x\xc3']
+    pieces += [b"", b"", b"null", b"true", b"NaN", b"1e999", b'"speed": 3,', b'"x": {"y": [1]},']
+    payloads = []
+    for _ in range(30_000):
+        payload = GOOD.replace(b'"v"', chance.choice([b'"v"', b'"v"', b'"1"', b"1.5e3", b"-0"]))
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randint(0, len(payload))
+            payload = payload[:at] + chance.choice(pieces) + payload[at + chance.randint(0, 1) :]
+        payloads.append(payload)
+    for row in rows_of(decoded(spark, payloads, TELEMETRY)):
+        assert (row["reason"] or row["record"]) == read_by_python(row["payload"]), row["payload"]
+
+
 def test_strict_mode_names_the_invalid_message(spark):
     with pytest.raises(PySparkException, match="invalid message 1: bad_json"):
         valid_records(decoded(spark, [GOOD, b"{"], TELEMETRY), strict=True).collect()

@@ -2,7 +2,9 @@
 
 import math
 import random
-from itertools import pairwise
+from functools import reduce
+from itertools import pairwise, permutations
+from operator import add
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from kerbline.operators import sequences
 from kerbline.operators.joins import join_points_to_intervals
 from kerbline.operators.quantiles import exact_percentiles
 from kerbline.operators.sessions import Measure, sessions, with_session
+from kerbline.radar.passes import judge
 from kerbline.sources.literals import literal_table
 from tests.support.building import START, at
 from tests.support.comparing import assert_same_rows, rows_of, values_of
@@ -167,3 +170,19 @@ def test_percentiles_are_exact_at_any_magnitude(spark):
         }
         for key, values in groups.items()
     }
+
+
+def test_a_mean_at_the_limit_is_the_same_in_any_order(spark):
+    speeds = [39.9, 40.1, 33.3, 46.7, 0.7, 79.3]
+    assert len({reduce(add, order) for order in permutations(speeds)}) > 1
+    records = [
+        ("R1", str(vehicle), at(step), step, speed, 0, 0)
+        for vehicle, order in enumerate(permutations(speeds))
+        for step, speed in enumerate(order)
+    ]
+    schema = (
+        "radar_id string, vehicle_id string, event_time timestamp, message_id bigint, "
+        "speed double, lat double, lon double"
+    )
+    verdicts = judge(literal_table(spark, records, schema))
+    assert set(values_of(verdicts, "avg_speed")) == {math.fsum(speeds) / len(speeds)}
