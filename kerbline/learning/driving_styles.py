@@ -30,7 +30,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
     if stored.isEmpty():
         return stored.select(*PASS_KEY, F.lit(0).alias("cluster_id"))
     points = stored.withColumn("features", array_to_vector("profile"))
-    fitter = KMeans(k=clusters, predictionCol="cluster_id", maxIter=50, tol=1e-3)
+    # MLlib's other solver fails when there are fewer distinct profiles than clusters.
+    fitter = KMeans(k=clusters, predictionCol="cluster_id", maxIter=50, tol=1e-3, solver="row")
     models = (fitter.setSeed(seed).fit(points) for seed in range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*PASS_KEY, "cluster_id")

@@ -14,6 +14,7 @@ from kerbline.operators.sessions import Measure, Measures, concatenate, sessions
 VEHICLE_AT_RADAR = ("radar_id", "vehicle_id")
 PASS_KEY = (*VEHICLE_AT_RADAR, "pass_start")
 
+# The names of the two outputs that verdicts are routed to.
 FINED = "fined_vehicles"
 NON_FINED = "non_fined_vehicles"
 OUTCOMES = (FINED, NON_FINED)

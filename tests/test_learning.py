@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import WEEK, midnight
-from kerbline.learning import early_warning, misreads, plate_reader, traffic
+from kerbline.learning import driving_styles, early_warning, misreads, plate_reader, traffic
 from kerbline.learning import queries as learning
 from kerbline.radar.readings import stored_readings
 from kerbline.radar.sql import PASSES
@@ -156,6 +156,14 @@ def test_driving_styles_form_four_tight_clusters(spark, sample_data):
     assert ((profiles - centres[cluster]) ** 2).sum() <= 0.4 * spread
 
 
+@pytest.mark.parametrize("passes", [0, 1, 3])
+def test_fewer_passes_than_clusters_each_get_their_own(spark, passes):
+    records = [("R1", str(number), at(0), [number, -number]) for number in range(passes)]
+    schema = "radar_id string, vehicle_id string, pass_start timestamp, profile array<double>"
+    clustered = driving_styles.cluster_profiles(literal_table(spark, records, schema))
+    assert values_of(clustered, "cluster_id") == list(range(passes))
+
+
 def test_planted_incidents_are_flagged_and_ordinary_hours_are_not(spark):
     chance = np.random.default_rng(6)
     incidents = {
