@@ -26,6 +26,11 @@ def earth_centred(lat: Column, lon: Column) -> list[Column]:
     ]
 
 
+def arc_metres(chord: Column) -> Column:
+    """The great-circle distance between two places that are a straight ``chord`` apart."""
+    return 2 * EARTH_RADIUS_METRES * F.asin(clamp(chord / (2 * EARTH_RADIUS_METRES), 0.0, 1.0))
+
+
 def is_on_map(lat: Column, lon: Column) -> Column:
     return lat.between(-90, 90) & lon.between(-180, 180)
 

@@ -11,6 +11,7 @@ from kerbline.functions.clock import micros, micros_between, seconds_between, ut
 from kerbline.functions.json import json_type, parse_whole
 from kerbline.operators.sequences import running
 from kerbline.operators.sessions import Measure
+from kerbline.plans.scratch import materialise
 from kerbline.radar.passes import VEHICLE_AT_RADAR, Rules, classify_speed, find_passes
 from kerbline.radar.readings import TELEMETRY
 from kerbline.sources.messages import decode
@@ -58,7 +59,7 @@ def feed_health(messages: DataFrame, late_after: timedelta = Rules.gap) -> DataF
     A message is out of order if one that arrived strictly earlier has a later event time.
     """
     is_invalid = F.col("reason").isNotNull().alias("is_invalid")
-    distinct = (
+    distinct = materialise(
         decode(messages, TELEMETRY)
         .groupBy("message_id", "radar_id", "event_time", "arrival_time", is_invalid)
         .agg(F.count("*").alias("deliveries"))

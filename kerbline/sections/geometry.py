@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import earth_centred, great_circle_metres
+from kerbline.functions.geo import arc_metres, earth_centred
 from kerbline.plans.shaping import computed_once
 
 POINTS_PER_SECTION = 10
@@ -15,12 +15,16 @@ _AXES = ("x", "y", "z")
 
 def measuring_points(sections: DataFrame, points: int = POINTS_PER_SECTION) -> DataFrame:
     """Evenly spaced points from the start of each section to its end, both included."""
-    _require_two_or_more(points)
+    if points < 2:
+        raise ValueError("a section needs at least two points, its start and its end")
+
+    def along(axis: str) -> Column:
+        start, end = F.col(f"start_{axis}"), F.col(f"end_{axis}")
+        return (start + F.col("point_index") / (points - 1) * (end - start)).alias(axis)
+
     index = F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
-    lat, lon = _along_section(F.col("point_index") / (points - 1))
-    return sections.withColumn("point_index", index).select(
-        "radar_id", "point_index", lat.alias("lat"), lon.alias("lon")
-    )
+    numbered = sections.withColumn("point_index", index)
+    return numbered.select("radar_id", "point_index", along("lat"), along("lon"))
 
 
 def point_profile(
@@ -53,60 +57,59 @@ def misplaced_readings(
     Space is cut into cubes. Every measuring point is entered in the cubes within its reach, so a
     stray reading is compared only with the few points listed in its own.
     """
-    lat, lon, side = F.col("lat"), F.col("lon"), 2 * metres
-    cube = [F.floor(at / side).alias(axis) for axis, at in zip(_AXES, earth_centred(lat, lon))]
+    side = 2 * metres
+    cube = F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES))
     strays = (
         _with_nearest_own_point(readings, sections, points)
         .where(F.col("own").isNull() | (F.col("own.metres") > metres))
-        .select("message_id", "radar_id", lat, lon, *cube)
+        .select("message_id", "radar_id", *_AXES, cube.alias("cube"))
     )
-    distance = great_circle_metres(lat, lon, F.col("point.lat"), F.col("point.lon"))
+    distance = arc_metres(F.sqrt(_squared_chord_to(F.col("point"))))
     in_reach = F.col("point").isNotNull() & (distance <= metres)
     candidate = F.struct(
         distance, F.col("point.radar_id").alias("nearest_radar"), "point.point_index"
     )
+    index = _cube_index(_in_space(measuring_points(sections, points)), side)
     return (
-        strays.join(_cube_index(measuring_points(sections, points), side), list(_AXES), "left")
-        .withColumn("candidate", F.when(in_reach, candidate))
+        strays.join(index, "cube", "left")
         .groupBy("message_id", "radar_id")
-        .agg(F.min("candidate").alias("nearest"))
+        .agg(F.min(F.when(in_reach, candidate)).alias("nearest"))
         .select("message_id", "radar_id", "nearest.nearest_radar", "nearest.point_index")
     )
 
 
-def _require_two_or_more(points: int) -> None:
-    if points < 2:
-        raise ValueError("a section needs at least two points, its start and its end")
+def _in_space(places: DataFrame) -> DataFrame:
+    """Add x, y and z, after which comparing distances takes no more trigonometry."""
+    return places.withColumns(dict(zip(_AXES, earth_centred(F.col("lat"), F.col("lon")))))
 
 
-def _along_section(fraction: Column | float) -> tuple[Column, Column]:
-    lat = F.col("start_lat") + fraction * (F.col("end_lat") - F.col("start_lat"))
-    lon = F.col("start_lon") + fraction * (F.col("end_lon") - F.col("start_lon"))
-    return lat, lon
+def _squared_chord_to(point: Column) -> Column:
+    x, y, z = (point[axis] - F.col(axis) for axis in _AXES)
+    return x * x + y * y + z * z
 
 
 def _with_nearest_own_point(readings: DataFrame, sections: DataFrame, points: int) -> DataFrame:
     """Add ``own``, the distance to and index of the nearest point; null for unlisted radars."""
-    _require_two_or_more(points)
-    place = (F.col("lat"), F.col("lon"))
-    candidates = [
-        F.struct(
-            great_circle_metres(*place, *_along_section(index / (points - 1))).alias("metres"),
-            F.lit(index).alias("point_index"),
-        )
-        for index in range(points)
-    ]
-    nearest = F.when(F.col("start_lat").isNotNull(), F.least(*candidates))
-    return computed_once(readings.join(sections, "radar_id", "left"), "own", nearest)
+    own_points = (
+        _in_space(measuring_points(sections, points))
+        .groupBy("radar_id")
+        .agg(F.sort_array(F.collect_list(F.struct("point_index", *_AXES))).alias("points"))
+    )
+    joined = _in_space(readings).join(own_points, "radar_id", "left")
+    measured = computed_once(joined, "squares", F.transform("points", _squared_chord_to))
+    least = F.array_min("squares")
+    nearest = F.struct(
+        arc_metres(F.sqrt(least)).alias("metres"),
+        (F.array_position("squares", least) - 1).cast("int").alias("point_index"),
+    )
+    return measured.withColumn("own", F.when(least.isNotNull(), nearest))
 
 
 def _cube_index(points: DataFrame, side: float) -> DataFrame:
     """Each ``point`` under the eight cubes that cover everything within half a side of it."""
-    lowest = [F.floor(at / side - 0.5) for at in earth_centred(F.col("lat"), F.col("lon"))]
+    lowest = {axis: F.floor(F.col(axis) / side - 0.5) for axis in _AXES}
     cubes = [
-        F.struct(*((F.col(axis) + step).alias(axis) for axis, step in zip(_AXES, steps)))
+        F.struct(*((lowest[axis] + step).alias(axis) for axis, step in zip(_AXES, steps)))
         for steps in product((0, 1), repeat=len(_AXES))
     ]
-    return points.withColumns(dict(zip(_AXES, lowest))).select(
-        F.struct(*points.columns).alias("point"), F.inline(F.array(*cubes))
-    )
+    return points.select(F.struct("*").alias("point"), F.explode(F.array(*cubes)).alias("cube"))

@@ -21,6 +21,9 @@ from kerbline.sources.dataset import read_table
 from kerbline.storage import Folder
 from kerbline.streaming import engine
 
+# One typed parse of every message, and another of the few that it leaves in doubt.
+PARSES_PER_DECODING = 2
+
 ANALYTICAL_PACKAGES = {"plates", "quality", "reports", "sections"}
 ANALYSES = {
     name: query
@@ -40,9 +43,13 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_analyses_use_only_keyed_joins_and_no_python(spark, awkward_data, plan_of, name):
-    plan = plan_of(ANALYSES[name](spark, awkward_data))
+def test_analyses_join_by_key_stay_in_the_jvm_and_parse_once(spark, awkward_data, plan_of, name):
+    result = ANALYSES[name](spark, awkward_data)
+    result.toArrow()
+    plan = plan_of(result)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|MapInArrow", plan)
+    as_executed = plan.partition("== Initial Plan ==")[0]
+    assert as_executed.count("from_json(") <= PARSES_PER_DECODING
 
 
 def test_filters_on_the_envelope_reach_the_scan_and_json_is_not_parsed_per_filter(
@@ -53,7 +60,7 @@ def test_filters_on_the_envelope_reach_the_scan_and_json_is_not_parsed_per_filte
     plan = plan_of(fast, "formatted")
     assert re.search(r"PushedFilters: .*EqualTo\(radar_id,R1\)", plan)
     assert "arrival_time" not in plan
-    assert plan.count("from_json(") == 2, "one typed parse, and one for the messages in doubt"
+    assert plan.count("from_json(") == PARSES_PER_DECODING
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan_of):
