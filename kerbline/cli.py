@@ -21,7 +21,7 @@ from kerbline.radar import jobs as radar
 from kerbline.sensors import late_data, totals
 from kerbline.session import build_session
 from kerbline.sources.dataset import SCHEMAS
-from kerbline.streaming.job import Mode
+from kerbline.streaming.settings import Mode
 from kerbline.vision.glyphs import glyph_recogniser
 from kerbline.warehouse import topic_loader
 

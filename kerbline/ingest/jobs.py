@@ -5,7 +5,8 @@ from pyspark.sql import SparkSession
 from kerbline.sinks.tables import Table, TableLayout
 from kerbline.sinks.topics import publish
 from kerbline.sources.messages import ENVELOPE, MessageFormat
-from kerbline.streaming.job import MicroBatch, StreamJob, StreamSettings
+from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.settings import StreamSettings
 
 
 def run_stream_to_table(

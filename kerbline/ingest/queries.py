@@ -13,7 +13,7 @@ from kerbline.sinks.tables import TableLayout, scratch_table
 from kerbline.sinks.topics import publish
 from kerbline.sources.dataset import SCHEMAS, read_table, table_path
 from kerbline.sources.messages import ENVELOPE, decode, valid_records, without_redeliveries
-from kerbline.streaming.job import replay_settings
+from kerbline.streaming.settings import replay_settings
 
 # The one field of a name message, and the one column of the table that it goes to.
 NAMES_SCHEMA = "nombre string"

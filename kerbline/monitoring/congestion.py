@@ -10,7 +10,8 @@ from kerbline.operators.sessions import Measure, aggregates, sessions
 from kerbline.radar.passes import mean_speed, speed_measures
 from kerbline.radar.readings import streamed_readings
 from kerbline.sinks.tables import Table, TableLayout
-from kerbline.streaming.job import StreamJob, StreamSettings
+from kerbline.streaming.job import StreamJob
+from kerbline.streaming.settings import StreamSettings
 
 EPISODES_TABLE = TableLayout(
     "radar_id string, episode_start timestamp, episode_end timestamp, readings bigint, "

@@ -10,7 +10,8 @@ from kerbline.operators.grouping import last_per_key
 from kerbline.operators.windows import sliding_window
 from kerbline.radar.verdicts import ISSUE_ORDER, VERDICT, VERDICT_KEY
 from kerbline.sinks.tables import Table, TableLayout
-from kerbline.streaming.job import MicroBatch, StreamJob, StreamSettings
+from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.settings import StreamSettings
 from kerbline.warehouse.history import mean_finite_speed, pass_count, ticket_count
 
 # A page is a numbered stretch of event time, and the unit in which both tables are rewritten.

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from kerbline.radar.readings import TELEMETRY, with_lat_lon
 from kerbline.sinks.tables import Table, TableLayout
-from kerbline.streaming.job import MicroBatch, StreamJob, StreamSettings
+from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.settings import StreamSettings
 
 POSITIONS_TABLE = TableLayout(
     "vehicle_id string, radar_id string, last_seen timestamp, message_id bigint, lat double, "

@@ -6,7 +6,7 @@ from kerbline.functions.clock import DAY
 from kerbline.monitoring import congestion, dashboard, positions, repeat_tickets, silence
 from kerbline.sinks.tables import scratch_table
 from kerbline.sources.dataset import table_path
-from kerbline.streaming.job import replay_settings
+from kerbline.streaming.settings import replay_settings
 
 
 def live_radar_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

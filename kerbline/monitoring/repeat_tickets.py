@@ -11,7 +11,8 @@ from kerbline.operators.sequences import throttle, trailing_counts
 from kerbline.radar.verdicts import VERDICT, VERDICT_KEY
 from kerbline.sinks.tables import Table, TableLayout
 from kerbline.streaming.carryover import Carryover
-from kerbline.streaming.job import MicroBatch, StreamJob, StreamSettings
+from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.settings import StreamSettings
 
 TICKET_ALERTS_TABLE = TableLayout("vehicle_id string, alert_time timestamp, tickets bigint")
 

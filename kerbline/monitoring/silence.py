@@ -11,7 +11,8 @@ from kerbline.radar.readings import TELEMETRY
 from kerbline.sinks.tables import Table, TableLayout
 from kerbline.streaming.carryover import Carryover
 from kerbline.streaming.event_clock import END_OF_TIME
-from kerbline.streaming.job import MicroBatch, StreamJob, StreamSettings
+from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.settings import StreamSettings
 
 SILENCE_ALERTS_TABLE = TableLayout(
     "radar_id string, silent_since timestamp, resumed_at timestamp, status string",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import floor_div
 from kerbline.operators.joins import attach
+from kerbline.plans.scratch import materialise
 
 # Bins are about 0.003% of their value wide, so the histogram needs no knowledge of the range.
 _BINS_PER_E_FOLD = 2**15
@@ -25,7 +26,7 @@ def exact_percentiles(
         raise ValueError("percentiles must lie above 0 and not above 100")
     magnitude = F.floor(F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
     signed = F.when(F.col(value) < 0, -magnitude).otherwise(magnitude)
-    binned = rows.select(*keys, value, signed.alias("bin"))
+    binned = materialise(rows.select(*keys, value, signed.alias("bin")))
     targets = _target_bins(binned, keys, percents)
     in_bin = Window.partitionBy(*keys, "percentile").orderBy(value)
     reached = (

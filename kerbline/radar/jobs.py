@@ -32,7 +32,8 @@ from kerbline.sinks.topics import publish
 from kerbline.sources.dataset import SCHEMAS
 from kerbline.sources.literals import literal_table
 from kerbline.storage import Folder
-from kerbline.streaming.job import MicroBatch, StreamJob, StreamSettings
+from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.settings import StreamSettings
 from kerbline.vision.recognition import read_plates
 
 READINGS_TABLE = TableLayout(

@@ -20,7 +20,8 @@ from kerbline.radar.verdicts import (
 from kerbline.sinks.tables import scratch_table
 from kerbline.sources.dataset import read_table, table_path
 from kerbline.sources.messages import decode
-from kerbline.streaming.job import StreamJob, replay_settings
+from kerbline.streaming.job import StreamJob
+from kerbline.streaming.settings import replay_settings
 from kerbline.vision.glyphs import glyph_recogniser
 from kerbline.vision.recognition import read_plates
 

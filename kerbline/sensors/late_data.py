@@ -19,7 +19,8 @@ from kerbline.sources.literals import literal_table
 from kerbline.sources.messages import decode, valid_records
 from kerbline.streaming.carryover import Carryover
 from kerbline.streaming.event_clock import END_OF_TIME
-from kerbline.streaming.job import MicroBatch, StreamJob, StreamSettings
+from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.settings import StreamSettings
 
 DROPPED_TABLE = TableLayout(
     "message_id bigint, sensor_id bigint, event_time timestamp, arrival_time timestamp, "

@@ -9,7 +9,7 @@ from kerbline.sensors import late_data, totals
 from kerbline.sensors.totals import SLIDING_PERIOD, SLIDING_SIZE
 from kerbline.sinks.tables import scratch_table
 from kerbline.sources.dataset import read_table, table_path
-from kerbline.streaming.job import replay_settings
+from kerbline.streaming.settings import replay_settings
 
 
 def temperature_totals_fixed(spark: SparkSession, data_dir: str) -> DataFrame:

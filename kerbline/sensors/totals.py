@@ -20,7 +20,8 @@ from kerbline.sources.messages import (
     valid_records,
     without_redeliveries,
 )
-from kerbline.streaming.job import MicroBatch, StreamJob, StreamSettings
+from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.settings import StreamSettings
 
 TEMPERATURE = MessageFormat([Field("temp", T.LongType())], SCHEMAS["temperature_messages"])
 

@@ -68,15 +68,19 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     return decoded.drop("_quick").withColumn("reason", reason)
 
 
+def is_accepted(reason: Column, strict: bool) -> Column:
+    """True where there is no reason to reject a message. Otherwise false, or an error if strict."""
+    if not strict:
+        return reason.isNull()
+    complaint = F.format_string("invalid message %d: %s", "message_id", reason)
+    return F.when(reason.isNull(), True).otherwise(F.raise_error(complaint))
+
+
 def valid_records(decoded: DataFrame, strict: bool = False) -> DataFrame:
     """Envelope and payload fields of the valid messages. In strict mode any other fails the job."""
-    accepted = F.col("reason").isNull()
-    if strict:
-        complaint = F.format_string("invalid message %d: %s", "message_id", "reason")
-        accepted = F.when(accepted, True).otherwise(F.raise_error(complaint))
     hidden = {"payload", "record", "reason", *decoded.schema["record"].dataType.names}
     envelope = [name for name in decoded.columns if name not in hidden]
-    return decoded.where(accepted).select(*envelope, "record.*")
+    return decoded.where(is_accepted(F.col("reason"), strict)).select(*envelope, "record.*")
 
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:

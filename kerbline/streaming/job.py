@@ -6,81 +6,34 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbline.functions.clock import DAY, HOUR, SECOND, interval
-from kerbline.plans.scratch import scratch_path, short_lived_scratch
+from kerbline.functions.clock import interval, shifted
+from kerbline.plans.scratch import short_lived_scratch
 from kerbline.session import scoped_settings
 from kerbline.sinks.files import append_files
-from kerbline.sources.messages import MessageFormat, decode, rejected_messages, valid_records
+from kerbline.sources.messages import (
+    MessageFormat,
+    decode,
+    is_accepted,
+    rejected_messages,
+    valid_records,
+)
 from kerbline.sources.topics import read_stream
 from kerbline.storage import Folder
 from kerbline.streaming.engine import engine_settings
 from kerbline.streaming.event_clock import EventClock
+from kerbline.streaming.settings import Mode, StreamSettings
 
 log = logging.getLogger(__name__)
 
-# An allowed lateness under which nothing closes, and so nothing is late, before the job is drained.
-UNTIL_DRAINED = timedelta(days=10_000 * 366)
-
 # A small micro-batch is gathered into few tasks, so that it does not leave a file per partition.
 _MIN_TASK_ROWS = 25_000
 
 
-class Mode(Enum):
-    """How long a job runs."""
-
-    LIVE = "live"
-    """Run in the background until stopped."""
-
-    CATCH_UP = "catch-up"
-    """Process what has arrived and stop. Open windows wait in the checkpoint for the next run."""
-
-    DRAIN = "drain"
-    """Process what has arrived, close every window and stop for good."""
-
-
-@dataclass(frozen=True)
-class StreamSettings:
-    """How a streaming job is run.
-
-    Attributes:
-        checkpoint: Shared folder for offsets and state. A job resumes from it after any stop.
-        mode: How long the job runs.
-        lateness: How far a message may lie behind the newest event and still reach its window.
-        redelivery_window: How long jobs without windows, which take messages however late,
-            remember a message's id in order to drop its copies.
-        quarantine: Folder for invalid messages. Without one they are skipped.
-        strict: Fail on the first invalid message instead.
-        trigger_interval: Time between the micro-batches of a live job.
-        files_per_batch: Upper bound on the input files of one micro-batch.
-    """
-
-    checkpoint: str
-    mode: Mode = Mode.LIVE
-    lateness: timedelta = 6 * HOUR
-    redelivery_window: timedelta = 7 * DAY
-    quarantine: str | None = None
-    strict: bool = False
-    trigger_interval: timedelta = 10 * SECOND
-    files_per_batch: int | None = None
-
-
-def replay_settings(spark: SparkSession, quarantine: bool = False) -> StreamSettings:
-    """Settings to stream a stored topic from start to end in scratch space, losing no late row."""
-    scratch = scratch_path(spark, "replay")
-    return StreamSettings(
-        checkpoint=f"{scratch}/checkpoint",
-        mode=Mode.DRAIN,
-        lateness=UNTIL_DRAINED,
-        quarantine=f"{scratch}/quarantine" if quarantine else None,
-    )
-
-
 @dataclass(frozen=True)
 class MicroBatch:
     """The cached, non-empty output of one trigger.
@@ -127,9 +80,12 @@ class StreamJob:
         Invalid messages go to quarantine through a query of their own, so they are stored at once
         and even when they come too late for any window.
         """
+        lead = self.settings.max_clock_lead
+        is_ahead = lead is not None and F.col("event_time") > shifted("arrival_time", lead)
+        clock_fault = F.when(F.lit(is_ahead), "clock_ahead")
         if self.settings.quarantine and not self.settings.strict:
-            self.quarantine(messages, message_format)
-        timed = self.timed(messages)
+            self.quarantine(messages, message_format, clock_fault)
+        timed = self.timed(messages.where(is_accepted(clock_fault, self.settings.strict)))
         if distinct:
             timed = timed.dropDuplicates(["message_id", "event_time"])
         return valid_records(decode(timed, message_format), self.settings.strict)
@@ -143,11 +99,15 @@ class StreamJob:
             .drop("_read_at")
         )
 
-    def quarantine(self, messages: DataFrame, message_format: MessageFormat) -> "StreamJob":
+    def quarantine(
+        self, messages: DataFrame, message_format: MessageFormat, *other_reasons: Column
+    ) -> "StreamJob":
         """Also store each invalid message once, with its envelope, bytes and reason."""
         if not self.settings.quarantine:
             raise ValueError("the settings name no quarantine folder")
-        rejects = self.first_deliveries(rejected_messages(decode(messages, message_format)))
+        decoded = decode(messages, message_format)
+        judged = decoded.withColumn("reason", F.coalesce("reason", *other_reasons))
+        rejects = self.first_deliveries(rejected_messages(judged))
         self._outputs[f"quarantine-{len(self._outputs)}"] = (
             rejects,
             lambda batch: append_files(batch.rows, self.settings.quarantine, batch.commit_id),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import utc_date
 from kerbline.sinks.tables import Table, scratch_table
 from kerbline.sources.dataset import read_spread, read_table, table_path
-from kerbline.streaming.job import replay_settings
+from kerbline.streaming.settings import replay_settings
 from kerbline.warehouse import backfill, ticket_updates, topic_loader
 from kerbline.warehouse.history import load_history
 

@@ -8,7 +8,8 @@ from kerbline.operators.grouping import last_per_key
 from kerbline.radar.readings import with_lat_lon
 from kerbline.radar.verdicts import ISSUE_ORDER, VERDICT, VERDICT_KEY
 from kerbline.sinks.tables import Table, TableLayout
-from kerbline.streaming.job import MicroBatch, StreamJob, StreamSettings
+from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.settings import StreamSettings
 
 # arrival_time and message_id name the message that a row came from; they are null for history.
 CURRENT_VERDICTS_TABLE = TableLayout(

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from kerbline.streaming.job import Mode, StreamSettings
+from kerbline.streaming.settings import Mode, StreamSettings
 from tests.support.building import deliver
 
 

@@ -16,7 +16,7 @@ from kerbline.radar.passes import Rules
 from kerbline.sensors import late_data, totals
 from kerbline.sinks.tables import TableError, TableLayout, scratch_table
 from kerbline.streaming.event_clock import EventClock
-from kerbline.streaming.job import Mode
+from kerbline.streaming.settings import Mode
 from kerbline.vision.glyphs import GlyphRecogniser
 from tests.support.building import GLYPHS, at, deliver, image, message, photo, reading
 from tests.support.comparing import values_of
@@ -108,6 +108,16 @@ def test_a_pass_is_emitted_once_it_has_ended_and_whole(spark, send, eager):
     assert values_of(table.read(), "speeds") == [[10, 20, 30]]
 
 
+def test_a_wrong_clock_is_quarantined_and_closes_no_window(spark, send, eager, tmp_path):
+    table = scratch_table(spark, "passes", jobs.PASSES_TABLE)
+    settings = replace(eager, quarantine=str(tmp_path / "invalid"))
+    telemetry = send(reading(1, 0, "a", 10), reading(2, 10**9, "b", 10, delay=-(10**9)))
+    jobs.run_vehicle_passes(spark, telemetry, table.name, settings)
+    assert table.read().isEmpty()
+    quarantined = spark.read.parquet(settings.quarantine)
+    assert values_of(quarantined, "message_id", "reason") == [(2, "clock_ahead")]
+
+
 def test_a_rate_limited_drain_loses_nothing_and_is_final(spark, send, tmp_path, capsys):
     table = scratch_table(spark, "totals", totals.TOTALS_TABLE)
     for number, seconds in enumerate([25, 1, 2]):
