@@ -80,24 +80,22 @@ class StreamJob:
         Invalid messages go to quarantine through a query of their own, so they are stored at once
         and even when they come too late for any window.
         """
-        lead = self.settings.max_clock_lead
-        is_ahead = lead is not None and F.col("event_time") > shifted("arrival_time", lead)
-        clock_fault = F.when(F.lit(is_ahead), "clock_ahead")
+        clock_fault = _clock_fault(self.settings.max_clock_lead)
         if self.settings.quarantine and not self.settings.strict:
             self.quarantine(messages, message_format, clock_fault)
         timed = self.timed(messages.where(is_accepted(clock_fault, self.settings.strict)))
         if distinct:
-            timed = timed.dropDuplicates(["message_id", "event_time"])
+            timed = self._without_copies(timed, lambda rows, keys: rows.dropDuplicates(keys))
         return valid_records(decode(timed, message_format), self.settings.strict)
 
     def first_deliveries(self, messages: DataFrame) -> DataFrame:
         """Each message once, however late: ids are forgotten by wall-clock time, not event time."""
-        return (
-            messages.withColumn("_read_at", F.current_timestamp())
-            .withWatermark("_read_at", interval(self.settings.redelivery_window))
-            .dropDuplicatesWithinWatermark(["message_id", "event_time"])
-            .drop("_read_at")
+        stamped = messages.withColumn("_read_at", F.current_timestamp())
+        distinct = self._without_copies(
+            stamped.withWatermark("_read_at", interval(self.settings.redelivery_window)),
+            lambda rows, keys: rows.dropDuplicatesWithinWatermark(keys),
         )
+        return distinct.drop("_read_at")
 
     def quarantine(
         self, messages: DataFrame, message_format: MessageFormat, *other_reasons: Column
@@ -164,6 +162,15 @@ class StreamJob:
         for query in self.queries.values():
             query.stop()
 
+    def _without_copies(
+        self, messages: DataFrame, drop: Callable[[DataFrame, list[str]], DataFrame]
+    ) -> DataFrame:
+        identity = ["message_id", "event_time"]
+        if self.settings.redelivery_salts > 1:
+            salt = F.spark_partition_id() % self.settings.redelivery_salts
+            messages = drop(messages.withColumn("_salt", salt), [*identity, "_salt"]).drop("_salt")
+        return drop(messages, identity)
+
     def _process_available(self) -> None:
         self._start_queries(availableNow=True)
         self.wait()
@@ -192,6 +199,14 @@ class StreamJob:
             raise
 
 
+def _clock_fault(max_lead: timedelta | None) -> Column:
+    """Why a message's time is of no use to a watermark, which begins at the epoch; else null."""
+    fault = F.when(F.unix_micros("event_time") <= 0, "clock_unset")
+    if max_lead is None:
+        return fault
+    return fault.when(F.col("event_time") > shifted("arrival_time", max_lead), "clock_ahead")
+
+
 def _batch_writer(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     """Compute each micro-batch exactly once, however many actions the handler runs on it."""
 

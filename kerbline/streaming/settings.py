@@ -38,6 +38,9 @@ class StreamSettings:
             Beyond that it is invalid, or one wrong clock would close everybody's windows.
         redelivery_window: How long jobs without windows, which take messages however late,
             remember a message's id in order to drop its copies.
+        redelivery_salts: Above 1, the copies of a message are first thinned out by that many tasks
+            rather than all sent to one. This doubles the state, so it is for topics that suffer
+            floods of one message. Turning it on or off needs a new checkpoint.
         quarantine: Folder for invalid messages. Without one they are skipped.
         strict: Fail on the first invalid message instead.
         trigger_interval: Time between the micro-batches of a live job.
@@ -49,6 +52,7 @@ class StreamSettings:
     lateness: timedelta = 6 * HOUR
     max_clock_lead: timedelta | None = MINUTE
     redelivery_window: timedelta = 7 * DAY
+    redelivery_salts: int = 1
     quarantine: str | None = None
     strict: bool = False
     trigger_interval: timedelta = 10 * SECOND

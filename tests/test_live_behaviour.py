@@ -14,11 +14,12 @@ from kerbline.monitoring import silence
 from kerbline.radar import jobs
 from kerbline.radar.passes import Rules
 from kerbline.sensors import late_data, totals
+from kerbline.session import scoped_settings
 from kerbline.sinks.tables import TableError, TableLayout, scratch_table
 from kerbline.streaming.event_clock import EventClock
 from kerbline.streaming.settings import Mode
 from kerbline.vision.glyphs import GlyphRecogniser
-from tests.support.building import GLYPHS, at, deliver, image, message, photo, reading
+from tests.support.building import GLYPHS, START, at, deliver, image, message, photo, reading
 from tests.support.comparing import values_of
 from tests.support.streams import settings_in
 
@@ -112,10 +113,23 @@ def test_a_wrong_clock_is_quarantined_and_closes_no_window(spark, send, eager, t
     table = scratch_table(spark, "passes", jobs.PASSES_TABLE)
     settings = replace(eager, quarantine=str(tmp_path / "invalid"))
     telemetry = send(reading(1, 0, "a", 10), reading(2, 10**9, "b", 10, delay=-(10**9)))
+    send(reading(3, -START.timestamp(), "c", 10))
     jobs.run_vehicle_passes(spark, telemetry, table.name, settings)
     assert table.read().isEmpty()
-    quarantined = spark.read.parquet(settings.quarantine)
-    assert values_of(quarantined, "message_id", "reason") == [(2, "clock_ahead")]
+    kept = spark.read.parquet(settings.quarantine)
+    assert values_of(kept, "message_id", "reason") == [(2, "clock_ahead"), (3, "clock_unset")]
+
+
+def test_a_flood_of_one_message_is_thinned_out_in_parallel(spark, send, tmp_path):
+    table = scratch_table(spark, "totals", totals.TOTALS_TABLE)
+    for _ in range(4):
+        topic = send(*[temperature(3, 0, 0)] * 100, table="temperature_messages")
+    settings = settings_in(tmp_path, mode=Mode.DRAIN, redelivery_salts=4)
+    with scoped_settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        job = totals.run_temperature_totals(spark, topic, table.name, settings)
+    assert values_of(table.read(), "total", "readings") == [(8, 1)]
+    steps = job.queries["results"].recentProgress[0].stateOperators
+    assert sorted(step.numRowsUpdated for step in steps if step.operatorName == "dedupe") == [1, 4]
 
 
 def test_a_rate_limited_drain_loses_nothing_and_is_final(spark, send, tmp_path, capsys):

@@ -30,11 +30,11 @@ TELEMETRY, TEMPERATURES, VERDICTS = "telemetry_messages", "temperature_messages"
 def interrupted(spark, awkward_data, tmp_path):
     """Runs ``job(spark, *topics, *outputs, settings, **options)`` in three sittings."""
 
-    def run(job, topics, *outputs, lateness=3 * HOUR, quarantine=None, **options):
+    def run(job, topics, *outputs, lateness=3 * HOUR, quarantine=None, salts=1, **options):
         paths = [table_path(str(tmp_path), topic) for topic in topics]
         run_in_sittings(
             lambda settings: job(spark, *paths, *outputs, settings, **options),
-            settings_in(tmp_path, lateness=lateness, quarantine=quarantine),
+            settings_in(tmp_path, lateness=lateness, quarantine=quarantine, redelivery_salts=salts),
             awkward_data,
             tmp_path,
             topics,
@@ -132,9 +132,10 @@ def test_matching_tickets_with_photos(spark, awkward_data, interrupted):
     assert_matches_sql(sized, radar_sql.TICKETS_WITH_TIMELY_PHOTOS, awkward_data, ["image_bytes"])
 
 
-def test_names_into_a_table(spark, awkward_data, interrupted):
+@pytest.mark.parametrize("salts", [1, 4])
+def test_names_into_a_table(spark, awkward_data, interrupted, salts):
     table = scratch_table(spark, "names", TableLayout("nombre string"))
-    interrupted(run_stream_to_table, ["name_messages"], table.name, "nombre string")
+    interrupted(run_stream_to_table, ["name_messages"], table.name, "nombre string", salts=salts)
     assert_matches_sql(table.read(), ingest_sql.NAMES, awkward_data)
 
 
