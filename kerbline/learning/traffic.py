@@ -154,10 +154,12 @@ def _hourly_speeds(history: DataFrame) -> DataFrame:
 
 
 def _volume_score() -> Column:
-    """The signed root of the Poisson deviance, which is near normal even for small counts."""
-    passes, expected = F.col("passes"), F.col("expected")
-    surprise = F.when(passes > 0, passes * F.log(F.try_divide(passes, expected))).otherwise(0.0)
-    deviance = 2 * F.abs(surprise - (passes - expected))
+    """The signed root of the Poisson deviance, which is near normal even for small counts.
+
+    Both counts are raised by one, so that a couple of vehicles on an empty road are no surge.
+    """
+    passes, expected = F.col("passes") + 1, F.col("expected") + 1
+    deviance = 2 * F.abs(passes * F.log(passes / expected) - (passes - expected))
     dispersion = 1 + expected * _NATURAL_VOLUME_VARIATION**2
     return F.signum(passes - expected) * F.sqrt(deviance / dispersion)
 
