@@ -6,14 +6,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from datetime import timedelta
 from importlib import import_module
-from importlib.util import find_spec
-from pkgutil import iter_modules, resolve_name
+from pkgutil import resolve_name
 from types import NoneType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-import kerbline
 from kerbline.ingest import jobs as ingest
 from kerbline.monitoring import congestion, dashboard, positions, repeat_tickets, silence
 from kerbline.operators.inference import ModelLoader
@@ -48,6 +46,23 @@ STREAMING_JOBS = {
     "congestion": congestion.run_congestion_watch,
 }
 
+QUERY_PACKAGES = (
+    "basics",
+    "ingest",
+    "learning",
+    "monitoring",
+    "network",
+    "plates",
+    "quality",
+    "radar",
+    "reports",
+    "sections",
+    "sensors",
+    "text",
+    "vision",
+    "warehouse",
+)
+
 _GLYPH_MODEL = "glyphs="
 
 
@@ -65,7 +80,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _run(options: argparse.Namespace, spark: SparkSession) -> None:
     if options.command == "query":
-        result = data_folder_queries()[options.name](spark, options.data_dir)
+        result = options.query(spark, options.data_dir)
         if options.output:
             result.write.parquet(options.output)
         else:
@@ -76,9 +91,8 @@ def _run(options: argparse.Namespace, spark: SparkSession) -> None:
 
 
 def data_folder_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
-    packages = (found.name for found in iter_modules(kerbline.__path__) if found.ispkg)
-    modules = filter(find_spec, (f"kerbline.{package}.queries" for package in packages))
+    """The public functions of the ``queries`` modules, by name."""
+    modules = [f"kerbline.{package}.queries" for package in QUERY_PACKAGES]
     return {
         name: function
         for module in modules
@@ -87,6 +101,13 @@ def data_folder_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]
     }
 
 
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    query = resolve_name(name) if ":" in name else data_folder_queries().get(name)
+    if query is None:
+        raise argparse.ArgumentTypeError(f"there is no query named {name}")
+    return query
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbline", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
@@ -94,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the queries.")
     query = commands.add_parser("query", help="Run a query over a data folder.")
-    query.add_argument("name", choices=data_folder_queries(), metavar="NAME")
+    query.add_argument("query", type=_query, metavar="NAME|MODULE:FUNCTION")
     query.add_argument("data_dir")
     query.add_argument("--output", help="new folder for the result; otherwise it is shown")
     for name, run in STREAMING_JOBS.items():

@@ -3,11 +3,13 @@
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from kerbline.functions.clock import DAY, SECOND
 
 _TASK_BYTES = 128 << 20
+_BROADCAST_BYTES = 64 << 20
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
@@ -16,6 +18,12 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return fetched if fetched.num_rows <= max_rows else None
 
 
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Measure stored rows, and mark them for broadcasting if they fit. Others join by shuffle."""
+    total = rows.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
+    return F.broadcast(rows) if total <= _BROADCAST_BYTES else rows
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of what the rows are computed from, without running anything. Unknown is huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
