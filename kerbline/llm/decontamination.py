@@ -9,7 +9,7 @@ position are verified against the document's shingles in a stretch of the window
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.documents import ROW_KEY_BYTES, ascii_lower, row_key, text_or_empty
+from kerbline.llm.documents import ROW_KEY_BYTES, ascii_lower, keyed, row_key, text_or_empty
 from kerbline.plans.scratch import materialise
 from kerbline.plans.sizing import broadcast_if_small
 
@@ -73,7 +73,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> Dat
     overlaps = find_overlaps(docs, benchmark, **rule)
     keys = materialise(overlaps.where("contaminated").select("row_key"))
     keys = broadcast_if_small(keys, ROW_KEY_BYTES)
-    return docs.join(keys, row_key(docs) == keys["row_key"], "left_anti")
+    return keyed(docs).join(keys, "row_key", "left_anti").select("document.*")
 
 
 def _words() -> Column:

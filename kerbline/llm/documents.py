@@ -33,13 +33,17 @@ def row_key(docs: DataFrame) -> Column:
     return F.concat_ws(":", "doc_id", F.xxhash64(F.to_json(F.struct(*others)), "text"))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each ``row_key`` with its whole ``document`` as a struct, in which no name can clash."""
+    return docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("document"))
+
+
 def rejoin(decisions: DataFrame, docs: DataFrame) -> DataFrame:
     """Add to each decision the ``document`` that its ``row_key`` names, as a struct.
 
     Operators decide on narrow rows, so this is the only time that texts are shuffled. Repeats of a
     row are dropped inside each task first, and never multiply the decisions.
     """
-    keyed = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("document"))
     repeat = F.expr("row_number() over (partition by row_key order by row_key)")
-    once = keyed.withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
+    once = keyed(docs).withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
     return once.join(decisions, "row_key")

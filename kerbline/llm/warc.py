@@ -7,7 +7,8 @@ from typing import NamedTuple
 
 _GZIP = b"\x1f\x8b\x08"
 _VERSION = rb"WARC/1\.[01]\r\n"
-_RECORD_START = re.compile(re.escape(_GZIP) + b"|" + _VERSION)
+_MEMBER_START = re.compile(re.escape(_GZIP))
+_RECORD_START = re.compile(_MEMBER_START.pattern + b"|" + _VERSION)
 _HEADER = re.compile(_VERSION + rb"(?:[^\r\n]++\r\n)*+\r\n")
 _TRAILER = b"\r\n\r\n"
 
@@ -27,9 +28,12 @@ class Record(NamedTuple):
 
 def split_records(archive: memoryview) -> Iterator[Record]:
     """Stretches that cover every byte once. After damage, reading resumes at the next record."""
+    # Gzip stores what it cannot compress as it is, which must not be taken for a plain record.
+    first = _RECORD_START.search(archive)
+    marker = _MEMBER_START if first and first[0] == _GZIP else _RECORD_START
     offset = 0
     while offset < len(archive):
-        starts = (match.start() for match in _RECORD_START.finditer(archive, offset))
+        starts = (match.start() for match in marker.finditer(archive, offset))
         record = next(filter(None, (_record_at(archive, start) for start in starts)), None)
         resumed = record.offset if record else len(archive)
         if resumed > offset:
