@@ -29,9 +29,9 @@ def find_overlaps(
     """Hold each document against the items (``item_id``, ``text``) of a benchmark.
 
     A window is ``window_words`` consecutive words of an item, or all of a shorter item. Returns
-    ``row_key``, ``doc_id``, ``n_words``, ``spans`` (the stretches of words that lie in an occurrence
-    of a window, from 0, end exclusive), ``n_hit`` (the words in them), ``item_ids`` (sorted) and
-    ``contaminated`` (some word is hit, and at least ``max_hit_percent`` of all).
+    ``row_key``, ``doc_id``, ``n_words``, ``spans`` (the stretches of words that lie in an
+    occurrence of a window, from 0, end exclusive), ``n_hit`` (the words in them), ``item_ids``
+    (sorted) and ``contaminated`` (some word is hit, and at least ``max_hit_percent`` of all).
     ``shingle_words`` affects only the cost.
 
     Every document row gives one row, also if it is repeated or has no id. Null and empty texts have
@@ -137,7 +137,9 @@ def _shared_shingles(docs: DataFrame, members: DataFrame, shingle_words: int) ->
 def _rarest_shingles(members: DataFrame, shared: DataFrame) -> DataFrame:
     """Each window's prefix. Windows with a shingle that no document has cannot occur, and go."""
     counted = members.join(shared.groupBy("shingle").count(), "shingle", "left")
-    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "shingle", "offset")
+    by_rarity = Window.partitionBy("window").orderBy(
+        F.asc_nulls_first("count"), "shingle", "offset"
+    )
     rarest = counted.withColumn("rank", F.row_number().over(by_rarity)).where("rank = 1")
     return rarest.where(F.col("count").isNotNull()).drop("count", "rank")
 

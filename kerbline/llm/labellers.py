@@ -36,7 +36,9 @@ class Signs(NamedTuple):
 
 LABELLERS = {
     "plain_prose": (GOOD, lambda s: (s.plain >= 0.8) & (s.repeated_pairs < 0.3)),
-    "whole_sentences": (GOOD, lambda s: s.ends_sentence & (s.plain >= 0.7) & (s.repeated_lines < 0.3)),
+    "whole_sentences": (
+        GOOD, lambda s: s.ends_sentence & (s.plain >= 0.7) & (s.repeated_lines < 0.3)
+    ),
     "function_words": (GOOD, lambda s: (s.short >= 0.15) & (s.repeated_words < 0.8)),
     "no_words": (BAD, lambda s: s.words == 0),
     "few_plain_words": (BAD, lambda s: s.plain < 0.6),
@@ -53,7 +55,9 @@ LABELLERS = {
 def votes(texts: pa.Array, words: Words) -> np.ndarray:
     """``GOOD``, ``BAD`` or 0, by text and labeller. The words must have kept their case."""
     signs = _measure(texts, words)
-    return np.column_stack([vote * sees(signs) for vote, sees in LABELLERS.values()]).astype(np.int8)
+    return np.column_stack(
+        [vote * sees(signs) for vote, sees in LABELLERS.values()]
+    ).astype(np.int8)
 
 
 def posterior(ballots: np.ndarray, accuracies: np.ndarray) -> np.ndarray:

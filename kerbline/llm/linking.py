@@ -68,7 +68,7 @@ def _stray_tiles(is_stray: Column) -> Column:
 def _forests(
     members: DataFrame, tiles: Column, is_centre: Column, similar: Similarity
 ) -> DataFrame:
-    """Each ``node`` that its tile connects to another, with their ``root``: the centre if it can."""
+    """Each ``node`` that its tile connects to another, with their ``root``, at best the centre."""
     dealt = members.select(
         "group", F.explode(tiles).alias("tile"), is_centre.alias("is_centre"), "node", "payload"
     )

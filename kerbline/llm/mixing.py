@@ -43,9 +43,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Also returns ``row_key``, ``doc_id``, ``source``, ``size`` (words between white space),
     ``source_size`` and the source's ``target``. Within a source, each document is expected
     ``target / source_size`` times. These are summed from one random offset, and a document is taken
-    once for each whole number that its own part crosses. Documents are in order of size, so a source
-    misses its target by less than its largest document; equal sizes are ordered by hash. Reruns
-    agree, however the table is partitioned.
+    once for each whole number that its own part crosses. Documents are in order of size, so a
+    source misses its target by less than its largest document; equal sizes are ordered by hash.
+    Reruns agree, however the table is partitioned.
 
     Null is a source like any other, and a null text has size 0. A source without words has target 0
     and is not taken. Repeated rows and rows without an id each count. Other columns only break
@@ -87,7 +87,9 @@ def _weighted_sources(rows: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's size, rank and weight. There may be as many sources as there are web hosts."""
     by_name = F.asc_nulls_last("source")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    ranges = materialise(sizes.repartitionByRange(by_name).withColumn("part", F.spark_partition_id()))
+    ranges = materialise(
+        sizes.repartitionByRange(by_name).withColumn("part", F.spark_partition_id())
+    )
     ranked = with_total_before(ranges, "rank", F.lit(1), [], ["part"], [by_name])
     if isinstance(recipe.weights, Mapping):
         named = [

@@ -57,7 +57,7 @@ class QualityScorer:
     weights: np.ndarray
 
     def score(self, text: Column) -> Column:
-        """The probability that a whole text is good. It is 0 for null and for texts without words."""
+        """The probability that a whole text is good. It is 0 for null and without words."""
 
         def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             whole = (pa.record_batch([texts], ["text"]) for texts in batches)
@@ -151,8 +151,9 @@ def _examples(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 def _fit(sample: pa.Table, targets: np.ndarray, settings: ScorerSettings) -> np.ndarray:
     """Logistic regression on soft labels, each weighted by how far it is from even odds."""
     lists = sample["buckets"].combine_chunks()
-    owners, buckets = owners_of(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
-    buckets, shares = buckets.astype(np.intp), sample["shares"].combine_chunks().flatten().to_numpy()
+    owners = owners_of(lists.value_lengths().to_numpy())
+    buckets = lists.flatten().to_numpy().astype(np.intp)
+    shares = sample["shares"].combine_chunks().flatten().to_numpy()
     confidence = np.abs(2 * targets - 1) / max(len(targets), 1)
     weights = np.zeros(settings.buckets)
     descent = Adam([weights], rate=0.3, updates=settings.updates)

@@ -137,6 +137,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, at most twice over."""
-    plan = plan_mix(_read(spark, data_dir, "documents", "doc_id", "text", "source"), TRAINING_RECIPE)
+    plan = plan_mix(
+        _read(spark, data_dir, "documents", "doc_id", "text", "source"), TRAINING_RECIPE
+    )
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")

@@ -44,7 +44,8 @@ def top_matches(
 
     Rows whose id, vector or any component is null take no part. A shorter vector counts as filled
     with zeros. Scores are exact, and stop at the ends of the range of longs. A repeated query is
-    asked once, while a repeated vector can be found twice. If either side is empty, so is the result.
+    asked once, while a repeated vector can be found twice. If either side is empty, so is the
+    result.
     """
     if k < 1 or tiling.fan_in < 2:
         raise ValueError("k must be at least 1 and fan_in at least 2")

@@ -45,7 +45,8 @@ class Rule:
 GENERIC_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
     ),
@@ -85,8 +86,8 @@ class BlobLedger:
     ) -> DataFrame:
         """Return the ``path_columns`` of every row, with the ``spans`` found in its ``text``.
 
-        A span has a ``kind``, ``start`` and ``end``, in code points from 0, end exclusive. Spans are
-        ordered by start and then as their rules are, and those of different rules may overlap.
+        A span has a ``kind``, ``start`` and ``end``, in code points from 0, end exclusive. Spans
+        are ordered by start and then as their rules are, and those of different rules may overlap.
 
         Every row gives one row, also if it is repeated or its path is null. A null text is an empty
         one. Other columns are ignored, and an empty table gives an empty result.
@@ -111,7 +112,7 @@ class BlobLedger:
         return blobs.select("blob", missing.alias("rules")).where(F.size("rules") > 0)
 
     def _spans(self, rules: Sequence[Rule]) -> DataFrame:
-        """What the given versions of the rules found, for the blobs in which they found anything."""
+        """What the given versions of the rules found, for the blobs that hold anything."""
         findings = self.entries().select("blob", F.inline("findings"))
         current = findings.withColumn("rank", F.array_position(_versions(rules), F.col("rule")))
         kinds = F.lit([rule.kind for rule in rules])
@@ -131,7 +132,7 @@ def _versions(rules: Sequence[Rule]) -> Column:
 
 
 def _scan_once_each(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One ledger entry for each blob. Copies are dropped inside each task before the one shuffle."""
+    """One ledger entry for each blob. Copies are dropped inside each task before shuffling."""
     copy = F.row_number().over(Window.partitionBy("blob").orderBy("blob"))
     blobs = texts.withColumn("copy", copy).where("copy = 1")
     matches = blobs.select("blob", "rules", F.inline_outer(F.concat(*map(_matches, rules))))

@@ -51,12 +51,13 @@ def assign_shards(
         F.array(*map(_coordinate, named, docs.select(*named).schema)).alias("point"),
         F.xxhash64("text").alias("text_hash"),
         F.xxhash64("doc_id").alias("id_hash"),
+        F.lit(0).alias("shard"),
     )
     points = materialise(points)
     axes = range(len(dimensions))
     total, *widths = points.agg(F.zeroifnull(F.sum("size")), *map(_width, axes)).first()
     shards = shards or max(math.ceil(total / target_bytes), 1)
-    points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
+    points = points.withColumn("leaves", F.lit(shards))
     for _ in range((shards - 1).bit_length()):
         points = _split(points, widths, leeway=_LEEWAY * total / shards)
 
@@ -68,8 +69,10 @@ def assign_shards(
     return slots.select("kept.*", "size", "shard", "slot")
 
 
-def shard_documents(docs: DataFrame, dimensions: Sequence[Column | str], **sizing: int) -> DataFrame:
-    """The whole rows with the ``shard`` and ``slot`` of ``assign_shards``, which replace any others."""
+def shard_documents(
+    docs: DataFrame, dimensions: Sequence[Column | str], **sizing: int
+) -> DataFrame:
+    """The whole rows with the ``shard`` and ``slot`` of ``assign_shards`` in place of any."""
     placed = assign_shards(docs, dimensions, keep=[row_key(docs).alias("row_key")], **sizing)
     others = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
     columns = [F.col("document")[name].alias(name) for name in others]

@@ -63,7 +63,7 @@ def _record_at(archive: memoryview, offset: int) -> Record | None:
 
 
 def _inflate(stored: memoryview) -> tuple[bytes, int]:
-    """The beginning of a gzip member's content and its stored length, or nothing if it is broken."""
+    """The start of a gzip member's content and its stored length, or nothing if it is broken."""
     member, start = zlib.decompressobj(zlib.MAX_WBITS | 16), b""
     for offset in range(0, len(stored), _INFLATE_BYTES):
         piece = stored[offset : offset + _INFLATE_BYTES]

@@ -1,4 +1,4 @@
-"""The audit must find just the damage that was done. Archives and damage are made up for the tests."""
+"""The audit must find just the damage that was done. All archives are made up for the tests."""
 
 import gzip
 import random
@@ -78,10 +78,14 @@ def test_ties_nulls_repeats_and_absent_archives(spark):
 
 
 def test_branches_that_agree_are_not_descended(spark):
-    rows = [(replica, "x", record(1, 70_000) + record(2, size)) for replica, size in zip("ab", (1, 2))]
+    rows = [
+        (replica, "x", record(1, 70_000) + record(2, size)) for replica, size in zip("ab", (1, 2))
+    ]
     trees = build_trees(literal_table(spark, rows, ARCHIVES))
     without_a_sound_leaf = trees.where("NOT (level = 0 AND branch = 0 AND replica = 'a')")
-    assert values_of(audit(without_a_sound_leaf, "ab"), "finding", "record_id") == [("altered", "<2>")]
+    assert values_of(
+        audit(without_a_sound_leaf, "ab"), "finding", "record_id"
+    ) == [("altered", "<2>")]
 
 
 def test_no_archives(spark):

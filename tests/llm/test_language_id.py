@@ -20,7 +20,9 @@ def identifier(spark):
 
 def test_backpropagation_through_time_gives_the_slope_of_the_loss():
     chance = np.random.default_rng(0)
-    network = recurrent.Network(*(part.astype(float) for part in recurrent.new_network(3, 4, chance)))
+    network = recurrent.Network(
+        *(part.astype(float) for part in recurrent.new_network(3, 4, chance))
+    )
     windows, labels = recurrent.cut_windows(chance.integers(0, 3, 14), np.array([7, 2, 5]), 5)
 
     def loss() -> float:
@@ -62,5 +64,6 @@ def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark
 
 def test_held_out_documents_get_their_language(spark, sample_data):
     truth = spark.read.parquet(f"{sample_data}/documents.parquet")
-    held_out = queries.document_languages(spark, sample_data).where("held_out").join(truth, "doc_id")
+    predicted = queries.document_languages(spark, sample_data)
+    held_out = predicted.where("held_out").join(truth, "doc_id")
     assert held_out.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98

@@ -14,7 +14,9 @@ from tests.support.comparing import assert_matches_sql, values_of
 
 _CHANCE = random.Random(4)
 TIED = [(n, _CHANCE.choices([-1, 0, 1], k=3)) for n in range(60)]
-USABLE = [*TIED, TIED[0], (60, []), (61, [2]), (62, [1] * 5000), (63, [2**40, 1]), (64, [2**20 + 1])]
+USABLE = [
+    *TIED, TIED[0], (60, []), (61, [2]), (62, [1] * 5000), (63, [2**40, 1]), (64, [2**20 + 1])
+]
 UNUSABLE = [(70, None), (71, [9, None]), (None, [9, 9, 9])]
 
 
@@ -23,7 +25,9 @@ def vectors(spark, rows):
     return literal_table(spark, rows, "vec_id long, vector array<long>").withColumns(extras)
 
 
-@pytest.mark.parametrize(("k", "tiling"), [(5, Tiling()), (5, Tiling(7, 3, 3)), (99, Tiling(40, 20))])
+@pytest.mark.parametrize(
+    ("k", "tiling"), [(5, Tiling()), (5, Tiling(7, 3, 3)), (99, Tiling(40, 20))]
+)
 def test_ties_odd_rows_and_any_tiling(spark, k, tiling):
     expected = []
     for query_id, query in dict(USABLE).items():
@@ -37,7 +41,9 @@ def test_ties_odd_rows_and_any_tiling(spark, k, tiling):
 
 def test_empty_tables_and_a_lone_vector(spark):
     one, none = vectors(spark, [(1, [1])]), vectors(spark, [])
-    assert all(top_matches(*sides, k=5).isEmpty() for sides in [(one, none), (none, one), (one, one)])
+    assert all(
+        top_matches(*sides, k=5).isEmpty() for sides in [(one, none), (none, one), (one, one)]
+    )
 
 
 def test_only_finite_vectors_are_quantised(spark):

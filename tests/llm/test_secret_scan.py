@@ -9,7 +9,8 @@ from kerbline.storage import Folder
 from tests.llm.corpus import ODD_ROWS, data_folder, doc, table
 from tests.support.comparing import assert_same_rows, rows_of, values_of
 
-_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_KEYWORD = "(password|passwd|secret|token|api_?key)"
+_ASSIGNMENT = _KEYWORD + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = {
     "assign": (re.compile(_ASSIGNMENT, re.IGNORECASE | re.ASCII), 2, 12),
     "access": (re.compile("AKIA[A-Z0-9]+"), 0, 18),

@@ -31,12 +31,18 @@ def test_a_grid_is_cut_into_its_quadrants_at_the_target_size(spark):
 
 
 def test_a_flood_of_copies_is_parted_evenly_and_reruns_agree(spark):
-    docs = table(spark, [doc(n, prose(n if n % 2 else "flood", 10 + n % 2 * n % 9)) for n in range(3000)])
-    first, again = (assign_shards(rows, ["source"], shards=3) for rows in (docs, docs.repartition(5)))
+    docs = table(
+        spark, [doc(n, prose(n if n % 2 else "flood", 10 + n % 2 * n % 9)) for n in range(3000)]
+    )
+    first, again = (
+        assign_shards(rows, ["source"], shards=3) for rows in (docs, docs.repartition(5))
+    )
     sizes = bytes_by_shard(first)
     assert sizes == pytest.approx([sum(sizes) / 3] * 3, rel=0.02)
     assert_gapless(first)
-    assert values_of(first, "doc_id", "shard", "slot") == values_of(again, "doc_id", "shard", "slot")
+    assert values_of(first, "doc_id", "shard", "slot") == values_of(
+        again, "doc_id", "shard", "slot"
+    )
 
 
 def test_odd_rows_are_placed_whole(spark):
@@ -53,7 +59,9 @@ def test_an_empty_table(spark):
 def test_sizes_and_checksums_of_odd_rows(spark, tmp_path):
     placed = queries.document_shards(spark, data_folder(tmp_path, documents=table(spark, ODD_ROWS)))
     encoded = [(row["text"] or "").encode() for row in ODD_ROWS]
-    assert values_of(placed, "size", "text_crc32") == sorted((len(t) + 1, crc32(t)) for t in encoded)
+    assert values_of(placed, "size", "text_crc32") == sorted(
+        (len(t) + 1, crc32(t)) for t in encoded
+    )
 
 
 def test_the_sample_is_even_and_its_equal_texts_stay_together(spark, sample_data):
