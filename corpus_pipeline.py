@@ -14,7 +14,7 @@ from kerbline.llm.mixing import mix_documents
 from kerbline.llm.near_duplicates import drop_near_duplicates
 from kerbline.llm.queries import SHARDS, TRAINING_RECIPE
 from kerbline.llm.sharding import shard_documents
-from kerbline.plans.scratch import materialise
+from kerbline.plans.scratch import scratch_path, short_lived_scratch
 from kerbline.sources.dataset import table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -55,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add a ``shard`` by language, source and length, and a ``slot`` that no other row of it has."""
+    """Add a ``shard`` by language, source and length, and a ``slot`` that is unique in it."""
     dimensions = ["lang", "source", F.log1p(F.octet_length("text"))]
     return shard_documents(docs.select(COLUMNS), dimensions, shards=SHARDS)
 
@@ -72,6 +72,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = scratch_path(spark, name)
+        with short_lived_scratch():
+            stage(spark, docs, sf_dir).write.mode("append").parquet(output)
+        docs = spark.read.parquet(output)
     return docs
