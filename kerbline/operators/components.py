@@ -3,20 +3,14 @@
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import attach
 from kerbline.plans.scratch import materialise
 
-# A graph that has shrunk to this many edges, some tens of megabytes, is finished in one task.
-FINISHING_EDGES = 250_000
-
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with a node of its ``component``.
 
     Nodes may be numbers or strings; those linked only to themselves are left out. Every step merges
@@ -25,16 +19,14 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
     """
     steps: list[DataFrame] = []
     edges = materialise(_simplified(edges))
-    while edges.count() > finishing_edges:
-        merged_into = materialise(_least_neighbours(edges, seed=len(steps)))
-        steps.append(merged_into)
+    while not steps or not edges.isEmpty():
+        steps.append(materialise(_least_neighbours(edges, seed=len(steps))))
         for end in ("a", "b"):
-            edges = _relabelled(edges, end, merged_into)
+            edges = _relabelled(edges, end, steps[-1])
         edges = materialise(_simplified(edges))
-    node_type = edges.schema["a"].dataType.simpleString()
-    labels = edges.coalesce(1).mapInArrow(_union_find, f"node {node_type}, component {node_type}")
+    labels = steps.pop()
     for merged_into in reversed(steps):
-        labels = _relabelled(merged_into, "component", materialise(labels))
+        labels = _relabelled(merged_into, "component", labels)
     return materialise(labels)
 
 
@@ -56,23 +48,3 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     joined = attach(rows, labels.toDF(column, "_label"), [column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    node_type = None
-    for batch in batches:
-        node_type = batch["a"].type
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-    if nodes := list(parent):
-        columns = [pa.array(nodes, node_type), pa.array(map(root, nodes), node_type)]
-        yield pa.record_batch(columns, ["node", "component"])

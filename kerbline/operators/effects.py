@@ -1,136 +1,51 @@
-"""Ridge regression on two crossed factors: few groups, such as cameras, and very many members.
+"""Ridge regression on two crossed factors: groups, such as cameras, and very many members.
 
-The model is value = mean + group effect + member effect. Given the group effects, each member's
-effect has a closed form, so the members can be eliminated. What remains is one linear equation per
-group, which Spark sums up from a table of (member, group) cells.
+The model is value = mean + group effect + member effect. Its normal equations link each group only
+with the members seen in it, so they are solved over a table of (member, group) cells.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.joins import attach
+from kerbline.operators.linear import solve_flow
 from kerbline.plans.scratch import materialise
-from kerbline.plans.sizing import collect_if_small
-from kerbline.sources.literals import literal_table
-
-# Up to this many groups the equations are solved directly, as a matrix of at most eight megabytes.
-DIRECT_GROUPS = 1024
 
-_MEMBERS_PER_BLOCK = 2048
-_RELATIVE_RESIDUAL = 1e-11
 
-
-def group_effects(
-    observations: DataFrame, penalty: float, direct_groups: int = DIRECT_GROUPS
-) -> DataFrame:
+def group_effects(observations: DataFrame, penalty: float) -> DataFrame:
     """Fit rows of ``group``, ``member`` and ``value``, penalising the squares of all effects.
 
-    Returns per group its ``count`` of rows, their ``raw`` mean, and ``adjusted``, the overall mean
-    plus the group's effect. Few groups take a fixed number of passes; more take one pass per
-    conjugate-gradient step.
+    Groups and members are strings. Returns per group its ``count`` of rows, their ``raw`` mean, and
+    ``adjusted``, the overall mean plus the group's effect.
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive")
-    sums = [F.sum("count").alias("count"), F.sum("total").alias("total")]
     cells = materialise(
         observations.groupBy("member", "group").agg(
-            F.count("*").alias("count"), F.sum("value").alias("total")
+            F.count("*").alias("count"), F.sum("value").alias("sum")
         )
     )
-    mean = cells.agg(F.try_divide(F.sum("total"), F.sum("count"))).first()[0] or 0.0
-    cells = cells.withColumn("excess", F.col("total") - mean * F.col("count"))
-    groups = cells.groupBy("group").agg(*sums, F.sum("excess").alias("excess"))
-    few = collect_if_small(groups, direct_groups)
-    if few is None:
-        effects = _solve_iteratively(cells, penalty)
-    else:
-        effects = _solve_directly(cells, few, penalty)
-    return groups.join(effects, "group").select(
-        "group",
-        "count",
-        (F.col("total") / F.col("count")).alias("raw"),
-        (mean + F.col("effect")).alias("adjusted"),
-    )
-
-
-def _solve_directly(cells: DataFrame, groups: pa.Table, penalty: float) -> DataFrame:
-    spark, names, size = cells.sparkSession, groups["group"].to_pylist(), groups.num_rows
-    positions = literal_table(spark, zip(names, range(size)), "group string, position int")
-    members = (
-        cells.join(F.broadcast(positions), "group")
-        .groupBy("member")
-        .agg(
-            F.collect_list(F.struct("position", "count")).alias("visits"),
-            F.sum("excess").alias("excess"),
-        )
+    mean = cells.agg(F.try_divide(F.sum("sum"), F.sum("count"))).first()[0] or 0.0
+    group, member = (F.concat(F.lit(f"{factor[0]}:"), factor) for factor in ("group", "member"))
+    links = cells.withColumns({"node": group, "target": member}).unionByName(
+        cells.withColumns({"node": member, "target": group, "group": F.lit(None).cast("string")})
     )
-
-    def absorbed_by_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What this task's members take away from the matrix and, last column, the right side."""
-        absorbed = np.zeros((size, size + 1))
-        for batch in batches:
-            for start in range(0, batch.num_rows, _MEMBERS_PER_BLOCK):
-                block = batch.slice(start, _MEMBERS_PER_BLOCK)
-                member = np.repeat(np.arange(block.num_rows), block["visits"].value_lengths())
-                visits = block["visits"].flatten()
-                counts = np.zeros((block.num_rows, size))
-                counts[member, visits.field("position").to_numpy()] = visits.field("count")
-                weighted = counts / (counts.sum(axis=1, keepdims=True) + penalty)
-                absorbed += weighted.T @ np.column_stack([counts, block["excess"]])
-        entries = np.flatnonzero(absorbed)
-        yield pa.record_batch([entries, absorbed.ravel()[entries]], ["entry", "amount"])
-
-    summed = (
-        members.mapInArrow(absorbed_by_members, "entry bigint, amount double")
-        .groupBy("entry")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
+    nodes = links.groupBy("node", "group").agg(
+        (F.sum("count") + penalty).alias("weight"),
+        F.sum("count").alias("count"),
+        F.sum("sum").alias("sum"),
     )
-    system = np.column_stack([np.diag(groups["count"].to_numpy() + penalty), groups["excess"]])
-    system.flat[summed["entry"].to_numpy()] -= summed["amount"].to_numpy()
-    effects = np.linalg.solve(system[:, :-1], system[:, -1])
-    return literal_table(spark, zip(names, effects.tolist()), "group string, effect double")
-
-
-def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients with a diagonal preconditioner; every vector is a table by group."""
-
-    def net_of_members(rows: DataFrame, amount: Column) -> DataFrame:
-        rows = rows.withColumn("amount", amount)
-        member_effect = (F.sum("amount") / (F.sum("count") + penalty)).alias("member_effect")
-        return (
-            attach(rows, rows.groupBy("member").agg(member_effect), ["member"])
-            .groupBy("group")
-            .agg(
-                F.sum(F.col("amount") - F.col("count") * F.col("member_effect")).alias("net"),
-                (F.sum("count") + penalty).alias("scale"),
-            )
+    nodes = materialise(nodes.withColumn("amount", F.col("sum") - mean * F.col("count")))
+
+    # The unknown of a node is its effect times its weight.
+    weighted = links.join(nodes.select("node", "weight"), "node")
+    totals = solve_flow(nodes, weighted.withColumn("share", -F.col("count") / F.col("weight")))
+    return (
+        nodes.where(F.col("group").isNotNull())
+        .join(totals, "node")
+        .select(
+            "group",
+            "count",
+            (F.col("sum") / F.col("count")).alias("raw"),
+            (mean + F.col("total") / F.col("weight")).alias("adjusted"),
         )
-
-    def total(rows: DataFrame, term: Column) -> float:
-        return rows.agg(F.sum(term)).first()[0]
-
-    residual, direction, scale = F.col("residual"), F.col("direction"), F.col("scale")
-    state = materialise(
-        net_of_members(cells, F.col("excess"))
-        .withColumnRenamed("net", "residual")
-        .withColumns({"effect": F.lit(0.0), "direction": residual / scale})
     )
-    error = total(state, residual * residual / scale)
-    goal = error * _RELATIVE_RESIDUAL**2
-    while error > goal:
-        along = cells.join(state.select("group", "direction"), "group")
-        net = net_of_members(along, F.col("count") * direction).drop("scale")
-        stepped = materialise(state.join(net, "group"))
-        response = F.col("net") + penalty * direction
-        step = error / total(stepped, direction * response)
-        state = stepped.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * response}
-        ).drop("net")
-        earlier_error, error = error, total(state, residual * residual / scale)
-        state = state.withColumn("direction", residual / scale + error / earlier_error * direction)
-    return state.select("group", "effect")

@@ -1,157 +1,67 @@
-"""Cheapest paths and PageRank over directed links ``(source, target, weight)``.
+"""Cheapest paths and PageRank over directed links ``(source, target, weight)``, by joins."""
 
-Both check the size of the link table first. A network of cameras stays small however much traffic
-it was distilled from, and is then solved in memory. Larger networks are solved by iterated joins.
-"""
-
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.joins import attach
+from kerbline.operators.linear import solve_flow
 from kerbline.plans.scratch import materialise
-from kerbline.plans.sizing import collect_if_small
-from kerbline.sources.literals import literal_table
-
-# The most links that are held in memory: about ten megabytes.
-IN_MEMORY_LINKS = 250_000
 
-_PATHS = "source string, target string, cost bigint, path array<string>"
+_HOPS_PER_CUT = 4
 
 
-def cheapest_paths(links: DataFrame, in_memory_links: int = IN_MEMORY_LINKS) -> DataFrame:
+def cheapest_paths(links: DataFrame) -> DataFrame:
     """The least ``cost`` and one such ``path`` from each ``source`` to each other ``target``.
 
-    Nodes are strings and weights are positive integers. Unreachable pairs give no row.
+    Weights are positive integers. Unreachable pairs give no row. Only the paths that improved in
+    the last step are extended, until none does.
     """
     links = materialise(links.select("source", "target", "weight"))
-    small = collect_if_small(links, in_memory_links)
-    return _paths_by_relaxation(links) if small is None else _paths_per_source(links, small)
-
-
-def page_rank(
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    in_memory_links: int = IN_MEMORY_LINKS,
-) -> DataFrame:
+    nodes = _nodes(links)
+    # A free link from each node to itself carries known paths into the next step.
+    onward = materialise(links.union(nodes.select("node", "node", F.lit(0))))
+    onward = onward.toDF("via", "next", "weight")
+    known = nodes.select("node", "node", F.lit(0), F.array("node"), F.lit(True))
+    known = known.toDF("source", "target", "cost", "path", "improved")
+    while not known.where("improved").isEmpty():
+        for _ in range(_HOPS_PER_CUT):
+            known = _relaxed(known, onward)
+        known = materialise(known)
+    return known.where(F.col("source") != F.col("target")).drop("improved")
+
+
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The long-run share of time, ``score``, that a random walker spends at each ``node``.
 
     With probability ``damping`` the walker follows a link chosen in proportion to its weight;
-    otherwise, and at dead ends, it jumps to any node. Iteration stops once the scores change by
-    less than ``tolerance`` in total.
+    otherwise, and at dead ends, it jumps to any node. The scores are proportional to the solution
+    of visits = 1 + damping * inflow, which is solved to the relative ``tolerance``.
     """
     if not 0 <= damping < 1:
         raise ValueError("the damping must be at least 0 and below 1")
     links = materialise(links.select("source", "target", "weight"))
-    small = collect_if_small(links, in_memory_links)
-    if small is None:
-        return _rank_by_joins(links, damping, tolerance)
-    scores = _rank_in_memory(small, damping, tolerance) if small.num_rows else []
-    return literal_table(links.sparkSession, scores, "node string, score double")
-
-
-def _paths_per_source(links: DataFrame, small: pa.Table) -> DataFrame:
-    """Deal the sources out over the cluster and run Dijkstra's search from each."""
-    context = links.sparkSession.sparkContext
-    outgoing = defaultdict(list)
-    for link in small.to_pylist():
-        outgoing[link["source"]].append((link["target"], link["weight"]))
-    network = context.broadcast(dict(outgoing))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for source in batch["source"].to_pylist():
-                if found := list(_dijkstra(network.value, source)):
-                    yield pa.RecordBatch.from_pylist(found)
-
-    sources = links.select("source").repartition(context.defaultParallelism, "source").distinct()
-    return sources.mapInArrow(search, _PATHS)
-
-
-def _dijkstra(outgoing: dict, source: str) -> Iterator[dict]:
-    best, frontier = {source: 0}, [(0, [source])]
-    while frontier:
-        cost, path = heapq.heappop(frontier)
-        if cost > best[path[-1]]:
-            continue
-        if len(path) > 1:
-            yield {"source": source, "target": path[-1], "cost": cost, "path": path}
-        for target, weight in outgoing.get(path[-1], ()):
-            if cost + weight < best.get(target, float("inf")):
-                best[target] = cost + weight
-                heapq.heappush(frontier, (cost + weight, [*path, target]))
-
-
-def _paths_by_relaxation(links: DataFrame) -> DataFrame:
-    """Extend only the paths that improved in the last step, until none does."""
-
-    def cheapest(paths: DataFrame) -> DataFrame:
-        # On equal cost the known path wins, since false orders before true.
-        best = F.min(F.struct("cost", "improved", "path")).alias("best")
-        proper = paths.where(F.col("source") != F.col("target"))
-        return materialise(
-            proper.groupBy("source", "target").agg(best).select("source", "target", "best.*")
-        )
-
-    improved = F.lit(True).alias("improved")
-    direct = F.array("source", "target").alias("path")
-    known = cheapest(links.withColumnRenamed("weight", "cost").select("*", improved, direct))
-    onward = links.toDF("target", "next", "weight")
-    while not (frontier := known.where("improved")).isEmpty():
-        longer = frontier.join(onward, "target").select(
-            "source",
-            F.col("next").alias("target"),
-            (F.col("cost") + F.col("weight")).alias("cost"),
-            improved,
-            F.array_append("path", F.col("next")).alias("path"),
-        )
-        known = cheapest(known.withColumn("improved", F.lit(False)).unionByName(longer))
-    return known.drop("improved")
-
-
-def _rank_in_memory(links: pa.Table, damping: float, tolerance: float) -> list[tuple[str, float]]:
-    ends = np.concatenate([links["source"].to_numpy(), links["target"].to_numpy()])
-    nodes, index = np.unique(ends, return_inverse=True)
-    source, target = np.split(index, 2)
-    weight = links["weight"].to_numpy()
-    chance = weight / np.bincount(source, weight)[source]
-    scores, change = np.full(len(nodes), 1 / len(nodes)), np.inf
-    while change >= tolerance:
-        followed = damping * np.bincount(target, scores[source] * chance, len(nodes))
-        updated = followed + (1 - followed.sum()) / len(nodes)
-        scores, change = updated, np.abs(updated - scores).sum()
-    return list(zip(nodes.tolist(), scores.tolist()))
-
-
-def _rank_by_joins(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Solve visits = 1 + damping * inflow, whose solution is proportional to the scores."""
     leaving = links.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    chances = materialise(
-        links.join(materialise(leaving), "source").select(
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("leaving")).alias("chance"),
-        )
+    shares = attach(links, leaving, ["source"]).withColumns(
+        {"node": F.col("source"), "share": damping * F.col("weight") / F.col("leaving")}
+    )
+    visits = solve_flow(_nodes(links).withColumn("amount", F.lit(1.0)), shares, tolerance)
+    all_visits = visits.select(F.sum("total")).scalar()
+    return visits.select("node", (F.col("total") / all_visits).alias("score"))
+
+
+def _nodes(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+
+
+def _relaxed(known: DataFrame, onward: DataFrame) -> DataFrame:
+    moves = F.col("weight") > 0
+    path = F.when(moves, F.array_append("path", F.col("next"))).otherwise(F.col("path"))
+    cost = F.col("cost") + F.col("weight")
+    # On equal cost the known path wins, since false orders before true.
+    best = F.min(F.struct(cost.alias("cost"), moves.alias("improved"), path.alias("path")))
+    return (
+        known.join(onward, (F.col("target") == F.col("via")) & (F.col("improved") | ~moves))
+        .groupBy("source", F.col("next").alias("target"))
+        .agg(best.alias("best"))
+        .select("source", "target", "best.*")
     )
-    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    state = materialise(nodes.withColumn("visits", F.lit(1.0)))
-    while True:
-        inflow = (
-            chances.join(state, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("visits") * F.col("chance")).alias("inflow"))
-        )
-        visits = 1 + F.coalesce("inflow", F.lit(0.0))
-        state = materialise(
-            state.join(inflow, "node", "left").select(
-                "node", visits.alias("visits"), F.abs(visits - F.col("visits")).alias("change")
-            )
-        )
-        total, change = state.agg(F.sum("visits"), F.sum("change")).first()
-        if change < tolerance * total:
-            return state.select("node", (F.col("visits") / total).alias("score"))

@@ -1,4 +1,4 @@
-"""Graph algorithms and the effects model against brute force, on both sides of each size check."""
+"""Graph algorithms and the effects model against brute force."""
 
 import random
 from itertools import pairwise
@@ -58,14 +58,11 @@ def ridge_adjusted(observations: list[tuple], penalty: float) -> dict:
     return dict(zip(names, np.mean(values) + effects))
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 40, 1000])
-def test_components_of_a_chain_a_star_and_loose_ends(spark, finishing_edges):
+def test_components_of_a_chain_a_star_and_loose_ends(spark):
     chain = random.Random(1).sample(range(100), 100)
     star = [(leaf, 100) for leaf in range(101, 150)]
     edges = [*pairwise(chain), *star, (200, 201), (201, 200), (300, 300)]
-    labels = connected_components(
-        literal_table(spark, edges, "a bigint, b bigint"), finishing_edges
-    )
+    labels = connected_components(literal_table(spark, edges, "a bigint, b bigint"))
     groups = {}
     for node, component in values_of(labels, "node", "component"):
         groups.setdefault(component, []).append(node)
@@ -73,27 +70,24 @@ def test_components_of_a_chain_a_star_and_loose_ends(spark, finishing_edges):
     assert all(component in nodes for component, nodes in groups.items())
 
 
-@pytest.mark.parametrize("in_memory_links", [0, 100])
-def test_cheapest_paths(spark, in_memory_links):
-    found = cheapest_paths(links_table(spark), in_memory_links)
+def test_cheapest_paths(spark):
+    found = cheapest_paths(links_table(spark))
     assert_cheapest(values_of(found, "source", "target", "cost", "path"), LINKS)
 
 
-@pytest.mark.parametrize("in_memory_links", [0, 100])
-def test_page_rank_with_a_dead_end(spark, in_memory_links):
-    scores = page_rank(links_table(spark), 0.4, 1e-8, in_memory_links)
-    assert dict(scores.collect()) == pytest.approx(stationary_scores(LINKS, 0.4), abs=1e-7)
+def test_page_rank_with_a_dead_end(spark):
+    scores = page_rank(links_table(spark))
+    assert dict(scores.collect()) == pytest.approx(stationary_scores(LINKS, 0.85), abs=1e-10)
 
 
-@pytest.mark.parametrize("direct_groups", [0, 100])
-def test_group_effects(spark, direct_groups):
+def test_group_effects(spark):
     chance = random.Random(3)
     observations = [
         (chance.choice("ABCD"), f"v{chance.choice([0, chance.randrange(40)])}", chance.gauss(40, 9))
         for _ in range(200)
     ]
     table = literal_table(spark, observations, "group string, member string, value double")
-    adjusted = dict(values_of(group_effects(table, 2.0, direct_groups), "group", "adjusted"))
+    adjusted = dict(values_of(group_effects(table, 2.0), "group", "adjusted"))
     assert adjusted == pytest.approx(ridge_adjusted(observations, 2.0), abs=1e-8)
 
 
