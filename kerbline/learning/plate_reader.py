@@ -25,20 +25,23 @@ MODEL_SCHEMA = "templates map<string, bigint>, layouts array<string>"
 
 _PIXELS = CELL_SIDE * CELL_SIDE
 
-# Plates are a run of letters and a run of digits in either order, perhaps with a separator between.
-_TWO_RUNS = "^([A-Z]{1,8}(?=[0-9]{1,8}$)|[0-9]{1,8}(?=[A-Z]{1,8}$))"
-
-# Rarer layouts are taken for typing slips.
-_MIN_LAYOUT_SHARE = 0.01
+# The first run of letters or digits of a plate, after which it may have a separator.
+_FIRST_RUN = "^([A-Z]+|[0-9]+)[A-Z0-9]*$"
 
 _REALIGNMENTS = 2
 
 
-def train_plate_reader(photos: DataFrame, reviews: DataFrame, model_path: str) -> None:
+def train_plate_reader(
+    photos: DataFrame, reviews: DataFrame, model_path: str, min_layout_share: float = 0.01
+) -> None:
     """Learn from the reviewed photos and save the model at a new path.
 
     Clerks do not always type the separator that the plate shows. Training starts from what they
-    typed, then lets the templates decide for each photo whether a cell lies between the two runs.
+    typed, then lets the templates decide for each photo whether a cell follows the first run.
+
+    Labels of any length and order of letters and digits teach the templates. The reader looks for
+    the layouts that at least ``min_layout_share`` of them have, and takes rarer ones for typing
+    slips. With 0 it looks for every layout seen, at the price of more false reads.
     """
     marked = materialise(_marked_plates(photos, reviews))
     has_separator = F.trim("plate").rlike("[- ]")
@@ -46,7 +49,7 @@ def train_plate_reader(photos: DataFrame, reviews: DataFrame, model_path: str) -
     for _ in range(_REALIGNMENTS if templates else 0):
         has_separator = _misfit(templates, F.lit(True)) < _misfit(templates, F.lit(False))
         templates = _vote(marked.withColumn("has_separator", has_separator))
-    layouts = _common_layouts(marked.withColumn("has_separator", has_separator))
+    layouts = _common_layouts(marked.withColumn("has_separator", has_separator), min_layout_share)
     model = literal_table(photos.sparkSession, [(templates, layouts)], MODEL_SCHEMA)
     model.write.parquet(model_path)
 
@@ -74,7 +77,7 @@ def _marked_plates(photos: DataFrame, reviews: DataFrame) -> DataFrame:
     labels = (
         latest_reviews(reviews)
         .select("image_url", "plate", "plate_at.*", F.col("reviewed_plate").alias("label"))
-        .withColumn("first_run", F.length(F.regexp_extract("label", _TWO_RUNS, 1)))
+        .withColumn("first_run", F.length(F.regexp_extract("label", _FIRST_RUN, 1)))
         .where((F.col("band") >= 0) & (F.col("cell") >= 0) & (F.col("first_run") > 0))
     )
     cells = crop("image_bytes", "band", "cell", F.length("label") + 1).alias("cells")
@@ -133,12 +136,12 @@ def _misfit(templates: Mapping[str, int], has_separator: Column) -> Column:
     return F.aggregate(_examples(has_separator), F.lit(0), add)
 
 
-def _common_layouts(marked: DataFrame) -> Sequence[str]:
-    """Layouts such as ``AAA-9999``, commonest first. Two runs of up to eight allow only 256."""
+def _common_layouts(marked: DataFrame, min_share: float) -> Sequence[str]:
+    """Layouts such as ``AAA-9999``, commonest first."""
     shape = F.regexp_replace(F.regexp_replace("label", "[A-Z]", LETTER), "[0-9]", DIGIT)
     between = F.when(F.col("has_separator"), SEPARATOR).otherwise("")
     layout = F.overlay(shape, between, F.col("first_run") + 1, F.lit(0))
-    counts = dict(marked.where(F.col("cells").isNotNull()).groupBy(layout).count().collect())
-    enough = _MIN_LAYOUT_SHARE * sum(counts.values())
-    common = (name for name, count in counts.items() if count >= enough)
-    return sorted(common, key=lambda name: (-counts[name], name))
+    legible = marked.where(F.col("cells").isNotNull())
+    counts = legible.groupBy(layout.alias("layout")).count()
+    common = counts.where(F.col("count") >= min_share * legible.count())
+    return [row.layout for row in common.orderBy(F.desc("count"), "layout").collect()]

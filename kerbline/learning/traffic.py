@@ -5,14 +5,24 @@ towards its own counts as these grow. Quiet places thereby borrow strength from
 are reduced to hourly counts first, so the rest of the work does not grow with traffic.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import HOUR, WEEK, slot, slot_start, utc_hour, utc_weekday
+from kerbline.functions.clock import (
+    DAY,
+    HOUR,
+    WEEK,
+    shifted,
+    slot,
+    slot_start,
+    utc_hour,
+    utc_weekday,
+)
 from kerbline.functions.numbers import clamp, finite_or_null
 from kerbline.operators.joins import attach
+from kerbline.operators.sessions import sessions
 from kerbline.plans.scratch import materialise
 from kerbline.warehouse.history import distinct_verdicts, pass_count, with_district
 
@@ -59,9 +69,12 @@ def find_anomalies(history: DataFrame, sections: DataFrame, threshold: float = 4
     The ``finding`` is ``closure`` for far too few passes, which a dead camera also causes,
     ``surge`` for far too many, ``accident`` for very slow traffic and ``faulty_camera`` for speeds
     far above the radar's usual. ``score`` is the size of the deviation.
+
+    A radar is learned and judged only while it is in service, and not in hours without a verdict
+    from any radar. So neither a stray timestamp nor a new camera distorts what counts as normal.
     """
     counts = materialise(_hourly_speeds(history))
-    hours = _every_hour(counts, "radar_id")
+    hours = materialise(_hours_in_service(counts))
     volume, pace = F.col("volume_score"), F.col("speed_score")
     finding = (
         F.when(F.abs(pace) > F.abs(volume), F.when(pace < 0, "accident").otherwise("faulty_camera"))
@@ -106,6 +119,27 @@ def _every_hour(counts: DataFrame, place: str) -> DataFrame:
     return grid.join(counts, [place, "hour"], "left").fillna(0, ["passes"])
 
 
+def _hours_in_service(counts: DataFrame) -> DataFrame:
+    """Fill in zero passes for each radar's hours of service in which the feed as a whole ran.
+
+    Service ends a day after a radar's last verdict before a week without any, so that a camera
+    which dies is still noticed.
+    """
+    heard = counts.select("hour").distinct()
+    running = heard.join(_lasting_hours(heard, [], DAY, timedelta()), "hour", "left_semi")
+    counts = counts.join(materialise(running), "hour", "left_semi")
+    grid = _lasting_hours(counts, ["radar_id"], WEEK, DAY).join(counts, "hour", "left_semi")
+    return grid.join(counts, ["radar_id", "hour"], "left").fillna(0, ["passes"])
+
+
+def _lasting_hours(rows: DataFrame, keys: list[str], gap: timedelta, after: timedelta) -> DataFrame:
+    """All hours of, and shortly after, the spells without such a gap that last a day or more."""
+    spells = sessions(rows.select(*keys, _hour_start()), keys, gap, {}, "hour_start")
+    hours = F.sequence(slot("first_time", HOUR), slot(shifted("last_time", after), HOUR))
+    lasting = spells.where(F.col("last_time") >= shifted("first_time", DAY - HOUR))
+    return lasting.select(*keys, F.explode(hours).alias("hour"))
+
+
 def _weekly_rhythm(hours: DataFrame, place: str, weight: Column) -> DataFrame:
     """The ``expected`` passes of each place in each ``hour_of_week``."""
     start = _hour_start()

@@ -173,12 +173,14 @@ def test_planted_incidents_are_flagged_and_ordinary_hours_are_not(spark):
         ("R3", 400): ("faulty_camera", 25, 70),
     }
     records = []
-    for radar in ("R1", "R2", "R3"):
-        for hour in range(3 * 168):
+    # A radar that is installed late, and a verdict with a stray date, are no incidents.
+    for radar, first_hour in {"R1": 0, "R2": 0, "R3": 0, "new": 2 * 168}.items():
+        for hour in range(first_hour, 3 * 168):
             _, volume, speed = incidents.get((radar, hour), (None, chance.integers(20, 30), 38))
             for avg_speed in chance.normal(speed, 6, volume):
                 where = {"radar_id": radar, "event_time": at(3600 * hour)}
                 records.append({"verdict_id": len(records), "avg_speed": avg_speed, **where})
+    records.append({"verdict_id": -1, "radar_id": "R1", "event_time": at(-3600 * 24 * 365)})
     history = literal_table(spark, records, SCHEMAS["verdict_history"])
     found = traffic.find_anomalies(history, literal_table(spark, [], SCHEMAS["road_sections"]))
     assert values_of(found, "radar_id", "hour_start", "finding") == sorted(
