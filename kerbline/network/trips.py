@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import MINUTE, seconds_between
-from kerbline.operators.sessions import Measure, Measures, concatenate, sessions
+from kerbline.operators.sessions import Measure, Measures, sessions, with_session
+from kerbline.plans.scratch import materialise
 from kerbline.warehouse.history import (
     distinct_verdicts,
     of_known_vehicles,
+    pass_count,
+    ticket_count,
     vehicle_count,
     with_district,
 )
@@ -21,14 +24,22 @@ _STOP = ("event_time", "verdict_id", "radar_id")
 
 
 def vehicle_trips(history: DataFrame, gap: timedelta = TRIP_GAP) -> DataFrame:
-    """Every trip with its times, its cameras in order, and its passes and tickets."""
-    return _trips(history, gap, {"stops": Measure(concatenate, F.array(F.struct(*_STOP)))}).select(
-        "vehicle_id",
-        F.col("first_time").alias("trip_start"),
-        F.col("last_time").alias("trip_end"),
-        F.array_join("stops.radar_id", ROUTE_SEPARATOR).alias("route"),
-        "passes",
-        "tickets",
+    """Every trip with its times, its cameras in order, and its passes and tickets.
+
+    Trips are told apart without their stops, which are then gathered trip by trip. So the trips of
+    a very busy vehicle are spread over the tasks.
+    """
+    start = {"trip_start": Measure(F.min, F.col("event_time"))}
+    stops = F.sort_array(F.collect_list(F.struct(*_STOP)))
+    return (
+        with_session(materialise(_verdicts(history)), ["vehicle_id"], gap, start)
+        .groupBy("vehicle_id", "trip_start")
+        .agg(
+            F.max("event_time").alias("trip_end"),
+            F.array_join(stops["radar_id"], ROUTE_SEPARATOR).alias("route"),
+            pass_count(),
+            ticket_count(),
+        )
     )
 
 
@@ -52,12 +63,15 @@ def origin_destination_matrix(
     )
 
 
-def _trips(history: DataFrame, gap: timedelta, extra: Measures) -> DataFrame:
-    verdicts = distinct_verdicts(
+def _verdicts(history: DataFrame) -> DataFrame:
+    return distinct_verdicts(
         of_known_vehicles(history), "vehicle_id", "radar_id", "event_time", "is_ticketed"
     )
+
+
+def _trips(history: DataFrame, gap: timedelta, extra: Measures) -> DataFrame:
     counts = {
         "passes": Measure(F.sum, F.lit(1)),
         "tickets": Measure(F.sum, F.when(F.col("is_ticketed"), 1).otherwise(0)),
     }
-    return sessions(verdicts, ["vehicle_id"], gap, {**counts, **extra})
+    return sessions(_verdicts(history), ["vehicle_id"], gap, {**counts, **extra})
