@@ -18,10 +18,14 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return fetched if fetched.num_rows <= max_rows else None
 
 
+def fits_broadcast(rows: DataFrame, row_bytes: Column | int) -> bool:
+    """Whether stored rows, each of the given size in memory, are few enough to broadcast."""
+    return (rows.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0) <= _BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Measure stored rows, and mark them for broadcasting if they fit. Others join by shuffle."""
-    total = rows.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
-    return F.broadcast(rows) if total <= _BROADCAST_BYTES else rows
+    """Mark stored rows for broadcasting if they fit. Others join by shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows, row_bytes) else rows
 
 
 def input_bytes(rows: DataFrame) -> int:
