@@ -12,6 +12,16 @@ from pyspark.sql import types as T
 
 DAMAGED = "_damaged"
 
+# JSON lets an object repeat a key, which Spark's variants refuse unless the session says this.
+REPEATED_KEYS_ALLOWED = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+_SEAL = "_seal"
+
+# Dates and instants as ISO 8601 writes them.
+_DATE = r"\d{4}-\d\d-\d\d"
+_TIME = r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_OFFSET = r"(Z|[+-]\d\d:\d\d)"
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,20 +47,27 @@ def ends_at_first_brace(payload: Column) -> Column:
 
 
 def parse_whole(
-    payload: Column, data_type: T.DataType, convert: Callable[[Column], Column]
+    payload: Column, data_type: T.StructType | T.MapType, convert: Callable[[Column], Column]
 ) -> Column:
-    """``convert`` of the payload's value, or null unless it is exactly one value of the type.
+    """``convert`` of the payload's fields, as variants, or null unless it is exactly one object.
 
-    The payload is parsed inside a frame, whose closing field the parser only reaches if nothing
-    trails the value.
+    The payload is parsed as the middle of a list, between two seals. A seal is the payload's own
+    digest, which it cannot contain, so whatever it adds to the list or cuts off shows.
     """
-    schema = T.StructType().add("body", T.ArrayType(data_type)).add("closed", T.BooleanType())
-    framed = F.concat(F.lit(b'{"body":['), payload, F.lit(b'],"closed":true}'))
+    if isinstance(data_type, T.StructType):
+        data_type = T.StructType([*data_type, T.StructField(_SEAL, T.VariantType())])
+    schema = T.StructType().add("body", T.ArrayType(data_type))
+    digest = F.md5(payload)
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}')).cast("binary")
+    comma = F.lit(b",")
+    framed = F.concat(F.lit(b'{"body":['), seal, comma, payload, comma, seal, F.lit(b"]}"))
 
     def unwrap(frame: Column) -> Column:
-        clean = frame["closed"] & frame[DAMAGED].isNull() & (F.size(frame["body"]) == 1)
-        value = F.get(frame["body"], 0)
-        return F.when(clean & value.isNotNull(), convert(value))
+        before, value, after = (F.get(frame["body"], place) for place in range(3))
+        clean = frame[DAMAGED].isNull() & (F.size(frame["body"]) == 3) & value.isNotNull()
+        for end in (before, after):
+            clean &= end[_SEAL].try_cast("string") == digest
+        return F.when(clean, convert(value))
 
     # As the element of an array, the frame is parsed once however often it is referred to.
     return F.get(F.transform(F.array(parse_leading(framed, schema)), unwrap), 0)
@@ -70,24 +87,44 @@ def json_type(value: Column) -> Column:
 
 
 def exactly_typed(value: Column, data_type: T.DataType) -> Column:
-    """A variant as ``data_type``, or null if JSON wrote it as another type."""
+    """A variant as ``data_type``, or null if JSON wrote it as another type or it does not fit.
+
+    Decimals are rounded, halves away from zero. Dates and timestamps are ISO 8601 strings, and a
+    timestamp without an offset is in UTC.
+    """
     if isinstance(data_type, T.ArrayType):
         elements = value.try_cast("array<variant>")
         return F.transform(elements, lambda element: exactly_typed(element, data_type.elementType))
     kind = F.schema_of_variant(value)
-    if isinstance(data_type, T.StringType):
+    if isinstance(data_type, T.DateType):
+        value = value.try_cast("string")
+        fits = value.rlike(rf"^{_DATE}\z")
+    elif isinstance(data_type, T.TimestampType):
+        value = F.regexp_replace(value.try_cast("string"), rf"{_TIME}\z", "$0Z")
+        fits = value.rlike(rf"^{_DATE}{_TIME}{_OFFSET}\z")
+    elif isinstance(data_type, T.StringType):
         fits = kind == "STRING"
     elif isinstance(data_type, T.BooleanType):
         fits = kind == "BOOLEAN"
     elif isinstance(data_type, T.IntegralType):
         fits = kind == "BIGINT"
-    elif isinstance(data_type, (T.DoubleType, T.FloatType)):
+    elif isinstance(data_type, T.FractionalType):
         fits = ~kind.isin("STRING", "BOOLEAN")
     else:
         raise TypeError(f"JSON has no counterpart of {data_type.simpleString()}")
     return F.when(fits, value.try_cast(data_type))
 
 
+def is_misfit(value: Column, data_type: T.DataType) -> Column:
+    """Whether ``exactly_typed`` would lose something that a variant holds. Nulls fit any type."""
+    is_given = value.isNotNull() & ~F.is_variant_null(value)
+    if not isinstance(data_type, T.ArrayType):
+        return is_given & exactly_typed(value, data_type).isNull()
+    elements = value.try_cast("array<variant>")
+    some = F.exists(elements, lambda element: is_misfit(element, data_type.elementType))
+    return is_given & F.coalesce(some, F.lit(True))
+
+
 def json_payload(*fields: Column | str) -> Column:
     """The fields as one JSON object in UTF-8, with nulls written out."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbline.functions.clock import micros, micros_between, seconds_between, utc_date
-from kerbline.functions.json import json_type, parse_whole
+from kerbline.functions.json import REPEATED_KEYS_ALLOWED, json_type, parse_whole
 from kerbline.operators.sequences import running
 from kerbline.operators.sessions import Measure
 from kerbline.plans.scratch import materialise
 from kerbline.radar.passes import VEHICLE_AT_RADAR, Rules, classify_speed, find_passes
 from kerbline.radar.readings import TELEMETRY
+from kerbline.session import scoped_settings
 from kerbline.sources.messages import decode
 
 
@@ -33,7 +34,7 @@ def field_drift(messages: DataFrame) -> DataFrame:
         T.MapType(T.StringType(), T.VariantType()),
         lambda fields: F.transform(F.map_entries(fields), describe),
     )
-    return (
+    kinds = (
         messages.select("message_id", "radar_id", "event_time", shape.alias("shape"))
         .distinct()
         .groupBy("radar_id", "shape")
@@ -42,7 +43,11 @@ def field_drift(messages: DataFrame) -> DataFrame:
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
         )
-        .select("*", F.inline(F.array_distinct("shape")))
+    )
+    with scoped_settings(messages.sparkSession, REPEATED_KEYS_ALLOWED):
+        kinds = materialise(kinds)
+    return (
+        kinds.select("*", F.inline(F.array_distinct("shape")))
         .groupBy("field_name", "json_type")
         .agg(
             F.sum("messages").alias("messages"),

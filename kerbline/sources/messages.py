@@ -1,5 +1,6 @@
 """Decoding JSON messages into typed records, for stored topics and streams alike."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -12,6 +13,7 @@ from kerbline.functions.json import (
     DAMAGED,
     ends_at_first_brace,
     exactly_typed,
+    is_misfit,
     parse_leading,
     parse_whole,
     utf8_text,
@@ -24,19 +26,26 @@ ENVELOPE = "message_id bigint, event_time timestamp, arrival_time timestamp, pay
 # Text that Spark's JSON parser may have made from something other than a JSON string.
 _MAYBE_NOT_A_STRING = r'^(?:[\[{"]|(?:true|false|-?Infinity|-?(?:0|[1-9]\d*)(?:[.eE][-+\deE]+)?)$)'
 
+# The types that Spark's typed parse reads from too many spellings to be trusted with.
+_LOOSELY_PARSED = "date|timestamp|decimal"
+
+_MISFITS = "_misfits"
+
 
 @dataclass(frozen=True)
 class Field:
-    """A field of a payload: a string, number, boolean or an array of those.
+    """A field of a payload: a string, number, boolean, date, timestamp or an array of those.
 
     A message is rejected if a required field is absent, null, of another JSON type or fails its
-    check. An optional field is simply null unless it has the right type.
+    check. An optional field is simply null unless it has the right type, or, if it is ``typed``,
+    may be absent or null but of no other type.
     """
 
     name: str
     data_type: T.DataType
     check: Callable[[Column], Column] | None = None
     required: bool = True
+    typed: bool = False
 
 
 @dataclass(frozen=True)
@@ -47,9 +56,10 @@ class MessageFormat:
     envelope: str = ENVELOPE
 
     @classmethod
-    def from_ddl(cls, schema: str) -> "MessageFormat":
-        """A format in which every column of ``schema`` is a required field."""
-        return cls([Field(field.name, field.dataType) for field in T.DataType.fromDDL(schema)])
+    def from_ddl(cls, schema: str, allow_nulls: bool = False) -> "MessageFormat":
+        """A format in which every column of ``schema`` is a field of just that type."""
+        columns = T.DataType.fromDDL(schema)
+        return cls([Field(c.name, c.dataType, None, not allow_nulls, allow_nulls) for c in columns])
 
 
 def is_not_empty(text: Column) -> Column:
@@ -65,7 +75,10 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """
     quick, record, reason = _decoding_steps(tuple(message_format.fields))
     decoded = computed_once(messages.withColumn("_quick", quick), "record", record)
-    return decoded.drop("_quick").withColumn("reason", reason)
+    judged = decoded.drop("_quick").withColumn("reason", reason)
+    if any(field.typed for field in message_format.fields):
+        return judged.withColumn("record", F.col("record").dropFields(_MISFITS))
+    return judged
 
 
 def is_accepted(reason: Column, strict: bool) -> Column:
@@ -102,8 +115,11 @@ def without_redeliveries(records: DataFrame) -> DataFrame:
 def _decoding_steps(fields: tuple[Field, ...]) -> tuple[Column, Column, Column]:
     payload, quick = F.col("payload"), F.col("_quick")
     typed = T.StructType([T.StructField(field.name, field.data_type) for field in fields])
-    is_settled = ends_at_first_brace(payload) & _is_beyond_doubt(quick, fields)
-    record = F.when(is_settled, quick.dropFields(DAMAGED)).otherwise(_exact(payload, fields))
+    record = _exact(payload, fields)
+    types = " ".join(field.data_type.simpleString() for field in fields)
+    if not re.search(_LOOSELY_PARSED, types) and not any(field.typed for field in fields):
+        is_settled = ends_at_first_brace(payload) & _is_beyond_doubt(quick, fields)
+        record = F.when(is_settled, quick.dropFields(DAMAGED)).otherwise(record)
     return parse_leading(payload, typed), record, _reason(payload, F.col("record"), fields)
 
 
@@ -121,7 +137,11 @@ def _exact(payload: Column, fields: Sequence[Field]) -> Column:
     variants = T.StructType([T.StructField(field.name, T.VariantType()) for field in fields])
 
     def typed(found: Column) -> Column:
-        return F.struct(*(exactly_typed(found[f.name], f.data_type).alias(f.name) for f in fields))
+        values = [exactly_typed(found[f.name], f.data_type).alias(f.name) for f in fields]
+        misfits = [F.when(is_misfit(found[f.name], f.data_type), f.name) for f in fields if f.typed]
+        if misfits:
+            values.append(F.array(*misfits).alias(_MISFITS))
+        return F.struct(*values)
 
     return parse_whole(payload, variants, typed)
 
@@ -138,4 +158,8 @@ def _reason(payload: Column, record: Column, fields: Sequence[Field]) -> Column:
             value = record[field.name]
             unusable = value.isNull() | ~field.check(value) if field.check else value.isNull()
             reason = reason.when(unusable, f"bad_{field.name}")
+        if field.typed:
+            reason = reason.when(
+                F.array_contains(record[_MISFITS], field.name), f"bad_{field.name}"
+            )
     return reason
