@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from datetime import timedelta
+from enum import Enum
 from importlib import import_module
 from pkgutil import resolve_name
 from types import NoneType
@@ -16,17 +17,19 @@ from kerbline.ingest import jobs as ingest
 from kerbline.monitoring import congestion, dashboard, positions, repeat_tickets, silence
 from kerbline.operators.inference import ModelLoader
 from kerbline.radar import jobs as radar
+from kerbline.radar.low_latency import run_low_latency_radar
 from kerbline.sensors import late_data, totals
 from kerbline.session import build_session
+from kerbline.sinks.console import PAGE_ROWS, print_rows
 from kerbline.sources.dataset import SCHEMAS
-from kerbline.streaming.settings import Mode
 from kerbline.vision.glyphs import glyph_recogniser
-from kerbline.warehouse import topic_loader
+from kerbline.warehouse import topic_loader, versions
 
 # Each job's options are its function's parameters, with settings objects spelled out by field.
 STREAMING_JOBS = {
     "speed-radar": radar.run_speed_radar,
-    "low-latency-radar": radar.run_low_latency_radar,
+    "low-latency-radar": run_low_latency_radar,
+    "notify-fines": radar.run_fine_notifications,
     "radar-to-warehouse": radar.run_radar_to_warehouse,
     "decode-telemetry": radar.run_decode_telemetry,
     "quarantine": radar.run_quarantine,
@@ -36,6 +39,7 @@ STREAMING_JOBS = {
     "stream-to-table": ingest.run_stream_to_table,
     "relay": ingest.run_relay,
     "load-verdicts": topic_loader.run_verdict_loader,
+    "verdict-versions": versions.run_version_tracking,
     "temperature-totals": totals.run_temperature_totals,
     "closing-totals": late_data.run_closing_totals,
     "road-conditions": totals.run_road_conditions,
@@ -84,7 +88,7 @@ def _run(options: argparse.Namespace, spark: SparkSession) -> None:
         if options.output:
             result.write.parquet(options.output)
         else:
-            result.show(truncate=False)
+            print_rows(result, _summary(options.query), options.console_rows)
     else:
         run = STREAMING_JOBS[options.command]
         run(spark, **_arguments_of(run, options, spark)).wait()
@@ -118,13 +122,16 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("query", type=_query, metavar="NAME|MODULE:FUNCTION")
     query.add_argument("data_dir")
     query.add_argument("--output", help="new folder for the result; otherwise it is shown")
+    query.add_argument(
+        "--console-rows", default=PAGE_ROWS, help="or none, for all", **_parsing(int | None)
+    )
     for name, run in STREAMING_JOBS.items():
         _add_options(commands.add_parser(name, help=_summary(run), description=run.__doc__), run)
     return parser
 
 
 def _summary(function: Callable) -> str:
-    return function.__doc__.splitlines()[0].replace("``", "")
+    return (function.__doc__ or function.__name__).splitlines()[0].replace("``", "")
 
 
 def _parameters(target: Callable) -> list[inspect.Parameter]:
@@ -136,8 +143,11 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
         if is_dataclass(parameter.annotation):
             _add_options(parser, parameter.annotation)
             continue
-        required = parameter.default is parameter.empty
-        default = {} if required else {"default": parameter.default, "help": "default: %(default)s"}
+        has_default = parameter.default is not parameter.empty
+        required = not has_default and NoneType not in get_args(parameter.annotation)
+        default = {
+            "default": parameter.default, "help": "default: %(default)s"
+        } if has_default else {}
         flag = "--" + parameter.name.replace("_", "-")
         parser.add_argument(flag, required=required, **default, **_parsing(parameter.annotation))
 
@@ -146,12 +156,17 @@ def _parsing(annotation) -> dict:
     if annotation == ModelLoader:
         return {"metavar": f"{_GLYPH_MODEL}PATH|MODULE:LOADER"}
     (kind,) = set(get_args(annotation) or [annotation]) - {NoneType}
-    special = {
-        bool: {"action": "store_true"},
-        timedelta: {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"},
-        Mode: {"type": Mode, "metavar": "|".join(mode.value for mode in Mode)},
-    }
-    return special.get(kind, {"type": kind})
+    if kind is bool:
+        return {"action": "store_true"}
+    if issubclass(kind, Enum):
+        return {"type": kind, "metavar": "|".join(member.value for member in kind)}
+
+    def value(text: str):
+        if text == "none" and NoneType in get_args(annotation):
+            return None
+        return timedelta(seconds=float(text)) if kind is timedelta else kind(text)
+
+    return {"type": value, "metavar": "SECONDS"} if kind is timedelta else {"type": value}
 
 
 def _arguments_of(target: Callable, options: argparse.Namespace, spark: SparkSession) -> dict:

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
@@ -13,6 +13,11 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
+# Spark's watermark begins at the epoch and would drop every event up to then. Streams therefore
+# keep it on a column of this name, which runs so far ahead that it covers any calendar date.
+STREAM_TIME = "_stream_time"
+STREAM_LEAD = timedelta(days=10_000 * 366)
+
 # The epoch fell on a Thursday.
 _EPOCH_DAYS_AFTER_MONDAY = 3
 
@@ -40,6 +45,15 @@ def shifted(instant: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))
 
 
+def stream_time(instant: Column | str) -> Column:
+    return shifted(instant, STREAM_LEAD)
+
+
+def window_clock(rows: DataFrame, time: str) -> tuple[str, timedelta]:
+    """The column on which windows over ``time`` must be built, and how far it runs ahead."""
+    return (STREAM_TIME, STREAM_LEAD) if STREAM_TIME in rows.columns else (time, timedelta())
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 

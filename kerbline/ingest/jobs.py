@@ -5,17 +5,25 @@ from pyspark.sql import SparkSession
 from kerbline.sinks.tables import Table, TableLayout
 from kerbline.sinks.topics import publish
 from kerbline.sources.messages import ENVELOPE, MessageFormat
-from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.job import StreamJob
+from kerbline.streaming.outputs import MicroBatch
 from kerbline.streaming.settings import StreamSettings
 
 
 def run_stream_to_table(
-    spark: SparkSession, topic: str, table_name: str, schema: str, settings: StreamSettings
+    spark: SparkSession,
+    topic: str,
+    table_name: str,
+    schema: str,
+    settings: StreamSettings,
+    allow_nulls: bool = False,
 ) -> StreamJob:
     """Append one row per message to an existing table whose columns are ``schema``, given as DDL.
 
     A message must be a JSON object with every column in its declared type; other fields are
-    ignored. The table is never created and its earlier rows are kept.
+    ignored. Dates and timestamps are ISO 8601 strings, and decimals are rounded to their scale.
+    With ``allow_nulls`` a column may also be absent or null, but a value that does not fit still
+    rejects the whole message. The table is never created and its earlier rows are kept.
     """
     table = Table(spark, table_name, TableLayout(schema))
 
@@ -23,7 +31,7 @@ def run_stream_to_table(
         table.append(batch.rows.select(table.schema.names), batch.commit_id)
 
     job = StreamJob(spark, "stream-to-table", settings)
-    return job.ingest(topic, MessageFormat.from_ddl(schema), append)
+    return job.ingest(topic, MessageFormat.from_ddl(schema, allow_nulls), append)
 
 
 def run_relay(

@@ -62,11 +62,11 @@ def encode_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.select(json_payload(*cities.columns).cast("string").alias("message"))
 
 
-def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def console_sink(spark: SparkSession, data_dir: str, console_rows: int | None = None) -> DataFrame:
     """The number of city records in each feed, printed as well as returned."""
     cities = read_table(spark, data_dir, "city_records")
     sizes = cities.groupBy("feed").agg(F.count("*").alias("records"))
-    return print_rows(materialise(sizes), "City records by feed")
+    return print_rows(materialise(sizes), "City records by feed", console_rows)
 
 
 def _deliveries(spark: SparkSession, topic: str) -> DataFrame:

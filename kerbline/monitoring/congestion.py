@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import MICROSECOND, MINUTE, interval, shifted
+from kerbline.functions.clock import MICROSECOND, MINUTE, interval, shifted, window_clock
 from kerbline.operators.sessions import Measure, aggregates, sessions
 from kerbline.radar.passes import mean_speed, speed_measures
 from kerbline.radar.readings import streamed_readings
@@ -26,11 +26,14 @@ def congestion_episodes(
     readings: DataFrame, size: timedelta = WINDOW, slow_below: float = SLOW_BELOW_KMH
 ) -> DataFrame:
     """Each radar's runs of adjacent slow windows, from stored or streamed readings."""
+    clock, lead = window_clock(readings, "event_time")
+    window = F.window(clock, interval(size), startTime=interval(lead % size))
     slow = (
-        readings.groupBy("radar_id", F.window("event_time", interval(size)))
+        readings.groupBy("radar_id", window)
         .agg(*aggregates(speed_measures()))
         .where(mean_speed() < slow_below)
-        .select("radar_id", *speed_measures(), F.window_time("window").alias("last_instant"))
+        .select("radar_id", *speed_measures(), F.window_time("window").alias(clock))
+        .withColumn("last_instant", shifted(clock, -lead))
     )
     sums = {name: Measure(F.sum, F.col(name)) for name in speed_measures()}
     return sessions(slow, ["radar_id"], size + MICROSECOND, sums, "last_instant").select(

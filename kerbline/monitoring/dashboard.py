@@ -5,25 +5,28 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import HOUR, SECOND, slot
+from kerbline.functions.clock import HOUR, SECOND, shifted, slot
 from kerbline.operators.grouping import last_per_key
 from kerbline.operators.windows import sliding_window
 from kerbline.radar.verdicts import ISSUE_ORDER, VERDICT, VERDICT_KEY
-from kerbline.sinks.tables import Table, TableLayout
-from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.sinks.upserts import KeyedLayout, KeyedTable, newest_revision
+from kerbline.streaming.job import StreamJob
+from kerbline.streaming.outputs import MicroBatch
 from kerbline.streaming.settings import StreamSettings
 from kerbline.warehouse.history import mean_finite_speed, pass_count, ticket_count
 
-# A page is a numbered stretch of event time, and the unit in which both tables are rewritten.
-STANDING_VERDICTS_TABLE = TableLayout(
+# A page is a numbered stretch of event time, and the unit in which both tables are compacted.
+STANDING_VERDICTS_TABLE = KeyedLayout(
     "radar_id string, vehicle_id string, event_time timestamp, arrival_time timestamp, "
     "message_id bigint, avg_speed double, is_ticketed boolean, page bigint",
     partition_by="page",
+    resolve=lambda issued: last_per_key(issued, [*VERDICT_KEY, "page"], ISSUE_ORDER),
 )
-DASHBOARD_TABLE = TableLayout(
+DASHBOARD_TABLE = KeyedLayout(
     "radar_id string, window_start timestamp, passes bigint, tickets bigint, mean_speed double, "
-    "page bigint",
+    "revised_at timestamp, page bigint",
     partition_by="page",
+    resolve=newest_revision(["radar_id", "window_start", "page"]),
 )
 
 
@@ -41,13 +44,13 @@ def run_dashboard(
 
     A reissued verdict has to take back what the earlier one added, even weeks later, which a
     streaming aggregate cannot do. So the verdicts that stand are kept in a table of their own, and
-    the pages that a micro-batch touches are counted afresh. Choose shorter pages for heavy traffic,
-    and keep the choice for the life of the tables.
+    just the windows that a micro-batch touches are counted afresh from their pages. Choose shorter
+    pages for heavy traffic, and keep the choice for the life of the tables.
     """
     if page < size:
         raise ValueError("a page must be at least as long as a window")
-    verdicts = Table(spark, verdicts_table, STANDING_VERDICTS_TABLE)
-    dashboard = Table(spark, dashboard_table, DASHBOARD_TABLE)
+    verdicts = KeyedTable(spark, verdicts_table, STANDING_VERDICTS_TABLE)
+    dashboard = KeyedTable(spark, dashboard_table, DASHBOARD_TABLE)
 
     def windows(rows: DataFrame) -> DataFrame:
         counts = [pass_count(), ticket_count(), mean_finite_speed()]
@@ -56,15 +59,11 @@ def run_dashboard(
 
     def refresh(batch: MicroBatch) -> None:
         issued = batch.rows.withColumnRenamed("is_Ticketed", "is_ticketed")
-        issued = issued.withColumn("page", slot("event_time", page)).select(verdicts.schema.names)
-        verdicts.merge(issued, _standing, batch.commit_id)
-        stale = dashboard.partitions_of(windows(issued))
-        in_reach = verdicts.read_partitions([*stale, *(number + 1 for number in stale)])
-        dashboard.recover()
-        dashboard.replace_partitions(windows(in_reach).where(F.col("page").isin(stale)))
+        verdicts.upsert(issued.withColumn("page", slot("event_time", page)), batch.commit_id)
+        reach = F.sequence(*(slot(shifted("event_time", span), page) for span in (-size, size)))
+        pages = [number for (number,) in issued.select(F.explode(reach)).distinct().collect()]
+        nearby = verdicts.read().where(F.col("page").isin(pages)).join(issued, "radar_id", "semi")
+        stale = windows(nearby).join(windows(issued), ["radar_id", "window_start"], "semi")
+        dashboard.upsert(stale.withColumn("revised_at", F.current_timestamp()), batch.commit_id)
 
     return StreamJob(spark, "dashboard", settings).ingest(topic, VERDICT, refresh)
-
-
-def _standing(stored: DataFrame, issued: DataFrame) -> DataFrame:
-    return last_per_key(stored.unionByName(issued), VERDICT_KEY, ISSUE_ORDER)

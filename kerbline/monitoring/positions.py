@@ -4,14 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.radar.readings import TELEMETRY, with_lat_lon
-from kerbline.sinks.tables import Table, TableLayout
-from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.sinks.upserts import KeyedLayout, KeyedTable
+from kerbline.streaming.job import StreamJob
+from kerbline.streaming.outputs import MicroBatch
 from kerbline.streaming.settings import StreamSettings
 
-POSITIONS_TABLE = TableLayout(
+
+def _accumulated(sightings: DataFrame) -> DataFrame:
+    return (
+        sightings.groupBy("vehicle_id", "shard")
+        .agg(
+            F.max(F.struct("last_seen", "message_id", "radar_id", "lat", "lon")).alias("last"),
+            F.sum("readings").alias("readings"),
+            F.sum("speed_sum").alias("speed_sum"),
+        )
+        .select("*", "last.*", (F.col("speed_sum") / F.col("readings")).alias("avg_speed"))
+        .drop("last")
+    )
+
+
+POSITIONS_TABLE = KeyedLayout(
     "vehicle_id string, radar_id string, last_seen timestamp, message_id bigint, lat double, "
     "lon double, readings bigint, speed_sum double, avg_speed double, shard int",
     partition_by="shard",
+    resolve=_accumulated,
 )
 
 
@@ -20,11 +36,11 @@ def run_position_tracking(
 ) -> StreamJob:
     """Upsert one row per vehicle into an existing ``POSITIONS_TABLE`` as readings arrive.
 
-    The table itself holds the running sums, so the stream keeps no state per vehicle. A late
-    reading counts towards the mean but never replaces a newer position. ``shards`` must stay the
-    same for the life of the table.
+    A micro-batch writes one row of sums for each vehicle that it saw, so the stream keeps no state
+    per vehicle. A late reading counts towards the mean but never replaces a newer position. Shards
+    are the units of compaction, and their number must stay the same for the life of the table.
     """
-    table = Table(spark, table_name, POSITIONS_TABLE)
+    table = KeyedTable(spark, table_name, POSITIONS_TABLE)
 
     def upsert(batch: MicroBatch) -> None:
         sightings = with_lat_lon(batch.rows, "location").withColumns(
@@ -36,20 +52,6 @@ def run_position_tracking(
                 "shard": F.pmod(F.xxhash64("vehicle_id"), F.lit(shards)).cast("int"),
             }
         )
-        table.merge(sightings.select(table.schema.names), _accumulated, batch.commit_id)
+        table.upsert(sightings, batch.commit_id)
 
     return StreamJob(spark, "positions", settings).ingest(telemetry, TELEMETRY, upsert)
-
-
-def _accumulated(stored: DataFrame, sightings: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(sightings)
-        .groupBy("vehicle_id", "shard")
-        .agg(
-            F.max(F.struct("last_seen", "message_id", "radar_id", "lat", "lon")).alias("last"),
-            F.sum("readings").alias("readings"),
-            F.sum("speed_sum").alias("speed_sum"),
-        )
-        .select("*", "last.*", (F.col("speed_sum") / F.col("readings")).alias("avg_speed"))
-        .drop("last")
-    )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.functions.clock import DAY
 from kerbline.monitoring import congestion, dashboard, positions, repeat_tickets, silence
 from kerbline.sinks.tables import scratch_table
+from kerbline.sinks.upserts import scratch_keyed_table
 from kerbline.sources.dataset import table_path
 from kerbline.streaming.settings import replay_settings
 
@@ -12,15 +13,15 @@ from kerbline.streaming.settings import replay_settings
 def live_radar_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passes, tickets and mean speed per camera over sliding minutes, reissues accounted for."""
     verdicts = scratch_table(spark, "standing", dashboard.STANDING_VERDICTS_TABLE)
-    results = scratch_table(spark, "dashboard", dashboard.DASHBOARD_TABLE)
+    results = scratch_keyed_table(spark, "dashboard", dashboard.DASHBOARD_TABLE)
     topic, settings = table_path(data_dir, "verdict_messages"), replay_settings(spark)
     dashboard.run_dashboard(spark, topic, verdicts.name, results.name, settings, page=DAY)
-    return results.read().drop("page")
+    return results.read().drop("revised_at", "page")
 
 
 def vehicle_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when each vehicle was last seen, with the mean of all its speeds."""
-    table = scratch_table(spark, "positions", positions.POSITIONS_TABLE)
+    table = scratch_keyed_table(spark, "positions", positions.POSITIONS_TABLE)
     topic = table_path(data_dir, "telemetry_messages")
     positions.run_position_tracking(spark, topic, table.name, replay_settings(spark))
     return table.read().drop("message_id", "speed_sum", "shard")
@@ -28,10 +29,10 @@ def vehicle_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def radar_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every half hour or more in which a camera sent nothing; open if it has not returned."""
-    table = scratch_table(spark, "silences", silence.SILENCE_ALERTS_TABLE)
+    table = scratch_keyed_table(spark, "silences", silence.SILENCE_ALERTS_TABLE)
     topic = table_path(data_dir, "telemetry_messages")
     silence.run_silence_alerts(spark, topic, table.name, replay_settings(spark))
-    return table.read().drop("status")
+    return table.read().drop("change", "status")
 
 
 def repeat_ticket_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

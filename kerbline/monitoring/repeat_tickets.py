@@ -6,12 +6,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import DAY, HOUR, micros
+from kerbline.functions.clock import DAY, HOUR, STREAM_TIME, micros
 from kerbline.operators.sequences import throttle, trailing_counts
 from kerbline.radar.verdicts import VERDICT, VERDICT_KEY
 from kerbline.sinks.tables import Table, TableLayout
 from kerbline.streaming.carryover import Carryover
-from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.job import StreamJob
+from kerbline.streaming.outputs import MicroBatch
 from kerbline.streaming.settings import StreamSettings
 
 TICKET_ALERTS_TABLE = TableLayout("vehicle_id string, alert_time timestamp, tickets bigint")
@@ -55,8 +56,8 @@ def run_repeat_ticket_alerts(
         recent_tickets.save(batch, tickets.where(ticket_time > last - micros(rule.within)))
         recent_alerts.save(batch, alerts.where(alert_time > last - micros(rule.pause)))
 
-    verdicts = job.records(job.source(topic, VERDICT.envelope), VERDICT, distinct=False)
-    released = verdicts.where("is_Ticketed").groupBy(*VERDICT_KEY).count()
+    issued = job.records(topic, VERDICT).where("is_Ticketed")
+    released = issued.groupBy(*VERDICT_KEY, STREAM_TIME).count()
     return job.run(released.select("vehicle_id", "event_time"), alert)
 
 

@@ -7,23 +7,33 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import MINUTE, micros, micros_between
 from kerbline.operators.sessions import cell_spans, merge_spans
+from kerbline.plans.scratch import materialise
 from kerbline.radar.readings import TELEMETRY
-from kerbline.sinks.tables import Table, TableLayout
+from kerbline.sinks.upserts import KeyedLayout, KeyedTable
 from kerbline.streaming.carryover import Carryover
 from kerbline.streaming.event_clock import END_OF_TIME
-from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.job import StreamJob
+from kerbline.streaming.outputs import MicroBatch
 from kerbline.streaming.settings import StreamSettings
 
-SILENCE_ALERTS_TABLE = TableLayout(
-    "radar_id string, silent_since timestamp, resumed_at timestamp, status string",
-    partition_by="status",
-)
-
 OPEN, CLOSED = "open", "closed"
 
+_ALERT = ("radar_id", "silent_since", "resumed_at", "status")
 _SPELLS = "radar_id string, first_time timestamp, last_time timestamp"
 
 
+def _net_changes(rows: DataFrame) -> DataFrame:
+    """A change of 1 raises an alert and one of -1 withdraws it."""
+    return rows.groupBy(*_ALERT).agg(F.sum("change").alias("change")).where("change != 0")
+
+
+SILENCE_ALERTS_TABLE = KeyedLayout(
+    "radar_id string, silent_since timestamp, resumed_at timestamp, change bigint, status string",
+    partition_by="status",
+    resolve=_net_changes,
+)
+
+
 def run_silence_alerts(
     spark: SparkSession,
     telemetry: str,
@@ -36,16 +46,23 @@ def run_silence_alerts(
     An alert opens as soon as the other cameras' messages, or the job's clock, are ``silence`` ahead
     of a camera's last, and closes with that camera's next message. Nothing waits for stragglers: a
     late message that shows the camera was alive corrects or withdraws the alert. Payloads are never
-    read, and the state is one row per unbroken spell of activity.
+    read. The state is one row per camera, and only the alerts that change are written.
     """
-    table = Table(spark, table_name, SILENCE_ALERTS_TABLE)
+    table = KeyedTable(spark, table_name, SILENCE_ALERTS_TABLE)
     job = StreamJob(spark, "silence-alerts", settings)
-    activity = Carryover(job, "activity", _SPELLS)
+    lifetimes = Carryover(job, "lifetimes", _SPELLS)
 
     def update(batch: MicroBatch) -> None:
-        heard = cell_spans(batch.rows, ["radar_id"], silence, {}).drop("cell")
-        spells = merge_spans(heard.unionByName(activity.before(batch)), ["radar_id"], silence, {})
-        table.replace_all(silences(activity.save(batch, spells), silence))
+        heard, known = cell_spans(batch.rows, ["radar_id"], silence, {}), lifetimes.before(batch)
+        heard = materialise(heard.drop("cell"))
+        (first,) = heard.agg(F.min(F.unix_micros("first_time"))).first()
+        earliest = F.timestamp_micros(F.lit(first))
+        in_reach = table.read().where((F.col("status") == OPEN) | (F.col("resumed_at") > earliest))
+        spells = merge_spans(heard.unionByName(_spells(known, in_reach)), ["radar_id"], silence, {})
+        raised = silences(materialise(spells), silence).withColumn("change", F.lit(1))
+        table.upsert(in_reach.withColumn("change", F.lit(-1)).unionByName(raised), batch.commit_id)
+        ends = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+        lifetimes.save(batch, known.unionByName(heard).groupBy("radar_id").agg(*ends))
 
     # Ticks of the job's clock act as a camera without an id. Draining the job raises no alarm.
     signs = job.clock.with_ticks(job.source(telemetry, TELEMETRY.envelope), "event_time")
@@ -65,3 +82,17 @@ def silences(spells: DataFrame, silence: timedelta) -> DataFrame:
         .where(micros_between("silent_since", F.coalesce("resumed_at", now)) >= micros(silence))
         .withColumn("status", F.when(F.col("resumed_at").isNull(), OPEN).otherwise(CLOSED))
     )
+
+
+def _spells(lifetimes: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Each camera's time from its first to its last message, less the given silences."""
+    breaks = alerts.where(F.col("status") == CLOSED).select(
+        "radar_id", "silent_since", "resumed_at"
+    )
+    ends = breaks.union(lifetimes.select("radar_id", "last_time", F.lit(None)))
+    resumed_at = F.lag("resumed_at").over(Window.partitionBy("radar_id").orderBy("silent_since"))
+    return ends.join(lifetimes, "radar_id").select(
+        "radar_id",
+        F.coalesce(resumed_at, "first_time").alias("first_time"),
+        F.col("silent_since").alias("last_time"),
+    )

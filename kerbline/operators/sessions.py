@@ -14,7 +14,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import MICROSECOND, interval, micros, micros_between, slot
+from kerbline.functions.clock import (
+    MICROSECOND,
+    interval,
+    micros,
+    micros_between,
+    slot,
+    window_clock,
+)
 from kerbline.operators.joins import attach
 
 
@@ -58,7 +65,7 @@ def sessions(
         combiners = {name: measure.combine for name, measure in measures.items()}
         return merge_spans(cell_spans(rows, keys, gap, measures, time), keys, gap, combiners)
     # Spark would join rows that are exactly one gap apart.
-    window = F.session_window(time, interval(gap - MICROSECOND))
+    window = F.session_window(window_clock(rows, time)[0], interval(gap - MICROSECOND))
     return rows.groupBy(*keys, window).agg(*_span_of(time, measures)).drop("session_window")
 
 

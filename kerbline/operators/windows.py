@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import interval
+from kerbline.functions.clock import interval, shifted, window_clock
 
 
 def sliding_window(
@@ -24,12 +24,13 @@ def sliding_window(
     """
     if not timedelta() < period <= size:
         raise ValueError("the period must be positive and no longer than the window")
-    window = F.window(time, interval(size), interval(period))
+    clock, lead = window_clock(rows, time)
+    window = F.window(clock, interval(size), interval(period), interval(lead % period))
     grouped = rows.groupBy(*keys, window).agg(*aggregates)
     return grouped.select(
         *keys,
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+        shifted("window.start", -lead).alias("window_start"),
+        shifted("window.end", -lead).alias("window_end"),
         *grouped.columns[len(keys) + 1 :],
     )
 

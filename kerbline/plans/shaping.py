@@ -1,5 +1,7 @@
 """Steering the optimiser where its default choice costs too much."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,3 +13,14 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     the output of a generator, here one that yields exactly one value.
     """
     return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
+
+
+def shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by the keys so that all later branches read the same shuffle.
+
+    Spark shares a shuffle only between branches that agree on all below it, so their own filters
+    and projections are kept from moving down.
+    """
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    packed = rows.select(*keys, others.alias("_others")).repartition(*keys)
+    return computed_once(packed, "_others", F.col("_others")).select(*keys, "_others.*")

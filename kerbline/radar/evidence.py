@@ -1,18 +1,26 @@
-"""The evidence archive: a copy of every fined vehicle's photo, and where to find it."""
+"""The evidence for a fine: its photo, the plate read from it, and the archived copy's address."""
 
+import uuid
+from dataclasses import dataclass
+from datetime import timedelta
 from urllib.parse import unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kerbline.functions.clock import HOUR
+from kerbline.functions.plates import PLATE_PATTERN
+from kerbline.operators.inference import DEFAULT_BATCH_SIZE, ModelLoader
 from kerbline.plans.scratch import materialise
-from kerbline.radar.passes import PASS_KEY
-from kerbline.radar.photos import attach_photos
-from kerbline.radar.verdicts import PASS_ENVELOPE, pass_messages
+from kerbline.radar.passes import FINED, NON_FINED, PASS_KEY, split_outcomes
+from kerbline.radar.photos import attach_photos, photos_during
+from kerbline.radar.verdicts import PASS_ENVELOPE, VERDICT, pass_messages
 from kerbline.sinks.files import append_files
 from kerbline.sinks.topics import publish
+from kerbline.sources.messages import decode
 from kerbline.storage import Folder
+from kerbline.vision.recognition import read_plates
 
 ARCHIVE_SCHEMA = (
     "radar_id string, vehicle_id string, pass_start timestamp, photo_id bigint, "
@@ -20,32 +28,84 @@ ARCHIVE_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class PlateSource:
+    """Where the tickets' photos are stored and how their plates are read.
+
+    Attributes:
+        photos: The Parquet folder that photos are uploaded to.
+        upload_wait: How long after its pass a ticket waits for its photo. With None, a photo
+            counts however late it was uploaded, which suits a store that is complete.
+        image_folder: Where the images lie as files, if ``photos`` only lists them.
+    """
+
+    photos: str
+    load_model: ModelLoader
+    pattern: str = PLATE_PATTERN
+    batch_size: int = DEFAULT_BATCH_SIZE
+    upload_wait: timedelta | None = 6 * HOUR
+    image_folder: str | None = None
+
+
+def with_evidence(verdicts: DataFrame, source: PlateSource, keep_bytes: bool = False) -> DataFrame:
+    """Add ``photo_id``, ``image_url`` and ``license_plate`` to cached or stored verdicts.
+
+    Only tickets are given a photo and reach the model; the other verdicts get nulls.
+    """
+
+    def examine(images: DataFrame) -> DataFrame:
+        read = read_plates(images, source.load_model, source.pattern, source.batch_size)
+        return read if keep_bytes else read.drop("image_bytes")
+
+    routes = split_outcomes(verdicts)
+    photos = photos_during(routes[FINED], source.photos)
+    tickets = attach_photos(routes[FINED], photos, source.upload_wait, examine, source.image_folder)
+    return tickets.unionByName(routes[NON_FINED], allowMissingColumns=True)
+
+
+def notify_fines(
+    tickets: DataFrame, source: PlateSource, archive: str, topic: str, commit_id: str
+) -> None:
+    """Archive the tickets' photos, then publish each fine with its plate and ``archive_url``."""
+    fines = _with_addresses(with_evidence(tickets, source, keep_bytes=True), archive)
+    _store(fines, archive, commit_id)
+    publish(pass_messages(fines, commit_id, "photo_id", "archive_url"), topic, commit_id)
+
+
 def archive_evidence(
     verdicts: DataFrame, photos: DataFrame, archive: str, notification_topic: str
 ) -> None:
-    """Archive the photo of each ticket, then publish the fine with its ``archive_url``.
+    """Archive the photo of each stored ticket, then publish the fine with its ``archive_url``.
 
-    Photos are packed into Parquet files by radar rather than stored one by one, and their address
-    is ``<archive>#<radar>/<photo id>``. Tickets that are already archived or notified are skipped,
-    so a rerun, or a run over overlapping input, only adds what is missing.
+    The fine carries the verdicts' ``license_plate`` if they have one. Passes that are already
+    archived or notified are skipped, so a rerun, or a run over overlapping input, only adds what is
+    missing.
     """
-    spark = verdicts.sparkSession
-    root, topic = Folder(spark, archive), Folder(spark, notification_topic)
-    root.make()
-    topic.make()
-    address = F.format_string("%s#%s/%d", F.lit(root.path), F.url_encode("radar_id"), "photo_id")
-    evidence = materialise(
-        attach_photos(verdicts.where("is_ticketed"), photos)
-        .where(F.length("image_bytes") > 0)
-        .withColumns({"archive_url": address, "license_plate": F.lit(None).cast("string")})
-    )
-    unarchived = evidence.join(read_archive(spark, archive), list(PASS_KEY), "left_anti")
-    columns = T.DataType.fromDDL(ARCHIVE_SCHEMA).names
-    append_files(unarchived.select(columns), archive, partition_by=["radar_id"])
-
-    sent = spark.read.schema(PASS_ENVELOPE).parquet(topic.path)
-    notifications = pass_messages(evidence, "archive_url")
-    publish(notifications.join(sent, ["message_id", "pass_start"], "left_anti"), topic.path)
+    spark, key = verdicts.sparkSession, list(PASS_KEY)
+    for folder in (archive, notification_topic):
+        Folder(spark, folder).make()
+    if "license_plate" not in verdicts.columns:
+        verdicts = verdicts.withColumn("license_plate", F.lit(None).cast("string"))
+    tickets = verdicts.where("is_ticketed").drop("photo_id", "image_url")
+    fines = _with_addresses(attach_photos(tickets, photos), archive).dropna(subset="archive_url")
+    _store(fines.join(read_archive(spark, archive), key, "left_anti"), archive)
+
+    sent = decode(spark.read.schema(PASS_ENVELOPE).parquet(notification_topic), VERDICT)
+    unsent = fines.join(sent.select("pass_start", "record.*"), key, "left_anti")
+    publish(pass_messages(unsent, uuid.uuid4().hex, "archive_url"), notification_topic)
+
+
+def _with_addresses(tickets: DataFrame, archive: str) -> DataFrame:
+    """Photos are packed into Parquet files by radar; an address is ``<archive>#<radar>/<id>``."""
+    root = F.lit(Folder(tickets.sparkSession, archive).path)
+    address = F.format_string("%s#%s/%d", root, F.url_encode("radar_id"), "photo_id")
+    has_bytes = F.length("image_bytes") > 0
+    return materialise(tickets.withColumn("archive_url", F.when(has_bytes, address)))
+
+
+def _store(fines: DataFrame, archive: str, commit_id: str | None = None) -> None:
+    copies = fines.dropna(subset="archive_url").select(T.DataType.fromDDL(ARCHIVE_SCHEMA).names)
+    append_files(copies, archive, commit_id, partition_by=["radar_id"])
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -54,7 +114,7 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def fetch_photo(spark: SparkSession, archive_url: str) -> bytes:
-    """The bytes stored under an address that ``archive_evidence`` gave out."""
+    """The bytes stored under an address that a fine carries."""
     archive, _, entry = archive_url.rpartition("#")
     radar_id, _, photo_id = entry.partition("/")
     wanted = (F.col("radar_id") == unquote_plus(radar_id)) & (F.col("photo_id") == int(photo_id))

@@ -4,15 +4,13 @@ Each resumes from its checkpoint without losing or repeating a row, and any numb
 instance one per camera, may share an output.
 """
 
-from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import MILLISECOND, MINUTE, SECOND, shifted
-from kerbline.functions.plates import PLATE_PATTERN
-from kerbline.operators.inference import DEFAULT_BATCH_SIZE, ModelLoader
+from kerbline.functions.clock import MILLISECOND, MINUTE
+from kerbline.radar.evidence import PlateSource, notify_fines, with_evidence
 from kerbline.radar.passes import (
     FINED,
     NON_FINED,
@@ -32,9 +30,9 @@ from kerbline.sinks.topics import publish
 from kerbline.sources.dataset import SCHEMAS
 from kerbline.sources.literals import literal_table
 from kerbline.storage import Folder
-from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.job import StreamJob
+from kerbline.streaming.outputs import MicroBatch
 from kerbline.streaming.settings import StreamSettings
-from kerbline.vision.recognition import read_plates
 
 READINGS_TABLE = TableLayout(
     "message_id bigint, radar_id string, event_time timestamp, vehicle_id string, "
@@ -58,27 +56,8 @@ COUNTERS_TABLE = TableLayout("outcome string, passes bigint")
 
 UPLOAD_WAIT = 10 * MINUTE
 
-
-@dataclass(frozen=True)
-class PlateSource:
-    """Where the tickets' photos are stored and how their plates are read."""
-
-    photos: str
-    load_model: ModelLoader
-    pattern: str = PLATE_PATTERN
-    batch_size: int = DEFAULT_BATCH_SIZE
-
-
-def with_evidence(verdicts: DataFrame, source: PlateSource) -> DataFrame:
-    """Add ``image_url`` and ``license_plate`` to cached or stored verdicts.
-
-    Only tickets are given a photo and reach the model; the other verdicts get nulls.
-    """
-    routes = split_outcomes(verdicts)
-    tickets = attach_photos(routes[FINED], photos_during(routes[FINED], source.photos))
-    tickets = read_plates(tickets, source.load_model, source.pattern, source.batch_size)
-    tickets = tickets.drop("photo_id", "image_bytes")
-    return tickets.unionByName(routes[NON_FINED], allowMissingColumns=True)
+# An upload at the very end of a wait still counts, and watermarks move in steps of this size.
+_WATERMARK_STEP = MILLISECOND
 
 
 def run_speed_radar(
@@ -92,34 +71,37 @@ def run_speed_radar(
 ) -> StreamJob:
     """Publish a verdict for every pass of one camera, or of all, with photo and plate on tickets.
 
-    The numbers of fined and non-fined vehicles appear in the stream's progress as ``outcomes``.
+    Verdicts wait in the checkpointed state until the photo uploads have moved ``upload_wait`` past
+    them. The numbers of fined and non-fined vehicles appear in the stream's progress as
+    ``outcomes``.
     """
+
+    def send(batch: MicroBatch) -> None:
+        messages = pass_messages(with_evidence(batch.rows, plates), batch.commit_id)
+        publish(messages, output_topic, batch.commit_id)
+
     job = StreamJob(spark, "speed-radar", settings)
-    readings = streamed_readings(job, telemetry, radar_id)
-    return _publish_verdicts(job, readings, output_topic, plates, rules)
+    return job.run(_verdicts_after_photos(job, telemetry, plates, radar_id, rules), send)
 
 
-def run_low_latency_radar(
+def run_fine_notifications(
     spark: SparkSession,
     telemetry: str,
     output_topic: str,
     plates: PlateSource,
+    archive: str,
     settings: StreamSettings,
     radar_id: str | None = None,
     rules: Rules = Rules(),
 ) -> StreamJob:
-    """The speed radar without waiting: each verdict goes out as soon as its pass has closed.
+    """Publish each fine once, with its plate and the address of its archived photo."""
 
-    A reading that took longer than the gap to reach the broker is dropped, even if the job is
-    catching up and could still use it, so a replay judges the same readings as a live run. The
-    stream's progress counts them as ``overdue``. Published verdicts are never revised.
-    """
-    eager = replace(settings, lateness=timedelta(), trigger_interval=SECOND)
-    job = StreamJob(spark, "low-latency-radar", eager)
-    overdue = F.col("arrival_time") > shifted("event_time", rules.gap)
-    readings = streamed_readings(job, telemetry, radar_id)
-    timely = readings.observe("overdue", F.count_if(overdue).alias("readings")).where(~overdue)
-    return _publish_verdicts(job, timely, output_topic, plates, rules)
+    def notify(batch: MicroBatch) -> None:
+        notify_fines(batch.rows, plates, archive, output_topic, batch.commit_id)
+
+    job = StreamJob(spark, "fine-notifications", settings)
+    verdicts = _verdicts_after_photos(job, telemetry, plates, radar_id, rules)
+    return job.run(verdicts.where("is_ticketed"), notify)
 
 
 def run_radar_to_warehouse(
@@ -139,8 +121,7 @@ def run_radar_to_warehouse(
         table.append(rows.select(table.schema.names), batch.commit_id)
 
     job = StreamJob(spark, "radar-to-warehouse", settings)
-    verdicts = judge(streamed_readings(job, telemetry, radar_id), rules)
-    return job.run(count_outcomes(verdicts), append)
+    return job.run(_verdicts_after_photos(job, telemetry, plates, radar_id, rules), append)
 
 
 def run_decode_telemetry(
@@ -158,8 +139,10 @@ def run_decode_telemetry(
 
 def run_quarantine(spark: SparkSession, telemetry: str, settings: StreamSettings) -> StreamJob:
     """Keep every invalid telemetry message in the settings' quarantine, for repair and replay."""
+    if not settings.quarantine:
+        raise ValueError("the settings name no quarantine folder")
     job = StreamJob(spark, "quarantine-telemetry", settings)
-    return job.quarantine(job.source(telemetry, TELEMETRY.envelope), TELEMETRY).start()
+    return job.run(job.deliveries(telemetry, TELEMETRY, F.col("reason").isNotNull()), job.accepted)
 
 
 def run_vehicle_passes(
@@ -229,31 +212,25 @@ def run_photo_matching(
     received.make()
     job = StreamJob(spark, "match-photos", settings)
     tickets = judge(streamed_readings(job, telemetry), rules).where("is_ticketed")
-    photos = job.source(photo_uploads, SCHEMAS["vehicle_photos"])
-    # An upload at the very end of the wait still counts, and watermarks move in milliseconds.
-    photos = job.timed(photos, "uploaded_at", upload_wait + MILLISECOND)
+    job.wait_for(
+        photo_uploads,
+        SCHEMAS["vehicle_photos"],
+        "uploaded_at",
+        upload_wait + _WATERMARK_STEP,
+        keep=lambda uploads: store_photos(uploads.rows, received.path, uploads.commit_id),
+    )
 
     def match(batch: MicroBatch) -> None:
-        uploads, due = (
-            batch.rows.where(F.col(kind).isNotNull()).select(f"{kind}.*")
-            for kind in ("photo", "ticket")
-        )
-        if not uploads.isEmpty():
-            store_photos(uploads, received.path, batch.commit_id)
-        if not due.isEmpty():
-            matched = attach_photos(due, photos_during(due, received.path), upload_wait)
-            table.append(matched.select(table.schema.names), batch.commit_id)
-
-    both = tickets.select(F.struct("*").alias("ticket")).unionByName(
-        photos.select(F.struct("*").alias("photo")), allowMissingColumns=True
-    )
-    return job.run(both, match)
+        matched = attach_photos(batch.rows, photos_during(batch.rows, received.path), upload_wait)
+        table.append(matched.select(table.schema.names), batch.commit_id)
 
+    return job.run(tickets, match)
 
-def _publish_verdicts(
-    job: StreamJob, readings: DataFrame, topic: str, plates: PlateSource, rules: Rules
-) -> StreamJob:
-    def send(batch: MicroBatch) -> None:
-        publish(pass_messages(with_evidence(batch.rows, plates)), topic, batch.commit_id)
 
-    return job.run(count_outcomes(judge(readings, rules)), send)
+def _verdicts_after_photos(
+    job: StreamJob, telemetry: str, plates: PlateSource, radar_id: str | None, rules: Rules
+) -> DataFrame:
+    """Verdicts, held back by the stream of uploads. Of that, only the times of capture are read."""
+    wait = (plates.upload_wait or timedelta()) + _WATERMARK_STEP
+    job.wait_for(plates.photos, "captured_at timestamp, capture_date date", "captured_at", wait)
+    return count_outcomes(judge(streamed_readings(job, telemetry, radar_id), rules))

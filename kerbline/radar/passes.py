@@ -28,9 +28,9 @@ class Rules:
     limit: float = 40.0
 
 
-def speed_measures() -> Measures:
+def speed_measures(speed: Column | None = None) -> Measures:
     """Sums for a mean that does not depend on the order of the readings, as no fine should."""
-    coarse, rest = summable_parts(F.col("speed"))
+    coarse, rest = summable_parts(F.col("speed") if speed is None else speed)
     parts = {"readings": F.lit(1), "coarse_speeds": coarse, "rest_of_speeds": rest}
     return {name: Measure(F.sum, part) for name, part in parts.items()}
 

@@ -1,5 +1,6 @@
 """Finding each ticket's photo in the photo store."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,10 +8,14 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import MINUTE, shifted, utc_date
 from kerbline.operators.joins import join_points_to_intervals
-from kerbline.radar.passes import PASS_KEY, VEHICLE_AT_RADAR
+from kerbline.plans.scratch import materialise
+from kerbline.radar.passes import VEHICLE_AT_RADAR
+from kerbline.radar.photo_files import images_of, read_image_files
 from kerbline.sinks.files import append_files
 from kerbline.sources.dataset import SCHEMAS
 
+_STORE_SCHEMA = f"{SCHEMAS['vehicle_photos']}, capture_date date"
+
 # Most passes fit in one tile, and a tile holds at most a handful of one vehicle's passes.
 _TILE = 2 * MINUTE
 
@@ -19,7 +24,9 @@ def photos_of_passes(
     passes: DataFrame, photos: DataFrame, how: str, condition: Column | None = None
 ) -> DataFrame:
     """Join passes to the details, not the bytes, of the photos captured during them."""
-    details = photos.select(*VEHICLE_AT_RADAR, "photo_id", "captured_at", "uploaded_at")
+    details = photos.select(
+        *VEHICLE_AT_RADAR, "photo_id", "captured_at", "uploaded_at", "image_url"
+    )
     bounds = ("pass_start", "pass_end")
     return join_points_to_intervals(
         passes, details, VEHICLE_AT_RADAR, bounds, "captured_at", _TILE, how, condition
@@ -27,25 +34,38 @@ def photos_of_passes(
 
 
 def attach_photos(
-    tickets: DataFrame, photos: DataFrame, upload_wait: timedelta | None = None
+    tickets: DataFrame,
+    photos: DataFrame,
+    upload_wait: timedelta | None = None,
+    examine: Callable[[DataFrame], DataFrame] = lambda images: images,
+    image_folder: str | None = None,
 ) -> DataFrame:
     """Add ``photo_id``, ``image_url`` and ``image_bytes`` of the first photo of each ticket's pass.
 
     Every ticket stays, exactly once; without a photo the three are null. With ``upload_wait``,
-    photos uploaded longer than that after the end of the pass do not count. The photo is chosen
-    before its bytes are fetched, so images pass through one join and no aggregation.
+    photos uploaded longer than that after the end of the pass do not count. The bytes come from
+    the photos' own rows, or from the files in an ``image_folder``, of which each photo has one.
+
+    Photos are chosen by their details. Only the chosen images go through ``examine``, in the tasks
+    that read them, and only the columns that it returns are joined to the tickets.
     """
     in_time = None
     if upload_wait is not None:
         in_time = F.col("uploaded_at") <= shifted("pass_end", upload_wait)
-    candidate = F.when(F.col("photo_id").isNotNull(), F.struct("captured_at", "photo_id"))
-    details = [F.any_value(name).alias(name) for name in tickets.columns if name not in PASS_KEY]
-    chosen = (
+    has_photo = F.col("photo_id").isNotNull()
+    candidate = F.when(has_photo, F.struct("captured_at", "photo_id", "image_url"))
+    chosen = materialise(
         photos_of_passes(tickets, photos, "left", in_time)
-        .groupBy(*PASS_KEY)
-        .agg(*details, F.min(candidate)["photo_id"].alias("photo_id"))
+        .groupBy(tickets.columns)
+        .agg(F.min(candidate).alias("photo"))
+        .select(*tickets.columns, "photo.photo_id", "photo.image_url")
     )
-    return chosen.join(photos.select("photo_id", "image_url", "image_bytes"), "photo_id", "left")
+    found = chosen.where(has_photo)
+    if image_folder is not None:
+        photos = read_image_files(tickets.sparkSession, image_folder, found)
+    examined = examine(images_of(found, photos.select("photo_id", "image_bytes")))
+    without = chosen.where(~has_photo)
+    return found.join(examined, "photo_id", "left").unionByName(without, allowMissingColumns=True)
 
 
 def store_photos(photos: DataFrame, store: str, commit_id: str | None = None) -> None:
@@ -55,16 +75,18 @@ def store_photos(photos: DataFrame, store: str, commit_id: str | None = None) ->
 
 
 def photos_during(passes: DataFrame, store: str) -> DataFrame:
-    """Read only the time that a micro-batch's passes cover from a photo store.
+    """Read only the time and the range of cameras that a micro-batch's passes cover from a store.
 
     Scans skip files by their statistics, and whole folders if the store has ``capture_date`` ones.
     """
-    bounds = passes.agg(F.unix_micros(F.min("pass_start")), F.unix_micros(F.max("pass_end")))
-    start, end = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds.first())
-    schema, day = f"{SCHEMAS['vehicle_photos']}, capture_date date", F.col("capture_date")
+    times = F.unix_micros(F.min("pass_start")), F.unix_micros(F.max("pass_end"))
+    *bounds, first, last = passes.agg(*times, F.min("radar_id"), F.max("radar_id")).first()
+    start, end = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds)
+    radar, day = F.col("radar_id"), F.col("capture_date")
     return (
-        passes.sparkSession.read.schema(schema)
+        passes.sparkSession.read.schema(_STORE_SCHEMA)
         .parquet(store)
+        .where(radar == first if first == last else radar.between(first, last))
         .where(day.isNull() | day.between(utc_date(start), utc_date(end)))
         .where(F.col("captured_at").between(start, end))
     )

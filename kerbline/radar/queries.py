@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.rows import union_all
 from kerbline.plans.scratch import scratch_path
-from kerbline.radar import evidence, jobs
+from kerbline.radar import evidence, jobs, repair
+from kerbline.radar.low_latency import run_low_latency_radar
 from kerbline.radar.passes import PASS_KEY, judge, split_outcomes
 from kerbline.radar.photos import attach_photos
-from kerbline.radar.readings import TELEMETRY, load_readings, with_lat_lon
+from kerbline.radar.readings import TELEMETRY, load_readings, stored_readings, with_lat_lon
 from kerbline.radar.verdicts import (
     PASS_ENVELOPE,
     ROUTED_ENVELOPE,
@@ -19,7 +20,7 @@ from kerbline.radar.verdicts import (
 )
 from kerbline.sinks.tables import scratch_table
 from kerbline.sources.dataset import read_table, table_path
-from kerbline.sources.messages import decode
+from kerbline.sources.messages import MessageFormat, decode
 from kerbline.streaming.job import StreamJob
 from kerbline.streaming.settings import replay_settings
 from kerbline.vision.glyphs import glyph_recogniser
@@ -33,7 +34,26 @@ def speed_radar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_radar_low_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts published when the radar does not wait for late readings."""
-    return _published_by(jobs.run_low_latency_radar, spark, data_dir)
+    return _published_by(run_low_latency_radar, spark, data_dir)
+
+
+def fine_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published fine with its plate, its archive address and the digest of what lies there."""
+    topic, archive = scratch_path(spark, "topic"), scratch_path(spark, "archive")
+    plates, settings = _plate_source(spark, data_dir), replay_settings(spark, quarantine=True)
+    jobs.run_fine_notifications(spark, _telemetry(data_dir), topic, plates, archive, settings)
+    fine = MessageFormat.from_ddl(
+        "radar_id string, vehicle_id string, avg_speed double, photo_id bigint, "
+        "license_plate string, archive_url string"
+    )
+    fines = decode(spark.read.schema(PASS_ENVELOPE).parquet(topic), fine)
+    digest = F.sha2("image_bytes", 256).alias("sha256")
+    copies = evidence.read_archive(spark, archive).select("archive_url", digest)
+    return (
+        fines.select("pass_start", "record.*")
+        .join(copies, "archive_url", "left")
+        .select(*PASS_KEY, "avg_speed", "photo_id", "license_plate", "archive_url", "sha256")
+    )
 
 
 def radar_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +84,19 @@ def quarantine_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("message_id", "radar_id", "reason", size.alias("payload_bytes"))
 
 
+def repair_quarantined_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarantined message and, if it could be mended, its reading and the pass it joins."""
+    settings, replay = replay_settings(spark, quarantine=True), scratch_path(spark, "topic")
+    jobs.run_quarantine(spark, _telemetry(data_dir), settings)
+    repair.replay_mended(spark, settings.quarantine, replay)
+    read = spark.read.schema(TELEMETRY.envelope).parquet
+    repaired = repair.repaired_passes(load_readings(spark, data_dir), stored_readings(read(replay)))
+    envelope = ["message_id", "radar_id", "event_time"]
+    found = ["repaired", "vehicle_id", "speed", "lat", "lon", "pass_start", "avg_speed"]
+    outcomes = read(settings.quarantine).join(repaired, envelope, "left")
+    return outcomes.select(*envelope, *found).fillna(False, "repaired")
+
+
 def vehicle_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pass in the telemetry stream with its speeds in order."""
     table = scratch_table(spark, "passes", jobs.PASSES_TABLE)
@@ -121,11 +154,12 @@ def publish_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def external_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets with the plates that a caller's model, here the folder's own, reads from photos."""
     tickets = judge(load_readings(spark, data_dir)).where("is_ticketed")
-    with_photos = attach_photos(
+    load_model = _plate_source(spark, data_dir).load_model
+    with_plates = attach_photos(
         tickets.select(*PASS_KEY, "pass_end", "avg_speed"),
         read_table(spark, data_dir, "vehicle_photos"),
+        examine=lambda images: read_plates(images, load_model).drop("image_bytes"),
     )
-    with_plates = read_plates(with_photos, _plate_source(spark, data_dir).load_model)
     return with_plates.select(*PASS_KEY, "avg_speed", "photo_id", "image_url", "license_plate")
 
 
@@ -146,9 +180,9 @@ def _telemetry(data_dir: str) -> str:
     return table_path(data_dir, "telemetry_messages")
 
 
-def _plate_source(spark: SparkSession, data_dir: str) -> jobs.PlateSource:
+def _plate_source(spark: SparkSession, data_dir: str) -> evidence.PlateSource:
     model = glyph_recogniser(read_table(spark, data_dir, "glyph_model"))
-    return jobs.PlateSource(table_path(data_dir, "vehicle_photos"), model)
+    return evidence.PlateSource(table_path(data_dir, "vehicle_photos"), model, upload_wait=None)
 
 
 def _published_by(run: Callable[..., StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,12 +40,12 @@ def stored_readings(messages: DataFrame) -> DataFrame:
     return without_redeliveries(with_lat_lon(records, "location"))
 
 
-def streamed_readings(job: StreamJob, topic: str, radar_id: str | None = None) -> DataFrame:
-    """The same readings as a watermarked stream, from one camera or from all."""
-    messages = job.source(topic, TELEMETRY.envelope)
-    if radar_id is not None:
-        messages = messages.where(F.col("radar_id") == radar_id)
-    return with_lat_lon(job.records(messages, TELEMETRY), "location")
+def streamed_readings(
+    job: StreamJob, topic: str, radar_id: str | None = None, time: str = "event_time"
+) -> DataFrame:
+    """The same readings as a stream whose watermark follows ``time``, from one camera or all."""
+    only = None if radar_id is None else F.col("radar_id") == radar_id
+    return with_lat_lon(job.records(topic, TELEMETRY, only, time), "location")
 
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from kerbline.functions.sql import plate_in
 from kerbline.sources.sql import json_boolean, json_number, json_objects, json_string
 from kerbline.vision.sql import PHOTO_TEXTS
 
-READINGS = f"""
-telemetry AS MATERIALIZED (
+
+def _checked(messages: str) -> str:
+    return f"""(
     SELECT *, {json_string("vehicle_id")} AS vehicle_id, {json_number("speed")} AS speed,
            {json_number("location[0]")} AS lat, {json_number("location[1]")} AS lon,
            CASE WHEN coalesce(octet_length(payload), 0) = 0 THEN 'empty'
@@ -15,7 +16,11 @@ telemetry AS MATERIALIZED (
                 WHEN speed IS NULL THEN 'bad_speed'
                 WHEN lat IS NULL OR lon IS NULL OR json_array_length(doc, '$.location') <> 2
                 THEN 'bad_location' END AS reason
-    FROM {json_objects("telemetry_messages")}),
+    FROM {json_objects(messages)})"""
+
+
+READINGS = f"""
+telemetry AS MATERIALIZED {_checked("telemetry_messages")},
 readings AS (SELECT * EXCLUDE (payload, doc, reason) FROM telemetry WHERE reason IS NULL)"""
 
 ISSUED_VERDICTS = f"""
@@ -71,13 +76,17 @@ def _with_photos(condition: str = "true") -> str:
                                ORDER BY f.captured_at, f.photo_id) = 1)"""
 
 
-_JUDGED = f"""{PHOTO_TEXTS},
+def _judged(photo_condition: str) -> str:
+    return f"""{PHOTO_TEXTS},
 judged AS (
     SELECT *, {plate_in("texts")} AS license_plate
-    FROM {_with_photos()} LEFT JOIN photo_texts USING (photo_id)
+    FROM {_with_photos(photo_condition)} LEFT JOIN photo_texts USING (photo_id)
     UNION ALL BY NAME
     SELECT * FROM passes WHERE NOT is_ticketed)"""
 
+
+_JUDGED = _judged("true")
+
 _PUBLISHED = """
 SELECT radar_id, vehicle_id, pass_start, pass_end, avg_speed, lat, lon, is_ticketed,
        license_plate, image_url
@@ -86,7 +95,69 @@ FROM judged"""
 PUBLISHED_VERDICTS = f"WITH {PASSES}, {_JUDGED} {_PUBLISHED}"
 
 TIMELY_VERDICTS = f"""
-WITH {READINGS}, passes AS {passes_of(TIMELY_READINGS)}, {_JUDGED} {_PUBLISHED}
+WITH {READINGS},
+arrivals AS (
+    SELECT *, epoch_us(arrival_time) AS came, greatest(came - epoch_us(event_time), 0) AS delay,
+           delay < 15000000 AS timely, came + greatest(14999999 - delay, 1) AS held_until
+    FROM readings),
+numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY radar_id, vehicle_id ORDER BY came, message_id) AS burst
+    FROM (SELECT *, if(came <= max(held_until) OVER (
+                        PARTITION BY radar_id, vehicle_id ORDER BY came, message_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0, 1) AS opens
+          FROM arrivals)),
+counted AS (
+    FROM numbered
+    QUALIFY event_time + INTERVAL 15 SECOND
+          > min(event_time) FILTER (timely) OVER (PARTITION BY radar_id, vehicle_id, burst)),
+bursts AS (
+    SELECT radar_id, vehicle_id, min(event_time) AS pass_start, max(event_time) AS last_time,
+           last_time + INTERVAL 15 SECOND AS pass_end, avg(speed) AS avg_speed,
+           last(lat ORDER BY event_time, message_id) AS lat,
+           last(lon ORDER BY event_time, message_id) AS lon, avg_speed > 40 AS is_ticketed,
+           max(held_until) FILTER (timely) AS closed_at
+    FROM counted GROUP BY radar_id, vehicle_id, burst),
+passes AS (
+    FROM bursts WINDOW own AS (PARTITION BY radar_id, vehicle_id ORDER BY closed_at)
+    QUALIFY (closed_at - lag(closed_at) OVER own <= 15000000
+             AND last_time < lag(pass_end) OVER own) IS NOT TRUE),
+{_judged("f.uploaded_at <= p.pass_end")} {_PUBLISHED}
+"""
+
+# The archive's addresses depend on where it lies, so they are not stated here.
+NOTIFIED_FINES = f"""
+WITH {PASSES}, {_JUDGED}
+SELECT radar_id, vehicle_id, pass_start, avg_speed, photo_id, license_plate,
+       CASE WHEN octet_length(image_bytes) > 0 THEN sha256(image_bytes) END AS sha256
+FROM judged WHERE is_ticketed
+"""
+
+
+def _named_alike(name: str) -> str:
+    alike = f"[k FOR k IN json_keys(doc) IF lower(k) = '{name}' AND strlen(k) = length(k)]"
+    key = f"if(len({alike}) = 1, {alike}[1], '{name}')"
+    return f"'{name}', json_extract(doc, '$.' || {key})"
+
+
+REPAIRED_TELEMETRY = f"""
+WITH {READINGS},
+requoted AS (
+    SELECT message_id, radar_id, event_time, arrival_time,
+           encode(if(contains(raw, '"'), raw, replace(raw, '''', '"'))) AS payload
+    FROM (SELECT *, try(decode(payload)) AS raw FROM telemetry WHERE reason IS NOT NULL)),
+mended AS (
+    SELECT message_id, radar_id, event_time, arrival_time,
+           encode(json_object({_named_alike("vehicle_id")}, {_named_alike("speed")},
+                              {_named_alike("location")})::VARCHAR) AS payload
+    FROM {json_objects("requoted")}),
+repaired AS (
+    SELECT * EXCLUDE (payload, doc, reason) FROM {_checked("mended")} WHERE reason IS NULL),
+passes AS {passes_of("(FROM readings UNION ALL BY NAME FROM repaired)")}
+SELECT message_id, q.radar_id, q.event_time, r.speed IS NOT NULL AS repaired, r.vehicle_id, r.speed,
+       r.lat, r.lon, pass_start, avg_speed
+FROM requoted q LEFT JOIN repaired r USING (message_id)
+LEFT JOIN passes p ON p.radar_id = r.radar_id AND p.vehicle_id = r.vehicle_id
+                  AND r.event_time BETWEEN pass_start AND last_time
 """
 
 WAREHOUSE_AFTER_RADAR = f"""

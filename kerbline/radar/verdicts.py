@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from kerbline.functions.json import json_payload
 from kerbline.functions.numbers import finite_or_null, is_finite, is_finite_pair
 from kerbline.plans.scratch import materialise
-from kerbline.radar.passes import PASS_KEY, split_outcomes
+from kerbline.radar.passes import split_outcomes
 from kerbline.sinks.topics import publish
 from kerbline.sources.messages import ENVELOPE, Field, MessageFormat, is_not_empty
 
@@ -46,15 +46,15 @@ def verdict_payload(coordinates: Column, *extra_fields: str) -> Column:
     )
 
 
-def pass_messages(verdicts: DataFrame, *extra_fields: str) -> DataFrame:
-    """Messages for judged passes. The id derives from the pass, so it survives recomputation."""
-    return verdicts.select(
-        F.xxhash64(*PASS_KEY).alias("message_id"),
-        "event_time",
-        verdict_payload(F.array("lat", "lon"), *extra_fields).alias("payload"),
-        "pass_start",
-        "pass_end",
-    )
+def pass_messages(verdicts: DataFrame, issue: str, *extra_fields: str) -> DataFrame:
+    """Messages for judged passes, as part of the publication named ``issue``.
+
+    The id derives from that name, the pass and the payload. So a retry repeats it, while a verdict
+    that is corrected or issued again is never taken for a copy of the earlier one.
+    """
+    payload = verdict_payload(F.array("lat", "lon"), *extra_fields).alias("payload")
+    messages = verdicts.select("event_time", payload, "pass_start", "pass_end")
+    return messages.withColumn("message_id", F.xxhash64(F.lit(issue), "pass_start", "payload"))
 
 
 def publish_stored_verdicts(history: DataFrame, topic: str, batch_name: str) -> None:

@@ -16,10 +16,10 @@ from kerbline.plans.scratch import materialise
 from kerbline.sensors.totals import FIXED_SIZE, TEMPERATURE, TOTALS_TABLE
 from kerbline.sinks.tables import Table, TableLayout
 from kerbline.sources.literals import literal_table
-from kerbline.sources.messages import decode, valid_records
 from kerbline.streaming.carryover import Carryover
 from kerbline.streaming.event_clock import END_OF_TIME
-from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.job import StreamJob
+from kerbline.streaming.outputs import MicroBatch
 from kerbline.streaming.settings import StreamSettings
 
 DROPPED_TABLE = TableLayout(
@@ -49,7 +49,7 @@ def run_closing_totals(
     job = StreamJob(spark, "closing-totals", settings)
     open_windows = Carryover(job, "open-windows", _OPEN_WINDOWS)
     own_window = slot("event_time", size)
-    clock_window = slot(shifted("event_time", -settings.lateness), size)
+    clock_window = slot(shifted("event_time", -(settings.lateness or timedelta())), size)
     window_start = slot_start(F.col("window"), size)
 
     def settle(batch: MicroBatch) -> None:
@@ -77,11 +77,8 @@ def run_closing_totals(
         barrier = literal_table(spark, [(first_open, -END_OF_TIME, None, None)], _OPEN_WINDOWS)
         open_windows.save(batch, summed.where(F.col("window") >= first_open).unionByName(barrier))
 
-    messages = job.source(topic, TEMPERATURE.envelope)
-    if settings.quarantine and not settings.strict:
-        job.quarantine(messages, TEMPERATURE)
-    readings = valid_records(decode(job.first_deliveries(messages), TEMPERATURE), settings.strict)
-    return job.run(job.clock.with_ticks(readings, "event_time"), settle)
+    messages = job.clock.with_ticks(job.deliveries(topic, TEMPERATURE), "event_time")
+    return job.run(messages, lambda batch: settle(job.accepted(batch)))
 
 
 def kept_and_dropped(totals: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def watermark_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-second totals with no lateness allowed, and how many readings each window lost."""
     kept = scratch_table(spark, "totals", totals.TOTALS_TABLE)
     dropped = scratch_table(spark, "dropped", late_data.DROPPED_TABLE)
-    settings = replace(replay_settings(spark), lateness=timedelta())
+    # Stored files need not be in order of arrival, which only a single batch can make up for.
+    settings = replace(replay_settings(spark), lateness=timedelta(), bytes_per_batch=None)
     late_data.run_closing_totals(spark, _topic(data_dir), kept.name, dropped.name, settings)
     return late_data.kept_and_dropped(kept.read(), dropped.read())
 

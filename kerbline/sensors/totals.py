@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbline.functions.clock import MINUTE, SECOND
+from kerbline.functions.clock import MINUTE, SECOND, STREAM_TIME
 from kerbline.operators.windows import sliding_window, tumbling_window
 from kerbline.radar.readings import streamed_readings
-from kerbline.sinks.console import print_rows
+from kerbline.sinks.console import PAGE_ROWS, print_rows
 from kerbline.sinks.tables import Table, TableLayout
 from kerbline.sources.dataset import SCHEMAS
 from kerbline.sources.messages import (
@@ -20,7 +20,8 @@ from kerbline.sources.messages import (
     valid_records,
     without_redeliveries,
 )
-from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.job import StreamJob
+from kerbline.streaming.outputs import MicroBatch
 from kerbline.streaming.settings import StreamSettings
 
 TEMPERATURE = MessageFormat([Field("temp", T.LongType())], SCHEMAS["temperature_messages"])
@@ -46,7 +47,7 @@ def stored_temperatures(messages: DataFrame) -> DataFrame:
 
 
 def streamed_temperatures(job: StreamJob, topic: str) -> DataFrame:
-    return job.records(job.source(topic, TEMPERATURE.envelope), TEMPERATURE)
+    return job.records(topic, TEMPERATURE)
 
 
 def window_totals(
@@ -66,25 +67,33 @@ def window_totals(
 def run_temperature_totals(
     spark: SparkSession,
     topic: str,
-    table_name: str,
+    table_name: str | None,
     settings: StreamSettings,
     size: timedelta = FIXED_SIZE,
     period: timedelta | None = None,
     per_sensor: bool = False,
+    console_rows: int | None = PAGE_ROWS,
 ) -> StreamJob:
-    """Append each window's total once it has closed, and print it to the console.
+    """Print each window's total once it has closed, and append it to a table if one is named.
 
     The table must exist as a ``TOTALS_TABLE``, or as a ``SENSOR_TOTALS_TABLE`` for ``per_sensor``.
+    The console then shows the newest ``console_rows`` of each micro-batch; without a table, or for
+    None, it shows them all. The stream's progress counts the totals lost to ``overflow``.
     """
-    table = Table(spark, table_name, SENSOR_TOTALS_TABLE if per_sensor else TOTALS_TABLE)
+    layout = SENSOR_TOTALS_TABLE if per_sensor else TOTALS_TABLE
+    table = table_name and Table(spark, table_name, layout)
 
     def emit(batch: MicroBatch) -> None:
-        table.append(batch.rows, batch.commit_id)
-        print_rows(batch.rows.orderBy(F.desc("window_start")), f"Totals of batch {batch.number}")
+        if table:
+            table.append(batch.rows, batch.commit_id)
+        newest_first = batch.rows.orderBy(F.desc("window_start"))
+        print_rows(newest_first, f"Totals of batch {batch.number}", console_rows if table else None)
 
     job = StreamJob(spark, "temperature-totals", settings)
     keys = ["sensor_id"] if per_sensor else []
-    return job.run(window_totals(streamed_temperatures(job, topic), size, period, keys), emit)
+    totals = window_totals(streamed_temperatures(job, topic), size, period, keys)
+    overflows = F.count_if(F.col("total").isNull()).alias("windows")
+    return job.run(totals.observe("overflow", overflows), emit)
 
 
 def run_road_conditions(
@@ -102,8 +111,8 @@ def run_road_conditions(
     """
     table = Table(spark, table_name, CONDITIONS_TABLE)
     job = StreamJob(spark, "road-conditions", settings)
-    speeds = streamed_readings(job, telemetry).select("event_time", "speed")
-    temps = streamed_temperatures(job, temperatures).select("event_time", "temp")
+    speeds = streamed_readings(job, telemetry).select(STREAM_TIME, "speed")
+    temps = streamed_temperatures(job, temperatures).select(STREAM_TIME, "temp")
     means = [
         F.count("speed").alias("speed_readings"),
         F.avg("speed").alias("mean_speed"),

@@ -5,8 +5,16 @@ from pyspark.sql import DataFrame
 PAGE_ROWS = 20
 
 
-def print_rows(rows: DataFrame, title: str, page_rows: int = PAGE_ROWS) -> DataFrame:
-    """Print the first page of a result or of a stream's micro-batch, and pass all of it on."""
+def print_rows(rows: DataFrame, title: str, console_rows: int | None = PAGE_ROWS) -> DataFrame:
+    """Print the first rows of a result or of a stream's micro-batch, and pass all of it on.
+
+    With ``console_rows`` None, every row is printed; they are fetched one partition at a time.
+    """
     print(title)
-    rows.show(page_rows, truncate=False)
+    if console_rows is not None:
+        rows.show(console_rows, truncate=False)
+        return rows
+    print(*rows.columns, sep="\t")
+    for row in rows.select(*(rows[name].cast("string") for name in rows.columns)).toLocalIterator():
+        print(*("NULL" if value is None else value for value in row), sep="\t")
     return rows

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -20,6 +20,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Written into a staged rewrite once it is complete; holds the name of its receipt.
 _READY = "_READY"
 
+# Lists the partitions that a staged rewrite replaces even if it has no rows for them.
+_SCOPE = "_SCOPE"
+
 
 class TableError(ValueError):
     """The table is missing or is not the one that the job declares."""
@@ -36,8 +39,8 @@ class TableLayout:
 class Table:
     """An existing Parquet table. Opening one never creates it.
 
-    Any number of jobs may append at the same time. Only one at a time may replace or merge, and
-    nothing may append meanwhile to the partitions that it rewrites.
+    Any number of jobs may append at the same time. Only one at a time may replace partitions,
+    and nothing may append to those meanwhile.
     """
 
     def __init__(self, spark: SparkSession, name: str, layout: TableLayout):
@@ -53,6 +56,7 @@ class Table:
         if layout.partition_by and self.partition_by != [layout.partition_by]:
             raise TableError(f"table {name} is not partitioned by {layout.partition_by}")
         self._folder = Folder(spark, details["location"])
+        self.staging = self._folder.child(STAGED)
 
     def read(self) -> DataFrame:
         """The current rows. Folder names cannot tell null from empty text; both read as empty."""
@@ -74,27 +78,28 @@ class Table:
         ordered = rows.select(self.schema.names)
         append_files(ordered, self._folder.path, commit_id, self.partition_by, self._announce)
 
-    def replace_partitions(self, rows: DataFrame, commit_id: str | None = None) -> list:
-        """Make the rows the whole content of the partitions they fall into, and return those.
+    def replace_partitions(
+        self, rows: DataFrame, commit_id: str | None = None, also: Sequence = ()
+    ) -> None:
+        """Make the rows the whole content of the partitions they fall into, and ``also`` of others.
 
         The rows may derive from the table itself. A complete copy of them is staged first, so
         ``recover`` can finish a rewrite that was stopped between dropping old files and adding new.
         """
         self._require_columns(rows, "the input")
         receipt = receipt_name(commit_id or uuid.uuid4().hex)
-        staged = OwnFolder(self._folder.child(STAGED), "rewrite")
+        staged = OwnFolder(self.staging, "rewrite")
         rows.write.parquet(staged.path)
+        staged.write_text(_SCOPE, json.dumps(list(also), default=str))
         staged.write_text(_READY, receipt)
-        replaced = self._apply(staged, receipt)
+        self._apply(staged, receipt)
         staged.remove()
-        return replaced
 
     def replace_all(self, rows: DataFrame, scope: Column | None = None) -> None:
         """Make the rows the whole content of the table, or of the partitions within ``scope``."""
         self.recover()
         earlier = self.partitions_of(self.read() if scope is None else self.read().where(scope))
-        for value in set(earlier) - set(self.replace_partitions(rows)):
-            self._clear(value)
+        self.replace_partitions(rows, also=earlier)
 
     def merge(
         self,
@@ -107,11 +112,14 @@ class Table:
         Repeating a ``commit_id`` changes nothing, so ``resolve`` may add up counters.
         """
         self.recover()
-        if commit_id and self._folder.child(RECEIPTS).has(receipt_name(commit_id)):
+        if commit_id and self.has_committed(commit_id):
             return
         if touched := self.partitions_of(changes):
             self.replace_partitions(resolve(self.read_partitions(touched), changes), commit_id)
 
+    def has_committed(self, commit_id: str) -> bool:
+        return self._folder.child(RECEIPTS).has(receipt_name(commit_id))
+
     def recover(self) -> None:
         """Finish a rewrite that was stopped midway. Call this before planning another."""
         for staged, receipt in self._unfinished_rewrites():
@@ -124,22 +132,24 @@ class Table:
         return self.partition_by[0]
 
     def _unfinished_rewrites(self) -> Iterator[tuple[Folder, str]]:
-        staging = self._folder.child(STAGED)
-        for marker in staging.names(f"rewrite-*/{_READY}"):
-            receipt = staging.read_text(marker)
+        for marker in self.staging.names(f"rewrite-*/{_READY}"):
+            receipt = self.staging.read_text(marker)
             if not self._folder.child(RECEIPTS).has(receipt):
-                yield staging.child(marker.partition("/")[0]), receipt
+                yield self.staging.child(marker.partition("/")[0]), receipt
 
     def _read_staged(self, staged: Folder) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(staged.path)
 
-    def _apply(self, staged: Folder, receipt: str) -> list:
+    def _apply(self, staged: Folder, receipt: str) -> None:
         rows = self._read_staged(staged)
         partitions = self.partitions_of(rows)
         self._register([value] for value in partitions)
         write_partitions(rows, self._folder.path, self.partition_by, replace=True)
+        filled = set(map(_quoted, partitions))
+        for value in json.loads(staged.read_text(_SCOPE)):
+            if _quoted(value) not in filled:
+                self._clear(value)
         self._folder.child(RECEIPTS).write_text(receipt, "")
-        return partitions
 
     def _clear(self, partition) -> None:
         blanks = ", ".join(["null"] * (len(self.schema) - 1))

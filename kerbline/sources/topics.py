@@ -1,12 +1,21 @@
 """Topics and other growing folders of Parquet files, read as streams."""
 
+from datetime import timedelta
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbline.functions.clock import MICROSECOND, MILLISECOND
 from kerbline.storage import Folder
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the files of a folder as they appear, oldest first. A single file works too."""
     source = Folder(spark, path)
@@ -18,4 +27,20 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(pattern)
+
+
+def greatest_lateness(spark: SparkSession, path: str, time: str) -> timedelta:
+    """A lateness under which a stream of these files loses no row, however they are batched.
+
+    Only the time column is read, and it is reduced to two numbers for each file.
+    """
+    rows, instant = spark.read.schema(f"{time} timestamp").parquet(path), F.unix_micros(time)
+    written = F.unix_millis("_metadata.file_modification_time")
+    files = rows.where(instant.isNotNull()).groupBy(written).agg(F.min(instant), F.max(instant))
+    spans = sorted(files.collect())
+    newest = accumulate((last for _, _, last in spans), max)
+    lag = max((seen - first for (_, first, _), seen in zip(spans, newest)), default=0)
+    return lag * MICROSECOND + MILLISECOND

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from kerbline.sources.literals import literal_table
 from kerbline.storage import Folder, OwnFolder
-from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.streaming.job import StreamJob
+from kerbline.streaming.outputs import MicroBatch
 
 
 class Carryover:

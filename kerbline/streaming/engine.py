@@ -1,15 +1,16 @@
 """The Spark settings that streaming queries start with."""
 
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from kerbline.functions.json import REPEATED_KEYS_ALLOWED
 from kerbline.session import scoped_settings
 from kerbline.storage import Folder
+from kerbline.streaming.settings import StateStore, StreamSettings
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _PREFIX = "spark.sql.streaming"
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
 
@@ -30,37 +31,25 @@ _MOUNTED_CHECKPOINT = {
     ),
 }
 
-# State is about three times faster on the heap, where that of this much input safely fits.
-HEAP_STATE_INPUT_BYTES = 16 << 20
-
 # A query copies the session's settings as it starts, so jobs in different threads take turns.
 _starting = threading.Lock()
 
 
 @contextmanager
 def engine_settings(
-    checkpoint: Folder, closes_windows: bool, finished_inputs: Sequence[str] | None
+    spark: SparkSession, stream: StreamSettings, closes_windows: bool
 ) -> Iterator[None]:
-    """Set the session up for starting one query. Its own choice of state store is respected.
-
-    ``finished_inputs`` are the query's inputs if they will not grow any more, otherwise None.
-    """
-    spark = checkpoint.spark
-    is_small = finished_inputs is not None and _is_small(spark, finished_inputs)
-    defaults = _ALWAYS | ({} if is_small else _STATE_ON_DISK)
-    if checkpoint.path.startswith("file:"):
+    """Set the session up for starting one query. Its own choice of state store is respected."""
+    defaults = _ALWAYS | REPEATED_KEYS_ALLOWED
+    if stream.state_store is StateStore.DISK:
+        defaults |= _STATE_ON_DISK
+    if Folder(spark, stream.checkpoint).path.startswith("file:"):
         defaults |= _MOUNTED_CHECKPOINT
     with _starting:
         settings = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
         # A trigger without input is of use, and needed, only where it can close windows.
         settings[f"{_PREFIX}.noDataMicroBatches.enabled"] = str(closes_windows).lower()
-        if is_small:
-            # Streams cannot coalesce partitions, and each one costs a state store of its own.
-            cores = spark.sparkContext.defaultParallelism
-            settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), cores))
+        if stream.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(stream.state_partitions)
         with scoped_settings(spark, settings):
             yield
-
-
-def _is_small(spark: SparkSession, inputs: Sequence[str]) -> bool:
-    return sum(Folder(spark, path).size() for path in inputs) <= HEAP_STATE_INPUT_BYTES

@@ -7,10 +7,10 @@ close. Each job therefore also reads a folder of clock ticks kept beside its che
 import uuid
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import interval, micros
+from kerbline.functions.clock import STREAM_TIME, interval, micros, stream_time
 from kerbline.storage import Folder
 
 # Tens of thousands of years after any event, in microseconds since the epoch.
@@ -48,9 +48,10 @@ class EventClock:
         events = stream.withColumn("is_tick", F.lit(False))
         return events.unionByName(ticks, allowMissingColumns=True)
 
-    def watermarked(self, stream: DataFrame, column: str, delay: timedelta) -> DataFrame:
-        """The stream's own rows, under a watermark that follows both them and the ticks."""
+    def watermarked(self, stream: DataFrame, time: Column, delay: timedelta) -> DataFrame:
+        """The stream's rows with ``STREAM_TIME``, whose watermark follows them and the ticks."""
+        ticking = self.with_ticks(stream.withColumn(STREAM_TIME, time), STREAM_TIME)
+        ahead = ticking.withColumn(STREAM_TIME, stream_time(STREAM_TIME))
         # Naming the time column keeps Spark from filtering the ticks out below the watermark.
-        is_event = ~F.col("is_tick") | F.col(column).isNull()
-        timed = self.with_ticks(stream, column).withWatermark(column, interval(delay))
-        return timed.where(is_event).drop("is_tick")
+        is_event = ~F.col("is_tick") | F.col(STREAM_TIME).isNull()
+        return ahead.withWatermark(STREAM_TIME, interval(delay)).where(is_event).drop("is_tick")

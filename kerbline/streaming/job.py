@@ -1,232 +1,236 @@
 """What every streaming job shares: sources, event time, quarantine, restarts and shutdown."""
 
+import json
 import logging
-import math
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.functions.clock import interval, shifted
-from kerbline.plans.scratch import short_lived_scratch
-from kerbline.session import scoped_settings
+from kerbline.functions.clock import STREAM_TIME, interval, shifted, stream_time
+from kerbline.functions.json import json_payload
+from kerbline.plans.shaping import shuffled_once
 from kerbline.sinks.files import append_files
 from kerbline.sources.messages import (
+    ENVELOPE,
     MessageFormat,
     decode,
-    is_accepted,
     rejected_messages,
     valid_records,
 )
-from kerbline.sources.topics import read_stream
+from kerbline.sources.topics import greatest_lateness, read_stream
 from kerbline.storage import Folder
 from kerbline.streaming.engine import engine_settings
 from kerbline.streaming.event_clock import EventClock
+from kerbline.streaming.outputs import BatchHandler, MicroBatch, Output, batch_writer
 from kerbline.streaming.settings import Mode, StreamSettings
 
 log = logging.getLogger(__name__)
 
-# A small micro-batch is gathered into few tasks, so that it does not leave a file per partition.
-_MIN_TASK_ROWS = 25_000
-
-
-@dataclass(frozen=True)
-class MicroBatch:
-    """The cached, non-empty output of one trigger.
-
-    ``commit_id`` is the same when the batch is replayed and differs between jobs and between
-    checkpoints, which is what the sinks need to write each batch exactly once.
-    """
-
-    rows: DataFrame
-    number: int
-    commit_id: str
-
-
-BatchHandler = Callable[[MicroBatch], None]
+# The reasons for which a job with windows cannot use a message that is valid in itself.
+LATE, CLOCK_AHEAD = "late", "clock_ahead"
 
 
 class StreamJob:
-    """Builds the streams of one job and runs them under its ``StreamSettings``."""
+    """Builds the streams of one job and runs them, as one query, under its ``StreamSettings``."""
 
     def __init__(self, spark: SparkSession, name: str, settings: StreamSettings):
         self.spark, self.name, self.settings = spark, name, settings
         self.clock = EventClock(spark, settings.checkpoint)
-        self.queries: dict[str, StreamingQuery] = {}
-        self._outputs: dict[str, tuple[DataFrame, BatchHandler]] = {}
+        self.set_aside = Folder(spark, settings.quarantine or f"{settings.checkpoint}/set-aside")
+        self.query: StreamingQuery | None = None
+        self._progress = Folder(spark, settings.checkpoint).child("results")
+        self._side_outputs: list[Output] = []
         self._inputs: list[str] = []
         self._has_windows = False
 
     def source(self, path: str, schema: str) -> DataFrame:
         self._inputs.append(path)
-        return read_stream(self.spark, path, schema, self.settings.files_per_batch)
-
-    def timed(
-        self, stream: DataFrame, column: str = "event_time", extra_wait: timedelta = timedelta()
-    ) -> DataFrame:
-        """Let windows close as ``column``, or the job's clock, moves past the allowed lateness."""
-        self._has_windows = True
-        return self.clock.watermarked(stream, column, self.settings.lateness + extra_wait)
+        limits = self.settings.files_per_batch, self.settings.bytes_per_batch
+        return read_stream(self.spark, path, schema, *limits)
 
     def records(
-        self, messages: DataFrame, message_format: MessageFormat, distinct: bool = True
+        self,
+        path: str,
+        message_format: MessageFormat,
+        only: Column | None = None,
+        time: str = "event_time",
     ) -> DataFrame:
-        """Valid records, ready for event-time windows; each message once if ``distinct``.
+        """A topic's valid records, each once, under a watermark that follows their ``time``.
 
-        Invalid messages go to quarantine through a query of their own, so they are stored at once
-        and even when they come too late for any window.
+        Messages are parsed once and shuffled as typed fields. Those that are invalid, late or from
+        a clock too far ahead branch off after that shuffle and are set aside with their reason.
         """
-        clock_fault = _clock_fault(self.settings.max_clock_lead)
-        if self.settings.quarantine and not self.settings.strict:
-            self.quarantine(messages, message_format, clock_fault)
-        timed = self.timed(messages.where(is_accepted(clock_fault, self.settings.strict)))
-        if distinct:
-            timed = self._without_copies(timed, lambda rows, keys: rows.dropDuplicates(keys))
-        return valid_records(decode(timed, message_format), self.settings.strict)
-
-    def first_deliveries(self, messages: DataFrame) -> DataFrame:
-        """Each message once, however late: ids are forgotten by wall-clock time, not event time."""
-        stamped = messages.withColumn("_read_at", F.current_timestamp())
-        distinct = self._without_copies(
-            stamped.withWatermark("_read_at", interval(self.settings.redelivery_window)),
-            lambda rows, keys: rows.dropDuplicatesWithinWatermark(keys),
+        settings = self.settings
+        decoded = self._decoded(path, message_format, only, settings.max_clock_lead)
+        trusted_time = F.when(~_is_ahead(settings.max_clock_lead), F.col(time))
+        timed = self._timed(decoded, trusted_time, self._lateness(path, time))
+        messages = shuffled_once(self._salted(timed), ["message_id", STREAM_TIME, *self._salt])
+        if settings.quarantine or (settings.lateness, settings.max_clock_lead) != (None, None):
+            self._side_outputs.append(Output(messages, self._keep_unused, self._is_unused))
+        valid = valid_records(messages, settings.strict)
+        return self._without_copies(
+            valid, lambda rows, keys: rows.dropDuplicates(keys), STREAM_TIME
         )
-        return distinct.drop("_read_at")
-
-    def quarantine(
-        self, messages: DataFrame, message_format: MessageFormat, *other_reasons: Column
-    ) -> "StreamJob":
-        """Also store each invalid message once, with its envelope, bytes and reason."""
-        if not self.settings.quarantine:
-            raise ValueError("the settings name no quarantine folder")
-        decoded = decode(messages, message_format)
-        judged = decoded.withColumn("reason", F.coalesce("reason", *other_reasons))
-        rejects = self.first_deliveries(rejected_messages(judged))
-        self._outputs[f"quarantine-{len(self._outputs)}"] = (
-            rejects,
-            lambda batch: append_files(batch.rows, self.settings.quarantine, batch.commit_id),
-        )
-        return self
 
-    def run(self, results: DataFrame, handle: BatchHandler) -> "StreamJob":
-        """Hand every micro-batch of ``results`` to ``handle``, which must tolerate a replay."""
-        self._outputs["results"] = (results, handle)
-        return self.start()
+    def deliveries(
+        self, path: str, message_format: MessageFormat, only: Column | None = None
+    ) -> DataFrame:
+        """A topic's decoded messages, valid or not, each once and however late.
+
+        Ids are forgotten by wall-clock time or, if the lateness is measured, as soon as no copy can
+        follow any more.
+        """
+        messages = self._salted(self._decoded(path, message_format, only))
+        if self.settings.lateness is None:
+            seen_at, memory = stream_time("event_time"), self._lateness(path, "event_time")
+        else:
+            seen_at, memory = F.current_timestamp(), self.settings.redelivery_window
+        stamped = messages.withColumn("_seen", seen_at).withWatermark("_seen", interval(memory))
+        return self._without_copies(
+            stamped, lambda rows, keys: rows.dropDuplicatesWithinWatermark(keys), "event_time"
+        ).drop("_seen")
+
+    def accepted(self, batch: MicroBatch) -> MicroBatch:
+        """The valid records in a batch of ``deliveries``. The others fail it or are quarantined."""
+        if self.settings.strict:
+            valid_records(batch.rows, strict=True).count()
+        elif self.settings.quarantine:
+            rejects = rejected_messages(batch.rows).hint("rebalance")
+            append_files(rejects, self.settings.quarantine, batch.commit_id)
+        return replace(batch, rows=valid_records(batch.rows))
+
+    def wait_for(
+        self, path: str, schema: str, time: str, wait: timedelta, keep: BatchHandler | None = None
+    ) -> None:
+        """Close no window before the ``time`` of another stream is ``wait`` past it as well.
+
+        ``keep`` is given that stream's rows before the job's results are handled.
+        """
+        delay = self._lateness(path, time) + wait
+        stream = self._timed(self.source(path, schema), F.col(time), delay).drop(STREAM_TIME)
+        ignored = Output(stream, lambda batch: None, lambda row, number: F.lit(False))
+        self._side_outputs.append(Output(stream, keep) if keep else ignored)
 
     def ingest(self, path: str, message_format: MessageFormat, handle: BatchHandler) -> "StreamJob":
         """Run a job without windows: hand over the valid records of a topic as they arrive."""
+        messages = self.deliveries(path, message_format)
+        return self.run(messages, lambda batch: handle(self.accepted(batch)))
 
-        def split(batch: MicroBatch) -> None:
-            if self.settings.strict:
-                valid_records(batch.rows, strict=True).count()
-            elif self.settings.quarantine:
-                rejects = rejected_messages(batch.rows).hint("rebalance")
-                append_files(rejects, self.settings.quarantine, batch.commit_id)
-            handle(MicroBatch(valid_records(batch.rows), batch.number, batch.commit_id))
-
-        messages = self.first_deliveries(self.source(path, message_format.envelope))
-        return self.run(decode(messages, message_format), split)
+    def run(self, results: DataFrame, handle: BatchHandler) -> "StreamJob":
+        """Hand every micro-batch of ``results`` to ``handle``, which must tolerate a replay.
 
-    def start(self) -> "StreamJob":
-        """Start the job. Unless it is live, return when it has finished."""
-        mode = self.settings.mode
+        Unless the job is live, this returns when it has finished.
+        """
+        mode, output = self.settings.mode, Output(results, handle)
         if mode is not Mode.DRAIN and self.clock.has_ended():
             raise RuntimeError(f"{self.name} was drained; start it with a new checkpoint")
-        if self.settings.quarantine:
-            Folder(self.spark, self.settings.quarantine).make()
+        self.set_aside.make()
         if mode is Mode.LIVE:
-            self._start_queries(processingTime=interval(self.settings.trigger_interval))
+            self._start(output, processingTime=interval(self.settings.trigger_interval))
             return self
-        # The clock may only end in the last micro-batch, so a rate-limited drain catches up first.
-        if mode is Mode.CATCH_UP or self.settings.files_per_batch:
-            self._process_available()
+        # The clock may only end in the last micro-batch, so a drain of several catches up first.
+        if mode is Mode.CATCH_UP or self._needs_several_batches():
+            self._start(output, availableNow=True).wait()
         if mode is Mode.DRAIN:
             self.clock.end()
-            self._process_available()
+            self._start(output, availableNow=True).wait()
         return self
 
     def wait(self) -> None:
-        """Block until the job ends. If one of its queries fails, stop the others and raise."""
-        running = list(self.queries.values())
+        """Block until the job ends, and raise its error if it failed."""
         try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            self.query.awaitTermination()
         finally:
             self.stop()
 
     def stop(self) -> None:
-        for query in self.queries.values():
-            query.stop()
-
-    def _without_copies(
-        self, messages: DataFrame, drop: Callable[[DataFrame, list[str]], DataFrame]
+        self.query.stop()
+
+    def _decoded(
+        self,
+        path: str,
+        message_format: MessageFormat,
+        only: Column | None,
+        max_clock_lead: timedelta | None = None,
     ) -> DataFrame:
-        identity = ["message_id", "event_time"]
-        if self.settings.redelivery_salts > 1:
-            salt = F.spark_partition_id() % self.settings.redelivery_salts
-            messages = drop(messages.withColumn("_salt", salt), [*identity, "_salt"]).drop("_salt")
-        return drop(messages, identity)
-
-    def _process_available(self) -> None:
-        self._start_queries(availableNow=True)
-        self.wait()
-        if self._has_windows:
-            progress = self.queries["results"].recentProgress
-            late = sum(op.numRowsDroppedByWatermark for p in progress for op in p.stateOperators)
-            if late:
-                log.warning("%s dropped %d messages that came too late", self.name, late)
-
-    def _start_queries(self, **trigger) -> None:
-        checkpoint = Folder(self.spark, self.settings.checkpoint)
-        finished_inputs = self._inputs if self.settings.mode is Mode.DRAIN else None
-        try:
-            for output, (stream, handle) in self._outputs.items():
-                closes_windows = self._has_windows and output == "results"
-                with engine_settings(checkpoint, closes_windows, finished_inputs):
-                    self.queries[output] = (
-                        _batch_writer(stream, handle)
-                        .queryName(f"{self.name}-{output}-{uuid.uuid4().hex[:8]}")
-                        .option("checkpointLocation", f"{checkpoint.path}/{output}")
-                        .trigger(**trigger)
-                        .start()
-                    )
-        except Exception:
-            self.stop()
-            raise
+        """Decoded messages, of which only those with a reason to be rejected keep their bytes."""
+        decoded = decode(self.source(path, message_format.envelope), message_format)
+        reason = F.coalesce("reason", F.when(_is_ahead(max_clock_lead), CLOCK_AHEAD))
+        judged = (decoded if only is None else decoded.where(only)).withColumn("reason", reason)
+        return judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
+    def _lateness(self, path: str, time: str) -> timedelta:
+        allowed = self.settings.lateness
+        return greatest_lateness(self.spark, path, time) if allowed is None else allowed
 
-def _clock_fault(max_lead: timedelta | None) -> Column:
-    """Why a message's time is of no use to a watermark, which begins at the epoch; else null."""
-    fault = F.when(F.unix_micros("event_time") <= 0, "clock_unset")
-    if max_lead is None:
-        return fault
-    return fault.when(F.col("event_time") > shifted("arrival_time", max_lead), "clock_ahead")
+    def _timed(self, stream: DataFrame, time: Column, delay: timedelta) -> DataFrame:
+        self._has_windows = True
+        return self.clock.watermarked(stream, time, delay)
 
+    @property
+    def _salt(self) -> list[str]:
+        return ["_salt"] if self.settings.redelivery_salts > 1 else []
 
-def _batch_writer(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-    """Compute each micro-batch exactly once, however many actions the handler runs on it."""
+    def _salted(self, messages: DataFrame) -> DataFrame:
+        salt = F.spark_partition_id() % self.settings.redelivery_salts
+        return messages.withColumns(dict.fromkeys(self._salt, salt))
 
-    def process(packed: DataFrame, number: int) -> None:
-        spark = packed.sparkSession
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if query_id is None:
-            raise RuntimeError("streaming jobs need PySpark's pinned thread mode, its default")
-        rows = packed.select("row.*").persist()
-        try:
-            if size := rows.count():
-                gathered = rows.coalesce(math.ceil(size / _MIN_TASK_ROWS))
-                # Spark turns adaptive execution off for stateful streams. The handler's own joins
-                # and writes are batch work and need it to split hot keys.
-                adaptive = {"spark.sql.adaptive.enabled": "true"}
-                with scoped_settings(spark, adaptive), short_lived_scratch():
-                    handle(MicroBatch(gathered, number, f"{query_id}-{number}"))
-        finally:
-            rows.unpersist()
+    def _without_copies(
+        self, messages: DataFrame, drop: Callable[[DataFrame, list[str]], DataFrame], time: str
+    ) -> DataFrame:
+        if self._salt:
+            messages = drop(messages, ["message_id", time, *self._salt]).drop(*self._salt)
+        return drop(messages, ["message_id", time])
+
+    def _is_unused(self, message: Column, number: int) -> Column:
+        reason = message["reason"]
+        rejected = reason.isNotNull() if self.settings.quarantine else reason == CLOCK_AHEAD
+        if number == 0:
+            return rejected
+        # Spark drops what lies at or behind the watermark that it recorded for the batch before.
+        recorded = json.loads(self._progress.read_text(f"offsets/{number - 1}").splitlines()[1])
+        closed_until = F.timestamp_millis(F.lit(recorded["batchWatermarkMs"]))
+        return rejected | reason.isNull() & (message[STREAM_TIME] <= closed_until)
+
+    def _keep_unused(self, batch: MicroBatch) -> None:
+        """Store each message once. A late one has lost its bytes, and gets its fields as JSON."""
+        is_late = F.col("reason").isNull()
+        payload = F.when(is_late, json_payload("record.*")).otherwise(F.col("payload"))
+        messages = batch.rows.select("*", payload.alias("_bytes")).withColumns(
+            {"payload": F.col("_bytes"), "reason": F.coalesce("reason", F.lit(LATE))}
+        )
+        messages = messages.drop("_bytes", "record", STREAM_TIME, *self._salt)
+        tally = messages.groupBy("reason").agg(F.count("*"), F.min(F.unix_micros("arrival_time")))
+        reasons, counts, earliest = zip(*tally.collect())
+        log.warning("%s set deliveries aside: %s", self.name, dict(zip(reasons, counts)))
+        stored = self.spark.read.schema(ENVELOPE).parquet(self.set_aside.path)
+        recent = stored.where(F.col("arrival_time") >= F.timestamp_micros(F.lit(min(earliest))))
+        fresh = messages.distinct().join(recent, ["message_id", "event_time"], "left_anti")
+        append_files(fresh, self.set_aside.path, batch.commit_id)
+
+    def _needs_several_batches(self) -> bool:
+        most = self.settings.bytes_per_batch
+        exceeded = most and any(Folder(self.spark, path).size() > most for path in self._inputs)
+        return bool(exceeded or self.settings.files_per_batch)
+
+    def _start(self, results: Output, **trigger) -> "StreamJob":
+        with engine_settings(self.spark, self.settings, self._has_windows):
+            self.query = (
+                batch_writer(results, self._side_outputs)
+                .queryName(f"{self.name}-{uuid.uuid4().hex[:8]}")
+                .option("checkpointLocation", self._progress.path)
+                .trigger(**trigger)
+                .start()
+            )
+        return self
 
-    # Spark can hand a batch over with a sort order that names columns it no longer has, which makes
-    # caching it fail or go unused. Rows packed into a struct have no order to hand over.
-    return stream.select(F.struct("*").alias("row")).writeStream.foreachBatch(process)
+
+def _is_ahead(max_lead: timedelta | None) -> Column:
+    if max_lead is None:
+        return F.lit(False)
+    return F.col("event_time") > shifted("arrival_time", max_lead)

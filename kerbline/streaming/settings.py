@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 from kerbline.functions.clock import DAY, HOUR, MINUTE, SECOND
 from kerbline.plans.scratch import scratch_path
 
-# An allowed lateness under which nothing closes, and so nothing is late, before the job is drained.
-UNTIL_DRAINED = timedelta(days=10_000 * 366)
+_REPLAY_BYTES_PER_CORE = 64 << 20
 
 
 class Mode(Enum):
@@ -26,6 +25,16 @@ class Mode(Enum):
     """Process what has arrived, close every window and stop for good."""
 
 
+class StateStore(Enum):
+    """Where executors keep open windows and message ids."""
+
+    DISK = "disk"
+    """In RocksDB, for state of any size."""
+
+    HEAP = "heap"
+    """In memory, which is faster if the state is known to fit."""
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """How a streaming job is run.
@@ -34,22 +43,27 @@ class StreamSettings:
         checkpoint: Shared folder for offsets and state. A job resumes from it after any stop.
         mode: How long the job runs.
         lateness: How far a message may lie behind the newest event and still reach its window.
+            Later ones are set aside. None, for a drain, measures it so that no message is late.
         max_clock_lead: How far a message's time may lie ahead of its arrival in a job with windows.
-            Beyond that it is invalid, or one wrong clock would close everybody's windows.
+            Beyond that it is set aside, or one wrong clock would close everybody's windows.
         redelivery_window: How long jobs without windows, which take messages however late,
             remember a message's id in order to drop its copies.
         redelivery_salts: Above 1, the copies of a message are first thinned out by that many tasks
             rather than all sent to one. This doubles the state, so it is for topics that suffer
             floods of one message. Turning it on or off needs a new checkpoint.
-        quarantine: Folder for invalid messages. Without one they are skipped.
+        quarantine: Folder for invalid messages and those set aside. Without one, the former are
+            skipped and the latter go to the checkpoint's folder ``set-aside``.
         strict: Fail on the first invalid message instead.
         trigger_interval: Time between the micro-batches of a live job.
         files_per_batch: Upper bound on the input files of one micro-batch.
+        bytes_per_batch: Upper bound on their size instead; a larger file is a batch by itself.
+        state_store: Where state is kept. A checkpoint keeps the choice that it began with.
+        state_partitions: In how many parts, if not in ``spark.sql.shuffle.partitions``. Likewise.
     """
 
     checkpoint: str
     mode: Mode = Mode.LIVE
-    lateness: timedelta = 6 * HOUR
+    lateness: timedelta | None = 6 * HOUR
     max_clock_lead: timedelta | None = MINUTE
     redelivery_window: timedelta = 7 * DAY
     redelivery_salts: int = 1
@@ -57,15 +71,27 @@ class StreamSettings:
     strict: bool = False
     trigger_interval: timedelta = 10 * SECOND
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
+    state_store: StateStore = StateStore.DISK
+    state_partitions: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.lateness is None and self.mode is not Mode.DRAIN:
+            raise ValueError("lateness can only be measured on input that is complete, in a drain")
 
 
 def replay_settings(spark: SparkSession, quarantine: bool = False) -> StreamSettings:
-    """Settings to stream a stored topic from start to end in scratch space, losing no late row."""
-    scratch = scratch_path(spark, "replay")
+    """Settings to stream a stored topic from start to end in scratch space, losing no late row.
+
+    Each micro-batch gives every core one share, and state is freed as event time moves on.
+    """
+    scratch, cores = scratch_path(spark, "replay"), spark.sparkContext.defaultParallelism
     return StreamSettings(
         checkpoint=f"{scratch}/checkpoint",
         mode=Mode.DRAIN,
-        lateness=UNTIL_DRAINED,
+        lateness=None,
         max_clock_lead=None,
         quarantine=f"{scratch}/quarantine" if quarantine else None,
+        bytes_per_batch=cores * _REPLAY_BYTES_PER_CORE,
+        state_partitions=cores,
     )

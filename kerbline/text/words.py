@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbline.operators.rows import flat_map_tokens
 from kerbline.operators.user_code import BundleProcessor, apply_with_lifecycle
 from kerbline.plans.scratch import materialise
-from kerbline.sinks.console import print_rows
+from kerbline.sinks.console import PAGE_ROWS, print_rows
 from kerbline.sources.text import read_lines
 
 # A frequent-items sketch with m counters is off by at most 3.5 / m of all items. Sixteen counters
@@ -25,10 +25,12 @@ def count_words(texts: DataFrame, column: str) -> DataFrame:
     return flat_map_tokens(texts, column).groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
-def run_word_count(spark: SparkSession, path: str) -> DataFrame:
-    """Count the words in the text files at a path, print the commonest and return all counts."""
+def run_word_count(
+    spark: SparkSession, path: str, console_rows: int | None = PAGE_ROWS
+) -> DataFrame:
+    """Count the words in the text files at a path. Print the commonest, or all for None."""
     counts = materialise(count_words(read_lines(spark, path), "line"))
-    print_rows(counts.orderBy(F.desc("occurrences"), "word"), "Commonest words")
+    print_rows(counts.orderBy(F.desc("occurrences"), "word"), "Commonest words", console_rows)
     return counts
 
 

@@ -12,12 +12,17 @@ HISTORY_TABLE = TableLayout(SCHEMAS["verdict_history"], partition_by="radar_id")
 
 
 def compact(spark: SparkSession, table_name: str, radars: list[str] | None = None) -> DataFrame:
-    """Leave each verdict once, in few large files, for the given radars of a ``HISTORY_TABLE``.
+    """Leave each verdict once, in few large files, for the given radars of a table of verdicts.
+
+    That is a ``HISTORY_TABLE``, the radar's own ``WAREHOUSE_TABLE`` or any other with their
+    partitions, ids, times and flags. Verdicts without an id all stay.
 
     A compaction that is stopped midway loses nothing and is finished by the next. Nothing may
     append to these radars meanwhile. Returns the rows before and after for each radar and day.
     """
-    table = Table(spark, table_name, HISTORY_TABLE)
+    exists = spark.catalog.tableExists(table_name)
+    schema = spark.table(table_name).schema.toDDL() if exists else HISTORY_TABLE.schema
+    table = Table(spark, table_name, TableLayout(schema, HISTORY_TABLE.partition_by))
     table.recover()
 
     def content() -> DataFrame:
@@ -25,7 +30,9 @@ def compact(spark: SparkSession, table_name: str, radars: list[str] | None = Non
 
     day = utc_date("event_time").alias("verdict_date")
     before = materialise(content().groupBy("radar_id", day).agg(F.count("*").alias("rows_before")))
-    table.replace_partitions(content().dropDuplicates(["verdict_id"]))
+    has_id = F.col("verdict_id").isNotNull()
+    once = content().where(has_id).dropDuplicates(["verdict_id"])
+    table.replace_partitions(once.unionByName(content().where(~has_id)))
     counts = [F.count("*").alias("rows_after"), F.count_if("is_ticketed").alias("tickets_after")]
     after = content().groupBy("radar_id", day).agg(*counts)
     return before.join(after, ["radar_id", "verdict_date"])

@@ -1,26 +1,59 @@
 """The warehouse jobs run over a data folder, on scratch copies of the tables that they change."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import utc_date
+from kerbline.plans.scratch import materialise
 from kerbline.sinks.tables import Table, scratch_table
+from kerbline.sinks.upserts import scratch_keyed_table
 from kerbline.sources.dataset import read_spread, read_table, table_path
 from kerbline.streaming.settings import replay_settings
-from kerbline.warehouse import backfill, ticket_updates, topic_loader
+from kerbline.warehouse import backfill, expiry, ticket_updates, topic_loader, versions
+from kerbline.warehouse.compaction import HISTORY_TABLE
 from kerbline.warehouse.history import load_history
 
+EXPIRY_CUTOFFS = (
+    datetime(2025, 1, 20, 12, 30, tzinfo=timezone.utc),
+    datetime(2025, 2, 3, tzinfo=timezone.utc),
+)
+
 
 def verdict_topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per pass after the verdict topic has been upserted into the history."""
-    table = scratch_table(spark, "verdicts", topic_loader.CURRENT_VERDICTS_TABLE)
-    table.append(topic_loader.rows_from_history(load_history(spark, data_dir)))
+    table = scratch_keyed_table(spark, "verdicts", topic_loader.CURRENT_VERDICTS_TABLE)
+    table.upsert(topic_loader.rows_from_history(load_history(spark, data_dir)))
     topic = table_path(data_dir, "verdict_messages")
     settings = replay_settings(spark, quarantine=True)
     topic_loader.run_verdict_loader(spark, topic, table.name, settings)
     return table.read().drop("arrival_time", "message_id", "verdict_date")
 
 
+def verdict_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each verdict, from the history and the topic, and when it stood."""
+    statements = scratch_table(spark, "statements", versions.STATEMENTS_TABLE).name
+    numbered = scratch_table(spark, "versions", versions.VERSIONS_TABLE).name
+    store = versions.VerdictVersions(spark, statements, numbered)
+    history = topic_loader.rows_from_history(load_history(spark, data_dir))
+    store.record(materialise(history), "history")
+    topic = table_path(data_dir, "verdict_messages")
+    settings = replay_settings(spark, quarantine=True)
+    versions.run_version_tracking(spark, topic, statements, numbered, settings)
+    return store.read()
+
+
+def expire_unfined_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each radar's hours, after old unfined verdicts have been erased into totals in two runs."""
+    table = scratch_table(spark, "history", HISTORY_TABLE)
+    totals = scratch_table(spark, "expired", expiry.EXPIRED_TOTALS_TABLE)
+    table.append(load_history(spark, data_dir).dropDuplicates(["verdict_id"]))
+    for cutoff in EXPIRY_CUTOFFS:
+        expiry.expire_unfined(spark, table.name, totals.name, cutoff)
+    return expiry.hourly_traffic(table.read(), totals.read())
+
+
 def radar_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts per radar and day, after computing all days and then the latest once more."""
     table = scratch_table(spark, "daily_verdicts", backfill.DAILY_VERDICTS_TABLE)

@@ -1,6 +1,6 @@
 """The warehouse jobs' results restated in DuckDB SQL, for tests to compare with."""
 
-from kerbline.functions.sql import normalised_plate, plate_in
+from kerbline.functions.sql import normalised_plate, plate_in, window_start
 from kerbline.radar.sql import ISSUED_VERDICTS, PASSES
 
 VERDICTS = f"""
@@ -33,6 +33,35 @@ WINDOW pass AS (PARTITION BY radar_id, vehicle_id, event_time)
 QUALIFY message_id IS NOT NULL OR count(*) OVER pass = 1
 """
 
+VERDICT_VERSIONS = f"""
+WITH {ISSUED_VERDICTS},
+history AS (
+    FROM verdict_history
+    QUALIFY row_number() OVER (PARTITION BY radar_id, vehicle_id, event_time
+                               ORDER BY verdict_id DESC) = 1),
+openers AS (
+    SELECT *, (avg_speed, is_ticketed, license_plate, image_url) AS stated
+    FROM (FROM history UNION ALL BY NAME FROM issued)
+    QUALIFY stated IS DISTINCT FROM lag(stated) OVER (
+        PARTITION BY radar_id, vehicle_id, event_time
+        ORDER BY arrival_time NULLS FIRST, message_id))
+SELECT radar_id, vehicle_id, event_time, row_number() OVER pass AS version, avg_speed, is_ticketed,
+       license_plate, image_url, arrival_time AS valid_from,
+       lead(arrival_time) OVER pass AS valid_to
+FROM openers
+WINDOW pass AS (PARTITION BY radar_id, vehicle_id, event_time
+                ORDER BY arrival_time NULLS FIRST, message_id)
+"""
+
+KEPT_AND_EXPIRED = f"""
+WITH {VERDICTS}
+SELECT radar_id, {window_start("event_time", 3600)} AS hour_start,
+       count(*) FILTER (NOT expires) AS kept, count(*) FILTER (expires) AS expired,
+       avg(finite_speed) AS mean_speed
+FROM (SELECT *, is_ticketed IS FALSE AND utc_time < '2025-02-03' AS expires FROM verdicts)
+GROUP BY ALL
+"""
+
 DAILY_VERDICT_TOTALS = f"""
 WITH {PASSES}
 SELECT radar_id, (last_time AT TIME ZONE 'UTC')::DATE AS pass_date, count(*) AS passes,

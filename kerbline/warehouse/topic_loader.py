@@ -7,20 +7,41 @@ from kerbline.functions.clock import utc_date
 from kerbline.operators.grouping import last_per_key
 from kerbline.radar.readings import with_lat_lon
 from kerbline.radar.verdicts import ISSUE_ORDER, VERDICT, VERDICT_KEY
-from kerbline.sinks.tables import Table, TableLayout
-from kerbline.streaming.job import MicroBatch, StreamJob
+from kerbline.sinks.upserts import KeyedLayout, KeyedTable
+from kerbline.streaming.job import StreamJob
+from kerbline.streaming.outputs import MicroBatch
 from kerbline.streaming.settings import StreamSettings
 
+KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
+
+
+def _latest_issue(rows: DataFrame) -> DataFrame:
+    key = (*VERDICT_KEY, "verdict_date")
+    values = [name for name in rows.columns if name not in (*key, "outcome")]
+    outcome = (
+        F.when(F.col("latest.message_id").isNull(), KEPT)
+        .when(F.col("in_history"), UPDATED)
+        .otherwise(INSERTED)
+    )
+    return (
+        rows.groupBy(*key)
+        .agg(
+            F.max_by(F.struct(*values), F.struct(*ISSUE_ORDER)).alias("latest"),
+            F.bool_or(F.col("outcome") != INSERTED).alias("in_history"),
+        )
+        .select(*key, "latest.*", outcome.alias("outcome"))
+    )
+
+
 # arrival_time and message_id name the message that a row came from; they are null for history.
-CURRENT_VERDICTS_TABLE = TableLayout(
+CURRENT_VERDICTS_TABLE = KeyedLayout(
     "radar_id string, vehicle_id string, event_time timestamp, avg_speed double, "
     "lat double, lon double, is_ticketed boolean, license_plate string, image_url string, "
     "outcome string, arrival_time timestamp, message_id bigint, verdict_date date",
     partition_by="verdict_date",
+    resolve=_latest_issue,
 )
 
-KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
-
 
 def rows_from_history(history: DataFrame) -> DataFrame:
     """The table's first content: of the verdicts on one pass, the one with the highest id."""
@@ -40,11 +61,11 @@ def run_verdict_loader(
 ) -> StreamJob:
     """Upsert the verdict topic into an existing ``CURRENT_VERDICTS_TABLE``.
 
-    Only the days that a micro-batch touches are rewritten. Each row remembers its message, so the
+    A micro-batch writes only the passes that it changes. Each row remembers its message, so the
     order of delivery does not matter. ``outcome`` tells rows that came from the history alone from
     those that a message updated or inserted.
     """
-    table = Table(spark, table_name, CURRENT_VERDICTS_TABLE)
+    table = KeyedTable(spark, table_name, CURRENT_VERDICTS_TABLE)
 
     def upsert(batch: MicroBatch) -> None:
         issued = (
@@ -52,24 +73,6 @@ def run_verdict_loader(
             .withColumnRenamed("is_Ticketed", "is_ticketed")
             .withColumns({"outcome": F.lit(INSERTED), "verdict_date": utc_date("event_time")})
         )
-        table.merge(issued, _latest_issue, batch.commit_id)
+        table.upsert(issued, batch.commit_id)
 
     return StreamJob(spark, "verdict-loader", settings).ingest(topic, VERDICT, upsert)
-
-
-def _latest_issue(stored: DataFrame, issued: DataFrame) -> DataFrame:
-    values = [name for name in stored.columns if name not in (*VERDICT_KEY, "outcome")]
-    outcome = (
-        F.when(F.col("latest.message_id").isNull(), KEPT)
-        .when(F.col("in_history"), UPDATED)
-        .otherwise(INSERTED)
-    )
-    return (
-        stored.unionByName(issued)
-        .groupBy(*VERDICT_KEY)
-        .agg(
-            F.max_by(F.struct(*values), F.struct(*ISSUE_ORDER)).alias("latest"),
-            F.bool_or(F.col("outcome") != INSERTED).alias("in_history"),
-        )
-        .select(*VERDICT_KEY, "latest.*", outcome.alias("outcome"))
-    )

@@ -8,12 +8,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from kerbline.functions.json import json_payload
+from kerbline.functions.json import REPEATED_KEYS_ALLOWED, json_payload
+from kerbline.quality.feed import field_drift
 from kerbline.radar.readings import TELEMETRY
+from kerbline.radar.repair import replay_mended
+from kerbline.session import scoped_settings
 from kerbline.sources.literals import literal_table
 from kerbline.sources.messages import ENVELOPE, MessageFormat, decode, valid_records
-from tests.support.building import message
-from tests.support.comparing import rows_of
+from tests.support.building import deliver, message
+from tests.support.comparing import rows_of, values_of
 
 GOOD = b'{"vehicle_id": "v", "speed": 1, "location": [1, 2.5]}'
 
@@ -33,6 +36,12 @@ REASONS = [
     (GOOD[:-1], "bad_json"),
     (GOOD + b"}", "bad_json"),
     (GOOD + b"]}", "bad_json"),
+    (GOOD + b'],"closed":true}', "bad_json"),
+    (GOOD + b'],"x":[1', "bad_json"),
+    (GOOD + b',{"_seal":""}]}', "bad_json"),
+    (GOOD + b'],"body":[{},' + GOOD, "bad_json"),
+    (GOOD.replace(b"}", b', "x": {"a": 1, "a": 2}}'), None),
+    (GOOD.replace(b": 1,", b': {"a": 1, "a": 2},'), "bad_speed"),
     (GOOD + b" x", "bad_json"),
     (GOOD + b"," + GOOD, "bad_json"),
     (b"[" + GOOD + b"]", "bad_json"),
@@ -68,6 +77,28 @@ def test_each_message_gets_the_first_reason_that_applies(spark):
     assert [(row["payload"], row["reason"]) for row in rows_of(result)] == REASONS
 
 
+def test_fields_are_listed_even_if_an_object_in_them_repeats_a_key(spark):
+    sent = [message(1, 0, b'{"speed": 1, "x": {"a": 1, "a": 2}}', radar_id="R1")]
+    with scoped_settings(spark, dict.fromkeys(REPEATED_KEYS_ALLOWED, "false")):
+        drift = field_drift(literal_table(spark, sent, TELEMETRY.envelope))
+        assert values_of(drift, "field_name", "json_type") == [("speed", "number"), ("x", "object")]
+
+
+def test_only_spelling_is_mended_and_nothing_is_replayed_twice(spark, tmp_path):
+    renamed = GOOD.replace(b"speed", b"SPEED")
+    mendable = [GOOD.replace(b'"', b"'"), b" " + renamed, renamed.replace(b'"', b"'")]
+    others = [b'"Speed": 2', b'"speed": null', b"'x': 1"]
+    hopeless = [None, GOOD[:-1], *(renamed.replace(b"}", b", %s}" % other) for other in others)]
+    sent = [message(n, 0, payload, radar_id="R1") for n, payload in enumerate(mendable + hopeless)]
+    quarantine, replay = deliver(tmp_path, "telemetry_messages", sent), str(tmp_path / "replay")
+    for _ in range(2):
+        replay_mended(spark, quarantine, replay)
+    replayed = valid_records(decode(spark.read.parquet(replay), TELEMETRY), strict=True)
+    assert values_of(replayed, "message_id", "radar_id", "speed") == [
+        (n, "R1", 1) for n in range(3)
+    ]
+
+
 def read_by_python(payload: bytes) -> dict | str:
     """The reading in a payload according to Python's own parser, or why there is none."""
 

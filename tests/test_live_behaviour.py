@@ -2,7 +2,8 @@
 
 import json
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -10,15 +11,19 @@ from pyspark.errors import StreamingQueryException
 
 from kerbline.functions.clock import SECOND
 from kerbline.ingest.jobs import run_stream_to_table
-from kerbline.monitoring import silence
+from kerbline.monitoring import positions, silence
 from kerbline.radar import jobs
+from kerbline.radar.evidence import PlateSource, fetch_photo
+from kerbline.radar.low_latency import run_low_latency_radar
 from kerbline.radar.passes import Rules
 from kerbline.sensors import late_data, totals
 from kerbline.session import scoped_settings
 from kerbline.sinks.tables import TableError, TableLayout, scratch_table
+from kerbline.sinks.upserts import scratch_keyed_table
 from kerbline.streaming.event_clock import EventClock
-from kerbline.streaming.settings import Mode
+from kerbline.streaming.settings import Mode, StateStore, replay_settings
 from kerbline.vision.glyphs import GlyphRecogniser
+from kerbline.warehouse import topic_loader
 from tests.support.building import GLYPHS, START, at, deliver, image, message, photo, reading
 from tests.support.comparing import values_of
 from tests.support.streams import settings_in
@@ -41,7 +46,7 @@ def plates(spark, send):
         photo(2, 1, "edge", image("XYZ-9999")),
         table="vehicle_photos",
     )
-    return jobs.PlateSource(photos, partial(GlyphRecogniser, GLYPHS))
+    return PlateSource(photos, partial(GlyphRecogniser, GLYPHS))
 
 
 def published(spark, topic) -> list[dict]:
@@ -74,17 +79,17 @@ def test_cameras_share_a_topic_and_only_tickets_carry_evidence(spark, send, plat
         dict(zip(fields, ("R1", "fast", 50, [1, 0], True, "ABC-1234", "photos/1"))),
         dict(zip(fields, ("R2", "other", 35, [5, 0], True, None, None))),
     ]
-    counters = runs["R1"].queries["results"].lastProgress.observedMetrics["outcomes"]
+    counters = runs["R1"].query.lastProgress.observedMetrics["outcomes"]
     assert counters.asDict() == {"fined_vehicles": 1, "non_fined_vehicles": 1}
 
 
 def test_the_live_radar_publishes_at_once_and_drops_what_comes_after(spark, send, plates, tmp_path):
     telemetry = send(reading(1, 0, "fast", 70), reading(2, 20, "next", 30))
     topic, settings = tmp_path / "verdicts", settings_in(tmp_path, mode=Mode.LIVE)
-    job = jobs.run_low_latency_radar(spark, telemetry, str(topic), plates, settings)
+    job = run_low_latency_radar(spark, telemetry, str(topic), plates, settings)
 
     def speeds_so_far() -> list:
-        job.queries["results"].processAllAvailable()
+        job.query.processAllAvailable()
         return [
             (verdict["vehicle_id"], verdict["avg_speed"]) for verdict in published(spark, topic)
         ]
@@ -115,9 +120,139 @@ def test_a_wrong_clock_is_quarantined_and_closes_no_window(spark, send, eager, t
     telemetry = send(reading(1, 0, "a", 10), reading(2, 10**9, "b", 10, delay=-(10**9)))
     send(reading(3, -START.timestamp(), "c", 10))
     jobs.run_vehicle_passes(spark, telemetry, table.name, settings)
-    assert table.read().isEmpty()
+    assert values_of(table.read(), "vehicle_id") == ["c"]
     kept = spark.read.parquet(settings.quarantine)
-    assert values_of(kept, "message_id", "reason") == [(2, "clock_ahead"), (3, "clock_unset")]
+    assert values_of(kept, "message_id", "reason") == [(2, "clock_ahead")]
+
+
+def test_events_at_and_before_the_epoch_count_like_any_other(spark, send):
+    table, epoch = scratch_table(spark, "totals", totals.TOTALS_TABLE), -START.timestamp()
+    times = [0, epoch, epoch - 0.5, epoch - 10**9]
+    topic = send(*(temperature(n, t, 0) for n, t in enumerate(times)), table="temperature_messages")
+    totals.run_temperature_totals(spark, topic, table.name, replay_settings(spark), 7 * SECOND)
+    stored = totals.window_totals(totals.stored_temperatures(spark.read.parquet(topic)), 7 * SECOND)
+    streamed = values_of(table.read(), "window_start", "total")
+    assert streamed == values_of(stored, "window_start", "total") and len(streamed) == 4
+
+
+def test_every_message_is_either_counted_or_set_aside_once(spark, send, eager):
+    table = scratch_table(spark, "totals", totals.TOTALS_TABLE)
+    sittings = [[(0, 20)], [(1, 19), (2, 20), (3, 20.001)], [(1, 19), (4, 30)]]
+    for sitting, mode in zip(sittings, [Mode.CATCH_UP, Mode.CATCH_UP, Mode.DRAIN]):
+        topic = send(*(temperature(*m, 30) for m in sitting), table="temperature_messages")
+        job = totals.run_temperature_totals(spark, topic, table.name, replace(eager, mode=mode))
+    assert values_of(table.read(), "total") == [1 + 8, 16]
+    aside = values_of(spark.read.parquet(job.set_aside.path), "payload", "reason")
+    assert aside == [(b'{"temp":2}', "late"), (b'{"temp":4}', "late")]
+
+
+def test_a_replay_of_many_files_frees_its_state_and_loses_no_late_row(spark, send):
+    passes = scratch_table(spark, "passes", jobs.PASSES_TABLE)
+    for file in range(12):
+        ids = range(200 * file, 200 * (file + 1))
+        straggler = reading(-1 - file, 200 * file - 50, "straggler", 1, delay=250)
+        telemetry = send(*(reading(n, n, f"v{n // 10}", 30) for n in ids), straggler)
+    settings = replace(
+        replay_settings(spark), bytes_per_batch=1, state_store=StateStore.HEAP, state_partitions=2
+    )
+    job = jobs.run_vehicle_passes(spark, telemetry, passes.name, settings)
+    assert values_of(passes.read(), "readings") == [1] * 12 + [10] * 240
+    held_at_the_end = job.query.recentProgress[0].stateOperators
+    assert job.query.lastProgress.batchId > 12
+    assert 0 < sum(step.numRowsTotal for step in held_at_the_end) < 2412 / 5
+
+
+def test_a_delayed_reading_counts_while_its_pass_is_open(spark, send, plates, tmp_path):
+    telemetry = send(
+        reading(1, 0, "fast", 45),
+        reading(2, 1, "fast", 5, delay=20),
+        reading(3, 10, "fast", 45),
+        reading(4, 20, "fast", 45),
+        reading(5, 2, "fast", 999, delay=60),
+        reading(6, 0, "unseen", 90),
+    )
+    send(photo(3, 1, "unseen", image("XYZ-9999"), delay=15), table="vehicle_photos")
+    topic, settings = tmp_path / "verdicts", replay_settings(spark)
+    run_low_latency_radar(spark, telemetry, str(topic), plates, settings)
+    verdicts = [(v["avg_speed"], v["is_Ticketed"], v["image_url"]) for v in published(spark, topic)]
+    assert verdicts == [(35, False, None), (90, True, None)]
+    dropped = spark.read.parquet(f"{settings.checkpoint}/dropped")
+    assert values_of(dropped, "vehicle_id", "first_time", "readings") == [("fast", at(2), 1)]
+
+
+def test_a_corrected_verdict_replaces_the_first_in_the_warehouse(
+    spark, send, plates, eager, tmp_path
+):
+    table = scratch_keyed_table(spark, "verdicts", topic_loader.CURRENT_VERDICTS_TABLE)
+    telemetry = send(
+        reading(1, 0, "a", 45), reading(2, 1, "a", 0, delay=99), reading(3, 2, "a", 45)
+    )
+    topic = str(tmp_path / "verdicts")
+    for run, verdict in [(run_low_latency_radar, (45, True)), (jobs.run_speed_radar, (30, False))]:
+        run(spark, telemetry, topic, plates, replay_settings(spark))
+        topic_loader.run_verdict_loader(spark, topic, table.name, eager)
+        assert values_of(table.read(), "avg_speed", "is_ticketed") == [verdict]
+
+
+def test_a_fine_waits_for_a_late_image_file_and_names_its_copy(spark, send, plates, tmp_path):
+    content, images, topic = image("LAT-0001"), tmp_path / "images", tmp_path / "fines"
+    (images / "march").mkdir(parents=True)
+    plates, archive = replace(plates, image_folder=str(images)), str(tmp_path / "archive")
+    settings = settings_in(tmp_path, lateness=600 * SECOND)
+    telemetry = send(reading(1, 0, "late", 70), reading(2, 700, "next", 10))
+    jobs.run_fine_notifications(spark, telemetry, str(topic), plates, archive, settings)
+    assert not topic.exists()
+    (images / "march" / "3.pbm").write_bytes(content)
+    send(photo(3, 1, "late", None, delay=800), table="vehicle_photos")
+    drain = replace(settings, mode=Mode.DRAIN)
+    jobs.run_fine_notifications(spark, telemetry, str(topic), plates, archive, drain)
+    (fine,) = published(spark, topic)
+    assert fine["license_plate"] == "LAT-0001"
+    assert fetch_photo(spark, fine["archive_url"]) == content
+
+
+def test_an_upsert_leaves_stored_files_alone_and_compaction_changes_no_row(spark, send, eager):
+    table = scratch_keyed_table(spark, "positions", positions.POSITIONS_TABLE)
+
+    def files_after(*messages) -> set:
+        positions.run_position_tracking(spark, send(*messages), table.name, eager)
+        return set(table.read().inputFiles())
+
+    earlier = files_after(*(reading(n, 0, f"v{n}", 10) for n in range(200)))
+    later = files_after(reading(200, 1, "v0", 30))
+    assert earlier < later and len(later - earlier) == 1
+    current = values_of(table.read(), "vehicle_id", "lat", "avg_speed")
+    assert current[0] == ("v0", 200, 20)
+    table.compact()
+    assert values_of(table.read(), "vehicle_id", "lat", "avg_speed") == current
+    assert spark.table(table.name).count() == 200
+
+
+def test_totals_can_go_to_the_console_alone_and_whole(spark, send, capsys):
+    topic = send(*(temperature(n, 10 * n, 999) for n in range(30)), table="temperature_messages")
+    totals.run_temperature_totals(spark, topic, None, replay_settings(spark))
+    lines = capsys.readouterr().out.splitlines()[2:]
+    assert sorted(int(line.split("\t")[2]) for line in lines) == [2**n for n in range(30)]
+
+
+def test_dates_timestamps_and_decimals_are_loaded_or_rejected_whole(spark, send):
+    schema = "born date, seen timestamp, fee decimal(4,2), marks array<double>"
+    good = {
+        "born": "1999-12-31", "seen": "2025-03-10T01:00:01+01:00", "fee": 1.005, "marks": [None]
+    }
+    faults = {"born": "1999-02-30", "seen": "2025-03-10", "fee": 99.995, "marks": [1, "NaN"]}
+    payloads = [good, {"seen": "2025-03-10 00:00:02", "fee": None}, good | {"fee": "1.00"}]
+    payloads += [good | {name: value} for name, value in faults.items()]
+    topic = send(*(message(n, 0, payload) for n, payload in enumerate(payloads)))
+    table = scratch_table(spark, "typed", TableLayout(schema))
+    settings = replay_settings(spark, quarantine=True)
+    run_stream_to_table(spark, topic, table.name, schema, settings, allow_nulls=True)
+    assert values_of(table.read(), "seen", "born", "fee", "marks") == [
+        (at(1), date(1999, 12, 31), Decimal("1.01"), [None]),
+        (at(2), None, None, None),
+    ]
+    reasons = values_of(spark.read.parquet(settings.quarantine), "reason")
+    assert reasons == ["bad_born", "bad_fee", "bad_fee", "bad_marks", "bad_seen"]
 
 
 def test_a_flood_of_one_message_is_thinned_out_in_parallel(spark, send, tmp_path):
@@ -128,7 +263,7 @@ def test_a_flood_of_one_message_is_thinned_out_in_parallel(spark, send, tmp_path
     with scoped_settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
         job = totals.run_temperature_totals(spark, topic, table.name, settings)
     assert values_of(table.read(), "total", "readings") == [(8, 1)]
-    steps = job.queries["results"].recentProgress[0].stateOperators
+    steps = job.query.recentProgress[0].stateOperators
     assert sorted(step.numRowsUpdated for step in steps if step.operatorName == "dedupe") == [1, 4]
 
 
@@ -159,7 +294,7 @@ def test_a_ticket_waits_for_the_photo_stream(spark, send, eager):
 
 
 def test_silence_is_raised_by_other_cameras_and_closed_by_its_own(spark, send, eager):
-    table = scratch_table(spark, "silences", silence.SILENCE_ALERTS_TABLE)
+    table = scratch_keyed_table(spark, "silences", silence.SILENCE_ALERTS_TABLE)
 
     def alerts_after(*messages) -> list:
         silence.run_silence_alerts(spark, send(*messages), table.name, eager)

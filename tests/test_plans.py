@@ -1,6 +1,7 @@
 """Properties of the query plans that decide whether the jobs hold up on large, skewed data."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -10,16 +11,21 @@ from pyspark.sql import functions as F
 
 from kerbline.cli import data_folder_queries
 from kerbline.functions.clock import HOUR, SECOND
+from kerbline.network.trips import vehicle_trips
 from kerbline.operators.grouping import top_per_key
 from kerbline.operators.joins import attach
 from kerbline.operators.sessions import Measure, sessions
 from kerbline.plans import scratch
 from kerbline.plans.sizing import collect_if_small, task_sized_span
+from kerbline.radar import jobs
+from kerbline.radar.passes import judge
+from kerbline.radar.photos import attach_photos, photos_during
 from kerbline.radar.readings import stored_readings
 from kerbline.session import scoped_settings
-from kerbline.sources.dataset import read_table
-from kerbline.storage import Folder
-from kerbline.streaming import engine
+from kerbline.sinks.tables import scratch_table
+from kerbline.sources.dataset import read_table, table_path
+from kerbline.streaming.engine import engine_settings
+from kerbline.streaming.settings import StateStore, replay_settings
 
 # One typed parse of every message, and another of the few that it leaves in doubt.
 PARSES_PER_DECODING = 2
@@ -102,19 +108,50 @@ def test_a_size_check_returns_everything_or_nothing(spark):
     assert collect_if_small(spark.range(6), 5) is None
 
 
-def test_state_is_on_disk_unless_the_input_is_finished_and_small(spark, tmp_path, monkeypatch):
-    def uses_disk(finished_inputs) -> bool:
-        with engine.engine_settings(Folder(spark, str(tmp_path)), True, finished_inputs):
+def test_state_is_on_disk_unless_the_settings_say_otherwise(spark):
+    def uses_disk(settings) -> bool:
+        with engine_settings(spark, settings, closes_windows=True):
             return "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
-    (tmp_path / "input").write_bytes(bytes(100))
-    before = spark.conf.getAll
-    assert uses_disk(None) and not uses_disk([str(tmp_path)])
-    monkeypatch.setattr(engine, "HEAP_STATE_INPUT_BYTES", 99)
-    assert uses_disk([str(tmp_path)])
+    before, settings = spark.conf.getAll, replay_settings(spark)
+    assert uses_disk(settings) and not uses_disk(replace(settings, state_store=StateStore.HEAP))
     assert spark.conf.getAll == before
 
 
+def test_a_windowed_stream_and_its_quarantine_share_one_parse(spark, awkward_data):
+    table = scratch_table(spark, "passes", jobs.PASSES_TABLE)
+    telemetry = table_path(awkward_data, "telemetry_messages")
+    settings = replace(replay_settings(spark, quarantine=True), state_store=StateStore.HEAP)
+    job = jobs.run_vehicle_passes(spark, telemetry, table.name, settings)
+    read = sum(
+        source.numInputRows for batch in job.query.recentProgress for source in batch.sources
+    )
+    assert read == spark.read.parquet(telemetry).count() + 1
+    assert not spark.read.parquet(settings.quarantine).isEmpty() and not table.read().isEmpty()
+
+
+def test_only_chosen_images_reach_a_shuffle_and_one_camera_reads_only_its_own(
+    spark, awkward_data, plan_of
+):
+    readings = stored_readings(read_table(spark, awkward_data, "telemetry_messages"))
+    tickets = scratch.materialise(judge(readings).where("is_ticketed AND radar_id = 'R1'"))
+    photos = photos_during(tickets, table_path(awkward_data, "vehicle_photos"))
+    assert re.search(r"PushedFilters: .*EqualTo\(radar_id,R1\)", plan_of(photos, "formatted"))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(attach_photos(tickets, photos))
+    above_the_images = re.split(r"FileScan parquet \[[^\]]*image_bytes", plan)[0]
+    assert re.search(
+        "BroadcastHashJoin .*LeftSemi", above_the_images.rpartition("Exchange hash")[2]
+    )
+
+
+def test_the_stops_of_a_vehicle_are_gathered_trip_by_trip(spark, awkward_data, plan_of):
+    plan = plan_of(vehicle_trips(read_table(spark, awkward_data, "verdict_history")))
+    last_shuffle, before_it = plan.partition("Exchange")[2].split("\n", 1)
+    assert re.search(r"hashpartitioning\(vehicle_id#\d+, trip_start#", last_shuffle)
+    assert before_it.count("collect_list") == 1
+
+
 def test_scratch_lies_in_the_shared_folder_and_goes_with_its_block(spark):
     with scratch.short_lived_scratch():
         stored = Path(urlparse(scratch.materialise(spark.range(3)).inputFiles()[0]).path)

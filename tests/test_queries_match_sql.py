@@ -39,6 +39,7 @@ SQL_BY_QUERY = {
     radar.speed_radar: radar_sql.PUBLISHED_VERDICTS,
     radar.speed_radar_low_latency: radar_sql.TIMELY_VERDICTS,
     radar.radar_to_warehouse: radar_sql.WAREHOUSE_AFTER_RADAR,
+    radar.repair_quarantined_telemetry: radar_sql.REPAIRED_TELEMETRY,
     radar.decode_telemetry: radar_sql.LANDED_READINGS,
     radar.quarantine_telemetry: radar_sql.INVALID_TELEMETRY,
     radar.vehicle_passes: radar_sql.PASSES_WITH_SPEEDS,
@@ -81,6 +82,8 @@ SQL_BY_QUERY = {
     basics.partition_by_category: basics_sql.ROUTED_CITIES,
     basics.create_table: basics_sql.LISTED_COUNTRY_SIZES,
     warehouse.verdict_topic_to_warehouse: warehouse_sql.CURRENT_VERDICTS,
+    warehouse.verdict_versions: warehouse_sql.VERDICT_VERSIONS,
+    warehouse.expire_unfined_verdicts: warehouse_sql.KEPT_AND_EXPIRED,
     warehouse.radar_backfill: warehouse_sql.DAILY_VERDICT_TOTALS,
     warehouse.apply_plate_reviews: warehouse_sql.REVIEWED_PLATES,
     warehouse.fill_missing_plates: warehouse_sql.FILLED_PLATES,

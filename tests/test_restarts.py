@@ -12,15 +12,18 @@ from kerbline.monitoring import congestion, dashboard, positions, repeat_tickets
 from kerbline.monitoring import sql as monitoring_sql
 from kerbline.radar import jobs
 from kerbline.radar import sql as radar_sql
+from kerbline.radar.evidence import PlateSource, read_archive
 from kerbline.sensors import late_data, totals
 from kerbline.sensors import sql as sensors_sql
 from kerbline.sinks.tables import TableLayout, scratch_table
+from kerbline.sinks.upserts import KeyedLayout, scratch_keyed_table
 from kerbline.sources.dataset import read_table, table_path
 from kerbline.vision.glyphs import glyph_recogniser
 from kerbline.warehouse import sql as warehouse_sql
-from kerbline.warehouse import topic_loader
+from kerbline.warehouse import topic_loader, versions
 from kerbline.warehouse.history import load_history
-from tests.support.comparing import assert_matches_sql
+from tests.support.building import at
+from tests.support.comparing import assert_matches_sql, values_of
 from tests.support.streams import run_in_sittings, settings_in
 
 TELEMETRY, TEMPERATURES, VERDICTS = "telemetry_messages", "temperature_messages", "verdict_messages"
@@ -80,7 +83,7 @@ def interrupted(spark, awkward_data, tmp_path):
             [TELEMETRY],
             silence.SILENCE_ALERTS_TABLE,
             monitoring_sql.SILENCES,
-            ["status"],
+            ["change", "status"],
         ),
         (
             repeat_tickets.run_repeat_ticket_alerts,
@@ -93,7 +96,8 @@ def interrupted(spark, awkward_data, tmp_path):
     ids=["passes", "totals", "conditions", "congestion", "positions", "silence", "alerts"],
 )
 def test_jobs_with_one_table(spark, awkward_data, interrupted, job, topics, layout, sql, ignoring):
-    table = scratch_table(spark, "results", layout)
+    create = scratch_keyed_table if isinstance(layout, KeyedLayout) else scratch_table
+    table = create(spark, "results", layout)
     interrupted(job, topics, table.name)
     assert_matches_sql(table.read(), sql, awkward_data, ignoring)
 
@@ -105,12 +109,39 @@ def test_landing_readings_and_quarantining_the_rest(spark, awkward_data, interru
     assert_quarantined(spark, quarantine, awkward_data)
 
 
-def test_radar_into_the_warehouse(spark, awkward_data, interrupted, tmp_path):
+@pytest.fixture
+def model(spark, awkward_data):
+    return glyph_recogniser(read_table(spark, awkward_data, "glyph_model"))
+
+
+def test_fines_are_notified_and_archived_once(spark, awkward_data, interrupted, model, tmp_path):
+    topic, archive = str(tmp_path / "fines"), str(tmp_path / "archive")
+
+    def notify(spark, telemetry, photos, settings):
+        plates = PlateSource(photos, model)
+        jobs.run_fine_notifications(spark, telemetry, topic, plates, archive, settings)
+
+    interrupted(notify, [TELEMETRY, "vehicle_photos"])
+    fields = "photo_id bigint, license_plate string, archive_url string"
+    fine = F.from_json(F.col("payload").cast("string"), fields)
+    fines = spark.read.parquet(topic).select("pass_start", F.inline(F.array(fine)))
+    copies = read_archive(spark, archive).selectExpr("archive_url", "sha2(image_bytes, 256) sha256")
+    wanted = f"SELECT pass_start, photo_id, license_plate, sha256 FROM ({radar_sql.NOTIFIED_FINES})"
+    assert_matches_sql(
+        fines.join(copies, "archive_url", "left"), wanted, awkward_data, ["archive_url"]
+    )
+
+
+def test_radar_into_the_warehouse(spark, awkward_data, interrupted, model, tmp_path):
     table = scratch_table(spark, "verdicts", jobs.WAREHOUSE_TABLE)
     quarantine = str(tmp_path / "bad")
-    model = glyph_recogniser(read_table(spark, awkward_data, "glyph_model"))
-    plates = jobs.PlateSource(table_path(awkward_data, "vehicle_photos"), model)
-    interrupted(jobs.run_radar_to_warehouse, [TELEMETRY], table.name, plates, quarantine=quarantine)
+
+    def judge(spark, telemetry, photos, settings):
+        jobs.run_radar_to_warehouse(
+            spark, telemetry, table.name, PlateSource(photos, model), settings
+        )
+
+    interrupted(judge, [TELEMETRY, "vehicle_photos"], quarantine=quarantine)
     new_rows = f"FROM ({radar_sql.WAREHOUSE_AFTER_RADAR}) WHERE verdict_id IS NULL"
     assert_matches_sql(table.read(), new_rows, awkward_data)
     assert_quarantined(spark, quarantine, awkward_data)
@@ -160,19 +191,33 @@ def test_closing_windows_by_arrival(spark, awkward_data, interrupted):
 
 def test_dashboard_with_reissued_verdicts(spark, awkward_data, interrupted):
     standing = scratch_table(spark, "standing", dashboard.STANDING_VERDICTS_TABLE)
-    results = scratch_table(spark, "dashboard", dashboard.DASHBOARD_TABLE)
+    results = scratch_keyed_table(spark, "dashboard", dashboard.DASHBOARD_TABLE)
     interrupted(dashboard.run_dashboard, [VERDICTS], standing.name, results.name, page=DAY)
-    assert_matches_sql(results.read(), monitoring_sql.DASHBOARD_WINDOWS, awkward_data, ["page"])
+    shown = results.read().drop("revised_at", "page")
+    assert_matches_sql(shown, monitoring_sql.DASHBOARD_WINDOWS, awkward_data)
 
 
 def test_upserting_verdicts_into_the_history(spark, awkward_data, interrupted):
-    table = scratch_table(spark, "verdicts", topic_loader.CURRENT_VERDICTS_TABLE)
-    table.append(topic_loader.rows_from_history(load_history(spark, awkward_data)))
+    table = scratch_keyed_table(spark, "verdicts", topic_loader.CURRENT_VERDICTS_TABLE)
+    table.upsert(topic_loader.rows_from_history(load_history(spark, awkward_data)))
     interrupted(topic_loader.run_verdict_loader, [VERDICTS], table.name)
     bookkeeping = ["arrival_time", "message_id", "verdict_date"]
     assert_matches_sql(table.read(), warehouse_sql.CURRENT_VERDICTS, awkward_data, bookkeeping)
 
 
+def test_versions_of_verdicts(spark, awkward_data, interrupted):
+    layouts = versions.STATEMENTS_TABLE, versions.VERSIONS_TABLE
+    tables = [scratch_table(spark, "versions", layout).name for layout in layouts]
+    store = versions.VerdictVersions(spark, *tables)
+    history = topic_loader.rows_from_history(load_history(spark, awkward_data))
+    store.record(history, "history")
+    interrupted(versions.run_version_tracking, [VERDICTS], *tables)
+    assert_matches_sql(store.read(), warehouse_sql.VERDICT_VERSIONS, awkward_data)
+    assert values_of(store.standing_at(at(-(10**9))), "version") == [1] * history.count()
+    current = f"FROM ({warehouse_sql.VERDICT_VERSIONS}) WHERE valid_to IS NULL"
+    assert_matches_sql(store.standing_at(at(10**9)), current, awkward_data)
+
+
 def assert_quarantined(spark, quarantine: str, data_dir: str) -> None:
     size = F.coalesce(F.length("payload"), F.lit(0)).alias("payload_bytes")
     kept = spark.read.parquet(quarantine).select("message_id", "radar_id", "reason", size)

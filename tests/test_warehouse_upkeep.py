@@ -2,6 +2,8 @@
 
 import json
 from datetime import date
+from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,16 +11,19 @@ from pyspark.sql import functions as F
 from kerbline.radar import evidence
 from kerbline.radar import queries as radar
 from kerbline.radar import sql as radar_sql
+from kerbline.radar.jobs import WAREHOUSE_TABLE
 from kerbline.radar.passes import Rules, judge
+from kerbline.radar.photo_files import PHOTO_FILES_TABLE, load_photo_files
 from kerbline.radar.readings import load_readings
 from kerbline.radar.verdicts import VERDICT, publish_stored_verdicts
-from kerbline.sinks.tables import scratch_table
+from kerbline.sinks.tables import Table, scratch_table
 from kerbline.sources.dataset import SCHEMAS, read_table
 from kerbline.sources.literals import literal_table
-from kerbline.warehouse import backfill, compaction, daily_summary, ticket_updates
+from kerbline.vision.glyphs import GlyphRecogniser
+from kerbline.warehouse import backfill, compaction, daily_summary, expiry, ticket_updates
 from kerbline.warehouse import sql as warehouse_sql
 from kerbline.warehouse.history import load_history
-from tests.support.building import at, reading
+from tests.support.building import GLYPHS, at, image, reading
 from tests.support.comparing import assert_matches_sql, assert_same_rows, rows_of, values_of
 
 DAY_SECONDS = 86400
@@ -64,6 +69,56 @@ def test_compaction_leaves_each_verdict_once_in_fewer_files(spark, awkward_data)
     assert again.where("rows_before <> rows_after").isEmpty()
 
 
+def test_the_radars_own_table_compacts_with_all_its_rows_that_have_no_id(spark):
+    table = scratch_table(spark, "verdicts", WAREHOUSE_TABLE)
+    batch = [{"verdict_id": number, "radar_id": "R1", "event_time": at(0)} for number in (None, 7)]
+    for _ in range(3):
+        table.append(literal_table(spark, batch, WAREHOUSE_TABLE.schema))
+    compaction.compact(spark, table.name)
+    assert values_of(table.read(), "verdict_id") == [None, None, None, 7]
+    assert len(files_of(table)) == 1
+
+
+@pytest.mark.parametrize("stopped_in", ["replace_partitions", "_clear", "append"])
+def test_an_expiry_that_is_stopped_loses_nothing_and_counts_nothing_twice(
+    spark, monkeypatch, stopped_in
+):
+    table = scratch_table(spark, "history", compaction.HISTORY_TABLE)
+    totals = scratch_table(spark, "expired", expiry.EXPIRED_TOTALS_TABLE)
+    verdicts = [("R1", 0, False), ("R2", 0, True), ("R2", 0, None), ("R2", 10, False)]
+    records = [
+        {"radar_id": radar_id, "event_time": at(seconds), "is_ticketed": flag}
+        for radar_id, seconds, flag in verdicts
+    ]
+    table.append(literal_table(spark, records, SCHEMAS["verdict_history"]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, stopped_in, Mock(side_effect=InterruptedError))
+        expiry.expire_unfined(spark, table.name, totals.name, at(10))
+    for _ in range(2):
+        expiry.expire_unfined(spark, table.name, totals.name, at(11))
+    hours = expiry.hourly_traffic(table.read(), totals.read())
+    assert values_of(hours, "radar_id", "kept", "expired") == [("R1", 0, 1), ("R2", 2, 1)]
+
+
+def test_image_files_are_loaded_once_wherever_they_lie(spark, tmp_path):
+    (tmp_path / "a=b" / "c").mkdir(parents=True)
+    contents = {"1.pbm": image("ABC-1234"), "a=b/c/2.pbm": b"?", "3.pbm": b"", "notes.txt": b"?"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    listed = literal_table(
+        spark, [(n, "R1") for n in range(1, 5)], "photo_id long, radar_id string"
+    )
+    table = scratch_table(spark, "photo_files", PHOTO_FILES_TABLE)
+    for _ in range(2):
+        load_photo_files(str(tmp_path), listed, partial(GlyphRecogniser, GLYPHS), table.name)
+    assert values_of(table.read(), "photo_id", "status", "license_plate") == [
+        (1, "read", "ABC-1234"),
+        (2, "unreadable", None),
+        (3, "missing", None),
+        (4, "missing", None),
+    ]
+
+
 def test_the_summary_refreshes_only_the_days_of_a_load(spark):
     verdicts = scratch_table(spark, "verdicts", daily_summary.LOADED_VERDICTS_TABLE)
     summary = scratch_table(spark, "summary", daily_summary.SUMMARY_TABLE)
@@ -119,6 +174,11 @@ def test_the_archive_holds_each_tickets_photo(spark, any_data):
     assert_matches_sql(archived, radar_sql.ARCHIVED_PHOTOS, any_data, ["archive_url"])
 
 
+def test_each_fine_names_its_plate_and_the_archived_copy(spark, any_data):
+    fines = radar.fine_notifications(spark, any_data)
+    assert_matches_sql(fines, radar_sql.NOTIFIED_FINES, any_data, ["archive_url"])
+
+
 def test_archiving_again_adds_nothing_and_addresses_lead_to_photos(spark, awkward_data, tmp_path):
     archive, topic = str(tmp_path / "archive"), str(tmp_path / "fines")
     verdicts = judge(load_readings(spark, awkward_data))
