@@ -172,5 +172,5 @@ def test_decoding_reverses_encoding(spark):
 
 
 def test_types_that_json_lacks_are_refused(spark):
-    with pytest.raises(TypeError, match="timestamp"):
-        decoded(spark, [], MessageFormat.from_ddl("t timestamp"))
+    with pytest.raises(TypeError, match="binary"):
+        decoded(spark, [], MessageFormat.from_ddl("t binary"))
