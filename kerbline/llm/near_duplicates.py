@@ -49,14 +49,12 @@ def group_near_duplicates(
         "n_shingles long, set_key binary, signature binary, buckets array<long>",
     )
     sketches = materialise(sketches.withColumn("row", F.monotonically_increasing_id()))
-    firsts = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("node"))
-    firsts = materialise(firsts)
-    nodes = sketches.select(F.col("row").alias("node"), "row_key", "signature", "buckets")
-    nodes = materialise(nodes.join(firsts, "node", "left_semi"))
+    worded = sketches.where("n_shingles > 0").withColumnRenamed("row", "node")
+    firsts = materialise(worded.groupBy("set_key").agg(F.min("node").alias("node")))
 
-    crowded = materialise(_crowded_buckets(nodes))
+    crowded = materialise(_crowded_buckets(worded).join(firsts, "node", "left_semi"))
     centralities = crowded.groupBy("node").agg(F.sum("company").alias("centrality"))
-    suspects = materialise(nodes.drop("buckets").join(centralities, "node"))
+    suspects = materialise(worded.select("node", "row_key", "signature").join(centralities, "node"))
     candidates = spanning_links(
         crowded.join(suspects, "node").select(
             "group", "node", "centrality", F.col("signature").alias("payload")
