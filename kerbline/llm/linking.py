@@ -22,31 +22,58 @@ from kerbline.plans.scratch import materialise
 # From the payloads of a tile to the square matrix that tells which pairs are similar.
 Similarity = Callable[[pa.Array], np.ndarray]
 
+# From the ``(group, node)`` of whole groups to those that may be similar to any other member.
+Sieve = Callable[[DataFrame], DataFrame]
+
 _BLOCK_BYTES = 4 << 20
 
+# With more blocks of strays than this, a sieve costs less than the tiles that it may save.
+_SIEVED_BLOCKS = 4
+
 
-def spanning_links(members: DataFrame, similar: Similarity, block_rows: int) -> DataFrame:
+def spanning_links(
+    members: DataFrame, similar: Similarity, block_rows: int, sieve: Sieve = lambda nodes: nodes
+) -> DataFrame:
     """Links ``(a, b)`` with the same connected components as all similar pairs within groups.
 
     ``members`` has a long ``group`` and ``node``, which are unique together, a ``centrality`` and
     the string or binary ``payload`` that ``similar`` compares.
     """
+
+    def blocks_of(chosen: Column) -> Column:
+        weight = F.sum(F.when(chosen, F.col("bytes"))) / _BLOCK_BYTES
+        return F.ceil(F.greatest(F.count_if(chosen) / block_rows, weight, F.lit(1)))
+
     members = materialise(members.withColumn("bytes", F.octet_length("payload")))
-    blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("bytes") / _BLOCK_BYTES))
-    centre = F.max_by("node", F.struct("centrality", -F.col("node")))
-    groups = members.groupBy("group").agg(blocks.alias("blocks"), centre.alias("centre"))
+    centre = F.max_by("node", F.struct("centrality", -F.col("node"))).alias("centre")
+    groups = members.groupBy("group").agg(blocks_of(F.lit(True)).alias("blocks"), centre)
     large = materialise(groups.where("blocks > 1"))
 
     is_centre = F.col("node").eqNullSafe(F.col("centre"))
     own_block = F.array(F.zeroifnull(_block_among("blocks")))
     tiles = F.when(is_centre, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
     links = _forests(members.join(large, "group", "left"), tiles, is_centre, similar)
+
+    is_stray = ~is_centre & ~F.col("root").eqNullSafe(F.col("centre"))
+
+    def with_strays(rows: DataFrame) -> DataFrame:
+        sides = rows.groupBy("group").agg(
+            F.bool_or(is_stray).alias("has_strays"),
+            blocks_of(is_stray).alias("stray_blocks"),
+            blocks_of(~is_stray).alias("settled_blocks"),
+        )
+        return materialise(sides.where("has_strays"))
+
     if not large.isEmpty():
-        is_stray = ~is_centre & ~F.col("root").eqNullSafe(F.col("centre"))
         marked = members.join(large, "group").join(links, ["group", "node"], "left")
-        strays = marked.where(is_stray).groupBy("group").agg(blocks.alias("stray_blocks"))
-        unsettled = marked.join(materialise(strays), "group")
-        links = links.union(_forests(unsettled, _stray_tiles(is_stray), is_centre, similar))
+        unsettled = with_strays(marked)
+        if not (costly := unsettled.where(F.col("stray_blocks") > _SIEVED_BLOCKS)).isEmpty():
+            tried = materialise(members.join(costly, "group").select("group", "node"))
+            hopeless = materialise(tried.subtract(sieve(tried)))
+            marked = marked.join(hopeless, ["group", "node"], "left_anti")
+            unsettled = with_strays(marked)
+        rest = marked.join(unsettled, "group")
+        links = links.union(_forests(rest, _stray_tiles(is_stray), is_centre, similar))
     return links.select(F.col("node").alias("a"), F.col("root").alias("b"))
 
 
@@ -56,8 +83,9 @@ def _block_among(count: str) -> Column:
 
 def _stray_tiles(is_stray: Column) -> Column:
     """Number the strays' blocks first, and pair each of them with every later block."""
-    strays, total = F.col("stray_blocks"), F.col("stray_blocks") + F.col("blocks")
-    own = F.when(is_stray, _block_among("stray_blocks")).otherwise(strays + _block_among("blocks"))
+    strays, total = F.col("stray_blocks"), F.col("stray_blocks") + F.col("settled_blocks")
+    settled = strays + _block_among("settled_blocks")
+    own = F.when(is_stray, _block_among("stray_blocks")).otherwise(settled)
     partners = F.sequence(F.lit(0), F.when(is_stray, total).otherwise(strays) - 1)
     return F.transform(
         F.filter(partners, lambda other: other != own),

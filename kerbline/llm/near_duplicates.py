@@ -20,6 +20,7 @@ from kerbline.llm.linking import spanning_links
 from kerbline.llm.minhash import Likeness
 from kerbline.llm.stars import star_components
 from kerbline.llm.words import as_binaries, as_lists, in_slices
+from kerbline.operators.joins import attach
 from kerbline.plans.scratch import materialise
 from kerbline.plans.sizing import broadcast_if_small
 
@@ -54,18 +55,22 @@ def group_near_duplicates(
 
     crowded = materialise(_crowded_buckets(worded).join(firsts, "node", "left_semi"))
     centralities = crowded.groupBy("node").agg(F.sum("company").alias("centrality"))
-    suspects = materialise(worded.select("node", "row_key", "signature").join(centralities, "node"))
+    suspects = materialise(worded.drop("doc_id", "set_key", "buckets").join(centralities, "node"))
+    sieve = partial(_with_enough_in_common, texts, suspects, likeness)
     candidates = spanning_links(
         crowded.join(suspects, "node").select(
             "group", "node", "centrality", F.col("signature").alias("payload")
         ),
         partial(minhash.signatures_agree, likeness.least_agreement),
         block_rows * _SIGNATURES_PER_TEXT,
+        sieve,
     )
+    clustered = suspects.join(star_components(candidates).toDF("node", "group"), "node")
     confirmed = spanning_links(
-        _clustered_texts(texts, suspects.join(star_components(candidates), "node")),
+        _with_texts(clustered.select("row_key", "group", "node", "centrality"), texts),
         partial(minhash.sets_agree, likeness),
         block_rows,
+        sieve,
     )
     return _with_leaders(sketches.join(firsts, "set_key", "left"), star_components(confirmed))
 
@@ -108,11 +113,43 @@ def _crowded_buckets(nodes: DataFrame) -> DataFrame:
     return placed.join(broadcast_if_small(materialise(groups), row_bytes=64), "group")
 
 
-def _clustered_texts(texts: DataFrame, clustered: DataFrame) -> DataFrame:
-    wanted = clustered.select("row_key", F.col("component").alias("group"), "node", "centrality")
-    wanted = broadcast_if_small(materialise(wanted), ROW_KEY_BYTES + 24)
-    members = texts.join(wanted, "row_key").withColumnRenamed("text", "payload")
-    return members.select("group", "node", "centrality", "payload").distinct()
+def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Replace each node's ``row_key`` by its text, as ``payload``."""
+    wanted = broadcast_if_small(materialise(nodes), ROW_KEY_BYTES + 8 * len(nodes.columns))
+    payloads = texts.select("row_key", F.col("text").alias("payload"))
+    return payloads.join(wanted, "row_key").drop("row_key").distinct()
+
+
+def _with_enough_in_common(
+    texts: DataFrame, suspects: DataFrame, likeness: Likeness, members: DataFrame
+) -> DataFrame:
+    """Rule out, in linear time and exactly, the texts that merely share a template.
+
+    A shingle that no other member has adds to every union and to no intersection. That holds for a
+    text's own and for its partner's, who has at least as many as the fewest in the group.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "payload", _TEXT_BYTES):
+            sets = minhash.shingle_sets(batch["payload"], likeness.shingle_words)
+            nodes = np.repeat(batch["node"].to_numpy(), [len(one) for one in sets])
+            yield pa.record_batch({"node": nodes, "shingle": np.concatenate(sets).view(np.int64)})
+
+    pool = suspects.join(members, "node", "left_semi")
+    private = (
+        _with_texts(pool.select("row_key", "node"), texts)
+        .mapInArrow(list_shingles, "node long, shingle long")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .groupBy("node")
+        .agg(F.count_if(F.col("holders") == 1).alias("private"))
+    )
+    sized = pool.select("node", "n_shingles").join(private, "node", "left").fillna(0, "private")
+    sized = materialise(members.join(sized, "node"))
+    fewest = sized.groupBy("group").agg(F.min("private").alias("fewest"))
+    at_most = (F.col("n_shingles") - F.col("private")) / (F.col("n_shingles") + F.col("fewest"))
+    hopeful = attach(sized, fewest, ["group"]).where(at_most >= likeness.similarity)
+    return hopeful.select("group", "node")
 
 
 def _with_leaders(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from fractions import Fraction
 from itertools import combinations, pairwise
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from kerbline.llm import queries, sql
-from kerbline.llm.linking import spanning_links
+from kerbline.llm import linking, queries, sql
 from kerbline.llm.minhash import Likeness
 from kerbline.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from kerbline.llm.stars import star_components
@@ -58,7 +58,7 @@ def test_tiles_lose_no_link_of_a_large_group_whose_centre_connects_little(spark)
     places = random.Random(2).sample(range(300), 120)
     members = [(0, node, 0, str(place)) for node, place in enumerate(places)]
     schema = "group long, node long, centrality long, payload string"
-    links = spanning_links(literal_table(spark, members, schema), are_close, block_rows=16)
+    links = linking.spanning_links(literal_table(spark, members, schema), are_close, block_rows=16)
     pairs = [(a, b) for a, b in combinations(range(120), 2) if abs(places[a] - places[b]) <= 3]
     assert least_connected(120, links.collect()) == least_connected(120, pairs)
 
@@ -77,6 +77,23 @@ def test_floods_chains_borderline_pairs_and_odd_rows_match_all_pairs(spark):
     assert_same_rows(found, by_all_pairs(rows, 3, Fraction(85, 100)))
 
 
+def test_texts_that_only_share_a_template_are_not_compared_in_tiles(spark, monkeypatch):
+    template = prose("template", 100)
+    rows = [doc(n, f"{template} {prose(n, 22, 'bcdfghjklm')}") for n in range(300)]
+    rows += [doc(300 + n, f"{rows[n]['text']} again") for n in range(3)]
+    dealt, forests = [], linking._forests
+
+    def counting_forests(members, tiles, *others):
+        dealt.append(members.select(F.explode(tiles)).count() / max(members.count(), 1))
+        return forests(members, tiles, *others)
+
+    monkeypatch.setattr(linking, "_forests", counting_forests)
+    groups = group_near_duplicates(table(spark, rows), Likeness(3, 0.85), block_rows=3)
+    found = rows_of(groups.select("doc_id", "n_shingles", "component_id"))
+    assert_same_rows(found, by_all_pairs(rows, 3, Fraction(85, 100)))
+    assert max(dealt) < 5
+
+
 def test_exactly_one_row_of_each_group_stays_as_it_is(spark):
     text = prose("copied", 200)
     docs = table(spark, ODD_ROWS + [doc(3, text), doc(2, f"{text} x"), doc(2, f"{text} y")])
