@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.documents import text_or_empty
 from kerbline.plans.scratch import materialise
-from kerbline.plans.sizing import broadcast_if_small
+from kerbline.plans.sizing import fits_broadcast
 from kerbline.storage import Folder
 
+_BROADCAST_BLOB_BYTES = 128
+
 _FINDING = "struct<start: long, end: long, rule: long>"
 _LEDGER = f"blob binary, rules array<long>, findings array<{_FINDING}>"
 
@@ -96,10 +98,12 @@ class BlobLedger:
         blob = F.unhex(F.sha2(text_or_empty(), 256)).alias("blob")
         paths = materialise(versions.select(F.struct(*path_columns).alias("path"), blob))
         pending = materialise(self._pending(paths, rules))
-        if not pending.isEmpty():
-            pending = broadcast_if_small(pending, 96 + 8 * len(rules))
+        if unseen := pending.count():
             texts = versions.select(blob, text_or_empty().alias("text"))
-            entries = _scan_once_each(texts.join(pending, "blob"), rules)
+            # Where most blobs are known, their texts are left out before the shuffle.
+            if 2 * unseen <= paths.count() and fits_broadcast(pending, _BROADCAST_BLOB_BYTES):
+                texts = texts.join(F.broadcast(pending), "blob", "left_semi")
+            entries = _entries(_once_each(texts).join(pending, "blob"), rules)
             entries.write.mode("append").parquet(self._folder.path)
         spans = F.coalesce("spans", F.array()).alias("spans")
         return paths.join(materialise(self._spans(rules)), "blob", "left").select("path.*", spans)
@@ -131,10 +135,14 @@ def _versions(rules: Sequence[Rule]) -> Column:
     return F.array(*(F.lit(rule.version).cast("long") for rule in rules))
 
 
-def _scan_once_each(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One ledger entry for each blob. Copies are dropped inside each task before shuffling."""
+def _once_each(texts: DataFrame) -> DataFrame:
+    """One row for each blob. Copies are dropped inside each task before shuffling."""
     copy = F.row_number().over(Window.partitionBy("blob").orderBy("blob"))
-    blobs = texts.withColumn("copy", copy).where("copy = 1")
+    return texts.withColumn("copy", copy).where("copy = 1").drop("copy")
+
+
+def _entries(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Scan each blob with its own ``rules``, in the task that already holds it."""
     matches = blobs.select("blob", "rules", F.inline_outer(F.concat(*map(_matches, rules))))
     end = F.sum(F.col("gap") + F.col("length")).over(
         Window.partitionBy("blob", "rule").orderBy("number")

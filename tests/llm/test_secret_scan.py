@@ -54,7 +54,7 @@ def test_known_formats_are_found_at_their_places(spark, tmp_path):
         "jwt": f"eyJ{'X' * 8}.eyJ{'Y' * 8}.{'Z' * 8}",
         "url_password": "nobody:nothing",
     }
-    text = "é {} {} {} {} db://{}@example.org:1/ http://example.org:80/a@b".format(*secrets.values())
+    text = "é {} {} {} {} db://{}@example:1/ http://example:80/a@b".format(*secrets.values())
     (row,) = rows_of(BlobLedger(Folder(spark, str(tmp_path))).scan(table(spark, [doc(1, text)])))
     assert {span["kind"]: text[span["start"] : span["end"]] for span in row["spans"]} == secrets
 
