@@ -44,6 +44,8 @@ def assign_shards(
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("give either shards or target_bytes, as a positive number")
+    if not dimensions:
+        raise ValueError("give at least one dimension")
     named = [F.col(one) if isinstance(one, str) else one for one in dimensions]
     points = docs.select(
         F.struct(*keep).alias("kept"),
@@ -79,6 +81,12 @@ def shard_documents(
     return rejoin(placed, docs).select(*columns, "shard", "slot")
 
 
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write one folder per shard to a new path. Its files, by name, hold the rows in slot order."""
+    ranges = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ranges.write.partitionBy("shard").parquet(path)
+
+
 def _coordinate(dimension: Column, field: StructField) -> Column:
     if not isinstance(field.dataType, NumericType | TimestampType):
         return F.when(dimension.isNotNull(), uniform(dimension))

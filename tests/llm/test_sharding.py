@@ -3,11 +3,12 @@
 from collections import Counter
 from zlib import crc32
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from kerbline.llm import queries
-from kerbline.llm.sharding import assign_shards, shard_documents
+from kerbline.llm.sharding import assign_shards, shard_documents, write_shards
 from tests.llm.corpus import ODD_ROWS, data_folder, doc, prose, table
 from tests.support.comparing import values_of
 
@@ -45,11 +46,14 @@ def test_a_flood_of_copies_is_parted_evenly_and_reruns_agree(spark):
     )
 
 
-def test_odd_rows_are_placed_whole(spark):
+def test_odd_rows_are_placed_whole_and_written_in_order(spark, tmp_path):
     docs = table(spark, ODD_ROWS)
     placed = shard_documents(docs, ["lang", "n_chars", F.lit(float("nan"))], shards=2)
     assert values_of(placed, "doc_id", "text", "size") == values_of(docs, "doc_id", "text", "size")
-    assert_gapless(placed)
+    write_shards(placed, str(tmp_path / "shards"))
+    stored = [pq.read_table(folder)["slot"].to_pylist() for folder in tmp_path.glob("*/shard=*")]
+    assert all(slots == list(range(len(slots))) for slots in stored)
+    assert len(stored) == 2 and sum(map(len, stored)) == len(ODD_ROWS)
 
 
 def test_an_empty_table(spark):
