@@ -2,7 +2,8 @@
 
 Time here is the broker's. A reading keeps its pass open until one gap after it was taken, and
 whatever arrives for the pass until then counts, however long it was under way. Since that depends
-only on the messages, a replay gives the same verdicts as a live run.
+only on the messages, a replay gives the same verdicts as a live run that reads them in order of
+arrival. One that is read only after a later or simultaneous arrival is set aside as late.
 """
 
 from dataclasses import replace

@@ -44,7 +44,7 @@ def attach_photos(
 
     Every ticket stays, exactly once; without a photo the three are null. With ``upload_wait``,
     photos uploaded longer than that after the end of the pass do not count. The bytes come from
-    the photos' own rows, or from the files in an ``image_folder``, of which each photo has one.
+    the photos' own rows, or from the files in an ``image_folder``, which may hold copies.
 
     Photos are chosen by their details. Only the chosen images go through ``examine``, in the tasks
     that read them, and only the columns that it returns are joined to the tickets.
@@ -64,6 +64,8 @@ def attach_photos(
     if image_folder is not None:
         photos = read_image_files(tickets.sparkSession, image_folder, found)
     examined = examine(images_of(found, photos.select("photo_id", "image_bytes")))
+    if image_folder is not None:
+        examined = examined.dropDuplicates(["photo_id"])
     without = chosen.where(~has_photo)
     return found.join(examined, "photo_id", "left").unionByName(without, allowMissingColumns=True)
 

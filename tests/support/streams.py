@@ -11,7 +11,8 @@ from tests.support.building import deliver
 
 
 def settings_in(folder: Path, **changes) -> StreamSettings:
-    return replace(StreamSettings(str(folder / "checkpoint"), Mode.CATCH_UP), **changes)
+    settings = StreamSettings(str(folder / "checkpoint"), Mode.CATCH_UP, state_partitions=3)
+    return replace(settings, **changes)
 
 
 def forget_last_commit(settings: StreamSettings) -> None:

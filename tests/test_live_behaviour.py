@@ -202,7 +202,8 @@ def test_a_fine_waits_for_a_late_image_file_and_names_its_copy(spark, send, plat
     telemetry = send(reading(1, 0, "late", 70), reading(2, 700, "next", 10))
     jobs.run_fine_notifications(spark, telemetry, str(topic), plates, archive, settings)
     assert not topic.exists()
-    (images / "march" / "3.pbm").write_bytes(content)
+    for copy in ("3.pbm", "march/3.pbm"):
+        (images / copy).write_bytes(content)
     send(photo(3, 1, "late", None, delay=800), table="vehicle_photos")
     drain = replace(settings, mode=Mode.DRAIN)
     jobs.run_fine_notifications(spark, telemetry, str(topic), plates, archive, drain)
