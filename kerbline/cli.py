@@ -143,13 +143,12 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
         if is_dataclass(parameter.annotation):
             _add_options(parser, parameter.annotation)
             continue
-        has_default = parameter.default is not parameter.empty
-        required = not has_default and NoneType not in get_args(parameter.annotation)
-        default = {
-            "default": parameter.default, "help": "default: %(default)s"
-        } if has_default else {}
+        if parameter.default is parameter.empty:
+            absence = {"required": NoneType not in get_args(parameter.annotation)}
+        else:
+            absence = {"default": parameter.default, "help": "default: %(default)s"}
         flag = "--" + parameter.name.replace("_", "-")
-        parser.add_argument(flag, required=required, **default, **_parsing(parameter.annotation))
+        parser.add_argument(flag, **absence, **_parsing(parameter.annotation))
 
 
 def _parsing(annotation) -> dict:

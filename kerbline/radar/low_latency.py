@@ -44,9 +44,8 @@ def run_low_latency_radar(
 ) -> StreamJob:
     """Publish each verdict as its pass closes, with the photos uploaded by then, for good.
 
-    Readings that arrive after their pass has closed are dropped. They are listed in the
-    checkpoint's folder ``dropped`` by vehicle, ``first_time``, ``last_time`` and number of
-    ``readings``.
+    Readings that arrive after their pass has closed are dropped. The checkpoint's folder
+    ``dropped`` lists them by vehicle, ``first_time``, ``last_time`` and number of ``readings``.
     """
     # Stored files may be in any order, so a replay keeps its measured lateness.
     lateness = None if settings.lateness is None else timedelta()
