@@ -6,6 +6,7 @@ named by the first ``shard`` below it, and knows how many ``leaves`` it is to ha
 """
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +17,15 @@ from kerbline.llm.documents import rejoin, row_key, uniform
 from kerbline.llm.prefix_sums import with_total_before
 from kerbline.plans.scratch import materialise
 
-_DIGIT_BITS = 12
-_DIGIT = 1 << _DIGIT_BITS
+_CELLS = 4096
+_LOWEST = -sys.float_info.max
 
-# A cut moves by up to this share of a shard's bytes to keep equal texts on one side.
-_LEEWAY = 0.01
+# Within a node, rows are ordered by a position of these three numbers.
+_PARTS = _COORDINATE, _TEXT, _ID = range(3)
+
+# The shares of a shard's bytes by which a cut may miss its median: in order to save a pass over the
+# rows, and in order to keep equal texts on one side.
+_PRECISION, _LEEWAY = 0.001, 0.01
 
 
 def assign_shards(
@@ -34,7 +39,8 @@ def assign_shards(
 
     A size is the UTF-8 bytes of the text plus 1. Nodes are split at the weighted median of their
     widest dimension, relative to the whole table's, until the leaves have ``target_bytes`` or there
-    are ``shards`` of them. Slots count from 0 without gaps, in an order that looks random.
+    are ``shards`` of them. The two sides of a cut never overlap, whatever outliers there are. Slots
+    count from 0 without gaps, in an order that looks random.
 
     Numbers and timestamps are dimensions by value, all else by hash; null and non-finite values lie
     lowest. Ties are parted by a hash of the text, so equal texts at one point stay together, unless
@@ -51,8 +57,8 @@ def assign_shards(
         F.struct(*keep).alias("kept"),
         (F.zeroifnull(F.octet_length("text")).cast("long") + 1).alias("size"),
         F.array(*map(_coordinate, named, docs.select(*named).schema)).alias("point"),
-        F.xxhash64("text").alias("text_hash"),
-        F.xxhash64("doc_id").alias("id_hash"),
+        uniform("text").alias("text_lot"),
+        uniform("doc_id").alias("id_lot"),
         F.lit(0).alias("shard"),
     )
     points = materialise(points)
@@ -61,9 +67,9 @@ def assign_shards(
     shards = shards or max(math.ceil(total / target_bytes), 1)
     points = points.withColumn("leaves", F.lit(shards))
     for _ in range((shards - 1).bit_length()):
-        points = _split(points, widths, leeway=_LEEWAY * total / shards)
+        points = _split(points, widths, shard_bytes=total / shards)
 
-    lot = F.xxhash64("text_hash", "id_hash")
+    lot = F.xxhash64("text_lot", "id_lot")
     cells = {"coarse": F.shiftright(lot, 56), "fine": F.shiftright(lot, 48)}
     points = materialise(points.drop("point", "leaves").withColumns(cells))
     order = [lot, F.col("kept").cast("string")]
@@ -98,66 +104,89 @@ def _width(axis: int) -> Column:
     return F.zeroifnull(F.max(F.col("point")[axis]) - F.min(F.col("point")[axis]))
 
 
-def _split(points: DataFrame, root_widths: list[float], leeway: float) -> DataFrame:
+def _along(axis: Column | int) -> Column:
+    return F.coalesce(F.col("point")[axis], F.lit(_LOWEST))
+
+
+def _split(points: DataFrame, root_widths: list[float], shard_bytes: float) -> DataFrame:
     """Move every point to a child of its node. A leaf passes all its points to itself."""
     sides = [
         F.struct(
             (_width(axis) / (root_width or 1)).alias("relative"),
             F.lit(-axis).alias("preference"),
-            F.min(F.col("point")[axis]).alias("low"),
-            _width(axis).alias("width"),
+            F.array(F.min(_along(axis)), F.min("text_lot"), F.min("id_lot")).alias("low"),
+            F.array(F.max(_along(axis)), F.max("text_lot"), F.max("id_lot")).alias("high"),
         )
         for axis, root_width in enumerate(root_widths)
     ]
     left_leaves = F.shiftright("leaves", 1)
     nodes = points.groupBy("shard", "leaves").agg(
-        F.array_max(F.array(*sides)).alias("side"),
-        (F.sum("size") / F.col("leaves") * left_leaves).alias("wanted"),
+        F.array_max(F.array(*sides)).alias("side"), F.sum("size").alias("weight")
     )
-    nodes = materialise(nodes)
-
-    along = F.col("point")[-F.col("side.preference")] - F.col("side.low")
-    step = F.zeroifnull(F.floor(F.try_divide(along, "side.width") * (_DIGIT - 2)) + 1)
-    ties = F.pmod("text_hash", F.lit(_DIGIT)) * _DIGIT + F.pmod("id_hash", F.lit(_DIGIT))
-    placed = points.join(nodes, ["shard", "leaves"]).withColumn("position", step * _DIGIT**2 + ties)
-    placed = materialise(placed.drop("side", "wanted"))
-
-    goes_left = F.col("position") < F.col("cut")
+    wanted = (F.col("weight") / F.col("leaves") * left_leaves).alias("wanted")
+    nodes = materialise(nodes.select("shard", "side.*", "weight", wanted))
+
+    position = F.array(_along(-F.col("preference")), "text_lot", "id_lot")
+    placed = points.join(nodes.select("shard", "preference"), "shard")
+    placed = materialise(placed).withColumn("position", position).drop("preference")
+    medians = _weighted_medians(placed, nodes.drop("relative", "preference"), shard_bytes)
+
+    # The stretch around a median goes whole to the side that wants more of it.
+    goes_left = F.when(
+        F.col("wanted") * 2 >= F.col("weight"), F.col("position") <= F.col("high")
+    ).otherwise(F.col("position") < F.col("low"))
     moves = {
         "shard": F.col("shard") + F.when(goes_left, 0).otherwise(left_leaves),
         "leaves": F.when(goes_left, left_leaves).otherwise(F.col("leaves") - left_leaves),
     }
-    cuts = _weighted_medians(placed, nodes, leeway)
-    return placed.join(cuts, "shard").withColumns(moves).drop("position", "cut")
+    return placed.join(medians, "shard").withColumns(moves).select(points.columns)
 
 
-def _weighted_medians(placed: DataFrame, nodes: DataFrame, leeway: float) -> DataFrame:
-    """The ``cut`` in each node's positions that has the ``wanted`` bytes below it.
+def _weighted_medians(placed: DataFrame, stretches: DataFrame, shard_bytes: float) -> DataFrame:
+    """Narrow each node's stretch of positions until one of its ends will do as the cut.
 
-    A position has three digits: coordinate, text and id. They are selected one after the other,
-    each from a histogram of the rows that match the digits so far, so rows are never sorted.
+    A stretch runs from ``low`` to ``high`` and has a ``weight`` in bytes, of which ``wanted`` lie
+    below the median. Two passes usually suffice, and rows are never sorted.
     """
-    wanted, weight = F.col("wanted"), F.col("weight")
-    nearer_edge = F.when(wanted * 2 >= weight, weight).otherwise(0)
+    miss = F.least("wanted", F.col("weight") - F.col("wanted"))
+    allowed = F.when(_deciding_part() == _ID, _LEEWAY).otherwise(_PRECISION) * shard_bytes
+    is_open = (miss > allowed) & (F.col("low") != F.col("high"))
+    while not stretches.where(is_open).isEmpty():
+        stretches = materialise(_narrowed(placed, stretches.withColumn("is_open", is_open)))
+    return stretches
+
+
+def _deciding_part() -> Column:
+    """The first part of the position in which the rows of a stretch can differ."""
+    low, high = F.col("low"), F.col("high")
+    by_text = F.when(low[_TEXT] < high[_TEXT], _TEXT).otherwise(_ID)
+    return F.when(low[_COORDINATE] < high[_COORDINATE], _COORDINATE).otherwise(by_text)
+
+
+def _narrowed(placed: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Replace each stretch that ``is_open`` by the cell of its histogram that holds the median."""
+    position, low, high, part = F.col("position"), F.col("low"), F.col("high"), _deciding_part()
+    # Halves cannot overflow. The highest value has a cell of its own, so every pass gains ground.
+    share = F.try_divide(position[part] / 2 - low[part] / 2, high[part] / 2 - low[part] / 2)
+    cell = F.when(position[part] == high[part], _CELLS).otherwise(F.floor(share * (_CELLS - 1)))
+    inside = [position[one].between(low[one], high[one]) for one in _PARTS]
+    histograms = (
+        placed.join(stretches, "shard")
+        .where(inside[_COORDINATE] & inside[_TEXT] & inside[_ID])
+        .groupBy("shard", "wanted", F.when(F.col("is_open"), cell))
+        .agg(
+            F.array(*(F.min(position[one]) for one in _PARTS)).alias("low"),
+            F.array(*(F.max(position[one]) for one in _PARTS)).alias("high"),
+            F.sum("size").alias("weight"),
+        )
+        .groupBy("shard", "wanted")
+        .agg(F.sort_array(F.collect_list(F.struct("low", "high", "weight"))).alias("cells"))
+    )
 
-    def onward(at: Column, cell: Column) -> Column:
-        passed = cell.withField("wanted", at["wanted"] - at["weight"])
+    def onward(at: Column, following: Column) -> Column:
+        passed = following.withField("wanted", at["wanted"] - at["weight"])
         return F.when(at["wanted"] >= at["weight"], passed).otherwise(at)
 
-    found = nodes.select("shard", F.lit(0).cast("long").alias("digits"), "wanted")
-    for shift in (2 * _DIGIT_BITS, _DIGIT_BITS, 0):
-        if shift == 0:
-            is_close = F.abs(wanted - nearer_edge) <= leeway
-            found = found.withColumn("wanted", F.when(is_close, nearer_edge).otherwise(wanted))
-        histograms = (
-            placed.join(found, "shard")
-            .where(F.shiftright("position", shift + _DIGIT_BITS) == F.col("digits"))
-            .groupBy("shard", "wanted", F.shiftright("position", shift).alias("digits"))
-            .agg(F.sum("size").alias("weight"))
-            .groupBy("shard", "wanted")
-            .agg(F.sort_array(F.collect_list(F.struct("digits", "weight"))).alias("cells"))
-        )
-        first = F.col("cells")[0].withField("wanted", wanted)
-        median = F.aggregate(F.slice("cells", 2, _DIGIT), first, onward)
-        found = materialise(histograms.select("shard", F.inline(F.array(median))))
-    return found.select("shard", (F.col("digits") + (nearer_edge > 0).cast("long")).alias("cut"))
+    first = F.col("cells")[0].withField("wanted", F.col("wanted"))
+    median = F.aggregate(F.slice("cells", 2, _CELLS), first, onward)
+    return histograms.select("shard", F.inline(F.array(median)))

@@ -31,6 +31,21 @@ def test_a_grid_is_cut_into_its_quadrants_at_the_target_size(spark):
     assert values_of(placed, "doc_id", "shard") == expected
 
 
+@pytest.mark.parametrize(
+    "dimension",
+    [
+        "CASE doc_id WHEN 0 THEN NULL WHEN 1 THEN -1e308 WHEN 255 THEN 1e308 ELSE doc_id END",
+        "power(1.2, doc_id)",
+        "doc_id * 4.9e-324",
+    ],
+    ids=["outliers", "heavy tail", "tiny steps"],
+)
+def test_cuts_lie_at_the_true_medians_however_the_values_are_spread(spark, dimension):
+    docs = table(spark, [doc(n, f"{n:03}") for n in range(256)])
+    placed = assign_shards(docs, [F.expr(dimension)], shards=4)
+    assert values_of(placed, "doc_id", "shard") == [(n, n // 64) for n in range(256)]
+
+
 def test_a_flood_of_copies_is_parted_evenly_and_reruns_agree(spark):
     docs = table(
         spark, [doc(n, prose(n if n % 2 else "flood", 10 + n % 2 * n % 9)) for n in range(3000)]
