@@ -9,6 +9,7 @@ position are verified against the document's shingles in a stretch of the window
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.llm.bloom import with_may_match
 from kerbline.llm.documents import ROW_KEY_BYTES, ascii_lower, keyed, row_key, text_or_empty
 from kerbline.plans.scratch import materialise
 from kerbline.plans.sizing import broadcast_if_small
@@ -100,10 +101,12 @@ def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> Dat
 def _shared_shingles(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
     """The one pass over the texts. It keeps the places of the shingles that some window has.
 
-    Each document also keeps its very first row, which alone has the ``row_key``.
+    Each document also keeps its very first row, which alone has the ``row_key``. A Bloom filter
+    drops nearly all other shingles where they are made, so that a benchmark too large to broadcast
+    does not send the corpus through a shuffle several times over.
     """
     known = materialise(members.select("shingle").distinct())
-    known = broadcast_if_small(known, F.octet_length("shingle") + _ROW_OVERHEAD_BYTES)
+    lookup = broadcast_if_small(known, F.octet_length("shingle") + _ROW_OVERHEAD_BYTES)
     widths = members.select(F.least("size", F.lit(shingle_words))).distinct()
     widths = sorted(width for (width,) in widths.collect()) or [shingle_words]
 
@@ -127,10 +130,12 @@ def _shared_shingles(docs: DataFrame, members: DataFrame, shingle_words: int) ->
     )
     is_first = (F.zeroifnull("place") == 0) & (F.col("variant") == 0)
     return (
-        shingles.join(known, F.col("candidate") == F.col("shingle"), "left")
+        with_may_match(shingles, "candidate", known)
+        .where(is_first | F.col("may_match"))
+        .join(lookup, F.col("candidate") == F.col("shingle"), "left")
         .where(is_first | F.col("shingle").isNotNull())
         .withColumn("row_key", F.when(is_first, F.col("row_key")))
-        .drop("variant", "candidate")
+        .drop("variant", "candidate", "may_match")
     )
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from kerbline.llm import queries, sql
 from kerbline.llm.decontamination import ALPHANUMERIC_WORD, drop_contaminated, find_overlaps
+from kerbline.session import scoped_settings
 from kerbline.sources.literals import literal_table
 from tests.llm.corpus import ODD_ROWS, doc, prose, table, words_of
 from tests.support.comparing import assert_matches_sql, assert_same_rows, rows_of, values_of
@@ -83,3 +84,10 @@ def test_empty_tables(spark):
 def test_the_sample_matches_its_sql(spark, sample_data):
     overlaps = queries.benchmark_overlaps(spark, sample_data)
     assert_matches_sql(overlaps, sql.BENCHMARK_OVERLAPS, sample_data)
+
+
+def test_a_benchmark_too_large_to_broadcast_finds_the_same(spark, sample_data, monkeypatch):
+    monkeypatch.setattr("kerbline.plans.sizing._BROADCAST_BYTES", 0)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        overlaps = queries.benchmark_overlaps(spark, sample_data)
+        assert_matches_sql(overlaps, sql.BENCHMARK_OVERLAPS, sample_data)
