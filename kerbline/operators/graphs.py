@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from kerbline.operators.joins import attach
 from kerbline.operators.linear import solve_flow
 from kerbline.plans.scratch import materialise
+from kerbline.plans.sizing import shuffle_partitions
 
-_HOPS_PER_CUT = 4
+_HOPS_PER_CUT = 8
 
 
 def cheapest_paths(links: DataFrame) -> DataFrame:
     """The least ``cost`` and one such ``path`` from each ``source`` to each other ``target``.
 
     Weights are positive integers. Unreachable pairs give no row. Only the paths that improved in
-    the last step are extended, until none does.
+    the last step are extended, until none does. Paths are partitioned by their source, which no
+    step changes, so steps need no shuffle as long as Spark can broadcast the links.
     """
     links = materialise(links.select("source", "target", "weight"))
     nodes = _nodes(links)
@@ -24,6 +26,7 @@ def cheapest_paths(links: DataFrame) -> DataFrame:
     known = nodes.select("node", "node", F.lit(0), F.array("node"), F.lit(True))
     known = known.toDF("source", "target", "cost", "path", "improved")
     while not known.where("improved").isEmpty():
+        known = known.repartition(shuffle_partitions(links), "source")
         for _ in range(_HOPS_PER_CUT):
             known = _relaxed(known, onward)
         known = materialise(known)

@@ -28,6 +28,11 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows, row_bytes) else rows
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of partitions. Spark does not merge them if it is stated."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of what the rows are computed from, without running anything. Unknown is huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
