@@ -6,31 +6,30 @@ from pyspark.sql import functions as F
 from kerbline.operators.joins import attach
 from kerbline.operators.linear import solve_flow
 from kerbline.plans.scratch import materialise
-from kerbline.plans.sizing import shuffle_partitions
+from kerbline.plans.shaping import computed_once
+from kerbline.plans.sizing import broadcast_if_small, shuffle_partitions
 
 _HOPS_PER_CUT = 8
+_PAIRS_PER_TASK = 100_000
+_BROADCAST_ROW_BYTES = 128
 
 
 def cheapest_paths(links: DataFrame) -> DataFrame:
     """The least ``cost`` and one such ``path`` from each ``source`` to each other ``target``.
 
-    Weights are positive integers. Unreachable pairs give no row. Only the paths that improved in
-    the last step are extended, until none does. Paths are partitioned by their source, which no
-    step changes, so steps need no shuffle as long as Spark can broadcast the links.
+    Weights are positive integers. Unreachable pairs give no row. Ties go to the path with the
+    fewest links, then to the one whose nodes sort first.
+
+    Costs are settled first, and paths are spelled out only for the winners. So a task holds one row
+    for each of its pairs, however many links offer a way between them.
     """
     links = materialise(links.select("source", "target", "weight"))
-    nodes = _nodes(links)
-    # A free link from each node to itself carries known paths into the next step.
-    onward = materialise(links.union(nodes.select("node", "node", F.lit(0))))
-    onward = onward.toDF("via", "next", "weight")
-    known = nodes.select("node", "node", F.lit(0), F.array("node"), F.lit(True))
-    known = known.toDF("source", "target", "cost", "path", "improved")
-    while not known.where("improved").isEmpty():
-        known = known.repartition(shuffle_partitions(links), "source")
-        for _ in range(_HOPS_PER_CUT):
-            known = _relaxed(known, onward)
-        known = materialise(known)
-    return known.where(F.col("source") != F.col("target")).drop("improved")
+    costs = _least_costs(links)
+    longest = costs.agg(F.max("hops")).first()[0] or 0
+    paths, hops = _first_links(costs, links), 1
+    while hops < longest:
+        paths, hops = _doubled(materialise(paths)), 2 * hops
+    return paths
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
@@ -56,15 +55,66 @@ def _nodes(links: DataFrame) -> DataFrame:
     return links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
 
 
+def _least_costs(links: DataFrame) -> DataFrame:
+    """The least ``cost`` from each ``source`` to each ``target``, and the fewest ``hops`` at it.
+
+    Only the pairs that improved in the last step are extended, until none does. Pairs are
+    partitioned by their source, which no step changes, so the offers for a pair are compared in the
+    task that makes them as long as the links fit a broadcast.
+    """
+    nodes, cores = _nodes(links), links.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shuffle_partitions(links), max(cores, nodes.count() ** 2 // _PAIRS_PER_TASK))
+    # A free link from each node to itself carries known costs into the next step.
+    onward = materialise(links.union(nodes.select("node", "node", F.lit(0))))
+    onward = broadcast_if_small(onward.toDF("via", "next", "weight"), _BROADCAST_ROW_BYTES)
+    known = nodes.select("node", "node", F.lit(0), F.lit(0), F.lit(True))
+    known = known.toDF("source", "target", "cost", "hops", "improved")
+    while not known.where("improved").isEmpty():
+        for _ in range(_HOPS_PER_CUT):
+            known = _relaxed(_dealt_by_source(known, tasks), onward)
+        known = materialise(known)
+    return known.drop("improved")
+
+
+def _dealt_by_source(known: DataFrame, tasks: int) -> DataFrame:
+    """Begin a new stage. Spark drops a shuffle by a key that the rows are partitioned by already,
+    and would then run all the steps, each with its own buffers, in as little as one task."""
+    return computed_once(known, "source", F.col("source")).repartition(tasks, "source")
+
+
 def _relaxed(known: DataFrame, onward: DataFrame) -> DataFrame:
     moves = F.col("weight") > 0
-    path = F.when(moves, F.array_append("path", F.col("next"))).otherwise(F.col("path"))
-    cost = F.col("cost") + F.col("weight")
-    # On equal cost the known path wins, since false orders before true.
-    best = F.min(F.struct(cost.alias("cost"), moves.alias("improved"), path.alias("path")))
+    # Spark folds plain numbers as they come. For a struct or an array it would sort every offer.
+    cost = F.min(F.col("cost") + F.col("weight"))
+    improved = ~cost.eqNullSafe(F.min(F.when(~moves, F.col("cost"))))
+    known_hops = F.min(F.when(~moves, F.col("hops")))
+    hops = F.when(improved, F.max("hops") + 1).otherwise(known_hops)
     return (
         known.join(onward, (F.col("target") == F.col("via")) & (F.col("improved") | ~moves))
         .groupBy("source", F.col("next").alias("target"))
-        .agg(best.alias("best"))
-        .select("source", "target", "best.*")
+        .agg(cost.alias("cost"), hops.alias("hops"), improved.alias("improved"))
+    )
+
+
+def _first_links(costs: DataFrame, links: DataFrame) -> DataFrame:
+    """Each pair's ``cost``, and as ``path`` the first link of its cheapest way."""
+    first = broadcast_if_small(links.toDF("source", "next", "weight"), _BROADCAST_ROW_BYTES)
+    return (
+        costs.withColumnRenamed("source", "next")
+        .join(first, "next")
+        .withColumns({"cost": F.col("cost") + F.col("weight"), "hops": F.col("hops") + 1})
+        .join(broadcast_if_small(costs, _BROADCAST_ROW_BYTES), costs.columns, "left_semi")
+        .groupBy("source", "target", "cost")
+        .agg(F.array("source", F.min("next")).alias("path"))
+    )
+
+
+def _doubled(paths: DataFrame) -> DataFrame:
+    """Continue each unfinished path with the one that leads from its end towards its target."""
+    rests = paths.select("source", "target", F.slice("path", 2, F.size("path")))
+    longer = F.coalesce(F.concat("path", "rest"), "path")
+    return (
+        paths.withColumn("end", F.element_at("path", -1))
+        .join(rests.toDF("end", "target", "rest"), ["end", "target"], "left")
+        .select("source", "target", "cost", longer.alias("path"))
     )

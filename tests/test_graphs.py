@@ -1,24 +1,28 @@
 """Graph algorithms and the effects model against brute force."""
 
 import random
-from itertools import pairwise
+from itertools import pairwise, permutations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from kerbline.network import queries as network
 from kerbline.network.sql import LINK_TRAVEL_TIMES
+from kerbline.operators import graphs
 from kerbline.operators.components import connected_components
 from kerbline.operators.effects import group_effects
 from kerbline.operators.graphs import cheapest_paths, page_rank
+from kerbline.plans import sizing
+from kerbline.session import scoped_settings
 from kerbline.sources.literals import literal_table
 from tests.support.comparing import sql_rows, values_of
 
 LINKS = {("a", "b"): 1, ("b", "c"): 2, ("a", "c"): 9, ("c", "a"): 1, ("c", "end"): 4, ("x", "a"): 3}
 
 
-def links_table(spark):
-    records = [(*ends, weight) for ends, weight in LINKS.items()]
+def links_table(spark, links: dict = LINKS):
+    records = [(*ends, weight) for ends, weight in links.items()]
     return literal_table(spark, records, "source string, target string, weight bigint")
 
 
@@ -75,6 +79,36 @@ def test_cheapest_paths(spark):
     assert_cheapest(values_of(found, "source", "target", "cost", "path"), LINKS)
 
 
+def test_the_path_search_is_spread_over_tasks_and_sorts_no_offers(spark, monkeypatch, capsys):
+    dense = {(f"n{a:02}", f"n{b:02}"): (a - b) ** 2 for a, b in permutations(range(18), 2)}
+    stored = Mock(wraps=graphs.materialise)
+    monkeypatch.setattr(graphs, "materialise", stored)
+    found = cheapest_paths(links_table(spark, dense))
+    assert_cheapest(values_of(found, "source", "target", "cost", "path"), dense)
+    steps = [rows for (rows,), _ in stored.call_args_list if "improved" in rows.columns]
+    tasks = min(sizing.shuffle_partitions(found), spark.sparkContext.defaultParallelism)
+    assert {rows.rdd.getNumPartitions() for rows in steps} == {tasks}
+    for rows in steps:
+        rows.explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, -1])
+def test_equally_cheap_paths_go_by_length_and_then_by_name(spark, monkeypatch, broadcast_bytes):
+    weights = dict(ab=2, ac=1, bz=1, cd=1, zt=1, dt=2, tu=1, uv=1, tv=2)
+    links = {tuple(ends): weight for ends, weight in weights.items()}
+    monkeypatch.setattr(sizing, "_BROADCAST_BYTES", broadcast_bytes)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes)}):
+        paths = cheapest_paths(links_table(spark, links))
+        found = values_of(paths, "source", "target", "cost", "path")
+    assert_cheapest(found, links)
+    assert {"abzt", "tv", "abztv"} <= {"".join(path) for *_, path in found}
+
+
+def test_no_links_give_no_paths(spark):
+    assert cheapest_paths(links_table(spark).limit(0)).isEmpty()
+
+
 def test_page_rank_with_a_dead_end(spark):
     scores = page_rank(links_table(spark))
     assert dict(scores.collect()) == pytest.approx(stationary_scores(LINKS, 0.85), abs=1e-10)
