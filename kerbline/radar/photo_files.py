@@ -1,6 +1,8 @@
 """Photos kept as image files, each named by its id, such as ``2025/03/10/4711.pbm``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.plates import PLATE_PATTERN, plate_in
@@ -10,8 +12,12 @@ from kerbline.plans.scratch import materialise
 from kerbline.plans.sizing import broadcast_if_small
 from kerbline.session import scoped_settings
 from kerbline.sinks.tables import Table, TableLayout
+from kerbline.sources.files import list_files, opens_directly, read_files
+from kerbline.storage import Folder
 from kerbline.vision.recognition import detect_texts
 
+log = logging.getLogger(__name__)
+
 PHOTO_FILES_TABLE = TableLayout(
     "photo_id bigint, radar_id string, status string, file_url string, byte_count bigint, "
     "sha256 string, license_plate string"
@@ -24,18 +30,17 @@ _MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "64k"}
 
 
 def read_image_files(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
-    """``photo_id``, ``file_url`` and ``image_bytes`` of the non-empty files at any depth.
+    """``photo_id``, ``file_url`` and ``image_bytes`` of the ``wanted`` rows' non-empty files.
 
-    Files outside the range of the ``wanted`` rows' ids are not opened.
+    The executors list the folder, to any depth, and open only those files. A glob pattern, or a
+    store that Arrow cannot open, is left to Spark's reader, which keeps all names in one process.
     """
-    first, last = wanted.agg(F.min("photo_id"), F.max("photo_id")).first()
-    photo_id = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.where(photo_id.between(first, last) & (F.col("length") > 0)).select(
-        photo_id.alias("photo_id"),
-        F.col("path").alias("file_url"),
-        F.col("content").alias("image_bytes"),
-    )
+    root = Folder(spark, folder)
+    if not opens_directly(root):
+        log.warning("Arrow finds no folder at %s, so Spark lists it in memory", root.path)
+        return _read_with_spark(spark, folder, wanted)
+    listed = list_files(root).where(F.col("length") > 0).withColumn("photo_id", _id_in("name"))
+    return _as_images(read_files(root, images_of(wanted, listed)))
 
 
 def images_of(wanted: DataFrame, images: DataFrame) -> DataFrame:
@@ -59,7 +64,7 @@ def load_photo_files(
     table = Table(photos.sparkSession, table_name, PHOTO_FILES_TABLE)
     listed = photos.select("photo_id", "radar_id").distinct()
     new = materialise(listed.join(table.read(), "photo_id", "left_anti"))
-    files = images_of(new, read_image_files(photos.sparkSession, folder, new))
+    files = read_image_files(photos.sparkSession, folder, new)
     described = detect_texts(files, load_model).select(
         "photo_id",
         F.when(F.col("texts").isNull(), "unreadable").otherwise("read").alias("status"),
@@ -71,3 +76,20 @@ def load_photo_files(
     one_each = last_per_key(described, ["photo_id"], ["file_url"])
     with scoped_settings(photos.sparkSession, _MANY_FILES_PER_TASK):
         table.append(new.join(one_each, "photo_id", "left").fillna("missing", ["status"]))
+
+
+def _read_with_spark(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
+    """Files outside the range of the ``wanted`` rows' ids are not opened."""
+    first, last = wanted.agg(F.min("photo_id"), F.max("photo_id")).first()
+    in_range = _id_in("_metadata.file_name").between(first, last)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return images_of(wanted, _as_images(files.where(in_range & (F.col("length") > 0))))
+
+
+def _as_images(files: DataFrame) -> DataFrame:
+    images = files.select(_id_in("path"), "path", "content")
+    return images.toDF("photo_id", "file_url", "image_bytes")
+
+
+def _id_in(path: str) -> Column:
+    return F.substring_index(F.substring_index(path, "/", -1), ".", 1).try_cast("bigint")

@@ -61,11 +61,11 @@ def attach_photos(
         .select(*tickets.columns, "photo.photo_id", "photo.image_url")
     )
     found = chosen.where(has_photo)
-    if image_folder is not None:
-        photos = read_image_files(tickets.sparkSession, image_folder, found)
-    examined = examine(images_of(found, photos.select("photo_id", "image_bytes")))
-    if image_folder is not None:
-        examined = examined.dropDuplicates(["photo_id"])
+    if image_folder is None:
+        examined = examine(images_of(found, photos.select("photo_id", "image_bytes")))
+    else:
+        files = read_image_files(tickets.sparkSession, image_folder, found)
+        examined = examine(files.select("photo_id", "image_bytes")).dropDuplicates(["photo_id"])
     without = chosen.where(~has_photo)
     return found.join(examined, "photo_id", "left").unionByName(without, allowMissingColumns=True)
 
