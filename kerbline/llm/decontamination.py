Do less work per word when benchmark_overlaps scans the texts

Symptom: benchmark_overlaps took 276 CPU seconds a GB on 0.51 GB of documents, nearly all in its one pass over the texts.
Evidence: That stage used 126 s of JVM CPU. It matched each word with a negated class of ranges, and built a string for every shingle only for the Bloom filter to drop it.
Fix: Split texts at a list of separators, let the filter hash slices of words, and spell out only the shingles that pass it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 374 -> 226 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 173 -> 173 MB; at 6 GB of input CPU 2882 -> 930 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 6.27 GB, longest task 60 -> 21 s, peak JVM execution memory of a task 296 -> 296 MB; with hot keys, at 0.6 GB of input CPU 250 -> 210 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -6,6 +6,8 @@ a single shingle: the rarest. Only that one is joined. Candidates that pass the
 position are verified against the document's shingles in a stretch of the window's own size.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ from kerbline.plans.sizing import broadcast_if_small
 # Runs of digits, lower-case ASCII letters and anything beyond ASCII.
 ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# All other characters, one by one: Java looks those up in a table, while it tries ranges in turn.
+_SEPARATORS = "".join(
+    rf"\x{code:02X}" for code in range(128) if not re.match(ALPHANUMERIC_WORD, chr(code))
+)
+
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -78,7 +85,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> Dat
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(ALPHANUMERIC_WORD), 0)
+    return F.array_remove(F.split(ascii_lower(text_or_empty()), f"[{_SEPARATORS}]+"), "")
 
 
 def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
@@ -103,7 +110,8 @@ def _shared_shingles(docs: DataFrame, members: DataFrame, shingle_words: int) ->
 
     Each document also keeps its very first row, which alone has the ``row_key``. A Bloom filter
     drops nearly all other shingles where they are made, so that a benchmark too large to broadcast
-    does not send the corpus through a shuffle several times over.
+    does not send the corpus through a shuffle several times over. The filter sees shingles as
+    slices of words, and only those that pass it are joined into text.
     """
     known = materialise(members.select("shingle").distinct())
     lookup = broadcast_if_small(known, F.octet_length("shingle") + _ROW_OVERHEAD_BYTES)
@@ -111,8 +119,8 @@ def _shared_shingles(docs: DataFrame, members: DataFrame, shingle_words: int) ->
     widths = sorted(width for (width,) in widths.collect()) or [shingle_words]
 
     def shingle(width: int) -> Column:
-        words = [F.get("words", F.col("place") + offset) for offset in range(width)]
-        return F.when(F.col("place") + width <= F.size("words"), F.concat_ws(" ", *words))
+        words = F.slice("words", F.col("place") + 1, width)
+        return F.when(F.col("place") + width <= F.size("words"), words)
 
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"),
@@ -130,8 +138,9 @@ def _shared_shingles(docs: DataFrame, members: DataFrame, shingle_words: int) ->
     )
     is_first = (F.zeroifnull("place") == 0) & (F.col("variant") == 0)
     return (
-        with_may_match(shingles, "candidate", known)
+        with_may_match(shingles, "candidate", known.select(F.split("shingle", " ").alias("words")))
         .where(is_first | F.col("may_match"))
+        .withColumn("candidate", F.array_join("candidate", " "))
         .join(lookup, F.col("candidate") == F.col("shingle"), "left")
         .where(is_first | F.col("shingle").isNotNull())
         .withColumn("row_key", F.when(is_first, F.col("row_key")))

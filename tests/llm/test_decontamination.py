@@ -1,9 +1,13 @@
 """The set join against sliding every window over every document."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from kerbline.llm import queries, sql
+from kerbline.llm import decontamination, queries, sql
 from kerbline.llm.decontamination import ALPHANUMERIC_WORD, drop_contaminated, find_overlaps
+from kerbline.llm.documents import ascii_lower, text_or_empty
 from kerbline.session import scoped_settings
 from kerbline.sources.literals import literal_table
 from tests.llm.corpus import ODD_ROWS, doc, prose, table, words_of
@@ -68,6 +72,26 @@ def test_exactly_the_words_in_whole_windows_are_hit(spark, shingle_words):
     assert_same_rows(found, [slid_over(row) for row in ROWS])
 
 
+def test_splitting_finds_the_same_words_as_matching_them(spark):
+    # Made up for the test: every character up to U+02FF in every position, and broken UTF-8.
+    texts = [f"{c}a{c}{c}B 😀{c}".encode() for c in map(chr, range(0x300))]
+    texts += [None, b"", b" ,", b"a\xff b\xe2\x82, \xc3", b"\x80A \xed\xa0\x80.x"]
+    rows = literal_table(spark, [(text,) for text in texts], "text binary")
+    matched = F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(ALPHANUMERIC_WORD), 0)
+    same = decontamination._words().eqNullSafe(matched)
+    assert rows.selectExpr("string(text) AS text").where(same).count() == len(texts)
+
+
+def test_shingles_are_spelled_out_only_after_the_filter(spark, capsys):
+    members = literal_table(spark, [("a b c d e", 13)], "shingle string, size int")
+    decontamination._shared_shingles(table(spark, ROWS), members, 5).explain()
+    plan = capsys.readouterr().out
+    after, before = re.split(r"BroadcastHashJoin \[\(shiftrightunsigned", plan)
+    per_word = before[: before.index("monotonically_increasing_id")]
+    assert "array_join" in after and not re.search("array_join|concat_ws", per_word)
+    assert "regexp_extract_all" not in plan
+
+
 def test_clean_rows_stay_as_they_are(spark):
     docs = table(spark, ROWS)
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))
