Shuffle the readings once instead of twice in radar_backfill

Symptom: radar_backfill wrote and read 308 MB of shuffle for 0.06 GB of telemetry.
Evidence: Dropping copies by message id (85 MB) scattered each vehicle's readings, so summing them per cell of time reduced almost nothing and shuffled them again (103 MB).
Fix: Drop copies inside those cells, so that one shuffle and one sort serve both steps. A count over the envelopes keeps the steps apart if a cell is crowded or an id lies in two. Nothing is broadcast.
Effect: at 1 GB of input CPU 686 -> 672 s, shuffle 3.28 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.29 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 2646 -> 2392 s, shuffle 20.57 -> 12.43 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 7.62 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 705 -> 803 s, shuffle 3.62 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.51 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -1,6 +1,8 @@
 """Readings: the valid messages of the cameras' telemetry topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,10 +36,13 @@ def with_lat_lon(rows: DataFrame, place: str) -> DataFrame:
     return rows.withColumns({"lat": F.get(place, 0), "lon": F.get(place, 1)}).drop(place)
 
 
-def stored_readings(messages: DataFrame) -> DataFrame:
-    """The readings in stored telemetry, each once: envelope, vehicle, speed, lat and lon."""
+def stored_readings(messages: DataFrame, grouped_by: Sequence[Column | str] = ()) -> DataFrame:
+    """The readings in stored telemetry, each once: envelope, vehicle, speed, lat and lon.
+
+    Naming what they are ``grouped_by`` next saves a shuffle; see ``without_redeliveries``.
+    """
     records = valid_records(decode(messages, TELEMETRY))
-    return without_redeliveries(with_lat_lon(records, "location"))
+    return without_redeliveries(with_lat_lon(records, "location"), grouped_by)
 
 
 def streamed_readings(

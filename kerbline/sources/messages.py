@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,12 +101,20 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).drop("record")
 
 
-def without_redeliveries(records: DataFrame) -> DataFrame:
+def without_redeliveries(records: DataFrame, grouped_by: Sequence[Column | str] = ()) -> DataFrame:
     """Each message of a stored topic once.
 
     Copies are equal in every column, so grouping by the text columns too changes no result. It
     leaves only fixed-width values to aggregate, which Spark hashes rather than sorts.
+
+    If the result is ``grouped_by`` something next, copies are dropped within those groups and one
+    shuffle serves both steps. No message may then lie in two groups, and each must fit in a task.
     """
+    if grouped_by:
+        grouped = records.repartition(*grouped_by).sortWithinPartitions(*grouped_by, "message_id")
+        by_id = Window.partitionBy(*grouped_by).orderBy("message_id")
+        is_first = F.row_number().over(by_id) == F.rank().over(by_id)
+        return grouped.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
     texts = [name for name, kind in records.dtypes if kind == "string"]
     return records.dropDuplicates(["message_id", *texts])
 
