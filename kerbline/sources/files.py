@@ -3,6 +3,7 @@
 Spark's own readers gather the name of every file in one process before they open any.
 """
 
+import json
 import math
 import os
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ from itertools import batched, chain
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,11 @@ _BATCH_BYTES = 16 << 20
 _TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 64 << 10
 
+_MICROS_PER_UNIT = {"milliseconds": 1000, "microseconds": 1}
+
+# Spark may convert instants before 1900 from an older calendar as it reads them.
+_FIRST_UNCONVERTED_MICROS = -2_208_988_800_000_000
+
 
 def opens_directly(folder: Folder) -> bool:
     """Whether Arrow finds a folder at this address, as ``list_files`` and ``read_files`` need."""
@@ -95,6 +102,30 @@ def read_files(folder: Folder, files: DataFrame) -> DataFrame:
     return contents.hint("merge")
 
 
+def recorded_time_range(address: str, column: str) -> list[int] | None:
+    """A timestamp column's least and greatest microseconds, from a Parquet file's footer.
+
+    The list is empty if there are only nulls or no rows. None means that the footer cannot tell.
+    """
+    try:
+        store, path = _open_store(address)
+        footer = pq.read_metadata(path, filesystem=store)
+        place = [field.path for field in footer.schema].index(column)
+    except (pa.ArrowException, OSError, ValueError):
+        return None
+    unit = json.loads(footer.schema[place].logical_type.to_json()).get("timeUnit")
+    times = []
+    for group in map(footer.row_group, range(footer.num_row_groups)):
+        stats = group.column(place).statistics
+        if stats and stats.has_min_max and unit in _MICROS_PER_UNIT:
+            times += [time * _MICROS_PER_UNIT[unit] for time in (stats.min_raw, stats.max_raw)]
+        elif group.num_rows != (stats.null_count if stats else 0):
+            return None
+    if not times:
+        return []
+    return [min(times), max(times)] if min(times) >= _FIRST_UNCONVERTED_MICROS else None
+
+
 def _open_store(address: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(address, safe="/:@"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import MICROSECOND, MILLISECOND
+from kerbline.sources.files import opens_directly, recorded_time_range
 from kerbline.storage import Folder
 
 
@@ -35,12 +36,35 @@ def read_stream(
 def greatest_lateness(spark: SparkSession, path: str, time: str) -> timedelta:
     """A lateness under which a stream of these files loses no row, however they are batched.
 
-    Only the time column is read, and it is reduced to two numbers for each file.
+    This takes each file's first and last time, which the executors find in its footer. Only if
+    some footer cannot tell is the time column read.
     """
-    rows, instant = spark.read.schema(f"{time} timestamp").parquet(path), F.unix_micros(time)
-    written = F.unix_millis("_metadata.file_modification_time")
-    files = rows.where(instant.isNotNull()).groupBy(written).agg(F.min(instant), F.max(instant))
-    spans = sorted(files.collect())
+    spans = sorted(_recorded_spans(spark, path, time) or _scanned_spans(spark, path, time))
     newest = accumulate((last for _, _, last in spans), max)
     lag = max((seen - first for (_, first, _), seen in zip(spans, newest)), default=0)
     return lag * MICROSECOND + MILLISECOND
+
+
+def _recorded_spans(spark: SparkSession, path: str, time: str) -> list[tuple] | None:
+    """The same as ``_scanned_spans`` without reading a row, or None if that cannot be done."""
+    if not opens_directly(Folder(spark, path).child("..")):
+        return None
+    time_range = F.udf(recorded_time_range, "array<bigint>", useArrow=False)
+    files = spark.read.format("binaryFile").load(path)
+    spans = (
+        files.withColumn("times", time_range("path", F.lit(time)))
+        .groupBy(F.unix_millis("modificationTime"))
+        .agg(F.min(F.get("times", 0)), F.max(F.get("times", 1)), F.bool_or(F.isnull("times")))
+        .collect()
+    )
+    if any(is_unknown for *_, is_unknown in spans):
+        return None
+    return [(written, first, last) for written, first, last, _ in spans if first is not None]
+
+
+def _scanned_spans(spark: SparkSession, path: str, time: str) -> list[tuple]:
+    """Each moment at which files were written, with the first and the last time in them."""
+    rows, instant = spark.read.schema(f"{time} timestamp").parquet(path), F.unix_micros(time)
+    written = F.unix_millis("_metadata.file_modification_time")
+    files = rows.where(instant.isNotNull()).groupBy(written).agg(F.min(instant), F.max(instant))
+    return files.collect()
